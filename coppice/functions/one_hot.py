@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from coppice.functions.values import quoted
 
 
-def _indicators(columns: Sequence[str]) -> str:
-    return "array({})".format(", ".join(map(quoted, columns)))
-
-
 def hot_code(columns: Sequence[str]) -> Column:
     """The position, from 0, of the first hot indicator, or -1 if there is none."""
-    return F.expr(f"int(array_position({_indicators(columns)}, 1)) - 1")
+    branches = " ".join(f"WHEN {quoted(name)} = 1 THEN {code}" for code, name in enumerate(columns))
+    return F.expr(f"CASE {branches} ELSE -1 END")
 
 
 def hot_codes(columns: Sequence[str]) -> Column:
@@ -27,5 +24,9 @@ def hot_codes(columns: Sequence[str]) -> Column:
 
 
 def is_one_hot(columns: Sequence[str]) -> Column:
-    """Whether the group holds exactly one 1 and otherwise 0s. Never null."""
-    return F.expr(f"array_remove({_indicators(columns)}, 0) = array(1)")
+    """Whether the group holds exactly one 1 and otherwise 0s. Never null.
+
+    The lambda keeps this test out of whole-stage code generation on purpose. Fused with the scan and the
+    decoding of a wide group, it makes one method that the JVM compiles late or never.
+    """
+    return F.expr("filter(array({}), x -> NOT x <=> 0) = array(1)".format(", ".join(map(quoted, columns))))

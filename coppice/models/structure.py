@@ -12,15 +12,14 @@ from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import materialize
 
-# Each pass over the nodes multiplies the length of the known paths by this number plus one.
-JUMPS_PER_PASS = 4
+JUMPS_PER_PASS = 5
 
 
 def with_paths(nodes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add each node's ``depth`` and ``path``: per ancestor from the root down, ``fields`` and ``went_left``.
 
-    Every node starts with the step from its parent, then repeatedly prepends the path of the highest
-    ancestor it knows. The passes needed grow with the logarithm of the depth: two reach depth 25.
+    Every node repeatedly prepends the path, as of the previous pass, of the highest ancestor it knows.
+    The passes needed grow with the logarithm of the depth: one reaches depth 5, and two reach depth 30.
     """
 
     def step(child: str, went_left: bool) -> Column:
@@ -28,20 +27,20 @@ def with_paths(nodes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         return F.struct(F.col(child).alias("node_no"), F.col("node_no").alias("top"), path.alias("path"))
 
     steps = nodes.where(~is_leaf()).select(*TREE, F.inline(F.array(step("left_no", True), step("right_no", False))))
-    at_root = {"top": F.zeroifnull("top"), "path": F.coalesce("path", F.array())}
-    known = materialize(nodes.join(steps, NODE, "left").withColumns(at_root), "paths")
-
-    unfinished_before = None
-    while unfinished := known.where(F.col("top") != 0).count():
+    known = nodes.withColumns({"top": F.col("node_no"), "path": F.array().cast(steps.schema["path"].dataType)})
+    shortcuts, unfinished_before = steps, None
+    while True:
+        above = shortcuts.selectExpr(*TREE, "node_no AS top", "top AS next_top", "path AS upper_path")
+        jump = {"top": F.coalesce("next_top", "top"), "path": F.coalesce(F.concat("upper_path", "path"), "path")}
+        for _ in range(JUMPS_PER_PASS):
+            known = known.join(above, [*TREE, "top"], "left").withColumns(jump).drop("next_top", "upper_path")
+        known = shortcuts = materialize(known, "paths")
+        unfinished = known.where(F.col("top") != 0).count()
+        if not unfinished:
+            return known.drop("top").withColumn("depth", F.size("path"))
         if unfinished == unfinished_before:
             raise ValueError(f"{unfinished} nodes aren't connected to the root of their tree.")
         unfinished_before = unfinished
-        above = known.selectExpr(*TREE, "node_no AS top", "top AS next_top", "path AS upper_path")
-        for _ in range(JUMPS_PER_PASS):
-            jump = {"top": F.col("next_top"), "path": F.concat("upper_path", "path")}
-            known = known.join(above, [*TREE, "top"]).withColumns(jump).drop("next_top", "upper_path")
-        known = materialize(known, "paths")
-    return known.drop("top").withColumn("depth", F.size("path"))
 
 
 def model_summary(models: TreeModels) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +51,16 @@ def recode(df: DataFrame, column: str, mapping: Mapping, default=None, output: s
 
 
 def assemble_features(
-    df: DataFrame, columns: Sequence[str], output: str = "features", as_vector: bool = False
+    df: DataFrame, columns: Sequence[str], output: str = "features", skip_incomplete: bool = False
 ) -> DataFrame:
-    """Pack numeric columns into one array of doubles, or into an MLlib vector.
+    """Pack numeric columns, in order, into one array of doubles. MLlib's ``array_to_vector`` takes it.
 
-    A row with a null feature gets a null instead; values are never filled in.
+    A row with a null feature is an error unless such rows are skipped; values are never filled in.
     """
-    packed = array_to_vector(as_doubles(columns)) if as_vector else as_doubles(columns)
-    return df.withColumn(output, F.when(all_present(columns), packed))
+    if skip_incomplete:
+        return df.where(all_present(columns)).withColumn(output, as_doubles(columns))
+    refusal = F.raise_error(f"Can't assemble {output} from a row with a null feature.")
+    return df.withColumn(output, F.when(all_present(columns), as_doubles(columns)).otherwise(refusal))
 
 
 def list_broken_rules(df: DataFrame, rules: Mapping[str, Column], output: str = "rules") -> DataFrame:

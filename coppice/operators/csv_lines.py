@@ -25,6 +25,10 @@ def _record_pattern(width: int, digits: str) -> str:
     return rf"^{field}(?:,{field}){{{width - 1}}}\z"
 
 
+def _field_count() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(","))) + 1
+
+
 def line_kind(width: int) -> Column:
     """Classify a data line as ``record``, ``blank``, ``wrong_width`` or ``bad_value``.
 
@@ -37,7 +41,7 @@ def line_kind(width: int) -> Column:
     return (
         F.when(F.trim(line) == "", "blank")
         .when(line.rlike(_record_pattern(width, "{1,9}+")), "record")
-        .when(F.size(F.split(line, ",")) != width, "wrong_width")
+        .when(_field_count() != width, "wrong_width")
         .when(line.rlike(_record_pattern(width, "++")) & in_range, "record")
         .otherwise("bad_value")
     )
@@ -66,7 +70,7 @@ def audit_files(lines: DataFrame, file: str, width: int) -> DataFrame:
     """
     is_header = F.col("line_no") == 1
     kind = F.col("kind")
-    header_fields = F.max(F.when(is_header, F.size(F.split("line", ","))))
+    header_fields = F.max(F.when(is_header, _field_count()))
     return (
         lines.withColumn("kind", F.when(~is_header, line_kind(width)))
         .groupBy(file)
@@ -96,6 +100,16 @@ def _type_rank(value: Column) -> Column:
     )
 
 
+def _shape() -> Column:
+    """The line with every short run of digits made 0, which changes no field's type.
+
+    The usual line, of nothing but short integers, is rebuilt from its width without a replacement.
+    """
+    only_short_integers = F.col("line").rlike(r"^(?:-?+[0-9]{1,9}+,)*+[0-9]{1,9}+\z")
+    zeros = F.concat(F.repeat(F.lit("0,"), _field_count() - 1), F.lit("0"))
+    return F.when(only_short_integers, zeros).otherwise(F.regexp_replace("line", "(?<![0-9])[0-9]{1,9}+(?![0-9])", "0"))
+
+
 def _by_field(lines: DataFrame) -> DataFrame:
     """One row per ``field`` of a line, with its ``position`` and the line's ``width``."""
     split = lines.withColumn("fields", F.split("line", ",")).withColumn("width", F.size("fields"))
@@ -105,17 +119,15 @@ def _by_field(lines: DataFrame) -> DataFrame:
 def infer_column_types(lines: DataFrame, file: str) -> DataFrame:
     """Per file and header position: the narrowest type that fits every line as wide as the header.
 
-    Short runs of digits can't change a field's type, so they are blanked out first. That leaves a file
-    with few distinct line shapes, and only those are split into fields.
+    Lines are first counted by their shape, of which a file has few, and only those are split into fields.
 
     Returns ``file, position, header_name, data_type, present, missing``.
     """
     is_header = F.col("line_no") == 1
     column = [file, "width", "position"]
-    shape = F.regexp_replace("line", "(?<![0-9])[0-9]{1,9}+(?![0-9])", "0")
     seen = (
         lines.where(~is_header)
-        .groupBy(file, shape.alias("line"))
+        .groupBy(file, _shape().alias("line"))
         .count()
         .transform(_by_field)
         .withColumn("rank", _type_rank(F.trim("field")))

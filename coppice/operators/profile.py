@@ -1,12 +1,13 @@
-"""Column-by-column descriptions of a table. Each takes one scan and shuffles only aggregates."""
+"""Column-by-column descriptions of a table. They shuffle only aggregates, never rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StructField
 
 from coppice.functions.values import is_missing, quoted
+from coppice.sources.tables import small_table
 
 BOX_PLOT_PERCENTS = (5, 25, 50, 75, 95)
 
@@ -45,23 +46,36 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_value_estimates(df: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
+def distinct_value_estimates(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Each column's exact ``non_null`` count and a ``distinct_estimate`` of its non-null values.
 
-    A theta sketch is exact up to its size, has a standard error under 1% beyond it at the default size,
-    and depends only on the set of values, not on their order or repetition.
+    A first, cheap pass settles the integer columns that span fewer than 64 values, such as indicators,
+    exactly with one bit per value. Only the other columns are read again, into HyperLogLog++ sketches with
+    the given standard error. Neither depends on the order or repetition of rows.
     """
-
-    def figures(field: StructField) -> list[Column]:
-        value = F.col(quoted(field.name))
-        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_sketch_size)
-        return [
-            F.lit(field.name).alias("column_name"),
-            F.count(value).alias("non_null"),
-            F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
-        ]
-
-    return _as_rows(df, [], [figures(field) for field in df.schema])
+    value = F.col("value")
+    integers = [field.name for field in df.schema if isinstance(field.dataType, IntegralType)]
+    values_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
+    exact = F.when(F.try_subtract(F.max(value), F.min(value)) < 64, values_seen)
+    settled = _count_values(df, integers, "bigint({0})", exact).dropna().collect()
+
+    others = [name for name in df.columns if name not in {row.column_name for row in settled}]
+    sketched = _count_values(df, others, "nvl2({0}, xxhash64({0}), NULL)", F.approx_count_distinct(value, relative_error))
+    known = small_table(df.sparkSession, [*settled, *((name, 0, 0) for name in others)], sketched.schema.simpleString())
+    figures = (F.max(name).alias(name) for name in ("non_null", "distinct_estimate"))
+    return known.union(sketched).groupBy("column_name").agg(*figures)
+
+
+def _count_values(df: DataFrame, columns: Sequence[str], to_bigint: str, distinct: Column) -> DataFrame:
+    """Stack columns into one ``value`` through an SQL template, and apply ``distinct`` to each of them."""
+    values = F.expr("array({})".format(", ".join(to_bigint.format(quoted(name)) for name in columns)))
+    name = F.get(F.lit(list(columns)).cast("array<string>"), "position")
+    return (
+        df.select(F.posexplode(values.cast("array<bigint>")).alias("position", "value"))
+        .groupBy("position")
+        .agg(F.count("value").alias("non_null"), distinct.cast("bigint").alias("distinct_estimate"))
+        .select(name.alias("column_name"), "non_null", "distinct_estimate")
+    )
 
 
 def measure_profile(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +100,7 @@ def measure_quantiles(
     measures: Sequence[str],
     by: Sequence[str] = (),
     percents: Sequence[int] = BOX_PLOT_PERCENTS,
-    accuracy: int = 10_000,
+    accuracy: int = 4_000,
 ) -> DataFrame:
     """Per group and measure with any value: the exact count ``n`` and columns such as ``p05`` and ``p50``.
 

@@ -79,9 +79,8 @@ def draw_samples(
 
 def build_feature_vectors(cells: DataFrame, output: str) -> DataFrame:
     """``cell_id, features`` and the label of complete rows. The others are set aside in ``output``."""
-    is_complete = all_present(RAW_COLUMNS)
     with publishing(cells.sparkSession, output, "Feature vectors") as report:
-        refused = write_table(cells.where(~is_complete), f"{report.folder}/incomplete_rows")
+        refused = write_table(cells.where(~all_present(RAW_COLUMNS)), f"{report.folder}/incomplete_rows")
         report.note(f"Set aside {refused.count()} rows with a null feature.")
-    vectors = assemble_features(cells.where(is_complete), RAW_COLUMNS)
+    vectors = assemble_features(cells, RAW_COLUMNS, skip_incomplete=True)
     return cast_label(vectors, LABEL).select("cell_id", "features", LABEL)

@@ -1,5 +1,7 @@
 """Helpers that the tests share."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -20,6 +22,13 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.execute(statement).to_arrow_table()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text of ``explain``."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """A result as sorted plain tuples."""
     return sorted((tuple(row) for row in df.collect()), key=_order)
