@@ -19,7 +19,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def physical_plan(df: DataFrame) -> str:
