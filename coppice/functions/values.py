@@ -1,5 +1,6 @@
 """Small expressions over single values."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(values: Sequence, data_type: str = "array<string>") -> Column:
+    """An array literal made in one call to the JVM, where ``lit`` would take several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
+
 def is_missing(field: StructField) -> Column:
     """Whether the column is null or, if it holds floating-point numbers, NaN."""
     column = F.col(quoted(field.name))

@@ -78,7 +78,7 @@ def _vote(models: TreeModels, df: DataFrame, staged: bool, with_probability: boo
 
 
 def _feature_columns(models: TreeModels) -> list[Column]:
-    return [F.col(quoted(name)).cast("double") for name in models.features.names]
+    return [F.expr(f"double({quoted(name)})") for name in models.features.names]
 
 
 def _identified(df: DataFrame) -> DataFrame:

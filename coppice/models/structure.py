@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.values import quoted
+from coppice.functions.values import constant, quoted
 from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import materialize
@@ -83,7 +83,7 @@ def feature_importances(models: TreeModels) -> DataFrame:
     share = F.try_divide(F.zeroifnull(F.try_element_at("weights", "slot")), "tree_weight")
     ranking = Window.partitionBy("model_id").orderBy(F.desc("importance"), F.desc("feature"))
     return (
-        trees.select("*", F.posexplode(F.lit(models.features.names)).alias("slot", "feature"))
+        trees.select("*", F.posexplode(constant(models.features.names)).alias("slot", "feature"))
         .groupBy("model_id", "feature")
         .agg(F.avg(share).alias("importance"), F.min(share).alias("tree_min"), F.max(share).alias("tree_max"))
         .fillna(0.0, ["importance", "tree_min", "tree_max"])
@@ -98,8 +98,8 @@ def tree_rules(models: TreeModels) -> DataFrame:
     ascending list ``one_of`` or, if its possible values aren't known, outside ``none_of``. Conditions
     that don't apply are null, and a tree without tests gives one row with a null ``slot``.
     """
-    code_ranges = [[float(code) for code in range(-1, len(group))] for group in models.features.groups.values()]
-    possible = F.get(F.lit(code_ranges).cast("array<array<double>>"), F.col("slot") - len(models.features.columns))
+    code_ranges = [list(range(-1, len(group))) for group in models.features.groups.values()]
+    possible = F.get(constant(code_ranges, "array<array<double>>"), F.col("slot") - len(models.features.columns))
     left, codes, threshold = F.col("went_left"), F.col("left_codes"), F.col("threshold")
     leaf = [*TREE, F.col("node_no").alias("leaf_no"), "depth", models.node_prediction().alias("prediction")]
     merged = (
@@ -125,7 +125,7 @@ def tree_rules(models: TreeModels) -> DataFrame:
 
 def rule_predicates(models: TreeModels) -> DataFrame:
     """One Spark SQL ``predicate`` per leaf. A complete row satisfies exactly one in every tree."""
-    name = F.get(F.lit([quoted(feature) for feature in models.features.names]), "slot")
+    name = F.get(constant([quoted(feature) for feature in models.features.names]), "slot")
     condition = F.concat_ws(
         " AND ",
         F.concat(name, F.lit(" > "), F.col("above").cast("string")),

@@ -6,29 +6,31 @@ partitions, and the cores that this leaves free are used by running fits side by
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED, random_bits
-from coppice.functions.values import is_missing, quoted
+from coppice.functions.values import all_present, is_missing, quoted
+from coppice.models import mllib
 from coppice.models.features import FeatureSet
+from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings
 from coppice.models.trees import NODE_SCHEMA, TreeModels
 from coppice.operators.categories import CategoryIndex
 from coppice.operators.sampling import number_copies
 from coppice.sources.tables import small_table
-from coppice.sources.workspace import scratch_folder
+from coppice.sources.workspace import enable_checkpoints, scratch_folder
 
 ROWS_PER_PARTITION = 1_000_000
 MIN_PARTITIONS = 2
+MAX_COPIES_PER_PARTITION = 10_000
 MAX_CLASSES = 1_000
 
 # Tasks to keep busy when a table is too small to do so with its partitions. It is fixed, rather than
@@ -36,29 +38,16 @@ MAX_CLASSES = 1_000
 MIN_TASKS = 8
 
 
-@dataclass(frozen=True)
-class Settings:
-    """How to grow a model. The defaults are MLlib's for a decision tree.
-
-    A single tree sees all rows and features. Several trees form a random forest, each on a bootstrap
-    sample and choosing among the square root of the features at every node. ``max_memory_mb`` bounds
-    the histograms of one task; more of it means fewer passes over the rows for a deep tree.
-    """
-
-    impurity: str = "gini"
-    max_depth: int = 5
-    max_bins: int = 32
-    min_info_gain: float = 0.0
-    num_trees: int = 1
-    max_memory_mb: int = 256
+class _Census(NamedTuple):
+    """What the first pass over the training rows finds."""
 
+    classes: list
+    rows: int
+    most_copies: int
+    non_empty_subsets: list[str]
 
-DEFAULT_TREE = Settings()
-DEFAULT_FOREST = Settings(impurity="entropy", max_depth=20, max_bins=300, num_trees=10)
 
-
-@dataclass(frozen=True)
-class _Grove:
+class _Grove(NamedTuple):
     """Some consecutive trees of one model, grown by one MLlib fit."""
 
     model_id: int
@@ -67,14 +56,14 @@ class _Grove:
     trees: range
 
 
-def fit_tree(train: DataFrame, label: str, features: FeatureSet, seed: int = DEFAULT_SEED, **settings) -> TreeModels:
-    """Fit one decision tree. Keyword arguments override fields of ``DEFAULT_TREE``."""
-    return fit_models(train, label, features, [replace(DEFAULT_TREE, **settings)], seed=seed)
+def fit_tree(train: DataFrame, label: str, features: FeatureSet, seed: int = DEFAULT_SEED, **changes) -> TreeModels:
+    """Fit one decision tree. Keyword arguments change fields of ``DEFAULT_TREE``."""
+    return fit_models(train, label, features, [replace(DEFAULT_TREE, **changes)], seed=seed)
 
 
-def fit_forest(train: DataFrame, label: str, features: FeatureSet, seed: int = DEFAULT_SEED, **settings) -> TreeModels:
-    """Fit one random forest. Keyword arguments override fields of ``DEFAULT_FOREST``."""
-    return fit_models(train, label, features, [replace(DEFAULT_FOREST, **settings)], seed=seed)
+def fit_forest(train: DataFrame, label: str, features: FeatureSet, seed: int = DEFAULT_SEED, **changes) -> TreeModels:
+    """Fit one random forest. Keyword arguments change fields of ``DEFAULT_FOREST``."""
+    return fit_models(train, label, features, [replace(DEFAULT_FOREST, **changes)], seed=seed)
 
 
 def fit_models(
@@ -93,51 +82,51 @@ def fit_models(
     """
     spark = train.sparkSession
     flags = {f"_subset_{number}": condition for number, condition in enumerate(subsets or [F.lit(True)])}
-    rows = features.prepare(train).withColumns(flags).select(*map(quoted, features.names), label, *flags)
-    classes, total_rows, used_subsets = _count_classes(rows, label, list(flags))
-    wanted = {
-        model_id: (subset, model_settings)
-        for model_id, (subset, model_settings) in enumerate(product(flags, settings))
-        if subset in used_subsets
-    }
-    if not wanted:
-        return TreeModels(small_table(spark, [], NODE_SCHEMA), features, classes)
-
-    groves, partitions = _divide_work(wanted, total_rows)
-    folder = scratch_folder(spark, "fitted")
-    laid_out = _lay_out(rows, partitions, seed).persist()
-
-    def grow(grove: _Grove) -> DataFrame:
-        index = indexes[grove.subset]
-        examples = _examples(laid_out.where(grove.subset), label, classes, features, index)
-        saved = _fit_grove(examples, grove, index, seed, f"{folder}/{grove.model_id}-{grove.trees.start}")
-        return _to_nodes(saved, grove, features, index, len(classes))
+    rows = features.prepare(train).withColumns(flags).selectExpr(*map(quoted, [*features.names, label, *flags]))
+    census = _take_census(rows, label, features, list(flags))
+    models = [
+        _Grove(model_id, subset, chosen, range(chosen.num_trees))
+        for model_id, (subset, chosen) in enumerate(product(flags, settings))
+        if subset in census.non_empty_subsets
+    ]
+    if not models:
+        return TreeModels(small_table(spark, [], NODE_SCHEMA), features, census.classes)
 
+    groves, partitions = _divide_work(models, census.rows)
+    laid_out = _lay_out(rows, partitions, census.most_copies, seed).persist()
     try:
         laid_out.count()
-        learned = _side_by_side(spark, lambda subset: features.learn_categories(laid_out.where(subset)), used_subsets)
-        indexes = dict(zip(used_subsets, learned))
-        nodes = reduce(DataFrame.union, _side_by_side(spark, grow, groves))
+        nodes = _grow(laid_out, label, features, census, groves, seed)
     finally:
         laid_out.unpersist()
-    params = {model_id: _params(model_settings, seed) for model_id, (_, model_settings) in wanted.items()}
-    return TreeModels(nodes, features, classes, params)
-
-
-def _count_classes(rows: DataFrame, label: str, subsets: Sequence[str]) -> tuple[list, int, list[str]]:
-    """The sorted classes, the number of rows, and the subsets that have any."""
-    value = F.when(~is_missing(rows.schema[label]), F.col(label)).alias("value")
-    counted = rows.groupBy(value).agg(F.count("*").alias("n"), *(F.bool_or(name).alias(name) for name in subsets))
-    classes = counted.limit(MAX_CLASSES + 1).collect()
+    params = {chosen: mllib.params(chosen, seed) for chosen in settings}
+    return TreeModels(nodes, features, census.classes, {model.model_id: params[model.settings] for model in models})
+
+
+def _take_census(rows: DataFrame, label: str, features: FeatureSet, subsets: Sequence[str]) -> _Census:
+    is_complete = all_present(features.names) & ~is_missing(rows.schema[label])
+    in_subsets = [F.bool_or(name).alias(name) for name in subsets]
+    classes = (
+        rows.selectExpr("*", "xxhash64(*) AS _content")
+        .groupBy(F.when(is_complete, F.col(label)).alias("value"), "_content")
+        .agg(F.count("*").alias("copies"), *in_subsets)
+        .groupBy("value")
+        .agg(F.sum("copies").alias("rows"), F.max("copies").alias("copies"), *in_subsets)
+        .take(MAX_CLASSES + 1)
+    )
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values; it doesn't look like a class label.")
-    if any(row.value is None for row in classes):
-        raise ValueError(f"{label} is missing in some training rows.")
-    used = [name for name in subsets if any(row[name] for row in classes)]
-    return sorted(row.value for row in classes), sum(row.n for row in classes), used
+    if any(found.value is None for found in classes):
+        raise ValueError(f"Some training rows lack {label} or a feature.")
+    return _Census(
+        classes=sorted(found.value for found in classes),
+        rows=sum(found.rows for found in classes),
+        most_copies=max((found.copies for found in classes), default=0),
+        non_empty_subsets=[name for name in subsets if any(found[name] for found in classes)],
+    )
 
 
-def _divide_work(wanted: dict[int, tuple[str, Settings]], rows: int) -> tuple[list[_Grove], int]:
+def _divide_work(models: Sequence[_Grove], rows: int) -> tuple[list[_Grove], int]:
     """Choose the MLlib fits, costliest first, and the number of partitions that they share.
 
     A large table has partitions enough, and each forest is one fit whose trees share their passes over
@@ -145,102 +134,68 @@ def _divide_work(wanted: dict[int, tuple[str, Settings]], rows: int) -> tuple[li
     """
     partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
     groves = []
-    for model_id, (subset, settings) in wanted.items():
-        trees = range(settings.num_trees)
-        size = max(1, len(trees) * partitions // MIN_TASKS)
-        groves += [_Grove(model_id, subset, settings, trees[first : first + size]) for first in trees[::size]]
+    for model in models:
+        size = max(1, len(model.trees) * partitions // MIN_TASKS)
+        groves += [model._replace(trees=model.trees[first : first + size]) for first in model.trees[::size]]
     groves.sort(key=lambda grove: -grove.settings.max_bins)
     fits_at_once = sum(grove.settings.max_bins for grove in groves) / groves[0].settings.max_bins
     return groves, max(partitions, math.ceil(MIN_TASKS / fits_at_once))
 
 
-def _lay_out(rows: DataFrame, partitions: int, seed: int) -> DataFrame:
-    """Spread the rows evenly, copies included, in an order fixed by their content.
+def _lay_out(rows: DataFrame, partitions: int, most_copies: int, seed: int) -> DataFrame:
+    """Spread the rows evenly, in an order fixed by their content.
 
     MLlib draws its bootstrap and bin samples by position, so the layout is part of the model's seed.
+    Equal rows land together unless there are enough of them to unbalance a partition.
     """
-    unique = number_copies(rows)
-    position = random_bits([quoted(name) for name in unique.columns], seed, "layout")
-    placed = unique.withColumn("_position", position).repartition(partitions, "_position")
-    return placed.sortWithinPartitions("_position").drop("_position", "copy_no")
+    if most_copies > MAX_COPIES_PER_PARTITION:
+        rows = number_copies(rows)
+    placed = rows.withColumn("_position", random_bits([F.expr("struct(*)")], seed, "layout"))
+    return placed.repartition(partitions, "_position").sortWithinPartitions("_position").drop("_position", "copy_no")
 
 
-def _side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
-    """Submit Spark jobs from several threads, which keep the caller's job group and tags."""
-    with ThreadPoolExecutor(MIN_TASKS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+def _grow(
+    rows: DataFrame, label: str, features: FeatureSet, census: _Census, groves: Sequence[_Grove], seed: int
+) -> DataFrame:
+    """Run the fits on laid-out rows and return all their nodes."""
+    spark = rows.sparkSession
+    enable_checkpoints(spark)
+    folder = scratch_folder(spark, "fitted")
+    fewest_bins = min(grove.settings.max_bins for grove in groves)
+
+    def encode(subset: str) -> tuple[CategoryIndex, DataFrame]:
+        index = features.learn_categories(rows.where(subset))
+        for name, values in index.values.items():
+            if len(values) > fewest_bins:
+                raise ValueError(f"{name} has {len(values)} categories; max_bins must be at least that.")
+        return index, mllib.examples(rows.where(subset), label, census.classes, features.names, index)
+
+    def fit(grove: _Grove) -> DataFrame:
+        _, examples = encoded[grove.subset]
+        path = f"{folder}/model-{grove.model_id}-from-tree-{grove.trees.start}"
+        return mllib.grow(examples, grove.settings, grove.trees, seed, path).withColumn("model_id", F.lit(grove.model_id))
+
+    # Every running fit caches its own binned copy of the rows, so a large table gets fewer at a time.
+    threads = min(MIN_TASKS, math.ceil(2 * MIN_TASKS * ROWS_PER_PARTITION / census.rows))
+    encoded = _side_by_side(spark, encode, census.non_empty_subsets, threads)
+    saved = _side_by_side(spark, fit, groves, threads)
+    return _union(
+        mllib.node_table(
+            _union(saved[grove] for grove in groves if grove.subset == subset), census.classes, features.names, index
+        )
+        for subset, (index, _) in encoded.items()
+    )
 
 
-def _examples(rows: DataFrame, label: str, classes: list, features: FeatureSet, index: CategoryIndex) -> DataFrame:
-    """The ``features`` and ``label`` columns that MLlib expects, with categories declared as metadata."""
+def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int) -> dict:
+    """Map each item to its result, submitting Spark jobs from threads that keep the caller's job group."""
+    pool = ThreadPoolExecutor(threads)
+    try:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
-    def nominal(values: int) -> dict:
-        return {"ml_attr": {"type": "nominal", "num_vals": values}} if values else {}
 
-    slots = [
-        index.encode(name).alias(f"slot_{slot}", metadata=nominal(len(index.values.get(name, ()))))
-        for slot, name in enumerate(features.names)
-    ]
-    class_list = F.lit(classes).cast(f"array<{rows.schema[label].dataType.simpleString()}>")
-    class_index = (F.array_position(class_list, F.col(label)) - 1).cast("double")
-    encoded = rows.select(*slots, class_index.alias("label", metadata=nominal(max(2, len(classes)))))
-    assembler = VectorAssembler(inputCols=encoded.columns[:-1], outputCol="features")
-    return assembler.transform(encoded).select("features", "label")
-
-
-def _estimator(settings: Settings, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
-    shared = {
-        "impurity": settings.impurity,
-        "maxDepth": settings.max_depth,
-        "maxBins": settings.max_bins,
-        "minInfoGain": settings.min_info_gain,
-        "maxMemoryInMB": settings.max_memory_mb,
-        "seed": seed,
-    }
-    if settings.num_trees == 1:
-        return DecisionTreeClassifier(**shared)
-    return RandomForestClassifier(numTrees=settings.num_trees, featureSubsetStrategy="sqrt", **shared)
-
-
-def _params(settings: Settings, seed: int) -> dict[str, object]:
-    params = _estimator(settings, seed).extractParamMap()
-    return {param.name: value for param, value in params.items()} | {"numTrees": settings.num_trees}
-
-
-def _fit_grove(examples: DataFrame, grove: _Grove, index: CategoryIndex, seed: int, path: str) -> DataFrame:
-    """Fit, and return the nodes as MLlib saves them, which is its only public view of a tree's insides."""
-    for name, values in index.values.items():
-        if len(values) > grove.settings.max_bins:
-            raise ValueError(f"{name} has {len(values)} categories; max_bins must be at least that.")
-    estimator = _estimator(grove.settings, seed)
-    if grove.settings.num_trees > 1:
-        # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
-        estimator.setNumTrees(len(grove.trees)).setSeed(seed + (grove.trees.start << 32))
-    estimator.fit(examples).save(path)
-    saved = examples.sparkSession.read.parquet(f"{path}/data")
-    if grove.settings.num_trees > 1:
-        return saved.select("treeID", "nodeData.*")
-    return saved.withColumn("treeID", F.lit(0))
-
-
-def _to_nodes(
-    saved: DataFrame, grove: _Grove, features: FeatureSet, index: CategoryIndex, class_count: int
-) -> DataFrame:
-    """Bring MLlib's nodes into ``NODE_SCHEMA``, turning category numbers back into values."""
-    slot, test = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
-    tests_set = F.col("split.numCategories") > 0
-    values = F.lit([list(index.values.get(name, ())) for name in features.names]).cast("array<array<double>>")
-    left_codes = F.sort_array(F.transform(test, lambda number: values[slot][number.cast("int")]))
-    return saved.select(
-        F.lit(grove.model_id).cast("bigint").alias("model_id"),
-        (F.col("treeID") + grove.trees.start).alias("tree_no"),
-        F.col("id").alias("node_no"),
-        F.col("leftChild").alias("left_no"),
-        F.col("rightChild").alias("right_no"),
-        slot.alias("slot"),
-        F.when(~tests_set, F.get(test, 0)).alias("threshold"),
-        F.when(tests_set, left_codes).alias("left_codes"),
-        F.greatest("gain", F.lit(0.0)).alias("gain"),
-        F.slice("impurityStats", 1, class_count).cast("array<bigint>").alias("class_counts"),
-    )
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)

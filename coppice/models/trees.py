@@ -9,6 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.functions.values import constant
 from coppice.models import routing
 from coppice.models.features import FeatureSet
 from coppice.sources import filesystem
@@ -97,7 +98,7 @@ class TreeModels:
 
     def feature_at(self, slot: Column) -> Column:
         """The name of the feature in a slot; null in a leaf."""
-        return F.get(F.lit(self.features.names), slot)
+        return F.get(constant(self.features.names), slot)
 
     def node_prediction(self) -> Column:
         """A node's commonest training class, the lowest on ties."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.impurity import total
-from coppice.functions.values import quoted
+from coppice.functions.values import constant, quoted
 from coppice.operators.ordering import number_rows, top_rows
 from coppice.sources.workspace import checkpoint
 
@@ -42,7 +42,7 @@ def index_categories(df: DataFrame, features: Sequence[str], max_categories: int
         .where(categorical | (F.col("rank") == 1))
         .select(
             "slot",
-            F.get(F.lit(list(features)), "slot").alias("feature"),
+            F.get(constant(features), "slot").alias("feature"),
             "distinct_values",
             categorical.alias("categorical"),
             F.when(categorical, F.col("value")).alias("value"),
@@ -72,21 +72,23 @@ class CategoryIndex:
         numberings = indexer.fit(vectors).categoryMaps
         return cls({features[slot]: sorted(numbers, key=numbers.get) for slot, numbers in numberings.items()})
 
-    def encode(self, feature: str) -> Column:
-        """A feature as a double: its number if it is categorical, and unchanged if it is not.
+    def encode(self, features: Sequence[str]) -> Column:
+        """The features as an array of doubles: categorical ones by their number, the others unchanged.
 
         A value that was never seen takes the number after the last category.
         """
-        value = F.col(quoted(feature)).cast("double")
+        return F.array(*map(self._encode_one, features))
+
+    def _encode_one(self, feature: str) -> Column:
+        value = F.expr(f"double({quoted(feature)})")
         if feature not in self.values:
             return value
-        known = list(self.values[feature])
-        position = F.array_position(F.lit(known), value)
-        return F.when(position == 0, len(known)).otherwise(position - 1).cast("double")
+        known = self.values[feature]
+        return F.pmod(F.array_position(constant(known, "array<double>"), value) - 1, len(known) + 1.0)
 
     def apply(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``features``, the encoded values in order, and ``unseen_slots``, how many were never seen."""
-        encoded = df.withColumn("features", F.array(*map(self.encode, features)))
+        encoded = df.withColumn("features", self.encode(features))
         unseen = [
             (F.col("features")[slot] == len(self.values[name])).cast("int")
             for slot, name in enumerate(features)

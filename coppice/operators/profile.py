@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from coppice.functions.values import is_missing, quoted
+from coppice.functions.values import constant, is_missing, quoted
 from coppice.sources.tables import small_table
 
 BOX_PLOT_PERCENTS = (5, 25, 50, 75, 95)
@@ -20,14 +20,14 @@ def _as_rows(df: DataFrame, by: Sequence[str], rows: Sequence[Sequence[Column]])
 def describe_table(df: DataFrame) -> DataFrame:
     """One row per column: ``position, column_name, data_type, row_count, column_count``."""
     types = [field.dataType.simpleString().replace("timestamp_ntz", "timestamp") for field in df.schema]
-    columns = F.posexplode(F.lit(df.columns)).alias("position", "column_name")
+    columns = F.posexplode(constant(df.columns)).alias("position", "column_name")
     return (
         df.agg(F.count("*").alias("row_count"))
         .select(columns, "row_count")
         .select(
             "position",
             "column_name",
-            F.get(F.lit(types), "position").alias("data_type"),
+            F.get(constant(types), "position").alias("data_type"),
             "row_count",
             F.lit(len(types)).alias("column_count"),
         )
@@ -39,7 +39,7 @@ def missing_values(df: DataFrame) -> DataFrame:
     missing = F.array(*(F.count_if(is_missing(field)) for field in df.schema))
     counts = df.agg(F.count("*").alias("total_rows"), missing.alias("missing"))
     return counts.select("total_rows", F.posexplode("missing").alias("position", "missing_rows")).select(
-        F.get(F.lit(df.columns), "position").alias("column_name"),
+        F.get(constant(df.columns), "position").alias("column_name"),
         "total_rows",
         "missing_rows",
         (F.col("missing_rows") > 0).alias("any_missing"),
@@ -69,7 +69,7 @@ def distinct_value_estimates(df: DataFrame, relative_error: float = 0.01) -> Dat
 def _count_values(df: DataFrame, columns: Sequence[str], to_bigint: str, distinct: Column) -> DataFrame:
     """Stack columns into one ``value`` through an SQL template, and apply ``distinct`` to each of them."""
     values = F.expr("array({})".format(", ".join(to_bigint.format(quoted(name)) for name in columns)))
-    name = F.get(F.lit(list(columns)).cast("array<string>"), "position")
+    name = F.get(constant(columns), "position")
     return (
         df.select(F.posexplode(values.cast("array<bigint>")).alias("position", "value"))
         .groupBy("position")

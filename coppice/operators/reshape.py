@@ -45,5 +45,15 @@ def decode_one_hot(df: DataFrame, groups: Mapping[str, Sequence[str]], code_type
     return df.withColumns(codes).drop(*_indicators(groups))
 
 
+def encode_one_hot(df: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add each group's indicator columns from its code, which undoes the decoding of well-formed rows."""
+    indicators = (
+        f"int({quoted(name)} = {code}) AS {quoted(column)}"
+        for name, columns in groups.items()
+        for code, column in enumerate(columns)
+    )
+    return df.selectExpr("*", *indicators)
+
+
 def _indicators(groups: Mapping[str, Sequence[str]]) -> list[str]:
     return [column for columns in groups.values() for column in columns]

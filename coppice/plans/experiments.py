@@ -9,10 +9,11 @@ from coppice.functions.draws import DEFAULT_SEED
 from coppice.landcover import CLASSES, DECODED_FEATURES, GROUPS, LABEL, RAW_FEATURES, SOILS, WILDERNESS
 from coppice.models.features import FeatureSet
 from coppice.models.scoring import predict, predict_proba
+from coppice.models.settings import DEFAULT_TREE, FOREST_GRID, TREE_GRID, Settings
 from coppice.models.structure import feature_importances, tree_outline
-from coppice.models.training import DEFAULT_TREE, Settings, fit_tree
+from coppice.models.training import fit_tree
 from coppice.models.trees import TreeModels
-from coppice.models.tuning import FOREST_GRID, TREE_GRID, Search, tune, tuning_report
+from coppice.models.tuning import Search, tune, tuning_report
 from coppice.operators.categories import MAX_CATEGORIES
 from coppice.operators.metrics import confusion_matrix, weighted_f1
 from coppice.plans.holdout import Holdout

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED
-from coppice.landcover import DECODED_FEATURES, sound_rows
+from coppice.landcover import DECODED_FEATURES, GROUPS, LABEL, decoded, sound_rows
+from coppice.operators.reshape import encode_one_hot
 from coppice.operators.sampling import FIT_VALIDATION_TEST, split_rows
 from coppice.sources.workspace import materialize, write_table
 
@@ -17,20 +18,29 @@ CELL = ("cell_id",)
 
 @dataclass(frozen=True)
 class Holdout:
-    """Sound rows with their codes and a ``split``: 81% fit, 9% validation and 10% test."""
+    """Sound rows with their codes, their indicators and a ``split``: 81% fit, 9% validation and 10% test.
 
-    rows: DataFrame
+    Only the codes are stored, which makes the table a quarter as wide; the indicators follow from them.
+    """
+
+    stored: DataFrame
 
     @classmethod
     def draw(
         cls, records: DataFrame, key: Sequence[str] | None = CELL, seed: int = DEFAULT_SEED, path: str | None = None
     ) -> "Holdout":
-        """Check, split and decode the records once, into a table at ``path`` or into a scratch table.
+        """Check, decode and split the records once, into a table at ``path`` or into a scratch table.
 
         Records without a key are drawn one by one.
         """
-        rows = DECODED_FEATURES.prepare(split_rows(sound_rows(records), key, FIT_VALIDATION_TEST, seed))
-        return cls(write_table(rows, path) if path else materialize(rows, "holdout"))
+        sound = decoded(sound_rows(records)).select(*(key or ()), LABEL, *DECODED_FEATURES.names)
+        split = split_rows(sound, key, FIT_VALIDATION_TEST, seed)
+        return cls(write_table(split, path) if path else materialize(split, "holdout"))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All sound rows."""
+        return encode_one_hot(self.stored, GROUPS)
 
     @property
     def is_test(self) -> Column:

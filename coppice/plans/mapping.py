@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.landcover import DECODED_FEATURES, LABEL, READING_ORDER, latest_readings, sound_rows
 from coppice.models.scoring import predict_proba
-from coppice.models.training import DEFAULT_FOREST, Settings, fit_models
+from coppice.models.settings import DEFAULT_FOREST, Settings
+from coppice.models.training import fit_models
 from coppice.models.trees import TreeModels
 from coppice.operators.classes import class_counts
 from coppice.plans.experiments import publish_model

@@ -5,12 +5,13 @@ Models learn from the sound rows only, and a cell's copies always fall on the sa
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.landcover import CLASSES, DECODED_FEATURES, LABEL, RAW_FEATURES, decoded, sound_rows
+from coppice.landcover import CLASSES, DECODED_FEATURES, LABEL, RAW_FEATURES
 from coppice.models import scoring, structure, training, tuning, validation
 from coppice.models.features import FeatureSet
+from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings, settings_grid
 from coppice.operators import classes
 from coppice.operators.columns import numbered
 from coppice.operators.sampling import split_rows
@@ -19,7 +20,7 @@ from coppice.plans.comparison import compare_classifiers
 from coppice.plans.holdout import CELL, Holdout
 from coppice.plans.mapping import train_and_map
 from coppice.queries import inputs
-from coppice.sources.workspace import materialize, new_path
+from coppice.sources.workspace import new_path
 
 EMBEDDING_SIZE = 64
 
@@ -27,23 +28,15 @@ EMBEDDING_SIZE = 64
 PRUNING_SEARCH = experiments.SearchPlan(
     "pruned_tree",
     experiments.INDEXED_FEATURES,
-    tuning.settings_grid(
-        training.Settings(impurity="entropy", max_bins=40), max_depth=range(2, 13, 2), min_info_gain=(0.0, 0.01, 0.05)
-    ),
+    settings_grid(Settings("entropy", max_bins=40), max_depth=range(2, 13, 2), min_info_gain=(0.0, 0.01, 0.05)),
 )
 
 _TREE_SETTINGS = ("impurity", "max_depth", "max_bins", "min_info_gain")
 _SEARCH_FIGURES = ("sound_rows", "fit_rows", "validation_rows", "test_rows", "validation_accuracy", "rank")
 
 
-def _is_test() -> Column:
-    return F.col("split") == "test"
-
-
-def _decoded_sound_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check and decode the cells once, into a table a quarter as wide, for the passes that follow."""
-    sound = decoded(sound_rows(inputs.cells(spark, sf_dir)))
-    return materialize(sound.select("cell_id", LABEL, *DECODED_FEATURES.names), "sound-cells")
+def _holdout(spark: SparkSession, sf_dir: str) -> Holdout:
+    return Holdout.draw(inputs.cells(spark, sf_dir))
 
 
 def _search(spark: SparkSession, sf_dir: str, plan: experiments.SearchPlan) -> DataFrame:
@@ -53,12 +46,12 @@ def _search(spark: SparkSession, sf_dir: str, plan: experiments.SearchPlan) -> D
 def random_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The floor that every model must beat: the test accuracy of guessing by the training shares."""
     labelled = inputs.cells(spark, sf_dir).where(F.col(LABEL).isNotNull())
-    return classes.random_baseline(split_rows(labelled, CELL), LABEL, _is_test())
+    return classes.random_baseline(split_rows(labelled, CELL), LABEL, F.col("split") == "test")
 
 
 def fit_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default tree, learned from all sound rows, as a table of nodes."""
-    tree = training.fit_tree(sound_rows(inputs.cells(spark, sf_dir)), LABEL, RAW_FEATURES)
+    tree = training.fit_tree(_holdout(spark, sf_dir).rows, LABEL, RAW_FEATURES)
     return structure.heap_numbered_nodes(tree).drop("model_id", "tree_no", "left_codes")
 
 
@@ -88,13 +81,13 @@ def tune_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tuning_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far to prune a categorical tree: 18 limits on depth and gain, ranked, and the winner's scores."""
-    holdout = Holdout.draw(inputs.cells(spark, sf_dir))
+    holdout = _holdout(spark, sf_dir)
     return tuning.tuning_report(PRUNING_SEARCH.run(holdout), LABEL, train=holdout.train, test=holdout.test)
 
 
 def model_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every setting, and the tree count, of the refitted winner of ``tuning_report``'s search."""
-    winner = PRUNING_SEARCH.run(Holdout.draw(inputs.cells(spark, sf_dir))).model
+    winner = PRUNING_SEARCH.run(_holdout(spark, sf_dir)).model
     return structure.model_params(winner).drop("model_id")
 
 
@@ -105,10 +98,11 @@ def compare_all_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the default forest on 90% of the cells, and give every cell its class probabilities."""
-    cells = split_rows(_decoded_sound_cells(spark, sf_dir), CELL)
-    forest = training.fit_forest(cells.where(~_is_test()), LABEL, DECODED_FEATURES)
-    scored = scoring.predict_proba(forest, cells.distinct())
-    return scored.select("cell_id", LABEL, "split", "prediction", *scoring.probability_columns(forest, CLASSES))
+    holdout = _holdout(spark, sf_dir)
+    forest = training.fit_forest(holdout.train, LABEL, DECODED_FEATURES)
+    scored = scoring.predict_proba(forest, holdout.stored.distinct())
+    split = F.when(holdout.is_test, "test").otherwise("train").alias("split")
+    return scored.select("cell_id", LABEL, split, "prediction", *scoring.probability_columns(forest, CLASSES))
 
 
 def train_and_map_new_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +115,7 @@ def train_and_map_new_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which features decide the cover in a forest of all sound rows, and how far its trees disagree."""
-    cells = _decoded_sound_cells(spark, sf_dir)
+    cells = _holdout(spark, sf_dir).rows
     importances = structure.feature_importances(training.fit_forest(cells, LABEL, DECODED_FEATURES))
     rows = F.lit(cells.count()).cast("bigint").alias("sound_rows")
     return importances.select("feature", rows, "importance", "tree_min", "tree_max", "rank")
@@ -129,16 +123,16 @@ def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cross_validate_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default tree's accuracy in each of ten folds, which shows how much it depends on the split."""
-    cells = sound_rows(inputs.cells(spark, sf_dir))
-    folds = validation.cross_validate(cells, LABEL, RAW_FEATURES, training.DEFAULT_TREE, CELL)
+    cells = _holdout(spark, sf_dir).rows
+    folds = validation.cross_validate(cells, LABEL, RAW_FEATURES, DEFAULT_TREE, CELL)
     named = folds.withColumnsRenamed({"total_rows": "sound_rows", "test_correct": "correct_rows"})
     return named.select("fold", "sound_rows", "test_rows", "correct_rows", "test_accuracy", "train_accuracy")
 
 
 def forest_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What more labelled cells are worth: the forest trained on 1%, 10% and 100% of the training rows."""
-    cells = split_rows(_decoded_sound_cells(spark, sf_dir), CELL)
-    curve = validation.learning_curve(cells, LABEL, DECODED_FEATURES, training.DEFAULT_FOREST, CELL, _is_test())
+    holdout = _holdout(spark, sf_dir)
+    curve = validation.learning_curve(holdout.rows, LABEL, DECODED_FEATURES, DEFAULT_FOREST, CELL, holdout.is_test)
     return curve.withColumnRenamed("total_rows", "sound_rows").drop("test_correct")
 
 

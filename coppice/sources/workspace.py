@@ -37,12 +37,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's checkpoints, including those that MLlib takes by itself, at the shared folder."""
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions as they are."""
-    context = df.sparkSession.sparkContext
-    root = shared_root(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    enable_checkpoints(df.sparkSession)
     return df.checkpoint()
 
 

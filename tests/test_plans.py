@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from coppice import cli
 from coppice.landcover import LABEL, RECORD_COLUMNS, sound_rows
-from coppice.models.training import Settings
+from coppice.models.settings import Settings
 from coppice.models.trees import TreeModels
 from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, study, upkeep
 from coppice.queries import inputs, preparation

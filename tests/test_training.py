@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coppice.models import scoring, structure, training, tuning
 from coppice.models.diagnostics import model_accuracy
 from coppice.models.features import FeatureSet
-from coppice.models.training import Settings
+from coppice.models.settings import DEFAULT_FOREST, Settings, settings_grid
 from coppice.models.trees import TreeModels
 from tests.support import assert_same_table, rows
 
@@ -60,6 +60,12 @@ def test_a_table_with_many_partitions_grows_its_forest_in_one_fit(plants, monkey
     assert model_accuracy(forest, plants, "kind").first().accuracy > 0.9
 
 
+def test_a_row_with_many_copies_is_counted_in_full(spark, plants):
+    copies = spark.range(training.MAX_COPIES_PER_PARTITION + 1).selectExpr("id", "1L", "1D", "0L", "2D")
+    tree = training.fit_tree(plants.union(copies), "kind", FEATURES, max_depth=0)
+    assert sum(tree.nodes.first().class_counts) == plants.count() + copies.count()
+
+
 def test_a_saved_model_brings_its_feature_preparation_along(spark, plants, tmp_path):
     one_hot = plants.selectExpr(
         "id", "height", "int(site = -10) AS north", "int(site = 20) AS south", "if(kind = 0, 'ash', 'yew') AS kind"
@@ -81,8 +87,11 @@ def test_a_single_class_gives_a_single_leaf(plants):
 
 
 def test_unusable_training_input_is_refused(plants):
-    with pytest.raises(ValueError, match="kind is missing"):
-        training.fit_tree(plants.withColumn("kind", F.nullif("kind", F.lit(1))), "kind", FEATURES)
+    for column in ("kind", "height"):
+        with pytest.raises(ValueError, match="lack kind or a feature"):
+            training.fit_tree(plants.withColumn(column, F.nullif(column, F.lit(1))), "kind", FEATURES)
+    with pytest.raises(ValueError, match="impurity"):
+        training.fit_tree(plants, "kind", FEATURES, impurity="variance")
     with pytest.raises(ValueError, match="class label"):
         training.fit_tree(plants, "id", FEATURES)
     with pytest.raises(ValueError, match="site has 5 categories"):
@@ -90,7 +99,7 @@ def test_unusable_training_input_is_refused(plants):
 
 
 def test_candidates_cut_from_a_shared_fit_score_as_if_fitted_alone(plants):
-    grid = tuning.settings_grid(Settings(), impurity=["gini", "entropy"], max_depth=[1, 8], min_info_gain=[0.0, 0.02])
+    grid = settings_grid(Settings(), impurity=["gini", "entropy"], max_depth=[1, 8], min_info_gain=[0.0, 0.02])
     held_out = F.col("id") % 7 == 0
     search = tuning.tune(plants, "kind", FEATURES, grid, held_out)
 
@@ -102,7 +111,7 @@ def test_candidates_cut_from_a_shared_fit_score_as_if_fitted_alone(plants):
 
 
 def test_the_winner_is_refitted_on_all_rows_and_reported(plants):
-    grid = [Settings(max_depth=0), replace(training.DEFAULT_FOREST, max_depth=5, num_trees=3)]
+    grid = [Settings(max_depth=0), replace(DEFAULT_FOREST, max_depth=5, num_trees=3)]
     search = tuning.tune_forest(plants, "kind", FEATURES.names, {}, grid)
     assert search.best == grid[1] and search.model.params[0]["numTrees"] == 3
 
