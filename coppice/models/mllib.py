@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +15,25 @@ from coppice.operators.categories import CategoryIndex
 MAX_DEPTH_WITHOUT_NODE_CACHE = 8
 
 
-def examples(rows: DataFrame, label: str, classes: Sequence, features: Sequence[str], index: CategoryIndex) -> DataFrame:
-    """The ``features`` and ``label`` columns that MLlib expects.
-
-    Their metadata declares the categories and classes, which spares every fit a pass to find them.
-    """
-    nominal = [{"idx": features.index(name), "num_vals": len(values)} for name, values in index.values.items()]
-    slots = {"num_attrs": len(features), "attrs": {"nominal": nominal} if nominal else {}}
+def with_class_index(rows: DataFrame, label: str, classes: Sequence, output: str) -> DataFrame:
+    """Add the label's position among the classes, which is the form in which MLlib takes it."""
     class_list = constant(classes, f"array<{rows.schema[label].dataType.simpleString()}>")
-    class_index = (F.array_position(class_list, F.col(label)) - 1).cast("double")
-    return rows.select(
-        array_to_vector(index.encode(features)).alias("features", metadata={"ml_attr": slots}),
-        class_index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}),
+    position = (F.array_position(class_list, F.col(label)) - 1).cast("double")
+    return rows.select("*", position.alias(output, metadata=_nominal(max(2, len(classes)))))
+
+
+def with_vector(rows: DataFrame, features: Sequence[str], index: CategoryIndex, output: str) -> DataFrame:
+    """Add the features as a vector, with the categories numbered and declared as such."""
+    numbered = {name: f"{output}_slot_{features.index(name)}" for name in index.values}
+    categories = (
+        index.encode(name).alias(column, metadata=_nominal(len(index.values[name]))) for name, column in numbered.items()
     )
+    assembler = VectorAssembler(inputCols=[numbered.get(name, name) for name in features], outputCol=output)
+    return assembler.transform(rows.select("*", *categories)).drop(*numbered.values())
+
+
+def _nominal(values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
 def estimator(settings: Settings, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:

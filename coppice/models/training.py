@@ -6,7 +6,7 @@ partitions, and the cores that this leaves free are used by running fits side by
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
@@ -28,7 +28,7 @@ from coppice.operators.sampling import number_copies
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import enable_checkpoints, scratch_folder
 
-ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 2
 MAX_COPIES_PER_PARTITION = 10_000
 MAX_CLASSES = 1_000
@@ -93,12 +93,12 @@ def fit_models(
         return TreeModels(small_table(spark, [], NODE_SCHEMA), features, census.classes)
 
     groves, partitions = _divide_work(models, census.rows)
-    laid_out = _lay_out(rows, partitions, census.most_copies, seed).persist()
-    try:
-        laid_out.count()
-        nodes = _grow(laid_out, label, features, census, groves, seed)
-    finally:
-        laid_out.unpersist()
+    indexes = _side_by_side(spark, lambda name: features.learn_categories(rows.where(name)), census.non_empty_subsets)
+    _check_bins(models, indexes)
+    # Every running fit caches its own binned copy of the rows, so a large table gets fewer at a time.
+    threads = min(MIN_TASKS, math.ceil(2 * MIN_TASKS / partitions))
+    laid_out = _lay_out(rows, partitions, census.most_copies, seed)
+    nodes = _grow(laid_out, label, census.classes, features.names, indexes, groves, threads, seed)
     params = {chosen: mllib.params(chosen, seed) for chosen in settings}
     return TreeModels(nodes, features, census.classes, {model.model_id: params[model.settings] for model in models})
 
@@ -154,40 +154,59 @@ def _lay_out(rows: DataFrame, partitions: int, most_copies: int, seed: int) -> D
     return placed.repartition(partitions, "_position").sortWithinPartitions("_position").drop("_position", "copy_no")
 
 
+def _check_bins(models: Sequence[_Grove], indexes: Mapping[str, CategoryIndex]) -> None:
+    for model in models:
+        for name, values in indexes[model.subset].values.items():
+            if len(values) > model.settings.max_bins:
+                raise ValueError(f"{name} has {len(values)} categories; max_bins must be at least that.")
+
+
 def _grow(
-    rows: DataFrame, label: str, features: FeatureSet, census: _Census, groves: Sequence[_Grove], seed: int
+    rows: DataFrame,
+    label: str,
+    classes: Sequence,
+    features: Sequence[str],
+    indexes: Mapping[str, CategoryIndex],
+    groves: Sequence[_Grove],
+    threads: int,
+    seed: int,
 ) -> DataFrame:
-    """Run the fits on laid-out rows and return all their nodes."""
+    """Run the fits and return all their nodes.
+
+    Each fit reads its input three times, so the vectors are built once and cached. Subsets that number
+    their categories alike, as large ones do, share a vector column.
+    """
     spark = rows.sparkSession
     enable_checkpoints(spark)
     folder = scratch_folder(spark, "fitted")
-    fewest_bins = min(grove.settings.max_bins for grove in groves)
 
-    def encode(subset: str) -> tuple[CategoryIndex, DataFrame]:
-        index = features.learn_categories(rows.where(subset))
-        for name, values in index.values.items():
-            if len(values) > fewest_bins:
-                raise ValueError(f"{name} has {len(values)} categories; max_bins must be at least that.")
-        return index, mllib.examples(rows.where(subset), label, census.classes, features.names, index)
+    numberings = list(indexes.values())
+    vector_of = {subset: f"_vector_{numberings.index(index)}" for subset, index in indexes.items()}
+    vectors = {vector_of[subset]: index for subset, index in indexes.items()}
+    for column, index in vectors.items():
+        rows = mllib.with_vector(rows, features, index, column)
+    cached = mllib.with_class_index(rows, label, classes, "_class").select("_class", *vectors, *indexes).persist()
 
     def fit(grove: _Grove) -> DataFrame:
-        _, examples = encoded[grove.subset]
+        examples = cached.where(grove.subset).selectExpr("_class AS label", f"{vector_of[grove.subset]} AS features")
         path = f"{folder}/model-{grove.model_id}-from-tree-{grove.trees.start}"
-        return mllib.grow(examples, grove.settings, grove.trees, seed, path).withColumn("model_id", F.lit(grove.model_id))
+        nodes = mllib.grow(examples, grove.settings, grove.trees, seed, path)
+        return nodes.withColumn("model_id", F.lit(grove.model_id))
 
-    # Every running fit caches its own binned copy of the rows, so a large table gets fewer at a time.
-    threads = min(MIN_TASKS, math.ceil(2 * MIN_TASKS * ROWS_PER_PARTITION / census.rows))
-    encoded = _side_by_side(spark, encode, census.non_empty_subsets, threads)
-    saved = _side_by_side(spark, fit, groves, threads)
-    return _union(
-        mllib.node_table(
-            _union(saved[grove] for grove in groves if grove.subset == subset), census.classes, features.names, index
-        )
-        for subset, (index, _) in encoded.items()
-    )
+    try:
+        cached.count()
+        saved = _side_by_side(spark, fit, groves, threads)
+    finally:
+        cached.unpersist()
+
+    tables = []
+    for column, index in vectors.items():
+        alike = _union(nodes for grove, nodes in saved.items() if vector_of[grove.subset] == column)
+        tables.append(mllib.node_table(alike, classes, features, index))
+    return _union(tables)
 
 
-def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int) -> dict:
+def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int = MIN_TASKS) -> dict:
     """Map each item to its result, submitting Spark jobs from threads that keep the caller's job group."""
     pool = ThreadPoolExecutor(threads)
     try:
