@@ -26,7 +26,7 @@ from coppice.models.trees import NODE_SCHEMA, TreeModels
 from coppice.operators.categories import CategoryIndex
 from coppice.operators.sampling import number_copies
 from coppice.sources.tables import small_table
-from coppice.sources.workspace import enable_checkpoints, scratch_folder
+from coppice.sources.workspace import enable_checkpoints, materialize, scratch_folder
 
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 2
@@ -37,6 +37,9 @@ MAX_CLASSES = 1_000
 # read from the cluster, so that a seed gives the same model on any number of cores.
 MIN_TASKS = 8
 
+# A session setting that makes training use exactly this many partitions, one fit at a time.
+TASK_LIMIT_SETTING = "spark.coppice.training.tasks"
+
 
 class _Census(NamedTuple):
     """What the first pass over the training rows finds."""
@@ -56,6 +59,14 @@ class _Grove(NamedTuple):
     trees: range
 
 
+class _Work(NamedTuple):
+    """The MLlib fits to run, the partitions of the rows that they share, and how many run together."""
+
+    groves: Sequence[_Grove]
+    partitions: int
+    fits_at_once: int
+
+
 def fit_tree(train: DataFrame, label: str, features: FeatureSet, seed: int = DEFAULT_SEED, **changes) -> TreeModels:
     """Fit one decision tree. Keyword arguments change fields of ``DEFAULT_TREE``."""
     return fit_models(train, label, features, [replace(DEFAULT_TREE, **changes)], seed=seed)
@@ -92,13 +103,12 @@ def fit_models(
     if not models:
         return TreeModels(small_table(spark, [], NODE_SCHEMA), features, census.classes)
 
-    groves, partitions = _divide_work(models, census.rows)
     indexes = _side_by_side(spark, lambda name: features.learn_categories(rows.where(name)), census.non_empty_subsets)
     _check_bins(models, indexes)
-    # Every running fit caches its own binned copy of the rows, so a large table gets fewer at a time.
-    threads = min(MIN_TASKS, math.ceil(2 * MIN_TASKS / partitions))
-    laid_out = _lay_out(rows, partitions, census.most_copies, seed)
-    nodes = _grow(laid_out, label, census.classes, features.names, indexes, groves, threads, seed)
+    task_limit = spark.conf.get(TASK_LIMIT_SETTING, None)
+    work = _Work(models, int(task_limit), fits_at_once=1) if task_limit else _divide_work(models, census.rows)
+    laid_out = _lay_out(rows, work.partitions, census.most_copies, seed)
+    nodes = _grow(laid_out, label, census.classes, features.names, indexes, work, seed)
     params = {chosen: mllib.params(chosen, seed) for chosen in settings}
     return TreeModels(nodes, features, census.classes, {model.model_id: params[model.settings] for model in models})
 
@@ -126,11 +136,12 @@ def _take_census(rows: DataFrame, label: str, features: FeatureSet, subsets: Seq
     )
 
 
-def _divide_work(models: Sequence[_Grove], rows: int) -> tuple[list[_Grove], int]:
-    """Choose the MLlib fits, costliest first, and the number of partitions that they share.
+def _divide_work(models: Sequence[_Grove], rows: int) -> _Work:
+    """Choose the MLlib fits, costliest first, and how to run them.
 
-    A large table has partitions enough, and each forest is one fit whose trees share their passes over
-    it. On a small one, forests are divided into groves before more partitions are added.
+    A large table has partitions enough. Each forest is then one fit whose trees share their passes, and
+    fits run one at a time, because each caches its own binned copy of the rows. On a small table, forests
+    are divided into groves, and only if those are too few are more partitions added.
     """
     partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
     groves = []
@@ -138,8 +149,9 @@ def _divide_work(models: Sequence[_Grove], rows: int) -> tuple[list[_Grove], int
         size = max(1, len(model.trees) * partitions // MIN_TASKS)
         groves += [model._replace(trees=model.trees[first : first + size]) for first in model.trees[::size]]
     groves.sort(key=lambda grove: -grove.settings.max_bins)
-    fits_at_once = sum(grove.settings.max_bins for grove in groves) / groves[0].settings.max_bins
-    return groves, max(partitions, math.ceil(MIN_TASKS / fits_at_once))
+    full_size_fits = sum(grove.settings.max_bins for grove in groves) / groves[0].settings.max_bins
+    partitions = max(partitions, math.ceil(MIN_TASKS / full_size_fits))
+    return _Work(groves, partitions, fits_at_once=math.ceil(2 * MIN_TASKS / partitions))
 
 
 def _lay_out(rows: DataFrame, partitions: int, most_copies: int, seed: int) -> DataFrame:
@@ -167,8 +179,7 @@ def _grow(
     classes: Sequence,
     features: Sequence[str],
     indexes: Mapping[str, CategoryIndex],
-    groves: Sequence[_Grove],
-    threads: int,
+    work: _Work,
     seed: int,
 ) -> DataFrame:
     """Run the fits and return all their nodes.
@@ -195,7 +206,7 @@ def _grow(
 
     try:
         cached.count()
-        saved = _side_by_side(spark, fit, groves, threads)
+        saved = _side_by_side(spark, fit, work.groves, work.fits_at_once)
     finally:
         cached.unpersist()
 
@@ -203,7 +214,7 @@ def _grow(
     for column, index in vectors.items():
         alike = _union(nodes for grove, nodes in saved.items() if vector_of[grove.subset] == column)
         tables.append(mllib.node_table(alike, classes, features, index))
-    return _union(tables)
+    return materialize(_union(tables), "nodes")
 
 
 def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int = MIN_TASKS) -> dict:

@@ -1,50 +1,67 @@
 """How the study's elapsed time falls as it is given more cores."""
 
-import json
-import os
-import subprocess
-import sys
+import time
 from collections.abc import Mapping, Sequence
-from pathlib import Path
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.plans.report import TIMES_FILE, publishing
-from coppice.sources import filesystem
+from coppice.models.settings import DEFAULT_FOREST
+from coppice.models.training import TASK_LIMIT_SETTING
+from coppice.plans.experiments import FOREST_SEARCH, SearchPlan
+from coppice.plans.report import publishing
+from coppice.plans.study import run_study
 from coppice.sources.tables import small_table
-from coppice.sources.versions import latest_version
-from coppice.sources.workspace import is_local, shared_root, write_table
+from coppice.sources.workspace import is_local, write_table
 
 # The core counts tried by default on one machine and on a cluster.
 LOCAL_CORES = (1, 2, 3, 4)
 CLUSTER_CORES = (4, 8, 12, 16)
 
-# Settings that each timed application takes over from the calling session.
-INHERITED_SETTINGS = (
-    "spark.driver.memory",
-    "spark.executor.memory",
+# The settings that decide how many tasks a scan, a shuffle and a fit have.
+TASK_COUNT_SETTINGS = (
+    "spark.sql.leafNodeDefaultParallelism",
+    "spark.sql.files.maxPartitionNum",
     "spark.sql.shuffle.partitions",
-    "spark.ui.enabled",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    TASK_LIMIT_SETTING,
 )
 
+WARM_UP_SEARCH = replace(FOREST_SEARCH, grid=(replace(DEFAULT_FOREST, max_depth=9, num_trees=2),))
 
-def scaling_sweep(spark: SparkSession, source: str, output: str, cores: Sequence[int] = ()) -> DataFrame:
+
+def scaling_sweep(
+    spark: SparkSession, source: str, output: str, cores: Sequence[int] = (), forest: SearchPlan = FOREST_SEARCH
+) -> DataFrame:
     """Run the whole study once per core count, and publish and return ``scaling_table``.
 
-    An application's cores are fixed when it starts, so each run is an application of its own, on the same
-    master as ``spark``. They run one after another, fit the same models, and all start cold. The times
-    are those of the study's stages and leave out the application's start.
+    An application can't give cores back, so a run is held to its count by cutting each stage into that
+    many tasks; the application needs at least the largest count. Planning isn't held back. An untimed run
+    with a small forest comes first, so that the JVM's warm-up isn't mistaken for speed-up.
     """
     cores = sorted(set(cores)) or (LOCAL_CORES if is_local(spark.sparkContext.master) else CLUSTER_CORES)
     if cores[0] < 1:
         raise ValueError("Every run needs at least one core.")
     with publishing(spark, output, "Scaling with cores") as report:
-        seconds = {count: _time_study(spark, source, f"{report.folder}/cores-{count}", count) for count in cores}
+        run_study(limited_session(spark, cores[-1]), source, f"{report.folder}/warm-up", forest=WARM_UP_SEARCH)
+        seconds = {}
+        for count in cores:
+            session, started = limited_session(spark, count), time.perf_counter()
+            run_study(session, source, f"{report.folder}/cores-{count}", forest=forest)
+            seconds[count] = time.perf_counter() - started
         table = write_table(scaling_table(spark, seconds), f"{report.folder}/scaling")
         report.table("Elapsed time, speed-up and efficiency", table.orderBy("cores"))
     return table
 
 
+def limited_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session of the same application whose stages have the given number of tasks."""
+    session = spark.newSession()
+    for name in TASK_COUNT_SETTINGS:
+        session.conf.set(name, tasks)
+    return session
+
+
 def scaling_table(spark: SparkSession, seconds: Mapping[int, float]) -> DataFrame:
     """``cores, elapsed_seconds, speed_up, efficiency``, relative to the run with the fewest cores.
 
@@ -54,21 +71,3 @@ def scaling_table(spark: SparkSession, seconds: Mapping[int, float]) -> DataFram
     speed_ups = {cores: seconds[fewest] / elapsed for cores, elapsed in seconds.items()}
     rows = [(cores, seconds[cores], speed_up, speed_up * fewest / cores) for cores, speed_up in speed_ups.items()]
     return small_table(spark, rows, "cores int, elapsed_seconds double, speed_up double, efficiency double")
-
-
-def _time_study(spark: SparkSession, source: str, output: str, cores: int) -> float:
-    settings = {name: spark.conf.get(name, None) for name in INHERITED_SETTINGS}
-    settings["spark.checkpoint.dir"] = shared_root(spark)
-    command = [sys.executable, "-m", "coppice", "study", source, output]
-    command += ["--master", spark.sparkContext.master, "--cores", str(cores)]
-    command += [f"--conf={name}={value}" for name, value in settings.items() if value]
-
-    # Under spark-submit, these variables would attach the new process to this application's JVM.
-    environment = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY_")}
-    package_home = str(Path(__file__).resolve().parents[2])
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, [package_home, environment.get("PYTHONPATH")]))
-
-    run = subprocess.run(command, env=environment, capture_output=True, text=True, check=False)
-    if run.returncode:
-        raise RuntimeError(f"The study failed on {cores} cores:\n{run.stderr}")
-    return sum(json.loads(filesystem.read_text(spark, f"{latest_version(spark, output)}/{TIMES_FILE}")).values())

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice import cli
-from coppice.landcover import LABEL, RECORD_COLUMNS, sound_rows
+from coppice.landcover import DECODED_FEATURES, LABEL, RECORD_COLUMNS, sound_rows
 from coppice.models.settings import Settings
+from coppice.models.training import fit_forest
 from coppice.models.trees import TreeModels
 from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, study, upkeep
 from coppice.queries import inputs, preparation
@@ -150,6 +151,28 @@ def test_a_comparison_never_reuses_results_of_other_input_or_settings(spark, odd
     assert len(list(Path(output).glob("stages-*/simple_tree"))) == 3
 
 
+def test_the_sweep_runs_the_study_under_each_limit(spark, output, monkeypatch):
+    limits = []
+
+    def record_limit(session, *_, forest):
+        limits.append((session.range(100).rdd.getNumPartitions(), len(forest.grid)))
+
+    monkeypatch.setattr(scaling, "run_study", record_limit)
+    assert rows(scaling.scaling_sweep(spark, "unused", output).select("cores")) == [(1,), (2,), (3,), (4,)]
+    assert limits == [(4, 1), (1, 4), (2, 4), (3, 4), (4, 4)]
+
+
+def test_a_limited_session_trains_with_no_more_tasks_than_it_has_cores(spark, small_tables):
+    session, status = scaling.limited_session(spark, 3), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("limited", "a fit on three cores")
+    try:
+        fit_forest(sound_rows(inputs.cells(session, small_tables)), LABEL, DECODED_FEATURES, max_depth=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in status.getJobIdsForGroup("limited") for stage in status.getJobInfo(job).stageIds]
+    assert max(info.numTasks for stage in stages if (info := status.getStageInfo(stage))) == 3
+
+
 def test_speed_up_and_efficiency_start_from_the_fewest_cores(spark):
     table = scaling.scaling_table(spark, {4: 60.0, 8: 40.0, 16: 30.0})
     assert rows(table) == [(4, 60.0, 1.0, 1.0), (8, 40.0, 1.5, 0.75), (16, 30.0, 2.0, 0.5)]
