@@ -1,6 +1,11 @@
-"""The command line: ``python -m coppice <job> <inputs> <output>``."""
+"""The command line: ``python -m coppice <job> <inputs> <output>``.
+
+Each job is a function below. Its docstring is its help text, and its parameters after ``spark`` are its
+arguments, as ``ARGUMENTS`` describes them.
+"""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -10,144 +15,166 @@ from pyspark.sql import SparkSession
 
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.models.trees import TreeModels
-from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, study, upkeep
-from coppice.plans.report import REPORT_FILE
+from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, upkeep
+from coppice.plans.report import PREVIEW_ROWS, REPORT_FILE, publishing
+from coppice.plans.study import run_study
+from coppice.queries.catalog import all_queries
 from coppice.sources import filesystem
 from coppice.sources.versions import find_latest_version
-from coppice.sources.workspace import is_local
+from coppice.sources.workspace import is_local, write_table
 from coppice.streaming import cover_map, daily_accuracy, feeds, ingest, tract_progress
 
-Job = Callable[[SparkSession, argparse.Namespace], object]
+SEARCHES = {plan.name: plan for plan in experiments.SEARCHES}
 
-SEARCH_BY_NAME = {plan.name: plan for plan in experiments.SEARCHES}
 
-INPUT_HELP = {
-    "csv": "a CSV file with a header, or a folder of them",
-    "cells": "a Parquet table of labelled cells",
-    "readings": "a Parquet table of unlabelled readings",
-    "scored": "a Parquet table of scored rows",
-    "model": "a model folder that another job has written",
-}
+def study(spark: SparkSession, csv: str, output: str, *, seed: int) -> None:
+    """Load CSV files, split them, fit the default tree, tune a forest and report on both."""
+    run_study(spark, csv, output, seed)
 
 
-def _positive(text: str) -> int:
-    if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text!r} isn't a whole number of at least 1")
-    return int(text)
+def explore(spark: SparkSession, csv: str, output: str, *, sample_size: int | None, seed: int) -> None:
+    """Describe CSV files and compute the data of three charts."""
+    exploration.explore(spark, csv, output, sample_size, seed)
 
 
-def _setting(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not (name and equals):
-        raise argparse.ArgumentTypeError(f"{text!r} isn't of the form name=value")
-    return name, value
+def audit(spark: SparkSession, csv: str, output: str) -> None:
+    """Check CSV files against the record's layout."""
+    loading.audit_csv(spark, csv, output)
+
+
+def load(spark: SparkSession, csv: str, output: str) -> None:
+    """Load CSV files into a typed table and a quarantine."""
+    loading.load_csv(spark, csv, output)
+
+
+def validate(spark: SparkSession, cells: str, output: str) -> None:
+    """Separate clean cells from those that break a rule."""
+    upkeep.validate_cells(spark.read.parquet(cells), output)
+
+
+def merge(spark: SparkSession, cells: str, readings: str, output: str) -> None:
+    """Upsert the latest readings into the cells."""
+    upkeep.merge_readings(spark.read.parquet(cells), spark.read.parquet(readings), output)
+
+
+def sample(spark: SparkSession, cells: str, output: str, *, seed: int) -> None:
+    """Draw an exploration sample and a small trial CSV file."""
+    upkeep.draw_samples(spark.read.parquet(cells), output, seed=seed)
 
 
-def _add_job(jobs, name: str, inputs: Sequence[str], purpose: str, run: Job) -> argparse.ArgumentParser:
-    job = jobs.add_parser(name, help=purpose, description=purpose)
-    for kind in inputs:
-        job.add_argument(kind, help=INPUT_HELP[kind])
-    job.add_argument("output", help="the folder for the results; nothing in it is overwritten")
-    job.add_argument("--master", help="the Spark master; by default, that of spark-submit or this machine")
-    job.add_argument("--cores", type=_positive, help="use only this many cores, here or on the given master")
-    job.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
-    job.set_defaults(run=run)
-    return job
+def tree(spark: SparkSession, cells: str, output: str, *, seed: int) -> None:
+    """Fit and describe the default decision tree."""
+    experiments.run_simple_tree(spark.read.parquet(cells), output, seed)
 
 
-def _add_data_jobs(jobs) -> None:
-    def audit(spark, args):
-        loading.audit_csv(spark, args.csv, args.output)
+def tune(spark: SparkSession, cells: str, output: str, *, search: str, seed: int) -> None:
+    """Search for the best settings of a tree or forest."""
+    experiments.run_search(spark.read.parquet(cells), SEARCHES[search], output, seed)
 
-    def load(spark, args):
-        loading.load_csv(spark, args.csv, args.output)
 
-    def explore(spark, args):
-        exploration.explore(spark, args.csv, args.output)
+def compare(spark: SparkSession, cells: str, output: str, *, seed: int) -> None:
+    """Compare five classifiers on one test set. Run it again to resume after a stop."""
+    comparison.compare_classifiers(spark.read.parquet(cells), output, seed)
 
-    def validate(spark, args):
-        upkeep.validate_cells(spark.read.parquet(args.cells), args.output)
 
-    def merge(spark, args):
-        upkeep.merge_readings(spark.read.parquet(args.cells), spark.read.parquet(args.readings), args.output)
+def train_and_map(spark: SparkSession, cells: str, readings: str, output: str, *, seed: int) -> None:
+    """Train and save a forest, and classify every measured cell."""
+    mapping.train_and_map(spark.read.parquet(cells), spark.read.parquet(readings), output, seed=seed)
 
-    _add_job(jobs, "audit", ["csv"], "check CSV files against the record's layout", audit)
-    _add_job(jobs, "load", ["csv"], "load CSV files into a typed table and a quarantine", load)
-    _add_job(jobs, "explore", ["csv"], "describe CSV files and compute their chart data", explore)
-    _add_job(jobs, "validate", ["cells"], "separate clean cells from those that break a rule", validate)
-    _add_job(jobs, "merge", ["cells", "readings"], "upsert the latest readings into the cells", merge)
 
+def classify(spark: SparkSession, readings: str, model: str, output: str) -> None:
+    """Classify every measured cell with a saved model."""
+    mapping.map_cover(TreeModels.load(spark, model).newest(), spark.read.parquet(readings), output)
 
-def _add_study_jobs(jobs) -> None:
-    def sample(spark, args):
-        upkeep.draw_samples(spark.read.parquet(args.cells), args.output, seed=args.seed)
 
-    def run_study(spark, args):
-        study.run_study(spark, args.csv, args.output, args.seed)
+def sweep(spark: SparkSession, csv: str, output: str, *, at: Sequence[int]) -> None:
+    """Time the study at several core counts."""
+    scaling.scaling_sweep(spark, csv, output, at)
 
-    def tree(spark, args):
-        experiments.run_simple_tree(spark.read.parquet(args.cells), args.output, args.seed)
 
-    def tune(spark, args):
-        experiments.run_search(spark.read.parquet(args.cells), SEARCH_BY_NAME[args.search], args.output, args.seed)
+def query(spark: SparkSession, name: str, tables: str, output: str) -> None:
+    """Run a ready-made query on a folder of tables and keep its result."""
+    result = all_queries()[name](spark, tables)
+    with publishing(spark, output, name) as report:
+        report.table("Result", write_table(result, f"{report.folder}/result"), PREVIEW_ROWS)
 
-    def compare(spark, args):
-        comparison.compare_classifiers(spark.read.parquet(args.cells), args.output, args.seed)
 
-    def make_map(spark, args):
-        cells, readings = spark.read.parquet(args.cells), spark.read.parquet(args.readings)
-        mapping.train_and_map(cells, readings, args.output, seed=args.seed)
+def watch_csv(spark: SparkSession, csv: str, output: str, *, every: str | None) -> None:
+    """Load CSV files as they land."""
+    ingest.start_csv_ingest(feeds.line_feed(spark, csv), output, every).awaitTermination()
 
-    def sweep(spark, args):
-        scaling.scaling_sweep(spark, args.csv, args.output, args.at)
 
-    tuning = _add_job(jobs, "tune", ["cells"], "search for the best settings of a tree or forest", tune)
-    tuning.add_argument("--search", choices=SEARCH_BY_NAME, default=experiments.FOREST_SEARCH.name)
-    for job in (
-        tuning,
-        _add_job(jobs, "sample", ["cells"], "draw an exploration sample and a small trial CSV file", sample),
-        _add_job(jobs, "study", ["csv"], "load, split, fit a tree, tune a forest and report", run_study),
-        _add_job(jobs, "tree", ["cells"], "fit and describe the default decision tree", tree),
-        _add_job(jobs, "compare", ["cells"], "compare five classifiers; resumes after a stop", compare),
-        _add_job(jobs, "map", ["cells", "readings"], "train a forest and classify every measured cell", make_map),
-    ):
-        job.add_argument("--seed", type=int, default=DEFAULT_SEED, help="fixes splits, samples and models")
-    sweeping = _add_job(jobs, "sweep", ["csv"], "time the study at several core counts", sweep)
-    sweeping.add_argument("--at", type=_positive, nargs="+", default=(), metavar="CORES", help="the core counts")
+def watch_readings(spark: SparkSession, readings: str, model: str, output: str, *, every: str | None) -> None:
+    """Keep every cell's predicted cover current."""
+    newest = TreeModels.load(spark, model).newest()
+    cover_map.start_cover_map(feeds.parquet_feed(spark, readings), newest, output, every).awaitTermination()
 
 
-def _add_streaming_jobs(jobs) -> None:
-    def watch_csv(spark, args):
-        ingest.start_csv_ingest(feeds.line_feed(spark, args.csv), args.output, args.every).awaitTermination()
+def watch_scores(spark: SparkSession, scored: str, output: str, *, every: str | None) -> None:
+    """Keep each run's daily accuracy current."""
+    daily_accuracy.start_daily_accuracy(feeds.parquet_feed(spark, scored), output, every).awaitTermination()
 
-    def watch_readings(spark, args):
-        readings, model = feeds.parquet_feed(spark, args.readings), TreeModels.load(spark, args.model).newest()
-        cover_map.start_cover_map(readings, model, args.output, args.every).awaitTermination()
 
-    def watch_scores(spark, args):
-        scored = feeds.parquet_feed(spark, args.scored)
-        daily_accuracy.start_daily_accuracy(scored, args.output, args.every).awaitTermination()
+def watch_cells(spark: SparkSession, cells: str, output: str, *, every: str | None) -> None:
+    """Keep each tract's class counts current."""
+    tract_progress.start_tract_progress(feeds.parquet_feed(spark, cells), output, every).awaitTermination()
+
+
+JOBS = (
+    *(study, explore, audit, load, sweep),
+    *(validate, merge, sample, tree, tune, compare, train_and_map, classify, query),
+    *(watch_csv, watch_readings, watch_scores, watch_cells),
+)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} isn't a whole number of at least 1")
+    return int(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"{text!r} isn't of the form name=value")
+    return name, value
+
+
+ARGUMENTS = {
+    "csv": {"help": "a CSV file with a header, or a folder of them"},
+    "cells": {"help": "a Parquet table of labelled cells"},
+    "readings": {"help": "a Parquet table of unlabelled readings"},
+    "scored": {"help": "a Parquet table of scored rows"},
+    "model": {"help": "a model folder that another job has written"},
+    "tables": {"help": "a folder of tables such as cover_cells.parquet"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "output": {"help": "the folder for the results; nothing in it is overwritten"},
+    "seed": {"type": int, "default": DEFAULT_SEED, "help": "fixes splits, samples and models (default: %(default)s)"},
+    "search": {"choices": SEARCHES, "default": experiments.FOREST_SEARCH.name, "help": "default: %(default)s"},
+    "sample_size": {"type": _positive, "metavar": "ROWS", "help": "chart a sample instead of all records"},
+    "at": {"type": _positive, "nargs": "+", "default": (), "metavar": "CORES", "help": "the core counts to try"},
+    "every": {"metavar": "INTERVAL", "help": "keep polling, such as '1 minute'; by default, catch up and end"},
+}
 
-    def watch_cells(spark, args):
-        cells = feeds.parquet_feed(spark, args.cells)
-        tract_progress.start_tract_progress(cells, args.output, args.every).awaitTermination()
 
-    for job in (
-        _add_job(jobs, "watch-csv", ["csv"], "load CSV files as they land", watch_csv),
-        _add_job(jobs, "watch-readings", ["readings", "model"], "keep the cover map current", watch_readings),
-        _add_job(jobs, "watch-scores", ["scored"], "keep each run's daily accuracy current", watch_scores),
-        _add_job(jobs, "watch-cells", ["cells"], "keep each tract's class counts current", watch_cells),
-    ):
-        job.add_argument("--every", metavar="INTERVAL", help="keep polling, e.g. '1 minute'; by default, catch up and end")
+def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        is_option = parameter.kind is parameter.KEYWORD_ONLY
+        parser.add_argument("--" + name.replace("_", "-") if is_option else name, **ARGUMENTS[name])
+    session = parser.add_argument_group("Spark")
+    session.add_argument("--master", help="by default, that of spark-submit or this machine")
+    session.add_argument("--cores", type=_positive, help="use only this many cores, here or on the given master")
+    session.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    parser.set_defaults(job=job)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all jobs. Its result's ``run`` attribute is the chosen job."""
+    """The parser of all jobs. Its result's ``job`` attribute is the chosen function."""
     parser = argparse.ArgumentParser(prog="coppice", description="Land-cover classification on Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    _add_data_jobs(jobs)
-    _add_study_jobs(jobs)
-    _add_streaming_jobs(jobs)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
+    for job in JOBS:
+        name = job.__name__.replace("_", "-")
+        _add_arguments(commands.add_parser(name, help=job.__doc__, description=job.__doc__), job)
     return parser
 
 
@@ -170,9 +197,9 @@ def session_settings(master: str | None, cores: int | None) -> dict[str, str]:
 def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command in a session, print the job's report, and return the exit status."""
     try:
-        args.run(spark, args)
-    except AnalysisException as error:
-        print(f"coppice {args.job}: unusable input: {error.getMessage()}", file=sys.stderr)
+        args.job(spark, **{name: value for name, value in vars(args).items() if name in ARGUMENTS})
+    except (AnalysisException, FileNotFoundError) as error:
+        print(f"coppice {args.command}: unusable input: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if published := find_latest_version(spark, args.output):
         print(filesystem.read_text(spark, f"{published}/{REPORT_FILE}"))
@@ -185,5 +212,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
     settings = session_settings(args.master, args.cores) | dict(args.conf)
-    with SparkSession.builder.appName(f"coppice {args.job}").config(map=settings).getOrCreate() as spark:
+    with SparkSession.builder.appName(f"coppice {args.command}").config(map=settings).getOrCreate() as spark:
         return run_job(spark, args)

@@ -26,7 +26,7 @@ def with_vector(rows: DataFrame, features: Sequence[str], index: CategoryIndex,
     """Add the features as a vector, with the categories numbered and declared as such."""
     numbered = {name: f"{output}_slot_{features.index(name)}" for name in index.values}
     categories = (
-        index.encode(name).alias(column, metadata=_nominal(len(index.values[name]))) for name, column in numbered.items()
+        index.encode(name).alias(numbered[name], metadata=_nominal(len(known))) for name, known in index.values.items()
     )
     assembler = VectorAssembler(inputCols=[numbered.get(name, name) for name in features], outputCol=output)
     return assembler.transform(rows.select("*", *categories)).drop(*numbered.values())

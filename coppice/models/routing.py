@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 
 BYTES_PER_NODE = 48
 
-# Probabilities this close to the highest count as tied with it, so summation order can't flip a prediction.
+# Probabilities this close to the highest count as equal to it, so summation order can't flip a prediction.
 PROBABILITY_TIE = 1e-9
 
 # These functions travel with the task, so executors don't need the package installed.
@@ -122,9 +122,11 @@ def votes(
         summed = trees.shares[positions] + (summed if tree_no else 0.0)
         if is_reported:
             mean = summed / (tree_no + 1)
-            class_index[:, entry] = (mean >= mean.max(axis=1, keepdims=True) - PROBABILITY_TIE).argmax(axis=1)
+            highest = mean.max(axis=1, keepdims=True)
+            is_tied = mean >= highest - PROBABILITY_TIE
+            class_index[:, entry] = is_tied.argmax(axis=1)
             if with_probability:
-                probability[:, entry] = mean
+                probability[:, entry] = np.where(is_tied, highest, mean)
             entry += 1
 
     incomplete = np.isnan(matrix).any(axis=1).repeat(shape[1])

@@ -1,26 +1,28 @@
 """Applying tree models to rows.
 
-Models that fit the broadcast limit are applied in the task that reads the rows, without a shuffle.
-Larger ones stay a distributed table, which the rows are joined to one tree level at a time. Both ways
-give the same answers. A row with a null or NaN feature keeps its place and gets a null result.
+Models that fit the broadcast limit are applied in the task that reads the rows, without a shuffle
+(``routing``). Larger ones stay a distributed table (``join_routing``). Both give the same answers.
+A row with a null or NaN feature keeps its place and gets a null result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.values import as_doubles, quoted
-from coppice.models import routing
-from coppice.models.structure import with_paths
-from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows
-from coppice.sources.workspace import checkpoint, scratch_folder
+from coppice.functions.values import quoted
+from coppice.models import join_routing, routing
+from coppice.models.trees import TreeModels
 
-LEVELS_PER_CHECKPOINT = 8
+RESERVED_COLUMNS = {"model_id", "tree_no", "leaf_no", "num_trees", "class_index", "prediction", "probability"}
 
 
 def predict(models: TreeModels, df: DataFrame) -> DataFrame:
-    """One row per input row and model, with ``model_id`` and ``prediction``. Needs no label."""
+    """One row per input row and model, with ``model_id`` and ``prediction``. Needs no label.
+
+    The prediction is the most probable class, and the lowest of them on a tie.
+    """
     return _vote(models, df, staged=False, with_probability=False).drop("num_trees")
 
 
@@ -29,6 +31,11 @@ def predict_proba(models: TreeModels, df: DataFrame) -> DataFrame:
     return _vote(models, df, staged=False, with_probability=True).drop("num_trees")
 
 
+def predict_staged(models: TreeModels, df: DataFrame) -> DataFrame:
+    """Like ``predict``, but once for every ``num_trees``, using only that many of the model's trees."""
+    return _vote(models, df, staged=True, with_probability=False)
+
+
 def probability_columns(models: TreeModels, classes: Sequence) -> list[Column]:
     """Spread ``probability`` into a column ``prob_<class>`` per listed class; 0 for one never trained on."""
     probability = F.col("probability")
@@ -36,105 +43,39 @@ def probability_columns(models: TreeModels, classes: Sequence) -> list[Column]:
     return [known.get(value, F.when(probability.isNotNull(), 0.0)).alias(f"prob_{value}") for value in classes]
 
 
-def predict_staged(models: TreeModels, df: DataFrame) -> DataFrame:
-    """Like ``predict``, but once for every ``num_trees``, using only that many of the model's trees."""
-    return _vote(models, df, staged=True, with_probability=False)
-
-
 def reach_leaves(models: TreeModels, df: DataFrame) -> DataFrame:
     """One row per input row and tree, with ``model_id``, ``tree_no`` and the ``leaf_no`` it ends in."""
-    prepared = models.features.prepare(df)
-    if (trees := models.broadcast) is None:
-        rows = _identified(prepared)
-        reached = rows.join(_leaves_by_joins(models, rows), "_row").withColumnRenamed("node_no", "leaf_no")
+    prepared = _prepare(models, df)
+    if models.broadcast is None:
+        reached = join_routing.leaves(models, prepared)
     else:
-        route = F.arrow_udf(
-            lambda *columns: routing.leaves(trees.value, columns),
-            "array<struct<model_id bigint, tree_no int, leaf_no int>>",
-        )
-        reached = prepared.select("*", F.inline(route(*_feature_columns(models))))
-    return reached.select(*map(quoted, df.columns), *TREE, "leaf_no")
+        reached = _route_in_tasks(models, prepared, routing.leaves, "model_id bigint, tree_no int, leaf_no int")
+    return reached.selectExpr(*map(quoted, df.columns), "model_id", "tree_no", "leaf_no")
 
 
 def _vote(models: TreeModels, df: DataFrame, staged: bool, with_probability: bool) -> DataFrame:
-    prepared = models.features.prepare(df)
-    if (trees := models.broadcast) is None:
-        rows = _identified(prepared)
-        votes = rows.join(_votes_by_joins(models, rows, staged), "_row")
+    prepared = _prepare(models, df)
+    if models.broadcast is None:
+        votes = join_routing.votes(models, prepared, staged)
     else:
-        probability_field = ", probability array<double>" if with_probability else ""
-        vote = F.arrow_udf(
-            lambda *columns: routing.votes(trees.value, columns, staged, with_probability),
-            f"array<struct<model_id bigint, num_trees int, class_index int{probability_field}>>",
-        )
-        votes = prepared.select("*", F.inline(vote(*_feature_columns(models))))
-    return votes.select(
-        *map(quoted, df.columns),
-        "model_id",
-        "num_trees",
-        models.class_at(F.col("class_index")).alias("prediction"),
-        *(["probability"] if with_probability else []),
-    )
-
-
-def _feature_columns(models: TreeModels) -> list[Column]:
-    return [F.expr(f"double({quoted(name)})") for name in models.features.names]
-
-
-def _identified(df: DataFrame) -> DataFrame:
-    """Give every row an id ``_row`` that a retried task can't change."""
-    return checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-
-
-def _leaves_by_joins(models: TreeModels, rows: DataFrame) -> DataFrame:
-    """Per ``_row`` and tree, the ``node_no`` of its leaf.
-
-    The tests are stored by depth, so Spark sizes each level on its own. It broadcasts the small upper
-    levels, where all rows meet a few nodes, and shuffles only for the wide ones, where rows have spread.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'levels')}/table"
-    tests = with_paths(models.nodes.drop("gain", "class_counts")).where(~is_leaf()).drop("path")
-    tests.write.partitionBy("depth").parquet(path)
-    levels = tests.agg(F.zeroifnull(F.max("depth") + 1)).first()[0]
-    every_tree = models.nodes.where(F.col("node_no") == 0).agg(F.collect_list(F.struct(*TREE))).scalar()
-
-    is_complete = F.forall("_values", lambda value: value.isNotNull() & ~F.isnan(value))
-    walking = (
-        rows.select("_row", as_doubles(models.features.names).alias("_values"), every_tree.alias("_trees"))
-        .select("_row", "_values", F.when(is_complete, 0).alias("node_no"), F.inline("_trees"))
-    )
-    value = F.get("_values", "slot")
-    goes_left = F.coalesce(value <= F.col("threshold"), F.array_contains("left_codes", value))
-    next_node = F.when(goes_left, F.col("left_no")).otherwise(F.coalesce("right_no", "node_no"))
-    for depth in range(levels):
-        level = spark.read.schema(tests.drop("depth").schema).parquet(f"{path}/depth={depth}")
-        walking = walking.join(level, NODE, "left").select("_row", "_values", *TREE, next_node.alias("node_no"))
-        if (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
-            walking = checkpoint(walking)
-    return walking.drop("_values")
-
-
-def _votes_by_joins(models: TreeModels, rows: DataFrame, staged: bool) -> DataFrame:
-    """Per ``_row``, the entries that ``routing.votes`` gives."""
-    shares = [F.col("class_counts")[index] / F.col("rows") for index in range(len(models.classes))]
-    leaves = models.nodes.where(is_leaf()).select(*NODE, "class_counts", node_rows().alias("rows"))
-    reached = _leaves_by_joins(models, rows).join(leaves, NODE, "left")
-
-    trees = Window.partitionBy("_row", "model_id").orderBy("tree_no")
-    votes = reached.select(
-        "_row",
-        "model_id",
-        (F.col("tree_no") + 1).alias("num_trees"),
-        F.array(*(F.avg(share).over(trees) for share in shares)).alias("probability"),
-        F.lead("tree_no").over(trees).isNull().alias("is_last"),
-    )
-    highest = F.array_max("probability")
-    is_tied = F.transform("probability", lambda share: share >= highest - routing.PROBABILITY_TIE)
-    return votes.where(F.lit(staged) | F.col("is_last")).select(
-        "_row",
-        "model_id",
-        "num_trees",
-        F.when(highest.isNotNull(), F.array_position(is_tied, True) - 1).alias("class_index"),
-        F.when(highest.isNotNull(), F.col("probability")).alias("probability"),
-    )
+        fields = "model_id bigint, num_trees int, class_index int"
+        fields += ", probability array<double>" if with_probability else ""
+        route = partial(routing.votes, staged=staged, with_probability=with_probability)
+        votes = _route_in_tasks(models, prepared, route, fields)
+    added = ["model_id", "num_trees", "prediction", *(["probability"] if with_probability else [])]
+    predicted = votes.withColumn("prediction", models.class_at(F.col("class_index")))
+    return predicted.selectExpr(*map(quoted, df.columns), *added)
+
+
+def _prepare(models: TreeModels, df: DataFrame) -> DataFrame:
+    if clashes := RESERVED_COLUMNS.intersection(df.columns):
+        raise ValueError(f"Drop or rename these columns before scoring: {sorted(clashes)}")
+    return models.features.prepare(df)
+
+
+def _route_in_tasks(models: TreeModels, df: DataFrame, route: Callable, fields: str) -> DataFrame:
+    """Add a row per entry that ``route`` lists for an input row. Only the features pass through Python."""
+    trees = models.broadcast
+    entries = F.arrow_udf(lambda *columns: route(trees.value, columns), f"array<struct<{fields}>>")
+    features = (F.expr(f"double({quoted(name)})") for name in models.features.names)
+    return df.select("*", F.inline(entries(*features)))

@@ -139,7 +139,10 @@ def rule_predicates(models: TreeModels) -> DataFrame:
 
 
 def tree_outline(models: TreeModels) -> DataFrame:
-    """The trees as indented if/else text: ``model_id, tree_no, text``, one line per row, in reading order."""
+    """The trees as indented if/else text, one line per row: ``model_id, tree_no, turns, text``.
+
+    ``turns`` spells the way to the line's node with L and R, and sorting by it gives the reading order.
+    """
     step = F.try_element_at("path", F.lit(-1))
     test = F.coalesce(
         F.concat(F.lit(" <= "), step["threshold"].cast("string")),
@@ -148,11 +151,12 @@ def tree_outline(models: TreeModels) -> DataFrame:
     branch = F.when(step["went_left"], F.concat(F.lit("if "), models.feature_at(step["slot"]), test, F.lit(":")))
     outcome = F.when(is_leaf(), F.format_string("predict %s (%d rows)", models.node_prediction(), node_rows()))
     text = F.concat_ws(" ", branch.when(~step["went_left"], "else:"), outcome)
+    turns = F.array_join(F.transform("path.went_left", lambda left: F.when(left, "L").otherwise("R")), "")
     return (
         with_paths(models.nodes, ["slot", "threshold", "left_codes"])
         .where(text != "")
-        .orderBy(*TREE, F.transform("path.went_left", lambda went_left: ~went_left))
-        .select(*TREE, F.concat(F.repeat(F.lit("  "), F.col("depth") - 1), text).alias("text"))
+        .select(*TREE, turns.alias("turns"), F.concat(F.repeat(F.lit("  "), F.col("depth") - 1), text).alias("text"))
+        .orderBy(*TREE, "turns")
     )
 
 

@@ -35,7 +35,7 @@ def node_rows() -> Column:
     return F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda rows, count: rows + count)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModels:
     """One or more trees or forests over the same features and classes.
 

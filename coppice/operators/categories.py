@@ -66,7 +66,7 @@ class CategoryIndex:
     ) -> "CategoryIndex":
         """Find the numbering of ``index_categories`` in one pass, without a shuffle."""
         if not features or df.isEmpty():
-            return cls({})
+            return cls({name: [] for name in features})
         vectors = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(df)
         indexer = VectorIndexer(maxCategories=max_categories, inputCol="_vector", outputCol="_indexed")
         numberings = indexer.fit(vectors).categoryMaps
@@ -81,7 +81,7 @@ class CategoryIndex:
         if feature not in self.values:
             return value
         known = self.values[feature]
-        return F.pmod(F.array_position(constant(known, "array<double>"), value) - 1, len(known) + 1.0)
+        return F.pmod(F.array_position(constant(known, "array<double>"), value) - 1, len(known) + 1).cast("double")
 
     def apply(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``features``, the encoded values in order, and ``unseen_slots``, how many were never seen."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from coppice.functions.values import constant, is_missing, quoted
 from coppice.sources.tables import small_table
@@ -60,7 +60,9 @@ def distinct_value_estimates(df: DataFrame, relative_error: float = 0.01) -> Dat
     settled = _count_values(df, integers, "bigint({0})", exact).dropna().collect()
 
     others = [name for name in df.columns if name not in {row.column_name for row in settled}]
-    sketched = _count_values(df, others, "nvl2({0}, xxhash64({0}), NULL)", F.approx_count_distinct(value, relative_error))
+    estimate = F.approx_count_distinct(value, relative_error)
+    sketched = _count_values(df, others, "nvl2({0}, xxhash64({0}), NULL)", estimate)
+    # The zeros stand in for the sketched columns if the table has no rows.
     known = small_table(df.sparkSession, [*settled, *((name, 0, 0) for name in others)], sketched.schema.simpleString())
     figures = (F.max(name).alias(name) for name in ("non_null", "distinct_estimate"))
     return known.union(sketched).groupBy("column_name").agg(*figures)

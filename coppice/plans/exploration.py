@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.functions.draws import DEFAULT_SEED
 from coppice.landcover import (
     COVER_NAMES,
     LABEL,
@@ -17,8 +18,10 @@ from coppice.operators.classes import class_counts
 from coppice.operators.columns import recode
 from coppice.operators.profile import describe_table, missing_values
 from coppice.operators.reshape import collapse_one_hot
+from coppice.operators.sampling import sample_rows
 from coppice.plans.loading import load_stage
 from coppice.plans.report import publishing
+from coppice.sources.csv_files import read_lines
 from coppice.sources.workspace import write_table
 
 
@@ -41,17 +44,21 @@ def chart_data(records: DataFrame) -> DataFrame:
     )
 
 
-def explore(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load CSV files, describe all of their records, and publish and return ``chart_data``."""
+def explore(
+    spark: SparkSession, source: str, output: str, sample_size: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Load and describe CSV files, and publish and return the ``chart_data`` of all records or of a sample."""
+    lines = read_lines(spark, source)
     with publishing(spark, output, "Land-cover exploration") as report:
         with report.stage("Load"):
-            records = load_stage(spark, source, report).clean.select(*RECORD_COLUMNS)
+            records = load_stage(lines, report).clean.select(*RECORD_COLUMNS)
         with report.stage("Describe"):
             columns = describe_table(records).join(missing_values(records), "column_name").orderBy("position")
             report.table("Columns", columns.select("column_name", "data_type", "any_missing", "missing_rows"))
             report.table("Records per class", class_counts(records, LABEL).orderBy(LABEL))
         with report.stage("Charts"):
-            charts = write_table(chart_data(records), f"{report.folder}/charts")
+            charted = records if sample_size is None else sample_rows(records, sample_size, seed=seed)
+            charts = write_table(chart_data(charted), f"{report.folder}/charts")
             regions = charts.where(F.col("chart") == "region").select("facet", "cover", "n")
             report.table("Cover by region", regions.orderBy("facet", "cover"))
     return charts

@@ -1,4 +1,8 @@
-"""The sound rows of a table, divided once into the parts that every stage of a study shares."""
+"""The sound rows of a table, divided once into the parts that every stage of a study shares.
+
+Sound rows are stored with their codes only, which makes them a quarter as wide. The indicators follow from
+the codes, and cost nothing unless a model reads them.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,12 +20,18 @@ from coppice.sources.workspace import materialize, write_table
 CELL = ("cell_id",)
 
 
+def _narrow_sound_rows(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    return decoded(sound_rows(records)).select(*key, LABEL, *DECODED_FEATURES.names)
+
+
+def training_table(cells: DataFrame) -> DataFrame:
+    """All sound cells with their codes and their indicators, checked once for the passes that follow."""
+    return encode_one_hot(materialize(_narrow_sound_rows(cells, CELL), "sound-cells"), GROUPS)
+
+
 @dataclass(frozen=True)
 class Holdout:
-    """Sound rows with their codes, their indicators and a ``split``: 81% fit, 9% validation and 10% test.
-
-    Only the codes are stored, which makes the table a quarter as wide; the indicators follow from them.
-    """
+    """Sound rows with their codes, their indicators and a ``split``: 81% fit, 9% validation and 10% test."""
 
     stored: DataFrame
 
@@ -33,8 +43,7 @@ class Holdout:
 
         Records without a key are drawn one by one.
         """
-        sound = decoded(sound_rows(records)).select(*(key or ()), LABEL, *DECODED_FEATURES.names)
-        split = split_rows(sound, key, FIT_VALIDATION_TEST, seed)
+        split = split_rows(_narrow_sound_rows(records, key or ()), key, FIT_VALIDATION_TEST, seed)
         return cls(write_table(split, path) if path else materialize(split, "holdout"))
 
     @cached_property

@@ -36,12 +36,12 @@ def read_parsed_lines(spark: SparkSession, path: str) -> Screened:
     return Screened(records.select("source_file", *RECORD_COLUMNS), refused.drop(*RECORD_COLUMNS))
 
 
-def load_stage(spark: SparkSession, source: str, report: Report) -> Screened:
-    """Parse the files once into the job's folder, and report how many lines were taken and left out."""
-    write_screened(parse_records(read_lines(spark, source)), is_record(), f"{report.folder}/lines")
-    loaded = read_parsed_lines(spark, f"{report.folder}/lines")
+def load_stage(lines: DataFrame, report: Report) -> Screened:
+    """Parse located lines once into the job's folder, and report how many lines were taken and left out."""
+    write_screened(parse_records(lines), is_record(), f"{report.folder}/lines")
+    loaded = read_parsed_lines(lines.sparkSession, f"{report.folder}/lines")
     refused = dict(loaded.quarantine.groupBy("kind").count().collect())
-    report.note(f"Loaded {loaded.clean.count()} records from {source} and left out {sum(refused.values())} lines.")
+    report.note(f"Loaded {loaded.clean.count()} records and left out {sum(refused.values())} lines.")
     report.rows("Lines left out", ["kind", "lines"], sorted(refused.items()))
     return loaded
 
@@ -52,8 +52,9 @@ def load_csv(spark: SparkSession, source: str, output: str) -> Screened:
     A file's first line is its header, whose names are ignored. A record has 55 fields, each a 32-bit
     integer, empty or ``NA``. Values aren't checked against ranges.
     """
-    with publishing(spark, output, "CSV load") as report, report.stage("Load"):
-        return load_stage(spark, source, report)
+    lines = read_lines(spark, source)
+    with publishing(spark, output, f"Load of {source}") as report, report.stage("Load"):
+        return load_stage(lines, report)
 
 
 def read_loaded(spark: SparkSession, output: str) -> Screened:

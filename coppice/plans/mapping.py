@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED
-from coppice.landcover import DECODED_FEATURES, LABEL, READING_ORDER, latest_readings, sound_rows
+from coppice.landcover import DECODED_FEATURES, LABEL, READING_ORDER, latest_readings
 from coppice.models.scoring import predict_proba
 from coppice.models.settings import DEFAULT_FOREST, Settings
 from coppice.models.training import fit_models
 from coppice.models.trees import TreeModels
 from coppice.operators.classes import class_counts
 from coppice.plans.experiments import publish_model
-from coppice.plans.report import publishing
+from coppice.plans.holdout import training_table
+from coppice.plans.report import Report, publishing
 from coppice.sources.workspace import write_table
 
 
@@ -26,6 +27,12 @@ def classify_cells(model: TreeModels, readings: DataFrame) -> DataFrame:
     return predict_proba(model, latest).select(*kept, "prediction", F.array_max("probability").alias("confidence"))
 
 
+def map_cover(model: TreeModels, readings: DataFrame, output: str) -> DataFrame:
+    """Publish ``classify_cells`` for a model that exists already."""
+    with publishing(readings.sparkSession, output, "Cover map") as report:
+        return _map_stage(model, readings, report)
+
+
 def train_and_map(
     cells: DataFrame, readings: DataFrame, output: str, settings: Settings = DEFAULT_FOREST, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -33,13 +40,15 @@ def train_and_map(
 
     The map is made by the model as read back from storage, so it is what later users of it will get.
     """
-    spark = cells.sparkSession
-    with publishing(spark, output, "Cover map") as report:
+    with publishing(cells.sparkSession, output, "Cover map") as report:
         with report.stage("Train"):
-            forest = fit_models(sound_rows(cells), LABEL, DECODED_FEATURES, [settings], seed=seed)
+            forest = fit_models(training_table(cells), LABEL, DECODED_FEATURES, [settings], seed=seed)
             publish_model(forest, report, f"{report.folder}/model")
-        with report.stage("Map"):
-            mapped = classify_cells(TreeModels.load(spark, f"{report.folder}/model"), readings)
-            mapped = write_table(mapped, f"{report.folder}/predictions")
-            report.table("Cells per predicted cover", class_counts(mapped, "prediction").orderBy("prediction"))
+        return _map_stage(TreeModels.load(cells.sparkSession, f"{report.folder}/model"), readings, report)
+
+
+def _map_stage(model: TreeModels, readings: DataFrame, report: Report) -> DataFrame:
+    with report.stage("Map"):
+        mapped = write_table(classify_cells(model, readings), f"{report.folder}/predictions")
+        report.table("Cells per predicted cover", class_counts(mapped, "prediction").orderBy("prediction"))
     return mapped

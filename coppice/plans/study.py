@@ -10,6 +10,7 @@ from coppice.plans.experiments import FOREST_SEARCH, SearchPlan, search_stage, s
 from coppice.plans.holdout import Holdout
 from coppice.plans.loading import load_stage
 from coppice.plans.report import PREVIEW_ROWS, publishing
+from coppice.sources.csv_files import read_lines
 from coppice.sources.workspace import write_table
 
 
@@ -22,9 +23,10 @@ def run_study(
     the tree gets right and the test rows that the forest gets right. The winning forest's settings and
     both overall accuracies repeat on every row.
     """
-    with publishing(spark, output, "Land-cover study") as report:
+    lines = read_lines(spark, source)
+    with publishing(spark, output, f"Land-cover study of {source}") as report:
         with report.stage("Load"):
-            records = load_stage(spark, source, report).clean.select(*RECORD_COLUMNS)
+            records = load_stage(lines, report).clean.select(*RECORD_COLUMNS)
             report.listing("Schema", records.schema.treeString())
             report.table("Records", records, PREVIEW_ROWS)
         with report.stage("Split"):

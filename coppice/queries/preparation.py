@@ -221,13 +221,13 @@ def apply_category_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 APPLY_CATEGORY_INDEX_SQL = f"""
-WITH learned AS (FROM {_numbered_values_sql(sql.SOUND_CELLS)} WHERE k <= 40),
+WITH learned AS {_numbered_values_sql(sql.SOUND_CELLS)},
+sizes AS (SELECT slot, count(value) AS k FROM range(12) AS slots(slot) LEFT JOIN learned USING (slot) GROUP BY slot),
 reading AS (
     SELECT DISTINCT reading_id, unnest(range(12)) AS slot, unnest([{sql.MEASURES}, wilderness, soil]) AS value
     FROM (SELECT *, {sql.CODES} FROM new_readings WHERE {sql.HAS_MEASURES}))
-SELECT reading_id, list(coalesce(number, sizes.k, value)::DOUBLE ORDER BY slot) AS features,
-       (count(sizes.k) - count(number))::INT AS unseen_slots
-FROM reading LEFT JOIN (SELECT DISTINCT slot, k FROM learned) sizes USING (slot)
-             LEFT JOIN learned USING (slot, value)
+SELECT reading_id, list(if(sizes.k > 40, value, coalesce(number, sizes.k))::DOUBLE ORDER BY slot) AS features,
+       (count(*) FILTER (sizes.k <= 40 AND number IS NULL))::INT AS unseen_slots
+FROM reading JOIN sizes USING (slot) LEFT JOIN learned USING (slot, value)
 GROUP BY reading_id
 """

@@ -100,6 +100,11 @@ def rule_predicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return structure.rule_predicates(inputs.saved_models(spark, sf_dir))
 
 
+def tree_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every tree as indented if/else text, a line per row, in reading order."""
+    return structure.tree_outline(inputs.saved_models(spark, sf_dir))
+
+
 def model_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's tree count, size and depth."""
     return structure.model_summary(inputs.saved_models(spark, sf_dir))

@@ -17,7 +17,7 @@ from coppice.operators.columns import numbered
 from coppice.operators.sampling import split_rows
 from coppice.plans import experiments
 from coppice.plans.comparison import compare_classifiers
-from coppice.plans.holdout import CELL, Holdout
+from coppice.plans.holdout import CELL, Holdout, training_table
 from coppice.plans.mapping import train_and_map
 from coppice.queries import inputs
 from coppice.sources.workspace import new_path
@@ -51,7 +51,7 @@ def random_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default tree, learned from all sound rows, as a table of nodes."""
-    tree = training.fit_tree(_holdout(spark, sf_dir).rows, LABEL, RAW_FEATURES)
+    tree = training.fit_tree(training_table(inputs.cells(spark, sf_dir)), LABEL, RAW_FEATURES)
     return structure.heap_numbered_nodes(tree).drop("model_id", "tree_no", "left_codes")
 
 
@@ -115,7 +115,7 @@ def train_and_map_new_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which features decide the cover in a forest of all sound rows, and how far its trees disagree."""
-    cells = _holdout(spark, sf_dir).rows
+    cells = training_table(inputs.cells(spark, sf_dir))
     importances = structure.feature_importances(training.fit_forest(cells, LABEL, DECODED_FEATURES))
     rows = F.lit(cells.count()).cast("bigint").alias("sound_rows")
     return importances.select("feature", rows, "importance", "tree_min", "tree_max", "rank")
@@ -123,7 +123,7 @@ def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cross_validate_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default tree's accuracy in each of ten folds, which shows how much it depends on the split."""
-    cells = _holdout(spark, sf_dir).rows
+    cells = training_table(inputs.cells(spark, sf_dir))
     folds = validation.cross_validate(cells, LABEL, RAW_FEATURES, DEFAULT_TREE, CELL)
     named = folds.withColumnsRenamed({"total_rows": "sound_rows", "test_correct": "correct_rows"})
     return named.select("fold", "sound_rows", "test_rows", "correct_rows", "test_accuracy", "train_accuracy")
@@ -145,6 +145,6 @@ def forest_on_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     dimensions = (f"get(embedding, {slot}) AS {name}" for slot, name in enumerate(features.names))
     vectors = split_rows(usable.selectExpr("vec_id", "label", *dimensions), ["vec_id"])
-    forest = training.fit_forest(vectors.where(~_is_test()), "label", features)
+    forest = training.fit_forest(vectors.where(F.col("split") == "train"), "label", features)
     confidence = F.array_max("probability").alias("confidence")
     return scoring.predict_proba(forest, vectors).select("vec_id", "label", "split", "prediction", confidence)

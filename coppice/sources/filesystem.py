@@ -51,6 +51,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"No such file: {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

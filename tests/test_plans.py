@@ -15,7 +15,8 @@ from coppice.sources.versions import latest_version
 from tests.made_up import csv_line
 from tests.support import rows
 
-SHORT_SEARCHES = [replace(plan, grid=(Settings(max_depth=1), Settings(max_depth=3))) for plan in experiments.SEARCHES[:2]]
+SHORT_GRID = (Settings(max_depth=1), Settings(max_depth=3))
+SHORT_SEARCHES = [replace(plan, grid=SHORT_GRID) for plan in experiments.SEARCHES[:2]]
 
 
 @pytest.fixture
@@ -65,6 +66,8 @@ def test_exploring_a_folder(spark, delivery, output):
         ("terrain", None, 10, 10, "Spruce/Fir", 2),
     ]
     assert "| slope | int | True | 1 |" in _report(spark, output)
+    sampled = exploration.explore(spark, delivery, output, sample_size=2)
+    assert rows(sampled.groupBy("chart").sum("n")) == [("region", 2), ("soil", 2), ("terrain", 2)]
 
 
 def test_clean_and_quarantined_cells_make_up_the_input(spark, odd_tables, output):
@@ -113,7 +116,7 @@ def test_the_study_runs_on_an_exported_trial_sample(spark, small_tables, tmp_pat
     assert min(summary.tree_accuracy[0], summary.forest_accuracy[0]) > 0.67
 
     report = _report(spark, output)
-    for part in ("Loaded 1200 records", "cover_type: double", "if elevation <= ", "weighted_f1", "numTrees", "| Forest |"):
+    for part in ("1200 records", "cover_type: double", "if elevation <= ", "weighted_f1", "numTrees", "| Forest |"):
         assert part in report
 
 
@@ -121,7 +124,7 @@ def test_the_published_model_reproduces_the_map(spark, odd_tables, output):
     cells, readings = inputs.cells(spark, odd_tables), inputs.readings(spark, odd_tables)
     mapped = mapping.train_and_map(cells, readings, output, Settings(num_trees=2))
     model = TreeModels.load(spark, f"{latest_version(spark, output)}/model")
-    assert rows(mapping.classify_cells(model, readings)) == rows(mapped)
+    assert rows(mapping.map_cover(model, readings, output)) == rows(mapped)
 
 
 def test_a_stopped_comparison_redoes_only_unfinished_stages(spark, odd_tables, tmp_path, output, monkeypatch):
@@ -194,6 +197,12 @@ def test_core_limits_follow_the_kind_of_master():
     assert cli.session_settings("yarn", 8)["spark.executor.instances"] == "8"
 
 
+def test_the_command_line_runs_a_query_by_name(spark, odd_tables, output):
+    assert cli.run_job(spark, cli.build_parser().parse_args(["query", "cast_label", odd_tables, output])) == 0
+    kept = spark.read.parquet(f"{latest_version(spark, output)}/result")
+    assert rows(kept) == rows(preparation.cast_label(spark, odd_tables))
+
+
 def test_the_command_line_prints_the_report_or_names_the_missing_input(spark, delivery, output, capsys):
     assert cli.run_job(spark, cli.build_parser().parse_args(["load", delivery, output])) == 0
     assert "Loaded 3 records" in capsys.readouterr().out

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.landcover import DECODED_FEATURES, LABEL, decoded, sound_rows
-from coppice.models import scoring, structure, trees
+from coppice.models import join_routing, scoring, structure, trees
 from coppice.models.features import FeatureSet
 from coppice.queries import inputs, saved_models
 from coppice.sources.tables import small_table
@@ -50,6 +50,19 @@ def test_a_tree_reads_as_text_and_as_predicates(two_tests):
     ]
 
 
+def test_the_outline_has_a_line_for_every_branch_of_every_tree(spark, odd_tables):
+    nodes = inputs.saved_models(spark, odd_tables).nodes
+    lines = [line.text.split() for line in saved_models.tree_outline(spark, odd_tables).collect()]
+    tests = nodes.where(~trees.is_leaf()).count()
+    assert Counter(words[0] for words in lines) == {"if": tests, "else:": tests, "predict": 2}
+    assert sum("predict" in words for words in lines) == nodes.count() - tests
+
+
+def test_scoring_refuses_to_shadow_an_input_column(spark, two_tests):
+    with pytest.raises(ValueError, match="prediction"):
+        scoring.predict(two_tests, spark.sql("SELECT 1 AS x, 1 AS y, 'oak' AS prediction"))
+
+
 def test_nodes_cut_off_from_their_root_are_reported(two_tests):
     with pytest.raises(ValueError, match="2 nodes aren't connected"):
         structure.with_paths(two_tests.nodes.where("node_no != 3"))
@@ -67,7 +80,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, odd_tables
     expected = apply(replace(saved, nodes=nodes), readings).toArrow()
 
     monkeypatch.setattr(trees, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(scoring, "LEVELS_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(join_routing, "LEVELS_PER_CHECKPOINT", 4)
     joined = apply(replace(saved, nodes=nodes), readings)
     assert "Python" not in physical_plan(joined)
     assert_same_table(joined, expected)

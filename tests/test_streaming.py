@@ -48,7 +48,8 @@ def test_cover_map(spark, odd_tables, tmp_path):
 
 def test_daily_accuracy(spark, odd_tables, tmp_path):
     output = _stream_with_a_crash(spark, tmp_path, "scored_cells", daily_accuracy.start_daily_accuracy)
-    assert_same_table(daily_accuracy.read_daily_accuracy(spark, output), run_sql(odd_tables, streams.DAILY_ACCURACY_SQL))
+    found = daily_accuracy.read_daily_accuracy(spark, output)
+    assert_same_table(found, run_sql(odd_tables, streams.DAILY_ACCURACY_SQL))
 
 
 def test_tract_progress(spark, odd_tables, tmp_path):
@@ -70,7 +71,8 @@ def test_csv_files_are_ingested_once_even_if_dated_long_ago(spark, tmp_path):
     os.utime(source / "b.csv", (1e9, 1e9))
     ingest.start_csv_ingest(feeds.line_feed(spark, str(source)), output).awaitTermination()
 
-    records, refused = (df.withColumn("file", F.right("source_file", F.lit(5))) for df in ingest.read_ingested(spark, output))
+    file_name = F.right("source_file", F.lit(5))
+    records, refused = (df.withColumn("file", file_name) for df in ingest.read_ingested(spark, output))
     assert rows(record_counts(records, by="file")) == [("a.csv", 1.0, 2, 1), ("b.csv", None, 1, 0)]
     assert rows(refused.select("file", "line")) == [("a.csv", "cut,short")]
 

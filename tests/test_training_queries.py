@@ -116,14 +116,17 @@ def test_test_labels_never_reach_the_forest(spark, odd_tables, tmp_path):
     before = training.fit_forest(spark, odd_tables)
     cells = made_up.odd_tables()["cover_cells"]
     held_out = pc.is_in(cells["cell_id"], before.where("split = 'test'").toArrow()["cell_id"])
-    relabelled = cells.drop_columns(LABEL).append_column(LABEL, pc.if_else(held_out, pa.scalar(6, "int32"), cells[LABEL]))
+    labels = pc.if_else(held_out, pa.scalar(6, "int32"), cells[LABEL])
+    relabelled = cells.drop_columns(LABEL).append_column(LABEL, labels)
     after = training.fit_forest(spark, made_up.write_tables(tmp_path, {"cover_cells": relabelled.sort_by("aspect")}))
     assert rows(after.drop(LABEL)) == rows(before.drop(LABEL))
     assert rows(after.select("prob_6").distinct()) == [(0.0,)]
 
 
 def test_train_and_map_new_cells(spark, odd_tables):
-    latest = f"SELECT cell_id, reading_id, {sql.HAS_MEASURES}, 1 + elevation // 25 FROM {sql.LATEST_READINGS} ORDER BY 1"
+    latest = f"""
+        SELECT cell_id, reading_id, {sql.HAS_MEASURES} AS scored, 1 + elevation // 25 AS cover_without_noise
+        FROM {sql.LATEST_READINGS} ORDER BY cell_id"""
     expected = [tuple(row.values()) for row in run_sql(odd_tables, latest).to_pylist()]
     found = rows(training.train_and_map_new_cells(spark, odd_tables))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
