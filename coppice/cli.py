@@ -19,9 +19,10 @@ from coppice.plans import comparison, experiments, exploration, loading, mapping
 from coppice.plans.report import PREVIEW_ROWS, REPORT_FILE, publishing
 from coppice.plans.study import run_study
 from coppice.queries.catalog import all_queries
+from coppice.session import RECOMMENDED_SETTINGS, core_settings
 from coppice.sources import filesystem
 from coppice.sources.versions import find_latest_version
-from coppice.sources.workspace import is_local, write_table
+from coppice.sources.workspace import write_table
 from coppice.streaming import cover_map, daily_accuracy, feeds, ingest, tract_progress
 
 SEARCHES = {plan.name: plan for plan in experiments.SEARCHES}
@@ -178,22 +179,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def session_settings(master: str | None, cores: int | None) -> dict[str, str]:
-    """The Spark settings that choose a master and hold an application to a number of cores."""
-    if cores is None:
-        return {"spark.master": master} if master else {}
-    if master is None or is_local(master):
-        return {"spark.master": f"local[{cores}]"}
-    if master.startswith("spark://"):
-        return {"spark.master": master, "spark.cores.max": str(cores)}
-    return {
-        "spark.master": master,
-        "spark.dynamicAllocation.enabled": "false",
-        "spark.executor.instances": str(cores),
-        "spark.executor.cores": "1",
-    }
-
-
 def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command in a session, print the job's report, and return the exit status."""
     try:
@@ -211,6 +196,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
-    settings = session_settings(args.master, args.cores) | dict(args.conf)
+    settings = RECOMMENDED_SETTINGS | core_settings(args.master, args.cores) | dict(args.conf)
     with SparkSession.builder.appName(f"coppice {args.command}").config(map=settings).getOrCreate() as spark:
         return run_job(spark, args)

@@ -1,26 +1,18 @@
-"""How mixed a set of rows is, given one count column per class."""
-
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+"""How mixed a set of rows is, given the array of its class counts and their positive sum."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def total(terms: Iterable[Column]) -> Column:
-    """The sum of several columns within a row."""
-    return reduce(operator.add, terms)
-
-
-def gini(counts: Sequence[Column], rows: Column) -> Column:
-    """One minus the sum of the squared class shares. ``rows`` is the positive sum of the counts."""
-    return 1 - total((count / rows) ** 2 for count in counts)
+def gini(counts: Column, rows: Column) -> Column:
+    """One minus the sum of the squared class shares."""
+    return 1 - F.aggregate(counts, F.lit(0.0), lambda squares, count: squares + (count / rows) ** 2)
 
 
-def entropy(counts: Sequence[Column], rows: Column) -> Column:
-    """The entropy of the class shares, in bits. ``rows`` is the positive sum of the counts."""
-    return total(count * F.log2(rows / F.greatest(count, F.lit(1))) for count in counts) / rows
+def entropy(counts: Column, rows: Column) -> Column:
+    """The entropy of the class shares, in bits."""
+    present = F.filter(counts, lambda count: count > 0)
+    return F.aggregate(present, F.lit(0.0), lambda bits, count: bits + count * F.log2(rows / count)) / rows
 
 
 IMPURITIES = {"gini": gini, "entropy": entropy}

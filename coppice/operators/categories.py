@@ -7,8 +7,7 @@ from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.impurity import total
-from coppice.functions.values import constant, quoted
+from coppice.functions.values import constant, quoted, total
 from coppice.operators.ordering import number_rows, top_rows
 from coppice.sources.workspace import checkpoint
 
@@ -20,8 +19,9 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column may have any number of levels. Returns ``column_name, level, code``.
     """
-    as_text = df.select(*(F.col(name).cast("string") for name in columns))
-    levels = as_text.unpivot([], list(columns), "column_name", "level").dropna().distinct()
+    distinct_values = df.groupingSets([[name] for name in columns], *columns).count()
+    as_text = distinct_values.select(*(F.col(name).cast("string") for name in columns))
+    levels = as_text.unpivot([], list(columns), "column_name", "level").dropna()
     return number_rows(levels, ["column_name"], ["level"], "code")
 
 

@@ -53,11 +53,10 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     A record loses its text, and any other line keeps it and has null fields.
     """
     is_record = F.col("kind") == "record"
+    # Casting by a lambda keeps parsing and unpacking in separate generated methods, each small enough to compile.
+    values = F.transform(F.split("line", ","), lambda field: field.try_cast("int"))
     parsed = lines.withColumn("kind", line_kind(len(columns))).withColumns(
-        {
-            "_fields": F.when(is_record, F.split("line", ",").try_cast("array<int>")),
-            "line": F.when(~is_record, F.col("line")),
-        }
+        {"_fields": F.when(is_record, values), "line": F.when(~is_record, F.col("line"))}
     )
     fields = (f"_fields[{position}] AS {quoted(name)}" for position, name in enumerate(columns))
     return parsed.selectExpr("*", *fields).drop("_fields")

@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.impurity import IMPURITIES, total
+from coppice.functions.impurity import IMPURITIES
+from coppice.functions.values import constant, total
 from coppice.operators.ordering import running_totals
 from coppice.sources.workspace import checkpoint
 
@@ -25,7 +26,7 @@ def value_histogram(df: DataFrame, features: Sequence[str], label: str, classes:
         .dropna(subset=["value"])
         .groupBy("slot", "value")
         .agg(*counts)
-        .withColumn("slot", F.get(F.lit(list(features)), "slot"))
+        .withColumn("slot", F.get(constant(features), "slot"))
         .withColumnRenamed("slot", "feature")
     )
 
@@ -41,7 +42,7 @@ def expand_codes(histogram: DataFrame, groups: Mapping[str, Sequence[str]]) -> D
     the cost of one value per row and group instead of one per indicator.
     """
     feature, value = F.col("feature"), F.col("value")
-    lists = [F.when(feature == name, F.lit(list(columns))) for name, columns in groups.items()]
+    lists = [F.when(feature == name, constant(columns)) for name, columns in groups.items()]
     each_column = F.posexplode(F.coalesce(*lists, F.array(feature))).alias("code", "column")
     column_value = F.when(feature.isin(*groups), (value == F.col("code")).cast("int")).otherwise(value)
     return (
@@ -86,9 +87,9 @@ def best_splits(histogram: DataFrame) -> DataFrame:
     """
     classes = _class_columns(histogram)
     sized = histogram.withColumn("n", total(map(F.col, classes)))
-    whole = [F.col(f"total_{name}") for name in classes]
-    left = [F.col(f"running_{name}") for name in classes]
-    right = [everything - part for everything, part in zip(whole, left)]
+    whole = F.array(*(f"total_{name}" for name in classes))
+    left = F.array(*(f"running_{name}" for name in classes))
+    right = F.zip_with(whole, left, lambda everything, part: everything - part)
     rows, left_rows, right_rows = F.col("total_n"), F.col("left_rows"), F.col("right_rows")
 
     gains = []

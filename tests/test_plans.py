@@ -11,6 +11,7 @@ from coppice.models.training import fit_forest
 from coppice.models.trees import TreeModels
 from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, study, upkeep
 from coppice.queries import inputs, preparation
+from coppice.session import core_settings
 from coppice.sources.versions import latest_version
 from tests.made_up import csv_line
 from tests.support import rows
@@ -191,10 +192,10 @@ def test_bad_arguments_are_refused_before_spark_starts(arguments):
 
 
 def test_core_limits_follow_the_kind_of_master():
-    assert cli.session_settings(None, None) == {}
-    assert cli.session_settings("local[*]", 3) == {"spark.master": "local[3]"}
-    assert cli.session_settings("spark://host:7077", 12)["spark.cores.max"] == "12"
-    assert cli.session_settings("yarn", 8)["spark.executor.instances"] == "8"
+    assert core_settings(None, None) == {}
+    assert core_settings("local[*]", 3) == {"spark.master": "local[3]"}
+    assert core_settings("spark://host:7077", 12)["spark.cores.max"] == "12"
+    assert core_settings("yarn", 8)["spark.executor.instances"] == "8"
 
 
 def test_the_command_line_runs_a_query_by_name(spark, odd_tables, output):
