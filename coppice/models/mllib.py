@@ -63,14 +63,14 @@ def grow(examples: DataFrame, settings: Settings, trees: range, seed: int, path:
 
     Saving is the only way in which MLlib shows the inside of a tree to Python.
     """
-    learner = estimator(settings, seed)
-    if settings.num_trees == 1:
-        learner.fit(examples).save(path)
-        return examples.sparkSession.read.parquet(f"{path}/data").selectExpr("0 AS tree_no", "*")
-    # MLlib adds the partition number to the seed, so the seeds of separate fits must lie far apart.
-    learner.setNumTrees(len(trees)).setSeed(seed ^ (trees.start << 32)).fit(examples).save(path)
-    saved = examples.sparkSession.read.parquet(f"{path}/data")
-    return saved.selectExpr(f"treeID + {trees.start} AS tree_no", "nodeData.*")
+    spark, learner = examples.sparkSession, estimator(settings, seed)
+    is_forest = settings.num_trees > 1
+    if is_forest:
+        # MLlib adds the partition number to the seed, so the seeds of separate fits must lie far apart.
+        learner.setNumTrees(len(trees)).setSeed(seed ^ (trees.start << 32))
+    learner.fit(examples).write().session(spark).save(path)
+    fields = [f"treeID + {trees.start} AS tree_no", "nodeData.*"] if is_forest else ["0 AS tree_no", "*"]
+    return spark.read.parquet(f"{path}/data").selectExpr(*fields)
 
 
 def node_table(saved: DataFrame, classes: Sequence, features: Sequence[str], index: CategoryIndex) -> DataFrame:

@@ -100,8 +100,9 @@ def fit_models(
         for model_id, (subset, chosen) in enumerate(product(flags, settings))
         if subset in census.non_empty_subsets
     ]
+    label_type = rows.schema[label].dataType.simpleString()
     if not models:
-        return TreeModels(small_table(spark, [], NODE_SCHEMA), features, census.classes)
+        return TreeModels(small_table(spark, [], NODE_SCHEMA), features, census.classes, label_type)
 
     indexes = _side_by_side(spark, lambda name: features.learn_categories(rows.where(name)), census.non_empty_subsets)
     _check_bins(models, indexes)
@@ -109,8 +110,8 @@ def fit_models(
     work = _Work(models, int(task_limit), fits_at_once=1) if task_limit else _divide_work(models, census.rows)
     laid_out = _lay_out(rows, work.partitions, census.most_copies, seed)
     nodes = _grow(laid_out, label, census.classes, features.names, indexes, work, seed)
-    params = {chosen: mllib.params(chosen, seed) for chosen in settings}
-    return TreeModels(nodes, features, census.classes, {model.model_id: params[model.settings] for model in models})
+    params = {model.model_id: mllib.params(model.settings, seed) for model in models}
+    return TreeModels(nodes, features, census.classes, label_type, params)
 
 
 def _take_census(rows: DataFrame, label: str, features: FeatureSet, subsets: Sequence[str]) -> _Census:

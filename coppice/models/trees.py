@@ -46,12 +46,14 @@ class TreeModels:
             values as they occur in the data, so no category numbering is needed to apply a model.
         features: What the slots mean.
         classes: The label values in ascending order, which is the order of ``class_counts``.
+        label_type: The Spark SQL type of the label, and so of the predictions.
         params: Per model id, the MLlib settings it was trained with, where they are known.
     """
 
     nodes: DataFrame
     features: FeatureSet
     classes: Sequence
+    label_type: str = "int"
     params: Mapping[int, Mapping[str, object]] = field(default_factory=dict)
 
     @classmethod
@@ -70,11 +72,16 @@ class TreeModels:
         about = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes")
         params = {int(model_id): values for model_id, values in about["params"].items()}
-        return cls(nodes, FeatureSet(**about["features"]), about["classes"], params)
+        return cls(nodes, FeatureSet(**about["features"]), about["classes"], about["label_type"], params)
 
     def save(self, folder: str) -> None:
         """Write the nodes, with the feature preparation, classes and settings, to a new folder."""
-        about = {"features": asdict(self.features), "classes": self.classes, "params": self.params}
+        about = {
+            "features": asdict(self.features),
+            "classes": self.classes,
+            "label_type": self.label_type,
+            "params": self.params,
+        }
         self.nodes.write.parquet(f"{folder}/nodes")
         filesystem.write_text(self.nodes.sparkSession, f"{folder}/model.json", json.dumps(about, indent=2))
 
@@ -94,7 +101,7 @@ class TreeModels:
 
     def class_at(self, index: Column) -> Column:
         """The label value at a position, from 0, of the class list."""
-        return F.get(F.lit(list(self.classes)), index.cast("int"))
+        return F.get(constant(self.classes, f"array<{self.label_type}>"), index.cast("int"))
 
     def feature_at(self, slot: Column) -> Column:
         """The name of the feature in a slot; null in a leaf."""

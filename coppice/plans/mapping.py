@@ -48,6 +48,8 @@ def train_and_map(
 
 
 def _map_stage(model: TreeModels, readings: DataFrame, report: Report) -> DataFrame:
+    if model.nodes.isEmpty() and not readings.isEmpty():
+        raise ValueError("There are readings to classify but no model; a model needs sound cells to learn from.")
     with report.stage("Map"):
         mapped = write_table(classify_cells(model, readings), f"{report.folder}/predictions")
         report.table("Cells per predicted cover", class_counts(mapped, "prediction").orderBy("prediction"))

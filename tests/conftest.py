@@ -11,6 +11,7 @@ def spark():
     builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")
@@ -36,6 +37,11 @@ def odd_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), {"cover_cells": made_up.learnable_cells()})
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     """No rows anywhere, except in the saved models."""

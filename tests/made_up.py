@@ -67,7 +67,7 @@ def odd_tables() -> dict[str, pa.Table]:
     """All tables, shuffled, with nulls, strays, ties, and one row that makes up a third of each."""
     rng = random.Random(7)
     rows = {
-        "cover_cells": _with_copies(_cells(rng)),
+        "cover_cells": _with_copies(_cells(rng, 200)),
         "new_readings": _with_copies(_readings(rng)),
         "scored_cells": _with_copies(_scored(rng)),
         "cover_csv_lines": _csv_lines(rng),
@@ -77,6 +77,12 @@ def odd_tables() -> dict[str, pa.Table]:
     return {name: table(name, rng.sample(made, len(made))) for name, made in rows.items()}
 
 
+def learnable_cells() -> pa.Table:
+    """Enough cells to measure accuracy on. Cover follows elevation, but for noise, flaws and a few copies."""
+    cells = _cells(random.Random(11), 1500)
+    return table("cover_cells", cells + cells[::20])
+
+
 def _with_copies(rows: list[dict]) -> list[dict]:
     return rows + rows[::7] + [rows[0]] * (len(rows) * 4 // 7)
 
@@ -113,11 +119,11 @@ def _time(rng: random.Random) -> datetime | None:
     return rng.choice([None, START, START + timedelta(days=1, microseconds=-1), START + timedelta(days=40)])
 
 
-def _cells(rng: random.Random) -> list[dict]:
+def _cells(rng: random.Random, count: int) -> list[dict]:
     tracts = [None, -1, 2, 10, 10, 2**40]
     return [
         {"cell_id": number, "tract_id": rng.choice(tracts), "surveyed_at": _time(rng)} | values
-        for number, values in enumerate(_records(rng, 200))
+        for number, values in enumerate(_records(rng, count))
     ]
 
 

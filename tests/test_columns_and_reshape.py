@@ -24,6 +24,12 @@ def test_decoding_keeps_every_row_and_takes_the_first_hot_column(indicators):
     assert rows(reshape.decode_one_hot(indicators, {"code": GROUP})) == [(1, 2), (2, -1), (3, 1), (4, 1), (5, -1)]
 
 
+def test_encoding_undoes_the_decoding_of_well_formed_rows(indicators):
+    well_formed, groups = indicators.where(is_one_hot(GROUP)), {"code": GROUP}
+    encoded = reshape.encode_one_hot(reshape.decode_one_hot(well_formed, groups), groups)
+    assert rows(encoded.drop("code")) == rows(well_formed)
+
+
 def test_collapsing_gives_one_row_per_hot_column(indicators):
     assert rows(reshape.collapse_one_hot(indicators, GROUP, "name")) == [(1, "c"), (3, "b"), (3, "c"), (4, "b")]
 

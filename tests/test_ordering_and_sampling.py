@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coppice.operators import ordering, sampling
+from coppice.queries import inputs, preparation
 from tests.support import physical_plan, rows
 
 
@@ -62,6 +63,13 @@ def test_a_keyed_split_keeps_copies_together_in_any_layout(skewed):
         assert abs(sizes[part] - share * 4001) < 2 * math.sqrt(4001)
 
 
+def test_splitting_cells_keeps_every_row_unchanged(spark, odd_tables):
+    split = rows(preparation.split_rows(spark, odd_tables))
+    assert [row[:2] for row in split] == rows(inputs.cells(spark, odd_tables).select("cell_id", "cover_type"))
+    assert len(set(split)) == len({cell_id for cell_id, *_ in split})
+    assert {part for *_, part in split} == set(sampling.FIT_VALIDATION_TEST)
+
+
 def test_both_standard_splits_hold_out_the_same_rows_and_the_seed_changes_them(skewed):
     def held_out(weights, seed):
         return rows(sampling.split_rows(skewed, ["key"], weights, seed).where("split = 'test'"))

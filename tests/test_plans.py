@@ -128,6 +128,11 @@ def test_the_published_model_reproduces_the_map(spark, odd_tables, output):
     assert rows(mapping.map_cover(model, readings, output)) == rows(mapped)
 
 
+def test_readings_are_never_dropped_for_lack_of_a_model(spark, odd_tables, empty_tables, output):
+    with pytest.raises(ValueError, match="no model"):
+        mapping.train_and_map(inputs.cells(spark, empty_tables), inputs.readings(spark, odd_tables), output)
+
+
 def test_a_stopped_comparison_redoes_only_unfinished_stages(spark, odd_tables, tmp_path, output, monkeypatch):
     cells = inputs.cells(spark, odd_tables)
     uninterrupted = rows(comparison.compare_classifiers(cells, str(tmp_path / "other"), searches=SHORT_SEARCHES))
@@ -159,7 +164,7 @@ def test_the_sweep_runs_the_study_under_each_limit(spark, output, monkeypatch):
     limits = []
 
     def record_limit(session, *_, forest):
-        limits.append((session.range(100).rdd.getNumPartitions(), len(forest.grid)))
+        limits.append((session.sql("FROM range(100)").rdd.getNumPartitions(), len(forest.grid)))
 
     monkeypatch.setattr(scaling, "run_study", record_limit)
     assert rows(scaling.scaling_sweep(spark, "unused", output).select("cores")) == [(1,), (2,), (3,), (4,)]

@@ -22,7 +22,8 @@ def two_tests(spark):
         (0, 0, 9, -1, -1, -1, None, None, 0.0, [0, 4]),
         (0, 0, 1, -1, -1, -1, None, None, 0.0, [1, 1]),
     ]
-    return trees.TreeModels(small_table(spark, nodes, trees.NODE_SCHEMA), FeatureSet(["x", "y"]), ["elm", "oak"])
+    table = small_table(spark, nodes, trees.NODE_SCHEMA)
+    return trees.TreeModels(table, FeatureSet(["x", "y"]), ["elm", "oak"], label_type="string")
 
 
 def test_thresholds_sets_ties_and_missing_values(spark, two_tests):

@@ -15,8 +15,8 @@ from tests.support import rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def sound(small_tables):
-    return run_sql(small_tables, f"FROM {sql.SOUND_CELLS}").to_pylist()
+def sound(learnable_tables):
+    return run_sql(learnable_tables, f"FROM {sql.SOUND_CELLS}").to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def class_rows(sound):
 
 @pytest.fixture(scope="module")
 def good_accuracy(class_rows):
-    return max(class_rows.values()) / class_rows.total() + 0.2
+    return max(class_rows.values()) / class_rows.total() + 0.4
 
 
 def _is_share(part: int, whole: int, share: float) -> bool:
@@ -37,9 +37,9 @@ def _gini_mass(records: list[dict]) -> float:
     return len(records) - sum(n * n for n in Counter(row[LABEL] for row in records).values()) / len(records)
 
 
-def test_random_baseline(spark, small_tables):
-    found = training.random_baseline(spark, small_tables).collect()
-    labels = Counter(run_sql(small_tables, "FROM cover_cells")[LABEL].drop_null().to_pylist())
+def test_random_baseline(spark, learnable_tables):
+    found = training.random_baseline(spark, learnable_tables).collect()
+    labels = Counter(run_sql(learnable_tables, "FROM cover_cells")[LABEL].drop_null().to_pylist())
     assert {row[LABEL]: row.train_rows + row.test_rows for row in found} == labels
     train_rows, test_rows = sum(row.train_rows for row in found), sum(row.test_rows for row in found)
     assert _is_share(test_rows, labels.total(), 0.1)
@@ -62,8 +62,8 @@ def test_every_node_of_the_fitted_tree_describes_the_rows_that_reach_it(spark, r
     assert not reaching
 
 
-def test_simple_tree_report(spark, small_tables, class_rows, good_accuracy):
-    found = {row[LABEL]: row for row in training.simple_tree_report(spark, small_tables).collect()}
+def test_simple_tree_report(spark, learnable_tables, class_rows, good_accuracy):
+    found = {row[LABEL]: row for row in training.simple_tree_report(spark, learnable_tables).collect()}
     true = {label: sum(row[f"pred_{value}"] for value in CLASSES) for label, row in found.items()}
     predicted = {label: sum(row[f"pred_{label}"] for row in found.values()) for label in found}
     correct = {label: row[f"pred_{label}"] for label, row in found.items()}
@@ -85,8 +85,8 @@ TREE_CANDIDATES = set(product(["gini", "entropy"], [1, 20], [40, 300], [0.0, 0.0
         (training.tune_forest, set(product([0.0, 0.05], [1, 10]))),
     ],
 )
-def test_searches(spark, small_tables, sound, good_accuracy, query, candidates):
-    result = query(spark, small_tables).orderBy("rank")
+def test_searches(spark, learnable_tables, sound, good_accuracy, query, candidates):
+    result = query(spark, learnable_tables).orderBy("rank")
     winner, *others = ranked = result.collect()
     assert {row[: result.columns.index("sound_rows")] for row in ranked} == candidates
     assert [row.rank for row in ranked] == list(range(1, len(candidates) + 1))
@@ -96,15 +96,15 @@ def test_searches(spark, small_tables, sound, good_accuracy, query, candidates):
     assert winner.test_accuracy > good_accuracy and all(row.test_accuracy is None for row in others)
 
 
-def test_model_params_describe_the_winner_of_the_tuning_report(spark, small_tables, good_accuracy):
-    winner, *others = training.tuning_report(spark, small_tables).orderBy("rank").collect()
-    params = dict(rows(training.model_params(spark, small_tables)))
+def test_model_params_describe_the_winner_of_the_tuning_report(spark, learnable_tables, good_accuracy):
+    winner, *others = training.tuning_report(spark, learnable_tables).orderBy("rank").collect()
+    params = dict(rows(training.model_params(spark, learnable_tables)))
     assert len(others) == 17 and min(winner.train_accuracy, winner.test_accuracy) > good_accuracy
     assert (int(params["maxDepth"]), float(params["minInfoGain"])) == (winner.max_depth, winner.min_info_gain)
 
 
-def test_fit_forest(spark, small_tables, sound, good_accuracy):
-    found = rows(training.fit_forest(spark, small_tables))
+def test_fit_forest(spark, learnable_tables, sound, good_accuracy):
+    found = rows(training.fit_forest(spark, learnable_tables))
     assert [row[:2] for row in found] == sorted({(row["cell_id"], row[LABEL]) for row in sound})
     for _, _, _, prediction, *shares in found:
         assert sum(shares) == pytest.approx(1) and shares[prediction - 1] == pytest.approx(max(shares))
@@ -136,15 +136,15 @@ def test_train_and_map_new_cells(spark, odd_tables):
     assert sum(hits) / len(hits) > 0.6
 
 
-def test_forest_importance_ranking(spark, small_tables, sound):
-    ranked = training.forest_importance_ranking(spark, small_tables).orderBy("rank").collect()
+def test_forest_importance_ranking(spark, learnable_tables, sound):
+    ranked = training.forest_importance_ranking(spark, learnable_tables).orderBy("rank").collect()
     assert len(ranked) == 12 and (ranked[0].feature, ranked[0].sound_rows) == ("elevation", len(sound))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert all(row.tree_min < row.importance < row.tree_max for row in ranked)
 
 
-def test_cross_validate_tree(spark, small_tables, sound, good_accuracy):
-    folds = training.cross_validate_tree(spark, small_tables).orderBy("fold").collect()
+def test_cross_validate_tree(spark, learnable_tables, sound, good_accuracy):
+    folds = training.cross_validate_tree(spark, learnable_tables).orderBy("fold").collect()
     assert [fold.fold for fold in folds] == list(range(10))
     assert sum(fold.test_rows for fold in folds) == len(sound)
     for fold in folds:
@@ -154,8 +154,8 @@ def test_cross_validate_tree(spark, small_tables, sound, good_accuracy):
     assert good_accuracy < held_out < min(fold.train_accuracy for fold in folds)
 
 
-def test_forest_learning_curve(spark, small_tables, sound, good_accuracy):
-    least, some, everything = training.forest_learning_curve(spark, small_tables).orderBy("train_percent").collect()
+def test_forest_learning_curve(spark, learnable_tables, sound, good_accuracy):
+    least, some, everything = training.forest_learning_curve(spark, learnable_tables).orderBy("train_percent").collect()
     assert everything.train_rows + everything.test_rows == everything.sound_rows == len(sound)
     assert 0 < least.train_rows < some.train_rows and _is_share(some.train_rows, everything.train_rows, 0.1)
     assert least.test_rows == some.test_rows == everything.test_rows
