@@ -28,8 +28,12 @@ from coppice.operators.sampling import number_copies
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import enable_checkpoints, materialize, scratch_folder
 
-ROWS_PER_PARTITION = 500_000
+# Partitions are added up to MANY_PARTITIONS, then filled further, and only then added again.
 MIN_PARTITIONS = 2
+MANY_PARTITIONS = 1_000
+ROWS_PER_PARTITION = 500_000
+MAX_ROWS_PER_PARTITION = 5_000_000
+
 MAX_COPIES_PER_PARTITION = 10_000
 MAX_CLASSES = 1_000
 
@@ -144,7 +148,8 @@ def _divide_work(models: Sequence[_Grove], rows: int) -> _Work:
     fits run one at a time, because each caches its own binned copy of the rows. On a small table, forests
     are divided into groves, and only if those are too few are more partitions added.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+    wanted = min(rows / ROWS_PER_PARTITION, MANY_PARTITIONS)
+    partitions = math.ceil(max(MIN_PARTITIONS, wanted, rows / MAX_ROWS_PER_PARTITION))
     groves = []
     for model in models:
         size = max(1, len(model.trees) * partitions // MIN_TASKS)
