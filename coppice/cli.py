@@ -19,7 +19,7 @@ from coppice.plans import comparison, experiments, exploration, loading, mapping
 from coppice.plans.report import PREVIEW_ROWS, REPORT_FILE, publishing
 from coppice.plans.study import run_study
 from coppice.queries.catalog import all_queries
-from coppice.session import RECOMMENDED_SETTINGS, core_settings
+from coppice.session import core_settings, start_session
 from coppice.sources import filesystem
 from coppice.sources.versions import find_latest_version
 from coppice.sources.workspace import write_table
@@ -196,6 +196,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
-    settings = RECOMMENDED_SETTINGS | core_settings(args.master, args.cores) | dict(args.conf)
-    with SparkSession.builder.appName(f"coppice {args.command}").config(map=settings).getOrCreate() as spark:
+    with start_session(f"coppice {args.command}", core_settings(args.master, args.cores) | dict(args.conf)) as spark:
         return run_job(spark, args)

@@ -1,14 +1,33 @@
 """Settings for the sessions that run Coppice's jobs. The library works in any session without them."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
 from coppice.sources.workspace import is_local
 
 RECOMMENDED_SETTINGS = {
     # Fusing all operators over a 55-column record gives one method that the JVM takes many seconds to
     # compile. With this limit, wide operators get separate small methods and narrow ones stay fused.
     "spark.sql.codegen.maxFields": "40",
+    # Recording the Python call site of every column expression doubles the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_session(name: str, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the recommended settings, which ``settings`` override.
+
+    On a single machine, shuffles get one partition per core unless the settings say otherwise.
+    """
+    spark = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | dict(settings)).getOrCreate()
+    if is_local(spark.sparkContext.master) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
 
 def core_settings(master: str | None, cores: int | None) -> dict[str, str]:
     """The settings that choose a master and hold an application to a number of cores."""
