@@ -121,6 +121,7 @@ def confusion_counts(
     class that is only predicted.
     """
     counts = outcome_counts(scored, label, prediction, by)
+    # Using n in both branches keeps their aggregates equal, so that Spark scans and shuffles only once.
     empty_cells = (
         counts.where(F.col("n") > 0)
         .select(*by, F.explode(F.array(label, prediction)).alias("class"))

@@ -24,7 +24,7 @@ def _narrow_sound_rows(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return decoded(sound_rows(records)).select(*key, LABEL, *DECODED_FEATURES.names)
 
 
-def training_table(cells: DataFrame) -> DataFrame:
+def sound_table(cells: DataFrame) -> DataFrame:
     """All sound cells with their codes and their indicators, checked once for the passes that follow."""
     return encode_one_hot(materialize(_narrow_sound_rows(cells, CELL), "sound-cells"), GROUPS)
 

@@ -11,7 +11,7 @@ from coppice.models.training import fit_models
 from coppice.models.trees import TreeModels
 from coppice.operators.classes import class_counts
 from coppice.plans.experiments import publish_model
-from coppice.plans.holdout import training_table
+from coppice.plans.holdout import sound_table
 from coppice.plans.report import Report, publishing
 from coppice.sources.workspace import write_table
 
@@ -42,7 +42,7 @@ def train_and_map(
     """
     with publishing(cells.sparkSession, output, "Cover map") as report:
         with report.stage("Train"):
-            forest = fit_models(training_table(cells), LABEL, DECODED_FEATURES, [settings], seed=seed)
+            forest = fit_models(sound_table(cells), LABEL, DECODED_FEATURES, [settings], seed=seed)
             publish_model(forest, report, f"{report.folder}/model")
         return _map_stage(TreeModels.load(cells.sparkSession, f"{report.folder}/model"), readings, report)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coppice.landcover import CLASSES, DECODED_FEATURES, LABEL, decoded, sound_rows
 from coppice.models import diagnostics, scoring, structure
 from coppice.operators.classes import class_by_category
+from coppice.plans.holdout import sound_table
 from coppice.plans.mapping import classify_cells
 from coppice.queries import inputs, sql
 
@@ -95,16 +96,6 @@ FROM merged
 """
 
 
-def rule_predicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every leaf's rule as one SQL predicate on the decoded features, ready to paste into a filter."""
-    return structure.rule_predicates(inputs.saved_models(spark, sf_dir))
-
-
-def tree_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every tree as indented if/else text, a line per row, in reading order."""
-    return structure.tree_outline(inputs.saved_models(spark, sf_dir))
-
-
 def model_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's tree count, size and depth."""
     return structure.model_summary(inputs.saved_models(spark, sf_dir))
@@ -205,4 +196,5 @@ FROM inputs LEFT JOIN newest_votes USING (id) GROUP BY tract_id, prediction
 def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accuracy that the newest model loses when one feature's values are shuffled among sound rows."""
     model = inputs.saved_models(spark, sf_dir).newest()
-    return diagnostics.permutation_importance(model, sound_rows(inputs.cells(spark, sf_dir)), LABEL).drop("model_id")
+    sound = sound_table(inputs.cells(spark, sf_dir))
+    return diagnostics.permutation_importance(model, sound, LABEL).drop("model_id")

@@ -12,12 +12,13 @@ from coppice.landcover import CLASSES, DECODED_FEATURES, LABEL, RAW_FEATURES
 from coppice.models import scoring, structure, training, tuning, validation
 from coppice.models.features import FeatureSet
 from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings, settings_grid
+from coppice.models.trees import TreeModels
 from coppice.operators import classes
 from coppice.operators.columns import numbered
 from coppice.operators.sampling import split_rows
 from coppice.plans import experiments
 from coppice.plans.comparison import compare_classifiers
-from coppice.plans.holdout import CELL, Holdout, training_table
+from coppice.plans.holdout import CELL, Holdout, sound_table
 from coppice.plans.mapping import train_and_map
 from coppice.queries import inputs
 from coppice.sources.workspace import new_path
@@ -39,6 +40,10 @@ def _holdout(spark: SparkSession, sf_dir: str) -> Holdout:
     return Holdout.draw(inputs.cells(spark, sf_dir))
 
 
+def _default_tree(spark: SparkSession, sf_dir: str) -> TreeModels:
+    return training.fit_tree(sound_table(inputs.cells(spark, sf_dir)), LABEL, RAW_FEATURES)
+
+
 def _search(spark: SparkSession, sf_dir: str, plan: experiments.SearchPlan) -> DataFrame:
     return experiments.run_search(inputs.cells(spark, sf_dir), plan, new_path(spark, plan.name))
 
@@ -51,8 +56,17 @@ def random_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default tree, learned from all sound rows, as a table of nodes."""
-    tree = training.fit_tree(training_table(inputs.cells(spark, sf_dir)), LABEL, RAW_FEATURES)
-    return structure.heap_numbered_nodes(tree).drop("model_id", "tree_no", "left_codes")
+    return structure.heap_numbered_nodes(_default_tree(spark, sf_dir)).drop("model_id", "tree_no", "left_codes")
+
+
+def tree_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tree of ``fit_tree`` as indented if/else text, a line per row. ``turns`` gives the reading order."""
+    return structure.tree_outline(_default_tree(spark, sf_dir)).drop("model_id", "tree_no")
+
+
+def rule_predicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tree of ``fit_tree`` as one SQL predicate per leaf, ready to paste into a filter on the cells."""
+    return structure.rule_predicates(_default_tree(spark, sf_dir)).drop("model_id", "tree_no")
 
 
 def simple_tree_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,7 +129,7 @@ def train_and_map_new_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which features decide the cover in a forest of all sound rows, and how far its trees disagree."""
-    cells = training_table(inputs.cells(spark, sf_dir))
+    cells = sound_table(inputs.cells(spark, sf_dir))
     importances = structure.feature_importances(training.fit_forest(cells, LABEL, DECODED_FEATURES))
     rows = F.lit(cells.count()).cast("bigint").alias("sound_rows")
     return importances.select("feature", rows, "importance", "tree_min", "tree_max", "rank")
@@ -123,7 +137,7 @@ def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cross_validate_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default tree's accuracy in each of ten folds, which shows how much it depends on the split."""
-    cells = training_table(inputs.cells(spark, sf_dir))
+    cells = sound_table(inputs.cells(spark, sf_dir))
     folds = validation.cross_validate(cells, LABEL, RAW_FEATURES, DEFAULT_TREE, CELL)
     named = folds.withColumnsRenamed({"total_rows": "sound_rows", "test_correct": "correct_rows"})
     return named.select("fold", "sound_rows", "test_rows", "correct_rows", "test_accuracy", "train_accuracy")

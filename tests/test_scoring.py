@@ -52,11 +52,11 @@ def test_a_tree_reads_as_text_and_as_predicates(two_tests):
 
 
 def test_the_outline_has_a_line_for_every_branch_of_every_tree(spark, odd_tables):
-    nodes = inputs.saved_models(spark, odd_tables).nodes
-    lines = [line.text.split() for line in saved_models.tree_outline(spark, odd_tables).collect()]
-    tests = nodes.where(~trees.is_leaf()).count()
+    models = inputs.saved_models(spark, odd_tables)
+    lines = [line.text.split() for line in structure.tree_outline(models).collect()]
+    tests = models.nodes.where(~trees.is_leaf()).count()
     assert Counter(words[0] for words in lines) == {"if": tests, "else:": tests, "predict": 2}
-    assert sum("predict" in words for words in lines) == nodes.count() - tests
+    assert sum("predict" in words for words in lines) == models.nodes.count() - tests
 
 
 def test_scoring_refuses_to_shadow_an_input_column(spark, two_tests):
@@ -91,7 +91,7 @@ def test_each_cell_satisfies_exactly_the_predicate_of_its_leaf(spark, odd_tables
     cells = decoded(inputs.cells(spark, odd_tables)).dropna(subset=DECODED_FEATURES.names)
     matches = [
         f"CASE WHEN {rule.predicate} THEN array({rule.model_id}L, {rule.tree_no}, {rule.leaf_no}) END"
-        for rule in saved_models.rule_predicates(spark, odd_tables).collect()
+        for rule in structure.rule_predicates(inputs.saved_models(spark, odd_tables)).collect()
     ]
     by_rules = cells.selectExpr("cell_id", f"explode(array_compact(array({', '.join(matches)})))")
     routed = scoring.reach_leaves(inputs.saved_models(spark, odd_tables), cells)

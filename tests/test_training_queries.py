@@ -1,6 +1,7 @@
 """The training queries' counts add up exactly, and their models beat always guessing the commonest class."""
 
 import math
+import re
 from collections import Counter
 from itertools import product
 
@@ -8,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from coppice.landcover import CLASSES, LABEL
-from coppice.queries import sql, training
+from coppice.landcover import CLASSES, LABEL, sound_rows
+from coppice.queries import inputs, sql, training
 from tests import made_up
 from tests.support import rows, run_sql
 
@@ -62,6 +63,17 @@ def test_every_node_of_the_fitted_tree_describes_the_rows_that_reach_it(spark, r
     assert not reaching
 
 
+def test_outline_and_predicates_describe_the_fitted_tree(spark, odd_tables):
+    leaves = rows(training.fit_tree(spark, odd_tables).where("feature IS NULL").select("prediction", "n"))
+
+    outline = "\n".join(line.text for line in training.tree_outline(spark, odd_tables).collect())
+    assert sorted((int(cover), int(n)) for cover, n in re.findall(r"predict (\d) \((\d+) rows", outline)) == leaves
+
+    rules = training.rule_predicates(spark, odd_tables).collect()
+    covered = sound_rows(inputs.cells(spark, odd_tables)).selectExpr([f"count_if({rule.predicate})" for rule in rules])
+    assert sorted(zip((rule.prediction for rule in rules), covered.first())) == leaves
+
+
 def test_simple_tree_report(spark, learnable_tables, class_rows, good_accuracy):
     found = {row[LABEL]: row for row in training.simple_tree_report(spark, learnable_tables).collect()}
     true = {label: sum(row[f"pred_{value}"] for value in CLASSES) for label, row in found.items()}
