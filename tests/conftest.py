@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.made_up import csv_line
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +48,18 @@ def empty_tables(tmp_path_factory):
     """No rows anywhere, except in the saved models."""
     tables = {name: table if name == "tree_nodes" else table[:0] for name, table in made_up.odd_tables().items()}
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def delivery(tmp_path):
+    # The malformed lines are made up for the test.
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(["header", csv_line(), "", csv_line(slope="steep"), csv_line()]))
+    (folder / "b.csv").write_text("\n".join([csv_line(), "1,2", csv_line(soil=39, slope="NA", cover_type=9)]))
+    return str(folder)

@@ -21,6 +21,8 @@ def test_figures_worked_out_by_hand(seven_rows):
 
 def test_a_class_that_is_only_predicted_stays_in_the_matrix(seven_rows):
     assert rows(metrics.confusion_matrix(seven_rows, "label", [1, 2])) == [(1, 3, 1, 0), (2, 0, 1, 1), (3, 0, 1, 0)]
+    every_class = metrics.confusion_matrix(seven_rows, "label")
+    assert every_class.columns[-2:] == ["pred_4", "pred_other"] and rows(every_class)[1] == (2, 0, 1, 0, 1, 0)
     square = rows(metrics.confusion_counts(seven_rows, "label"))
     assert len(square) == 16 and sum(n for _, _, n, _ in square) == 7
     assert square[-1] == (4, 4, 0, None)

@@ -4,14 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coppice import cli
-from coppice.landcover import DECODED_FEATURES, LABEL, RECORD_COLUMNS, sound_rows
+from coppice.landcover import LABEL, RECORD_COLUMNS, sound_rows
 from coppice.models.settings import Settings
-from coppice.models.training import fit_forest
 from coppice.models.trees import TreeModels
-from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, study, upkeep
+from coppice.plans import comparison, experiments, exploration, loading, mapping, study, upkeep
 from coppice.queries import inputs, preparation
-from coppice.session import core_settings
 from coppice.sources.versions import latest_version
 from tests.made_up import csv_line
 from tests.support import rows
@@ -20,21 +17,6 @@ SHORT_GRID = (Settings(max_depth=1), Settings(max_depth=3))
 SHORT_SEARCHES = [replace(plan, grid=SHORT_GRID) for plan in experiments.SEARCHES[:2]]
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
-@pytest.fixture
-def delivery(tmp_path):
-    # The malformed lines are made up for the test.
-    folder = tmp_path / "delivery"
-    folder.mkdir()
-    (folder / "a.csv").write_text("\n".join(["header", csv_line(), "", csv_line(slope="steep"), csv_line()]))
-    (folder / "b.csv").write_text("\n".join([csv_line(), "1,2", csv_line(soil=39, slope="NA", cover_type=9)]))
-    return str(folder)
-
-
 def _report(spark, output: str) -> str:
     return Path(latest_version(spark, output), "report.md").read_text()
 
@@ -158,59 +140,3 @@ def test_a_comparison_never_reuses_results_of_other_input_or_settings(spark, odd
     for table, seed in [(cells, 1), (cells, 2), (changed, 1)]:
         comparison.compare_classifiers(table, output, seed, searches=[])
     assert len(list(Path(output).glob("stages-*/simple_tree"))) == 3
-
-
-def test_the_sweep_runs_the_study_under_each_limit(spark, output, monkeypatch):
-    limits = []
-
-    def record_limit(session, *_, forest):
-        limits.append((session.sql("FROM range(100)").rdd.getNumPartitions(), len(forest.grid)))
-
-    monkeypatch.setattr(scaling, "run_study", record_limit)
-    assert rows(scaling.scaling_sweep(spark, "unused", output).select("cores")) == [(1,), (2,), (3,), (4,)]
-    assert limits == [(4, 1), (1, 4), (2, 4), (3, 4), (4, 4)]
-
-
-def test_a_limited_session_trains_with_no_more_tasks_than_it_has_cores(spark, small_tables):
-    session, status = scaling.limited_session(spark, 3), spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("limited", "a fit on three cores")
-    try:
-        fit_forest(sound_rows(inputs.cells(session, small_tables)), LABEL, DECODED_FEATURES, max_depth=2)
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    stages = [stage for job in status.getJobIdsForGroup("limited") for stage in status.getJobInfo(job).stageIds]
-    assert max(info.numTasks for stage in stages if (info := status.getStageInfo(stage))) == 3
-
-
-def test_speed_up_and_efficiency_start_from_the_fewest_cores(spark):
-    table = scaling.scaling_table(spark, {4: 60.0, 8: 40.0, 16: 30.0})
-    assert rows(table) == [(4, 60.0, 1.0, 1.0), (8, 40.0, 1.5, 0.75), (16, 30.0, 2.0, 0.5)]
-
-
-@pytest.mark.parametrize(
-    "arguments", ["", "study", "study in", "study in out --cores 0", "study in out --conf x", "tune in out --search x"]
-)
-def test_bad_arguments_are_refused_before_spark_starts(arguments):
-    with pytest.raises(SystemExit) as refusal:
-        cli.main(arguments.split())
-    assert refusal.value.code == 2
-
-
-def test_core_limits_follow_the_kind_of_master():
-    assert core_settings(None, None) == {}
-    assert core_settings("local[*]", 3) == {"spark.master": "local[3]"}
-    assert core_settings("spark://host:7077", 12)["spark.cores.max"] == "12"
-    assert core_settings("yarn", 8)["spark.executor.instances"] == "8"
-
-
-def test_the_command_line_runs_a_query_by_name(spark, odd_tables, output):
-    assert cli.run_job(spark, cli.build_parser().parse_args(["query", "cast_label", odd_tables, output])) == 0
-    kept = spark.read.parquet(f"{latest_version(spark, output)}/result")
-    assert rows(kept) == rows(preparation.cast_label(spark, odd_tables))
-
-
-def test_the_command_line_prints_the_report_or_names_the_missing_input(spark, delivery, output, capsys):
-    assert cli.run_job(spark, cli.build_parser().parse_args(["load", delivery, output])) == 0
-    assert "Loaded 3 records" in capsys.readouterr().out
-    assert cli.run_job(spark, cli.build_parser().parse_args(["study", f"{delivery}/absent", output])) == 1
-    assert "absent" in capsys.readouterr().err
