@@ -1,6 +1,9 @@
+from unittest.mock import patch
+
 import pytest
 
 from coppice import cli
+from coppice.plans.experiments import TREE_SEARCH
 from coppice.queries import inputs, preparation
 from coppice.session import core_settings
 from coppice.sources.tables import table_path
@@ -29,6 +32,33 @@ def test_core_limits_follow_the_kind_of_master():
     assert core_settings("yarn", 8)["spark.executor.instances"] == "8"
 
 
+@pytest.mark.parametrize(
+    ("command", "function", "option"),
+    [
+        ("study {csv} {output} --seed 7", "cli.run_study", 7),
+        ("explore {csv} {output} --sample-size 9", "plans.exploration.explore", 9),
+        ("audit {csv} {output}", "plans.loading.audit_csv", None),
+        ("sweep {csv} {output} --at 2 6", "plans.scaling.scaling_sweep", [2, 6]),
+        ("validate {table} {output}", "plans.upkeep.validate_cells", None),
+        ("merge {table} {table} {output}", "plans.upkeep.merge_readings", None),
+        ("sample {table} {output} --seed 7", "plans.upkeep.draw_samples", 7),
+        ("tree {table} {output} --seed 7", "plans.experiments.run_simple_tree", 7),
+        ("tune {table} {output} --search tuned_tree", "plans.experiments.run_search", TREE_SEARCH),
+        ("compare {table} {output} --seed 7", "plans.comparison.compare_classifiers", 7),
+        ("train-and-map {table} {table} {output} --seed 7", "plans.mapping.train_and_map", 7),
+        ("watch-csv {csv} {output} --every often", "streaming.ingest.start_csv_ingest", "often"),
+        ("watch-scores {table} {output} --every often", "streaming.daily_accuracy.start_daily_accuracy", "often"),
+        ("watch-cells {table} {output} --every often", "streaming.tract_progress.start_tract_progress", "often"),
+    ],
+)
+def test_each_command_hands_its_arguments_to_its_job(spark, odd_tables, delivery, output, command, function, option):
+    places = {"csv": delivery, "table": table_path(odd_tables, "cover_cells"), "output": output}
+    with patch(f"coppice.{function}", autospec=True) as job:
+        assert _run(spark, *(word.format(**places) for word in command.split())) == 0
+    received = [*job.call_args.args, *job.call_args.kwargs.values()]
+    assert output in received and (option is None or option in received)
+
+
 def test_the_command_line_runs_a_query_by_name(spark, odd_tables, output):
     assert _run(spark, "query", "cast_label", odd_tables, output) == 0
     kept = spark.read.parquet(f"{latest_version(spark, output)}/result")
