@@ -1,15 +1,17 @@
 """Handing rows to MLlib's tree learners, and taking their trees back as a node table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.values import constant
 from coppice.models.settings import Settings
 from coppice.operators.categories import CategoryIndex
+from coppice.sources.workspace import is_local
 
 # Deeper trees remember each row's node between passes, instead of shipping the trees with every task.
 MAX_DEPTH_WITHOUT_NODE_CACHE = 8
@@ -36,6 +38,16 @@ def _nominal(values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
+def within_heap(settings: Settings, spark: SparkSession) -> Settings:
+    """Lower ``max_memory_mb`` to a quarter of a task's share of the heap, because histograms can't spill."""
+    context = spark.sparkContext
+    if is_local(context.master):
+        heap_mb, tasks = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20, context.defaultParallelism
+    else:
+        heap_mb, tasks = context._jsc.sc().executorMemory(), int(spark.conf.get("spark.executor.cores", "1"))
+    return replace(settings, max_memory_mb=min(settings.max_memory_mb, max(1, heap_mb // tasks // 4)))
+
+
 def estimator(settings: Settings, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
     """The learner that the settings describe."""
     shared = {

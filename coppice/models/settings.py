@@ -11,7 +11,8 @@ class Settings:
 
     A single tree sees all rows and features. Several trees form a random forest, each on a bootstrap
     sample and choosing among the square root of the features at every node. ``max_memory_mb`` bounds
-    the histograms of one task; more of it means fewer passes over the rows for a deep tree.
+    the histograms of one task; more of it means fewer passes over the rows for a deep tree. It is lowered
+    where the heap is too small for it, which also changes the features that a forest's nodes draw.
     """
 
     impurity: str = "gini"

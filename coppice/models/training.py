@@ -100,7 +100,7 @@ def fit_models(
     rows = features.prepare(train).withColumns(flags).selectExpr(*map(quoted, [*features.names, label, *flags]))
     census = _take_census(rows, label, features, list(flags))
     models = [
-        _Grove(model_id, subset, chosen, range(chosen.num_trees))
+        _Grove(model_id, subset, mllib.within_heap(chosen, spark), range(chosen.num_trees))
         for model_id, (subset, chosen) in enumerate(product(flags, settings))
         if subset in census.non_empty_subsets
     ]

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from coppice.models import scoring, structure, training, tuning
+from coppice.models import mllib, scoring, structure, training, tuning
 from coppice.models.diagnostics import model_accuracy
 from coppice.models.features import FeatureSet
 from coppice.models.settings import DEFAULT_FOREST, Settings, settings_grid
@@ -121,3 +121,8 @@ def test_the_winner_is_refitted_on_all_rows_and_reported(plants):
 
     stump = tuning.tune_tree(plants, "kind", FEATURES.names, grid[:1]).model
     assert sum(stump.nodes.first().class_counts) == plants.count()
+
+
+def test_histogram_memory_is_lowered_to_fit_the_heap_but_never_raised(spark):
+    assert mllib.within_heap(Settings(max_memory_mb=1), spark) == Settings(max_memory_mb=1)
+    assert 1 < mllib.within_heap(Settings(max_memory_mb=10**6), spark).max_memory_mb < 10**4
