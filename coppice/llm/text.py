@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from coppice.llm.arrays import binary_array, offsets_of, owners, ranges, raw_values
+from coppice.llm.arrays import binary_array, heads, offsets_of, owners, ranges, raw_values
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -102,3 +102,16 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         span += step
         hashes = mix(hashes[:-step] * GOLDEN + hashes[step:] + np.uint64(span))
     return hashes
+
+
+def repeated_words(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Whether each word is in a window of ``width`` words that its text has more than once."""
+    first, row = words.windows(width)
+    keys = hash_windows(hashes, width)[first] + row.astype(np.uint64) * GOLDEN
+    order = np.argsort(keys)
+    is_new = heads(keys[order])
+    repeated = first[order[~(is_new & np.roll(is_new, -1))]]
+    covered = np.zeros(len(hashes), bool)
+    for place in range(width):
+        covered[repeated + place] = True
+    return covered
