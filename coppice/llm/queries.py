@@ -1,19 +1,101 @@
 """The corpus operators applied, with production settings, to whole tables in a folder of Parquet tables.
 
-Texts and token ids are reported as digests, so that two runs can be compared without storing either.
+Texts and token ids are reported as digests, so that two runs can be compared without storing either. Vocabulary
+files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.llm import byte_bpe, packing, warc
+from coppice.llm.embedding_dedup import near_duplicate_vectors
 from coppice.llm.jaccard_join import near_duplicates
+from coppice.llm.labelled import labelled_sample
+from coppice.llm.quality_classifier import QualityModel, fit_quality
+from coppice.llm.quality_rules import judge_quality
 from coppice.llm.substring_dedup import remove_repeated_windows
 from coppice.llm.suffix_dedup import remove_repeated_bytes
+from coppice.llm.toxicity import ToxicityModel, fit_toxicity
 from coppice.sources.tables import read_table
+from coppice.sources.workspace import scratch_folder
 
+GOOD_FROM_SCORE = 0.3
+TOXIC_FROM_SCORE = 0.7
+SEQUENCE_TOKENS = 4_096
 
-def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+# Each classifier's held-out documents, whose labels it never sees.
+QUALITY_HOLDOUT = "crc32(string(doc_id)) % 5 <=> 0"
+TOXICITY_HOLDOUT = "crc32(string(doc_id)) % 3 <=> 1"
+
+QUALITY_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+phrases AS (
+    SELECT row_no, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS phrase
+    FROM placed WINDOW later AS (PARTITION BY row_no ORDER BY place)),
+repeated AS (
+    SELECT row_no, place FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
+covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (row_no)
+"""
+
+
+def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
+    """The quality classifier learnt from the folder's labels, except those held out."""
+    return fit_quality(_training_sample(spark, sf_dir, "quality", QUALITY_HOLDOUT))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity classifier learnt from the folder's labels, except those held out."""
+    return fit_toxicity(_training_sample(spark, sf_dir, "toxic", TOXICITY_HOLDOUT))
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' ``packing.token_pieces`` in the word-level vocabulary, each with the CRC-32 of its ids."""
+    pieces = packing.token_pieces(docs, _vocabulary("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("token_bytes"))
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether it was held out of training."""
+    scored = quality_model(spark, sf_dir).score(_texts(spark, sf_dir))
+    return scored.select(*_verdict(QUALITY_HOLDOUT, GOOD_FROM_SCORE))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether it was held out of training."""
+    scored = toxicity_model(spark, sf_dir).score(_texts(spark, sf_dir))
+    return scored.select(*_verdict(TOXICITY_HOLDOUT, TOXIC_FROM_SCORE))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts, and whether it passes the base rules and is usual for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(read_table(spark, sf_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and component under a cosine of 0.93 or more within its label."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.93)
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.9 or more between sets of 3-word shingles."""
+    return near_duplicates(_texts(spark, sf_dir), shingle_words=3, threshold=0.9)
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,6 +116,42 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
-def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's component under a Jaccard similarity of 0.9 or more between sets of 3-word shingles."""
-    return near_duplicates(_texts(spark, sf_dir), shingle_words=3, threshold=0.9)
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count in the multilingual vocabulary, with digests of its ids and their decoding."""
+    ranks = byte_bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.encode(_texts(spark, sf_dir), ranks, round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 tokens."""
+    return packing.pack(training_pieces(_texts(spark, sf_dir)).drop("token_bytes"), SEQUENCE_TOKENS)
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as it is read back from WARC archives in which repeated payloads are revisits."""
+    folder = f"{scratch_folder(spark, 'warc')}/archives"
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=0)
+    index = warc.archive_index(warc.read_archives(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _training_sample(spark: SparkSession, sf_dir: str, label: str, holdout: str) -> DataFrame:
+    return labelled_sample(_texts(spark, sf_dir), read_table(spark, sf_dir, "labels").where(~F.expr(holdout)), label)
+
+
+def _verdict(holdout: str, from_score: float) -> list[Column]:
+    predicted = (F.col("score") >= from_score).cast("int")
+    return [F.col("doc_id"), F.expr(holdout).alias("held_out"), F.col("score"), predicted.alias("predicted")]

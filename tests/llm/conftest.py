@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +10,16 @@ def given_documents(small_tables):
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+@pytest.fixture(scope="session")
+def large_tables(small_tables):
+    return os.path.join(os.path.dirname(small_tables), "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def vocabularies():
+    return os.environ.get("TOKENIZER_DIR") or pytest.fail("Set TOKENIZER_DIR to the folder of vocabulary files.")
+
+
 @pytest.fixture
 def small_batches(spark):
     """Arrow batches of a few rows, so that groups arrive in several of them."""

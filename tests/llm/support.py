@@ -62,6 +62,13 @@ def odd_corpus():
     return rows + [(100 + n, f"{prose(n + 50, n % 17)} {passage} {prose(-n, n % 7)}") for n in range(60)]
 
 
+def mixed_scripts():
+    """Random texts of the characters on which tokenizers tend to differ."""
+    parts = [*" \n\t\r\x01\x1c\x85\xa0\u2003\u2028\u3000\u0301'.!7aZéàΣİß日🙂", " ", " ", "'s", "'LL", "the", "<|endoftext|>"]
+    rng = random.Random(0)
+    return ["".join(rng.choices(parts, k=rng.randint(1, 80))) for _ in range(400)]
+
+
 def frame(spark, rows, schema=DOCUMENTS, partitions=3):
     return small_table(spark, rows, schema).repartition(partitions)
 
