@@ -67,19 +67,6 @@ def order_within(group: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return by_key[np.sort(group[by_key] << 32 | np.arange(len(keys))) & 0xFFFFFFFF]
 
 
-def merge_windows(starts: np.ndarray, width: int, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal spans that windows at ascending ``starts`` cover, per group."""
-    first = heads(group)
-    first[1:] |= np.diff(starts) > width
-    return starts[first], starts[np.roll(first, -1)] + width
-
-
-def outside(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``length`` positions lie in none of the ascending, disjoint spans."""
-    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [length]])
-    return np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-
-
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for the raw bytes of each sequence."""
     bounds = np.asarray(offsets, np.int64) * values.itemsize

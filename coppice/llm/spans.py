@@ -1,14 +1,21 @@
-"""Turning ascending, disjoint spans of a batch of texts into result columns. No span crosses texts."""
+"""Ascending, disjoint spans of a batch of texts, and the result columns made of them. No span crosses texts."""
 
 import numpy as np
 import pyarrow as pa
 
-from coppice.llm.arrays import binary_array, list_array, offsets_of, outside
+from coppice.llm.arrays import binary_array, heads, list_array, offsets_of
 from coppice.llm.text import Texts
 
 SPANS = "array<struct<start: long, end: long>>"
 
 
+def merge_windows(starts: np.ndarray, width: int, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal spans that windows at ascending ``starts`` cover, per group."""
+    first = heads(group)
+    first[1:] |= np.diff(starts) > width
+    return starts[first], starts[np.roll(first, -1)] + width
+
+
 def span_lists(start: np.ndarray, end: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each text's spans, counted from its own start in ``offsets``."""
     bounds = np.searchsorted(start, offsets)
@@ -19,4 +26,10 @@ def span_lists(start: np.ndarray, end: np.ndarray, offsets: np.ndarray) -> pa.Ar
 def without_spans(texts: Texts, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """Each text's bytes outside the spans."""
     removed_before = offsets_of(end - start)[np.searchsorted(start, texts.offsets)]
-    return binary_array(texts.data[outside(start, end, len(texts.data))], texts.offsets - removed_before)
+    return binary_array(texts.data[_outside(start, end, len(texts.data))], texts.offsets - removed_before)
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` positions lie in none of the ascending, disjoint spans."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [length]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))

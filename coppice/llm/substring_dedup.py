@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coppice.llm.arrays import Copies, binary_array, find_copies, merge_windows, raw_values, sums
+from coppice.llm.arrays import Copies, binary_array, find_copies, raw_values, sums
 from coppice.llm.blocks import BLOCK_BYTES, PARCELS, PARCELS_ARROW, Block, Blocks, loads, parcels
 from coppice.llm.count_min import CountMin
 from coppice.llm.frames import Columns, record_batch
-from coppice.llm.spans import SPANS, span_lists, without_spans
+from coppice.llm.spans import SPANS, merge_windows, span_lists, without_spans
 from coppice.llm.text import Words, hash_windows, hash_words, split_words
 
 CLAIM = np.dtype([("fingerprint", "V16"), ("id", np.int64), ("number", np.int32)])

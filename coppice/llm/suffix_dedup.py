@@ -16,20 +16,35 @@ Hashes only choose shards. Matches are found by comparing bytes, so the result i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coppice.llm.arrays import Copies, cut, find_copies, heads, merge_windows, offsets_of, ranges, sums, tally
+from coppice.llm.arrays import (
+    Copies,
+    binary_array,
+    cut,
+    find_copies,
+    heads,
+    offsets_of,
+    ranges,
+    raw_values,
+    sums,
+    tally,
+)
 from coppice.llm.blocks import BLOCK_BYTES, PARCELS, PARCELS_ARROW, Block, Blocks, loads, parcels
 from coppice.llm.count_min import SATURATED, CountMin
 from coppice.llm.frames import Columns, record_batch
-from coppice.llm.spans import SPANS, span_lists, without_spans
+from coppice.llm.spans import SPANS, merge_windows, span_lists, without_spans
 from coppice.llm.suffix_array import SuffixSorter
-from coppice.llm.text import GOLDEN, LOW_BYTES, Texts, eight_bytes_at, mix
+from coppice.llm.text import GOLDEN, LOW_BYTES, Texts, Words, eight_bytes_at, hash_words, mix
+
+# What travels with a run's text: its least document id, the block's number for its first window, and its windows.
+EXCERPT = np.dtype([("id", np.int64), ("first", np.int32), ("windows", np.uint8)])
 
 ANCHOR_BYTES = 24
 # Periodic text keeps one anchor for ever. Cut to this many windows, its runs are copies of each other.
@@ -62,13 +77,12 @@ def remove_repeated_bytes(
     if min_bytes < 8:
         raise ValueError("Matches have at least 8 bytes.")
     blocks = Blocks.cut(docs, id_column, text_column, block_bytes)
-    steps = _Steps(min_bytes, CountMin.sized_for(blocks), min(crowded_runs, SATURATED), 4 * block_bytes)
+    sketch, shards = CountMin.sized_for(blocks), blocks.shard_count(blocks_per_shard=1)
+    steps = _Steps(min_bytes, sketch, shards, min(crowded_runs, SATURATED), load_bytes=4 * block_bytes)
 
-    estimates = steps.sketch.count(blocks, lambda block: steps.runs(block).anchor)
-    excerpts = blocks.visit(steps.excerpts, "block long, first int, id long, anchor long, text binary", estimates)
-    shard = F.pmod(F.coalesce("anchor", F.xxhash64("text")), F.lit(blocks.shard_count(1)))
-    sharded = excerpts.withColumn("shard", shard).drop("anchor")
-    matches = sharded.groupBy("shard").applyInArrow(steps.judge(), PARCELS)
+    estimates = sketch.count(blocks, lambda block: steps.runs(block).anchor)
+    excerpts = blocks.visit(steps.excerpts, f"{PARCELS}, texts binary", estimates)
+    matches = excerpts.groupBy("shard").applyInArrow(steps.judge(), PARCELS)
     added = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
     return blocks.extend(steps.remove, added, estimates, matches)
 
@@ -95,6 +109,7 @@ class _Steps:
 
     width: int
     sketch: CountMin
+    shards: int
     crowded_runs: int
     load_bytes: int
 
@@ -113,18 +128,22 @@ class _Steps:
     def excerpts(self, block: Block, estimates: np.ndarray) -> Columns:
         pieces, copies = self._reductions(block, estimates)[-1]
         sent = pieces.distinct(copies)
-        return {
-            "block": np.full(len(sent.start), block.number),
-            "first": offsets_of(sent.windows)[:-1],
-            "id": sent.id,
-            "anchor": pa.array(sent.anchor.view(np.int64), mask=sent.crowded),
-            "text": self._text(block, sent),
-        }
+        records = np.empty(len(sent.start), EXCERPT)
+        records["id"], records["first"], records["windows"] = sent.id, offsets_of(sent.windows)[:-1], sent.windows
+
+        single = sent.start[sent.crowded]
+        sent.anchor[sent.crowded] = hash_words(block.texts, Words(single, single + self.width, offsets=None))
+        shard = sent.anchor.view(np.int64) % self.shards
+        by_shard = np.argsort(shard, kind="stable")
+        texts, compress = Texts.of(self._text(block, sent.take(by_shard))), zstandard.ZstdCompressor(1).compress
+        edges = texts.offsets[np.append(heads(shard[by_shard]), True)]
+        compressed = [compress(texts.data[start:end]) for start, end in pairwise(edges)]
+        return {**parcels(records, block=block.number, shard=shard), "texts": compressed}
 
     def judge(self):
         def report_late_windows(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, held = key[0].as_py(), None
-            for load in loads(batches, self.load_bytes):
+            for load in loads(map(self._unpack, batches), self.load_bytes):
                 if held is not None:
                     # Every block may have sent the same excerpt, so room is made by settling whole copies.
                     late = find_copies(held["text"], held["id"].to_numpy()).late
@@ -170,6 +189,20 @@ class _Steps:
         pieces = distinct.take(whole)._replace(start=distinct.start[whole] + skipped, windows=windows)
         return [(runs, copies), (pieces, find_copies(self._text(block, pieces), pieces.id))]
 
+    def _unpack(self, arrived: pa.RecordBatch) -> pa.RecordBatch:
+        """One row for each excerpt of some parcels."""
+        records, offsets = raw_values(arrived["parcel"], EXCERPT)
+        data = b"".join(map(zstandard.ZstdDecompressor().decompress, arrived["texts"].to_pylist()))
+        lengths = records["windows"].astype(np.int64) + self.width - 1
+        return pa.record_batch(
+            {
+                "block": np.repeat(arrived["block"].to_numpy(), np.diff(offsets)),
+                "id": records["id"].copy(),
+                "first": records["first"].copy(),
+                "text": binary_array(np.frombuffer(data, np.uint8), offsets_of(lengths)),
+            }
+        )
+
     def _windows(self, excerpts: pa.RecordBatch) -> np.ndarray:
         return np.diff(Texts.of(excerpts["text"]).offsets) - self.width + 1
 
