@@ -15,7 +15,7 @@ from coppice.llm.arrays import cut, offsets_of, portions, raw_values
 from coppice.llm.frames import Columns, column, with_text_columns
 from coppice.llm.text import Texts
 from coppice.llm.transducer import SINGLE_BYTES, Transducer, Utf8Stream
-from coppice.llm.word_memo import MEMO_BYTES, TOKEN_LISTS, encode_by_word
+from coppice.llm.word_memo import MEMO_BYTES, TOKEN_LISTS, WordMemo
 
 # The pieces that GPT-2-style vocabularies encode separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,8 +49,10 @@ def encode(
             ids = [[token for piece in split(word) for token in encode_piece(piece.encode())] for word in words]
             return pa.array(ids, TOKEN_LISTS)
 
+        memo = WordMemo(encode_words)
+
         def compute(texts: pa.Array) -> Columns:
-            ids = encode_by_word(Texts.of(texts), encode_words)
+            ids = memo.encode(Texts.of(texts))
             return {"token_ids": ids, "decoded": decode_lists(ids) if round_trip else None}
 
         return compute

@@ -14,7 +14,7 @@ from coppice.llm.byte_bpe import MAX_VOCABULARY_BYTES
 from coppice.llm.frames import PORTION_BYTES, Columns, column, columns_except, store, with_text_columns
 from coppice.llm.packing_plan import Pattern, plan_sequences
 from coppice.llm.text import Texts
-from coppice.llm.word_memo import MEMO_BYTES, TOKEN_LISTS, encode_by_word
+from coppice.llm.word_memo import MEMO_BYTES, TOKEN_LISTS, WordMemo
 from coppice.sources.tables import small_table
 
 # A control character that is a word of its own between spaces, and that texts seldom hold.
@@ -53,10 +53,11 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        memo = WordMemo(lambda words: _encode_together(tokenizer, words))
 
         def compute(texts: pa.Array) -> Columns:
             if by_word:
-                lists = encode_by_word(Texts.of(texts), lambda words: _encode_together(tokenizer, words))
+                lists = memo.encode(Texts.of(texts))
             else:
                 lists = _encode_each(tokenizer, [text.decode(errors="replace") for text in texts.to_pylist()])
             offsets = lists.offsets.to_numpy()
@@ -134,14 +135,19 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += times
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    """A batch of one stays on the task's own core, and the fast call doesn't work out character offsets."""
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
-    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], TOKEN_LISTS)
+    return pa.array([_ids(tokenizer, text) for text in texts], TOKEN_LISTS)
 
 
 def _encode_together(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     """Encode the words as one text with marks between them, which halves the cost of a call for each."""
-    mark = tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
-    ids = np.array(tokenizer.encode(f" {WORD_MARK} ".join([*words, ""]), add_special_tokens=False).ids, np.int32)
+    mark = _ids(tokenizer, WORD_MARK)
+    ids = np.array(_ids(tokenizer, f" {WORD_MARK} ".join([*words, ""])), np.int32)
     marks = np.flatnonzero(np.isin(ids, mark))
     if len(mark) != 1 or len(marks) != len(words):
         return _encode_each(tokenizer, words)

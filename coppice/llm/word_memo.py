@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word of a batch of texts only once."""
+"""Tokenizing each distinct word only once in a task."""
 
 from collections.abc import Callable
 
@@ -9,27 +9,39 @@ import pyarrow.compute as pc
 from coppice.llm.arrays import binary_array, list_array
 from coppice.llm.text import Texts
 
-# The more text a task sees at once, the fewer of its words are new. This much needs about 150 MB.
-MEMO_BYTES = 12 << 20
-WORDS_PER_CALL = 500
+# The text to look up at once, and the words to remember. Together they need about 200 MB.
+MEMO_BYTES = 6 << 20
+MEMO_WORDS = 1_000_000
+WORDS_PER_CALL = 200
 
 TOKEN_LISTS = pa.list_(pa.int32())
 
 
-def encode_by_word(texts: Texts, encode_words: Callable[[list[str]], pa.Array]) -> pa.Array:
-    """Each text's token ids, joined from those that ``encode_words`` gives for lists of words.
+class WordMemo:
+    """Joins each text's token ids from those that ``encode_words`` gives for lists of words.
 
     A word includes the white space before it. The result is exact for any tokenizer that starts afresh wherever
-    ASCII white space follows another kind of character. Invalid UTF-8 is read as U+FFFD.
+    ASCII white space follows another kind of character. Invalid UTF-8 is read as U+FFFD. The first ``MEMO_WORDS``
+    distinct words, among which are all frequent ones, are remembered.
     """
-    cuts = _cuts(texts)
-    words = pc.dictionary_encode(binary_array(texts.data, cuts))
-    encoded = [pa.array([], TOKEN_LISTS)]
-    for start in range(0, len(words.dictionary), WORDS_PER_CALL):
-        some = words.dictionary[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-        encoded.append(encode_words([word.decode(errors="replace") for word in some]))
-    by_word = pa.concat_arrays(encoded).take(words.indices)
-    return list_array(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)])
+
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
+        self.encode_words = encode_words
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_LISTS)
+
+    def encode(self, texts: Texts) -> pa.Array:
+        """A list of ids for each text."""
+        cuts = _cuts(texts)
+        # Words are numbered as they first occur, so those that are remembered keep their numbers.
+        numbered = pc.dictionary_encode(pa.concat_arrays([self.words, binary_array(texts.data, cuts)]))
+        known, encoded = len(self.words), [self.ids]
+        for start in range(known, len(numbered.dictionary), WORDS_PER_CALL):
+            new = numbered.dictionary[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            encoded.append(self.encode_words([word.decode(errors="replace") for word in new]))
+        ids = pa.concat_arrays(encoded)
+        self.words, self.ids = numbered.dictionary[:MEMO_WORDS], ids[:MEMO_WORDS]
+        by_word = ids.take(numbered.indices[known:])
+        return list_array(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)])
 
 
 def _cuts(texts: Texts) -> np.ndarray:
