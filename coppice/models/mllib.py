@@ -1,21 +1,26 @@
 """Handing rows to MLlib's tree learners, and taking their trees back as a node table."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.values import constant
 from coppice.models.settings import Settings
 from coppice.operators.categories import CategoryIndex
-from coppice.sources.workspace import is_local
 
 # Deeper trees remember each row's node between passes, instead of shipping the trees with every task.
 MAX_DEPTH_WITHOUT_NODE_CACHE = 8
 
+# The fields that are read of a node as MLlib saves it. Naming them spares a job for each fit.
+SAVED_NODE = (
+    "id int, impurityStats array<double>, gain double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"
+)
+
 
 def with_class_index(rows: DataFrame, label: str, classes: Sequence, output: str) -> DataFrame:
     """Add the label's position among the classes, which is the form in which MLlib takes it."""
@@ -38,18 +43,14 @@ def _nominal(values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
-def within_heap(settings: Settings, spark: SparkSession) -> Settings:
-    """Lower ``max_memory_mb`` to a quarter of a task's share of the heap, because histograms can't spill."""
-    context = spark.sparkContext
-    if is_local(context.master):
-        heap_mb, tasks = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20, context.defaultParallelism
-    else:
-        heap_mb, tasks = context._jsc.sc().executorMemory(), int(spark.conf.get("spark.executor.cores", "1"))
-    return replace(settings, max_memory_mb=min(settings.max_memory_mb, max(1, heap_mb // tasks // 4)))
+class Fit(NamedTuple):
+    """What one MLlib fit gave: its nodes as MLlib saves them, with ``tree_no``, and the fitted model's parameters."""
+
+    nodes: DataFrame
+    params: dict[str, object]
 
 
-def estimator(settings: Settings, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
-    """The learner that the settings describe."""
+def _estimator(settings: Settings, trees: range, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
     shared = {
         "impurity": settings.impurity,
         "maxDepth": settings.max_depth,
@@ -57,32 +58,30 @@ def estimator(settings: Settings, seed: int) -> DecisionTreeClassifier | RandomF
         "minInfoGain": settings.min_info_gain,
         "maxMemoryInMB": settings.max_memory_mb,
         "cacheNodeIds": settings.max_depth > MAX_DEPTH_WITHOUT_NODE_CACHE,
-        "seed": seed,
+        # MLlib adds the partition number to the seed, so the seeds of separate fits must lie far apart.
+        "seed": seed ^ (trees.start << 32),
     }
-    if settings.num_trees == 1:
+    if not settings.is_forest:
         return DecisionTreeClassifier(**shared)
-    return RandomForestClassifier(numTrees=settings.num_trees, featureSubsetStrategy="sqrt", **shared)
+    is_random = settings.num_trees > 1
+    subsets = "sqrt" if is_random else "all"
+    return RandomForestClassifier(numTrees=len(trees), bootstrap=is_random, featureSubsetStrategy=subsets, **shared)
 
 
-def params(settings: Settings, seed: int) -> dict[str, object]:
-    """Every parameter of the learner, set or default, and its number of trees."""
-    values = estimator(settings, seed).extractParamMap()
-    return {param.name: value for param, value in values.items()} | {"numTrees": settings.num_trees}
+def grow(examples: DataFrame, settings: Settings, trees: range, seed: int, path: str) -> Fit:
+    """Grow some consecutive trees of a model. Saving is the only way in which MLlib shows their inside to Python."""
+    spark, model = examples.sparkSession, _estimator(settings, trees, seed).fit(examples)
+    model.write().session(spark).save(path)
+    params = {param.name: value for param, value in model.extractParamMap().items()}
+    fields = [f"treeID + {trees.start} AS tree_no", "nodeData.*"] if settings.is_forest else ["0 AS tree_no", "*"]
+    schema = f"treeID int, nodeData struct<{SAVED_NODE}>" if settings.is_forest else SAVED_NODE
+    return Fit(spark.read.schema(schema).parquet(f"{path}/data").selectExpr(*fields), params)
 
 
-def grow(examples: DataFrame, settings: Settings, trees: range, seed: int, path: str) -> DataFrame:
-    """Grow some consecutive trees of a model, and return their nodes as MLlib saves them, with ``tree_no``.
-
-    Saving is the only way in which MLlib shows the inside of a tree to Python.
-    """
-    spark, learner = examples.sparkSession, estimator(settings, seed)
-    is_forest = settings.num_trees > 1
-    if is_forest:
-        # MLlib adds the partition number to the seed, so the seeds of separate fits must lie far apart.
-        learner.setNumTrees(len(trees)).setSeed(seed ^ (trees.start << 32))
-    learner.fit(examples).write().session(spark).save(path)
-    fields = [f"treeID + {trees.start} AS tree_no", "nodeData.*"] if is_forest else ["0 AS tree_no", "*"]
-    return spark.read.parquet(f"{path}/data").selectExpr(*fields)
+def model_params(fits: Sequence[Fit], partitions: int) -> dict[str, object]:
+    """The parameters of a model made of these fits, with the trees and seed of each and the rows' partitions."""
+    trees, seeds = [fit.params.get("numTrees", 1) for fit in fits], [fit.params["seed"] for fit in fits]
+    return fits[0].params | {"numTrees": sum(trees), "fitTrees": trees, "fitSeeds": seeds, "numPartitions": partitions}
 
 
 def node_table(saved: DataFrame, classes: Sequence, features: Sequence[str], index: CategoryIndex) -> DataFrame:

@@ -7,12 +7,15 @@ from itertools import product
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of a tree or forest. The defaults are MLlib's for a decision tree.
+    """The settings of a tree or forest. The defaults give MLlib's default decision tree.
 
-    A single tree sees all rows and features. Several trees form a random forest, each on a bootstrap
-    sample and choosing among the square root of the features at every node. ``max_memory_mb`` bounds
-    the histograms of one task; more of it means fewer passes over the rows for a deep tree. It is lowered
-    where the heap is too small for it, which also changes the features that a forest's nodes draw.
+    A single tree sees all rows and features; with ``forest`` it still counts as a forest, of one tree. Several trees
+    always form a random forest, each on a bootstrap sample and choosing among the square root of the features at
+    every node. They are grown in separately seeded MLlib fits of ``trees_per_fit``, which can run side by side.
+
+    ``max_memory_mb`` bounds the histograms of one task, which can't spill. The default, an eighth of MLlib's, is safe
+    with 128 MB of heap for each running task; more means fewer passes over the rows for a deep tree. Like every
+    setting it is used as given, and it affects the features that a forest's nodes draw.
     """
 
     impurity: str = "gini"
@@ -20,7 +23,9 @@ class Settings:
     max_bins: int = 32
     min_info_gain: float = 0.0
     num_trees: int = 1
-    max_memory_mb: int = 256
+    max_memory_mb: int = 32
+    trees_per_fit: int = 2
+    forest: bool = False
 
     def __post_init__(self) -> None:
         if self.impurity not in ("gini", "entropy"):
@@ -29,6 +34,13 @@ class Settings:
             raise ValueError(f"max_depth must be between 0 and 30, not {self.max_depth}.")
         if self.max_bins < 2 or self.num_trees < 1 or self.min_info_gain < 0:
             raise ValueError("A model needs at least two bins, one tree, and a minimum gain of 0 or more.")
+        if self.max_memory_mb < 1 or self.trees_per_fit < 1:
+            raise ValueError("A fit needs at least one tree and 1 MB of memory.")
+
+    @property
+    def is_forest(self) -> bool:
+        """Whether MLlib's forest learner grows the model."""
+        return self.forest or self.num_trees > 1
 
 
 def settings_grid(base: Settings, **choices: Sequence) -> tuple[Settings, ...]:
@@ -38,7 +50,7 @@ def settings_grid(base: Settings, **choices: Sequence) -> tuple[Settings, ...]:
 
 # The models fitted, and the settings searched, unless a caller asks for others.
 DEFAULT_TREE = Settings()
-DEFAULT_FOREST = Settings(impurity="entropy", max_depth=20, max_bins=300, num_trees=10)
+DEFAULT_FOREST = Settings(impurity="entropy", max_depth=20, max_bins=300, num_trees=10, forest=True)
 TREE_GRID = settings_grid(
     DEFAULT_TREE, impurity=("gini", "entropy"), max_depth=(1, 20), max_bins=(40, 300), min_info_gain=(0.0, 0.05)
 )

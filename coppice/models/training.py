@@ -3,6 +3,9 @@
 MLlib builds and shuffles a histogram for every open node in every partition, so a deep tree costs
 nodes times partitions however few rows those hold. Training rows therefore go into few, large
 partitions, and the cores that this leaves free are used by running fits side by side.
+
+The method is the same at every size. A model is fixed by its rows, its settings and the seed; the cluster only
+decides how many fits run at once.
 """
 
 import math
@@ -10,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
-from itertools import product
+from itertools import groupby, product
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -24,33 +27,22 @@ from coppice.models.features import FeatureSet
 from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings
 from coppice.models.trees import NODE_SCHEMA, TreeModels
 from coppice.operators.categories import CategoryIndex
-from coppice.operators.sampling import number_copies
+from coppice.operators.sampling import ROW_TAG, tag_rows
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import enable_checkpoints, materialize, scratch_folder
 
-# Partitions are added up to MANY_PARTITIONS, then filled further, and only then added again.
+# Partitions grow with the square root of the rows, which balances the cost of rows against that of histograms,
+# until they are full.
 MIN_PARTITIONS = 2
-MANY_PARTITIONS = 1_000
-ROWS_PER_PARTITION = 500_000
+ROWS_PER_SQUARED_PARTITION = 15_000
 MAX_ROWS_PER_PARTITION = 5_000_000
 
-MAX_COPIES_PER_PARTITION = 10_000
-MAX_CLASSES = 1_000
-
-# Tasks to keep busy when a table is too small to do so with its partitions. It is fixed, rather than
-# read from the cluster, so that a seed gives the same model on any number of cores.
-MIN_TASKS = 8
-
-# A session setting that makes training use exactly this many partitions, one fit at a time.
-TASK_LIMIT_SETTING = "spark.coppice.training.tasks"
-
 
 class _Census(NamedTuple):
     """What the first pass over the training rows finds."""
 
     classes: list
     rows: int
-    most_copies: int
     non_empty_subsets: list[str]
 
 
@@ -63,14 +55,6 @@ class _Grove(NamedTuple):
     trees: range
 
 
-class _Work(NamedTuple):
-    """The MLlib fits to run, the partitions of the rows that they share, and how many run together."""
-
-    groves: Sequence[_Grove]
-    partitions: int
-    fits_at_once: int
-
-
 def fit_tree(train: DataFrame, label: str, features: FeatureSet, seed: int = DEFAULT_SEED, **changes) -> TreeModels:
     """Fit one decision tree. Keyword arguments change fields of ``DEFAULT_TREE``."""
     return fit_models(train, label, features, [replace(DEFAULT_TREE, **changes)], seed=seed)
@@ -88,88 +72,79 @@ def fit_models(
     settings: Sequence[Settings],
     subsets: Sequence[Column] = (),
     seed: int = DEFAULT_SEED,
+    *,
+    fits_at_once: int | None = None,
+    max_classes: int | None = None,
 ) -> TreeModels:
     """Fit one model per subset of the rows and entry of ``settings``, numbered from 0 in that order.
 
     ``subsets`` are conditions on ``train``; without any, all rows are used. Each model learns its
     categories from its own rows, and an empty subset gives no model. A missing label or feature is an
-    error. The result depends on the rows and the seed, but not on how the rows are stored.
+    error, and so are more labels than ``max_classes``, if that is given.
+
+    The result doesn't depend on how the rows are stored, nor on ``fits_at_once``, which by default gives every
+    core two tasks. Rows that were stored with ``sampling.tag_rows`` are shuffled once, and others twice.
     """
     spark = train.sparkSession
     flags = {f"_subset_{number}": condition for number, condition in enumerate(subsets or [F.lit(True)])}
-    rows = features.prepare(train).withColumns(flags).selectExpr(*map(quoted, [*features.names, label, *flags]))
-    census = _take_census(rows, label, features, list(flags))
-    models = [
-        _Grove(model_id, subset, mllib.within_heap(chosen, spark), range(chosen.num_trees))
+    used = [*features.names, label, *flags, *({ROW_TAG} & set(train.columns))]
+    rows = features.prepare(train).withColumns(flags).selectExpr(*map(quoted, used))
+    census = _take_census(rows, label, features, list(flags), max_classes)
+    groves = [
+        _Grove(model_id, subset, chosen, range(first, min(first + chosen.trees_per_fit, chosen.num_trees)))
         for model_id, (subset, chosen) in enumerate(product(flags, settings))
         if subset in census.non_empty_subsets
+        for first in range(0, chosen.num_trees, chosen.trees_per_fit)
     ]
     label_type = rows.schema[label].dataType.simpleString()
-    if not models:
+    if not groves:
         return TreeModels(small_table(spark, [], NODE_SCHEMA), features, census.classes, label_type)
 
-    indexes = _side_by_side(spark, lambda name: features.learn_categories(rows.where(name)), census.non_empty_subsets)
-    _check_bins(models, indexes)
-    task_limit = spark.conf.get(TASK_LIMIT_SETTING, None)
-    work = _Work(models, int(task_limit), fits_at_once=1) if task_limit else _divide_work(models, census.rows)
-    laid_out = _lay_out(rows, work.partitions, census.most_copies, seed)
-    nodes = _grow(laid_out, label, census.classes, features.names, indexes, work, seed)
-    params = {model.model_id: mllib.params(model.settings, seed) for model in models}
+    partitions = _partition_count(census.rows)
+    threads = fits_at_once or math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
+    indexes = _side_by_side(
+        spark, lambda name: features.learn_categories(rows.where(name)), census.non_empty_subsets, threads
+    )
+    _check_bins(groves, indexes)
+    laid_out = _lay_out(rows, partitions, seed)
+    nodes, fits = _grow(laid_out, label, census.classes, features.names, indexes, groves, threads, seed)
+    params = {
+        model_id: mllib.model_params([fits[grove] for grove in own], partitions)
+        for model_id, own in groupby(groves, lambda grove: grove.model_id)
+    }
     return TreeModels(nodes, features, census.classes, label_type, params)
 
 
-def _take_census(rows: DataFrame, label: str, features: FeatureSet, subsets: Sequence[str]) -> _Census:
+def _take_census(
+    rows: DataFrame, label: str, features: FeatureSet, subsets: Sequence[str], max_classes: int | None
+) -> _Census:
     is_complete = all_present(features.names) & ~is_missing(rows.schema[label])
-    in_subsets = [F.bool_or(name).alias(name) for name in subsets]
-    classes = (
-        rows.selectExpr("*", "xxhash64(*) AS _content")
-        .groupBy(F.when(is_complete, F.col(label)).alias("value"), "_content")
-        .agg(F.count("*").alias("copies"), *in_subsets)
-        .groupBy("value")
-        .agg(F.sum("copies").alias("rows"), F.max("copies").alias("copies"), *in_subsets)
-        .take(MAX_CLASSES + 1)
+    counts = rows.groupBy(F.when(is_complete, F.col(label)).alias("value")).agg(
+        F.count("*").alias("rows"), *(F.bool_or(name).alias(name) for name in subsets)
     )
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values; it doesn't look like a class label.")
+    classes = counts.collect() if max_classes is None else counts.take(max_classes + 1)
     if any(found.value is None for found in classes):
         raise ValueError(f"Some training rows lack {label} or a feature.")
+    if max_classes is not None and len(classes) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} values; it doesn't look like a class label.")
     return _Census(
         classes=sorted(found.value for found in classes),
         rows=sum(found.rows for found in classes),
-        most_copies=max((found.copies for found in classes), default=0),
         non_empty_subsets=[name for name in subsets if any(found[name] for found in classes)],
     )
 
 
-def _divide_work(models: Sequence[_Grove], rows: int) -> _Work:
-    """Choose the MLlib fits, costliest first, and how to run them.
-
-    A large table has partitions enough. Each forest is then one fit whose trees share their passes, and
-    fits run one at a time, because each caches its own binned copy of the rows. On a small table, forests
-    are divided into groves, and only if those are too few are more partitions added.
-    """
-    wanted = min(rows / ROWS_PER_PARTITION, MANY_PARTITIONS)
-    partitions = math.ceil(max(MIN_PARTITIONS, wanted, rows / MAX_ROWS_PER_PARTITION))
-    groves = []
-    for model in models:
-        size = max(1, len(model.trees) * partitions // MIN_TASKS)
-        groves += [model._replace(trees=model.trees[first : first + size]) for first in model.trees[::size]]
-    groves.sort(key=lambda grove: -grove.settings.max_bins)
-    full_size_fits = sum(grove.settings.max_bins for grove in groves) / groves[0].settings.max_bins
-    partitions = max(partitions, math.ceil(MIN_TASKS / full_size_fits))
-    return _Work(groves, partitions, fits_at_once=math.ceil(2 * MIN_TASKS / partitions))
+def _partition_count(rows: int) -> int:
+    return math.ceil(max(MIN_PARTITIONS, math.sqrt(rows / ROWS_PER_SQUARED_PARTITION), rows / MAX_ROWS_PER_PARTITION))
 
 
-def _lay_out(rows: DataFrame, partitions: int, most_copies: int, seed: int) -> DataFrame:
-    """Spread the rows evenly, in an order fixed by their content.
+def _lay_out(rows: DataFrame, partitions: int, seed: int) -> DataFrame:
+    """Spread the rows evenly, copies included, in an order fixed by their content.
 
     MLlib draws its bootstrap and bin samples by position, so the layout is part of the model's seed.
-    Equal rows land together unless there are enough of them to unbalance a partition.
     """
-    if most_copies > MAX_COPIES_PER_PARTITION:
-        rows = number_copies(rows)
-    placed = rows.withColumn("_position", random_bits([F.expr("struct(*)")], seed, "layout"))
-    return placed.repartition(partitions, "_position").sortWithinPartitions("_position").drop("_position", "copy_no")
+    placed = tag_rows(rows).withColumn(ROW_TAG, random_bits([ROW_TAG], seed, "layout"))
+    return placed.repartition(partitions, ROW_TAG).sortWithinPartitions(ROW_TAG).drop(ROW_TAG)
 
 
 def _check_bins(models: Sequence[_Grove], indexes: Mapping[str, CategoryIndex]) -> None:
@@ -185,10 +160,11 @@ def _grow(
     classes: Sequence,
     features: Sequence[str],
     indexes: Mapping[str, CategoryIndex],
-    work: _Work,
+    groves: Sequence[_Grove],
+    fits_at_once: int,
     seed: int,
-) -> DataFrame:
-    """Run the fits and return all their nodes.
+) -> tuple[DataFrame, dict[_Grove, mllib.Fit]]:
+    """Run the fits, costliest first, and return the table of all their nodes along with them.
 
     Each fit reads its input three times, so the vectors are built once and cached. Subsets that number
     their categories alike, as large ones do, share a vector column.
@@ -204,26 +180,26 @@ def _grow(
         rows = mllib.with_vector(rows, features, index, column)
     cached = mllib.with_class_index(rows, label, classes, "_class").select("_class", *vectors, *indexes).persist()
 
-    def fit(grove: _Grove) -> DataFrame:
+    def fit(grove: _Grove) -> mllib.Fit:
         examples = cached.where(grove.subset).selectExpr("_class AS label", f"{vector_of[grove.subset]} AS features")
         path = f"{folder}/model-{grove.model_id}-from-tree-{grove.trees.start}"
-        nodes = mllib.grow(examples, grove.settings, grove.trees, seed, path)
-        return nodes.withColumn("model_id", F.lit(grove.model_id))
+        return mllib.grow(examples, grove.settings, grove.trees, seed, path)
 
     try:
         cached.count()
-        saved = _side_by_side(spark, fit, work.groves, work.fits_at_once)
+        fits = _side_by_side(spark, fit, sorted(groves, key=lambda grove: -grove.settings.max_bins), fits_at_once)
     finally:
         cached.unpersist()
 
+    saved = {grove: grown.nodes.withColumn("model_id", F.lit(grove.model_id)) for grove, grown in fits.items()}
     tables = []
     for column, index in vectors.items():
         alike = _union(nodes for grove, nodes in saved.items() if vector_of[grove.subset] == column)
         tables.append(mllib.node_table(alike, classes, features, index))
-    return materialize(_union(tables), "nodes")
+    return materialize(_union(tables), "nodes"), fits
 
 
-def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int = MIN_TASKS) -> dict:
+def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int) -> dict:
     """Map each item to its result, submitting Spark jobs from threads that keep the caller's job group."""
     pool = ThreadPoolExecutor(threads)
     try:

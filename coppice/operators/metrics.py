@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from coppice.functions.values import is_missing
 
 PREDICTION = "prediction"
-MAX_MATRIX_COLUMNS = 1_000
 
 
 def is_judged(scored: DataFrame, label: str, prediction: str = PREDICTION) -> Column:
@@ -96,18 +95,23 @@ def weighted_f1(
 
 
 def confusion_matrix(
-    scored: DataFrame, label: str, classes: Sequence | None = None, prediction: str = PREDICTION, by: Sequence[str] = ()
+    scored: DataFrame,
+    label: str,
+    classes: Sequence | None = None,
+    prediction: str = PREDICTION,
+    by: Sequence[str] = (),
+    max_classes: int = 1_000,
 ) -> DataFrame:
     """True classes as rows, and a zero-filled column ``pred_<class>`` for each listed class.
 
     ``pred_other`` counts all other predictions, so the cells always sum to the judged rows. Without a list,
-    an extra scan finds the classes that occur in either column.
+    an extra scan finds the classes that occur in either column; more than ``max_classes`` are an error.
     """
     judged, predicted = judged_rows(scored, label, prediction), F.col(prediction)
     if classes is None:
-        found = judged.select(F.explode(F.array(label, prediction))).distinct().take(MAX_MATRIX_COLUMNS + 1)
-        if len(found) > MAX_MATRIX_COLUMNS:
-            raise ValueError(f"More than {MAX_MATRIX_COLUMNS} classes occur; use outcome_counts instead.")
+        found = judged.select(F.explode(F.array(label, prediction))).distinct().take(max_classes + 1)
+        if len(found) > max_classes:
+            raise ValueError(f"More than {max_classes} classes occur; use outcome_counts instead.")
         classes = sorted(value for (value,) in found)
     return judged.groupBy(*by, label).agg(
         *(F.count_if(predicted == value).alias(f"pred_{value}".removesuffix(".0")) for value in classes),

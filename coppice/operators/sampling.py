@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED, uniform
 from coppice.functions.values import quoted
-from coppice.operators.ordering import number_rows
 from coppice.sources.workspace import materialize
 
 TRAIN_TEST = {"train": 0.9, "test": 0.1}
@@ -17,6 +17,8 @@ TRAIN_TEST = {"train": 0.9, "test": 0.1}
 # The same test rows as TRAIN_TEST, with a tenth of the training rows held out for choosing settings.
 FIT_VALIDATION_TEST = {"fit": 0.81, "validation": 0.09, "test": 0.1}
 
+ROW_TAG = "_row_tag"
+
 COPIES_PER_CHUNK = 50_000
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -63,6 +65,13 @@ def number_copies(df: DataFrame) -> DataFrame:
     return few.union(many).select(*columns, F.explode(chunk).alias("copy_no"))
 
 
+def tag_rows(df: DataFrame) -> DataFrame:
+    """Add ``ROW_TAG``, unless it is there: a hash that follows from a row's content and differs among its copies."""
+    if ROW_TAG in df.columns:
+        return df
+    return number_copies(df).withColumn(ROW_TAG, F.expr("xxhash64(*)")).drop("copy_no")
+
+
 def sample_rows(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows, uniformly and without replacement; all rows if there are fewer."""
     return nested_samples(df, [n], key, seed).drop("sample_size")
@@ -81,12 +90,7 @@ def nested_samples(
     key_columns = list(key) if key else [quoted(name) for name in df.columns]
     identity = F.struct(*key_columns).alias("_key")
     tickets = number_copies(df.select(*key_columns)).select(identity, "copy_no")
-    winners = (
-        _first_in_random_order(tickets, df.count(), max(sizes), seed)
-        .select("_key", "_place", F.explode(F.lit(sorted(set(sizes)))).alias("sample_size"))
-        .where(F.col("_place") <= F.col("sample_size"))
-    )
-    winners = materialize(winners, "sample-winners")
+    winners = _first_in_random_order(tickets, df.count(), sorted(set(sizes)), seed).select("_key", "sample_size")
 
     drawn_keys = winners.where(F.col("sample_size") == max(sizes)).select("_key").distinct()
     if key and max(sizes) <= MAX_BROADCAST_KEYS:
@@ -95,16 +99,30 @@ def nested_samples(
     return winners.join(drawn_rows, "_key").drop("_key", "_place")
 
 
-def _first_in_random_order(tickets: DataFrame, ticket_count: int, n: int, seed: int) -> DataFrame:
-    """At least the first ``n`` tickets of a random order, each with its ``_place`` in that order.
+def _first_in_random_order(tickets: DataFrame, ticket_count: int, sizes: Sequence[int], seed: int) -> DataFrame:
+    """For each ``sample_size``, exactly that many tickets from the start of one random order.
 
-    Only tickets whose draw lies under a threshold are sorted. The threshold leaves six standard
-    deviations of room, and is raised in the rare case that it still lets too few through.
+    Only tickets whose draw lies under a threshold are stored. The threshold leaves six standard deviations of
+    room, and is raised in the rare case that it still lets too few through. They are counted in about
+    ``sqrt(size)`` bands of draws, so that only the band in which a sample ends has to be sorted.
     """
+    largest = max(sizes)
     drawn = tickets.withColumn("_draw", uniform(tickets.columns, seed, "sample"))
-    threshold = (n + 6 * math.sqrt(n) + 20) / max(ticket_count, 1)
+    threshold = (largest + 6 * math.sqrt(largest) + 20) / max(ticket_count, 1)
     while True:
-        shortlist = materialize(drawn.where(F.col("_draw") < threshold), "sample-shortlist")
-        if threshold >= 1 or shortlist.count() >= n:
-            return number_rows(shortlist, [], ["_draw", *tickets.columns], "_place")
+        band = F.floor(F.col("_draw") / threshold * math.isqrt(largest))
+        shortlist = materialize(drawn.where(F.col("_draw") < threshold).withColumn("_band", band), "sample-shortlist")
+        bands = sorted(shortlist.groupBy("_band").count().collect())
+        if threshold >= 1 or sum(count for _, count in bands) >= largest:
+            break
         threshold *= 2
+
+    def first(wanted: int) -> DataFrame:
+        for last, count in bands:
+            if wanted < count:
+                cut = shortlist.where(F.col("_band") == last).orderBy("_draw", *tickets.columns).limit(wanted)
+                return shortlist.where(F.col("_band") < last).union(cut)
+            wanted -= count
+        return shortlist
+
+    return reduce(DataFrame.union, (first(size).withColumn("sample_size", F.lit(size)) for size in sizes))

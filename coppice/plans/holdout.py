@@ -1,7 +1,7 @@
 """The sound rows of a table, divided once into the parts that every stage of a study shares.
 
 Sound rows are stored with their codes only, which makes them a quarter as wide. The indicators follow from
-the codes, and cost nothing unless a model reads them.
+the codes, and cost nothing unless a model reads them. Copies are told apart here, once for all fits.
 """
 
 from collections.abc import Sequence
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.landcover import DECODED_FEATURES, GROUPS, LABEL, decoded, sound_rows
 from coppice.operators.reshape import encode_one_hot
-from coppice.operators.sampling import FIT_VALIDATION_TEST, split_rows
+from coppice.operators.sampling import FIT_VALIDATION_TEST, ROW_TAG, split_rows, tag_rows
 from coppice.sources.workspace import materialize, write_table
 
 CELL = ("cell_id",)
 
 
 def _narrow_sound_rows(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    return decoded(sound_rows(records)).select(*key, LABEL, *DECODED_FEATURES.names)
+    return tag_rows(decoded(sound_rows(records)).select(*key, LABEL, *DECODED_FEATURES.names))
 
 
 def sound_table(cells: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class Holdout:
 
         Records without a key are drawn one by one.
         """
-        split = split_rows(_narrow_sound_rows(records, key or ()), key, FIT_VALIDATION_TEST, seed)
+        split = split_rows(_narrow_sound_rows(records, key or ()), key or [ROW_TAG], FIT_VALIDATION_TEST, seed)
         return cls(write_table(split, path) if path else materialize(split, "holdout"))
 
     @cached_property

@@ -15,7 +15,7 @@ from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings, sett
 from coppice.models.trees import TreeModels
 from coppice.operators import classes
 from coppice.operators.columns import numbered
-from coppice.operators.sampling import split_rows
+from coppice.operators.sampling import ROW_TAG, split_rows
 from coppice.plans import experiments
 from coppice.plans.comparison import compare_classifiers
 from coppice.plans.holdout import CELL, Holdout, sound_table
@@ -105,16 +105,19 @@ def model_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     return structure.model_params(winner).drop("model_id")
 
 
-def compare_all_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Random guessing, the default tree and the winners of three searches, on one test set."""
-    return compare_classifiers(inputs.cells(spark, sf_dir), new_path(spark, "comparison"))
+def compare_all_classifiers(spark: SparkSession, sf_dir: str, *, resume_in: str | None = None) -> DataFrame:
+    """Random guessing, the default tree and the winners of three searches, on one test set.
+
+    Finished stages are kept in ``resume_in`` and found there by a later call. By default the folder is new.
+    """
+    return compare_classifiers(inputs.cells(spark, sf_dir), resume_in or new_path(spark, "comparison"))
 
 
 def fit_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the default forest on 90% of the cells, and give every cell its class probabilities."""
     holdout = _holdout(spark, sf_dir)
     forest = training.fit_forest(holdout.train, LABEL, DECODED_FEATURES)
-    scored = scoring.predict_proba(forest, holdout.stored.distinct())
+    scored = scoring.predict_proba(forest, holdout.stored.drop(ROW_TAG).distinct())
     split = F.when(holdout.is_test, "test").otherwise("train").alias("split")
     return scored.select("cell_id", LABEL, split, "prediction", *scoring.probability_columns(forest, CLASSES))
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from coppice.models import mllib, scoring, structure, training, tuning
+from coppice.models import scoring, structure, training, tuning
 from coppice.models.diagnostics import model_accuracy
 from coppice.models.features import FeatureSet
 from coppice.models.settings import DEFAULT_FOREST, Settings, settings_grid
@@ -53,17 +53,28 @@ def test_a_forest_depends_on_the_seed_but_not_on_the_layout(plants):
     assert list(bootstraps) == [0, 1, 2, 3] and len(set(bootstraps.values())) == 4
 
 
-def test_a_table_with_many_partitions_grows_its_forest_in_one_fit(plants, monkeypatch):
-    monkeypatch.setattr(training, "ROWS_PER_PARTITION", 100)
+def test_a_table_with_many_partitions_grows_its_forest_by_the_same_fits(plants, monkeypatch):
+    small = training.fit_forest(plants, "kind", FEATURES, max_depth=4)
+    monkeypatch.setattr(training, "MAX_ROWS_PER_PARTITION", 100)
     forest = training.fit_forest(plants, "kind", FEATURES, max_depth=4)
+    assert forest.params[0] == small.params[0] | {"numPartitions": 15}
     assert forest.nodes.where("node_no = 0").count() == 10
     assert model_accuracy(forest, plants, "kind").first().accuracy > 0.9
 
 
-def test_a_row_with_many_copies_is_counted_in_full(spark, plants):
-    copies = spark.range(training.MAX_COPIES_PER_PARTITION + 1).selectExpr("id", "1L", "1D", "0L", "2D")
-    tree = training.fit_tree(plants.union(copies), "kind", FEATURES, max_depth=0)
-    assert sum(tree.nodes.first().class_counts) == plants.count() + copies.count()
+def test_sequential_and_concurrent_fits_give_the_same_models(plants):
+    def nodes(settings, **options):
+        return rows(training.fit_models(plants, "kind", FEATURES, settings, **options).only(0).nodes)
+
+    forest = Settings(max_depth=3, num_trees=5)
+    assert nodes([forest], fits_at_once=1) == nodes([forest, Settings()], fits_at_once=8)
+
+
+def test_a_row_with_many_copies_is_spread_out_and_counted_in_full(spark, plants):
+    table = plants.union(spark.range(10_001).selectExpr("0L", "1L", "1D", "0L", "2D"))
+    assert sum(training.fit_tree(table, "kind", FEATURES, max_depth=0).nodes.first().class_counts) == table.count()
+    sizes = training._lay_out(table, 4, seed=1).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) < 0.3 * table.count()
 
 
 def test_a_saved_model_brings_its_feature_preparation_along(spark, plants, tmp_path):
@@ -93,7 +104,7 @@ def test_unusable_training_input_is_refused(plants):
     with pytest.raises(ValueError, match="impurity"):
         training.fit_tree(plants, "kind", FEATURES, impurity="variance")
     with pytest.raises(ValueError, match="class label"):
-        training.fit_tree(plants, "id", FEATURES)
+        training.fit_models(plants, "id", FEATURES, [Settings()], max_classes=1_000)
     with pytest.raises(ValueError, match="site has 5 categories"):
         training.fit_tree(plants, "kind", FEATURES, max_bins=4)
 
@@ -123,6 +134,13 @@ def test_the_winner_is_refitted_on_all_rows_and_reported(plants):
     assert sum(stump.nodes.first().class_counts) == plants.count()
 
 
-def test_histogram_memory_is_lowered_to_fit_the_heap_but_never_raised(spark):
-    assert mllib.within_heap(Settings(max_memory_mb=1), spark) == Settings(max_memory_mb=1)
-    assert 1 < mllib.within_heap(Settings(max_memory_mb=10**6), spark).max_memory_mb < 10**4
+def test_any_number_of_classes_can_be_learnt(plants):
+    assert len(training.fit_tree(plants, "id", FeatureSet(["height"]), max_depth=1).classes) == 1_500
+
+
+def test_the_reported_settings_are_those_of_the_fits(plants):
+    settings = [replace(DEFAULT_FOREST, max_depth=1, num_trees=trees, max_memory_mb=9_000) for trees in (3, 1)]
+    several, single = training.fit_models(plants, "kind", FEATURES, settings, seed=7).params.values()
+    assert (several["numTrees"], several["fitTrees"], several["fitSeeds"]) == (3, [2, 1], [7, 7 + (2 << 32)])
+    assert (several["maxMemoryInMB"], several["numPartitions"], several["featureSubsetStrategy"]) == (9_000, 2, "sqrt")
+    assert (single["numTrees"], single["bootstrap"], single["featureSubsetStrategy"]) == (1, False, "all")
