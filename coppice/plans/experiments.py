@@ -1,6 +1,7 @@
 """The stages of a study: a default tree and three searches for settings. Each also runs on its own."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from coppice.models.trees import TreeModels
 from coppice.models.tuning import Search, tune, tuning_report
 from coppice.operators.categories import MAX_CATEGORIES
 from coppice.operators.metrics import confusion_matrix, weighted_f1
+from coppice.operators.sampling import ROW_TAG
 from coppice.plans.holdout import Holdout
 from coppice.plans.report import PREVIEW_ROWS, Report, publishing
 from coppice.sources.workspace import write_table
@@ -23,31 +25,48 @@ from coppice.sources.workspace import write_table
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """What a search tries. ``name`` labels its results and names its folder."""
+    """What a search tries. ``name`` labels its results and names its folder.
+
+    With ``checks_overfitting`` the winner also scores its own training rows, which takes a pass over all of them.
+    """
 
     name: str
     features: FeatureSet
     grid: tuple[Settings, ...]
+    checks_overfitting: bool = False
+
+    def with_settings(self, **changes) -> "SearchPlan":
+        """The same search with these settings changed in every candidate."""
+        return replace(self, grid=tuple(replace(candidate, **changes) for candidate in self.grid))
 
     def run(self, holdout: Holdout, seed: int = DEFAULT_SEED) -> Search:
         """Choose on the validation rows and refit on all training rows. Test rows play no part."""
         return tune(holdout.train, LABEL, self.features, self.grid, holdout.is_validation, seed)
 
 
+class SearchOutcome(NamedTuple):
+    """A search, its ``tuning_report``, and the test rows with the winner's predictions."""
+
+    search: Search
+    candidates: DataFrame
+    scored_test_rows: DataFrame
+
+
 INDEXED_FEATURES = replace(DECODED_FEATURES, max_categories=MAX_CATEGORIES)
 
-TREE_SEARCH = SearchPlan("tuned_tree", RAW_FEATURES, TREE_GRID)
+TREE_SEARCH = SearchPlan("tuned_tree", RAW_FEATURES, TREE_GRID, checks_overfitting=True)
 CATEGORICAL_TREE_SEARCH = SearchPlan("categorical_tree", INDEXED_FEATURES, TREE_GRID)
 FOREST_SEARCH = SearchPlan("forest", INDEXED_FEATURES, FOREST_GRID)
 SEARCHES = (TREE_SEARCH, CATEGORICAL_TREE_SEARCH, FOREST_SEARCH)
 
 
 def publish_model(model: TreeModels, report: Report, folder: str) -> None:
-    """Save a model, and report its settings and its features from most to least important."""
+    """Save a model with the table of its ranked feature ``importances``, and report those and its settings."""
     model.save(folder)
     for params in model.params.values():
         report.rows("Settings", ["param", "value"], sorted(params.items()))
-    report.table("Feature importances", feature_importances(model).select("rank", "feature", "importance").sort("rank"))
+    importances = write_table(feature_importances(model), f"{folder}/importances")
+    report.table("Feature importances", importances.select("rank", "feature", "importance").orderBy("rank"))
 
 
 def simple_tree_stage(holdout: Holdout, report: Report, seed: int) -> DataFrame:
@@ -62,7 +81,7 @@ def simple_tree_stage(holdout: Holdout, report: Report, seed: int) -> DataFrame:
     most_nodes = 2 ** (DEFAULT_TREE.max_depth + 1)
     report.listing("Rules", "\n".join(line.text for line in tree_outline(tree).take(most_nodes)))
 
-    scored = predict_proba(tree, holdout.train).drop("model_id", *RAW_FEATURES.names, *GROUPS)
+    scored = predict_proba(tree, holdout.train).drop("model_id", ROW_TAG, *RAW_FEATURES.names, *GROUPS)
     scored = write_table(scored, f"{folder}/scored_training_rows")
     report.table(f"Probabilities of the classes {list(tree.classes)}", scored, PREVIEW_ROWS)
     quality = weighted_f1(scored, LABEL).drop("judged_rows").first().asDict()
@@ -77,20 +96,18 @@ def simple_tree_stage(holdout: Holdout, report: Report, seed: int) -> DataFrame:
     return matrix.withColumns({name: F.lit(value).cast("double") for name, value in quality.items()})
 
 
-def search_stage(holdout: Holdout, plan: SearchPlan, report: Report, seed: int) -> tuple[Search, DataFrame]:
-    """Run a search, keep its winner, and let that predict the test rows without seeing their label.
-
-    Returns the search and its ``tuning_report``.
-    """
+def search_stage(holdout: Holdout, plan: SearchPlan, report: Report, seed: int) -> SearchOutcome:
+    """Run a search, keep its winner, and let that predict the test rows, once and from their features alone."""
     folder = f"{report.folder}/{plan.name}"
     search = plan.run(holdout, seed)
-    candidates = tuning_report(search, LABEL, train=holdout.train, test=holdout.test)
-    candidates = write_table(candidates, f"{folder}/candidates")
+    scored = predict(search.model, holdout.test).drop("model_id", ROW_TAG, *WILDERNESS, *SOILS)
+    scored = write_table(scored, f"{folder}/test_predictions")
+    training = {"train": holdout.train} if plan.checks_overfitting else {}
+    candidates = write_table(tuning_report(search, LABEL, **training, test=scored), f"{folder}/candidates")
     report.table("Candidates", candidates.orderBy("rank"))
     publish_model(search.model, report, f"{folder}/model")
-    predicted = predict(search.model, holdout.test.drop(LABEL)).drop("model_id", *WILDERNESS, *SOILS)
-    report.table("Predictions for the test rows", write_table(predicted, f"{folder}/test_predictions"), PREVIEW_ROWS)
-    return search, candidates
+    report.table("Predictions for the test rows", scored.drop(LABEL), PREVIEW_ROWS)
+    return SearchOutcome(search, candidates, scored)
 
 
 def run_simple_tree(cells: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -106,5 +123,5 @@ def run_search(cells: DataFrame, plan: SearchPlan, output: str, seed: int = DEFA
             holdout = Holdout.draw(cells, seed=seed)
             report.rows("Rows", ["part", "rows"], holdout.sizes.items())
         with report.stage("Search"):
-            _, candidates = search_stage(holdout, plan, report, seed)
+            candidates = search_stage(holdout, plan, report, seed).candidates
     return holdout.with_sizes(candidates)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.landcover import CLASSES, LABEL, RECORD_COLUMNS
-from coppice.models.diagnostics import model_accuracy
+from coppice.operators.metrics import accuracy
 from coppice.plans.experiments import FOREST_SEARCH, SearchPlan, search_stage, simple_tree_stage
 from coppice.plans.holdout import Holdout
 from coppice.plans.loading import load_stage
@@ -35,9 +35,9 @@ def run_study(
         with report.stage("Default tree"):
             tree_figures = simple_tree_stage(holdout, report, seed)
         with report.stage("Forest"):
-            search, _ = search_stage(holdout, forest, report, seed)
+            search, _, scored_test_rows = search_stage(holdout, forest, report, seed)
         with report.stage("Summary"):
-            forest_figures = model_accuracy(search.model, holdout.test, LABEL, by=[LABEL])
+            forest_figures = accuracy(scored_test_rows, LABEL, by=[LABEL])
             summary = _summarize(tree_figures, forest_figures, search.best.min_info_gain, search.best.num_trees)
             summary = write_table(summary, f"{report.folder}/summary")
             report.table("Results per class", summary.orderBy(LABEL))

@@ -1,10 +1,11 @@
-from dataclasses import replace
+from dataclasses import asdict, replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from coppice.landcover import LABEL, RECORD_COLUMNS, sound_rows
+from coppice.models import scoring
 from coppice.models.settings import Settings
 from coppice.models.trees import TreeModels
 from coppice.plans import comparison, experiments, exploration, loading, mapping, study, upkeep
@@ -101,6 +102,21 @@ def test_the_study_runs_on_an_exported_trial_sample(spark, small_tables, tmp_pat
     report = _report(spark, output)
     for part in ("1200 records", "cover_type: double", "if elevation <= ", "weighted_f1", "numTrees", "| Forest |"):
         assert part in report
+    for model, features in (("simple_tree", 54), ("forest", 12)):
+        importances = spark.read.parquet(f"{latest_version(spark, output)}/{model}/model/importances")
+        assert rows(importances.select("rank")) == [(rank + 1,) for rank in range(features)]
+
+
+def test_a_search_scores_the_validation_and_test_rows_once_and_no_others(spark, odd_tables, output, monkeypatch):
+    vote, scored = scoring._vote, []
+
+    def counting_vote(models, df, **options):
+        scored.append(df.count())
+        return vote(models, df, **options)
+
+    monkeypatch.setattr(scoring, "_vote", counting_vote)
+    sizes = experiments.run_search(inputs.cells(spark, odd_tables), SHORT_SEARCHES[1], output).first()
+    assert scored == [sizes.validation_rows, sizes.test_rows]
 
 
 def test_the_published_model_reproduces_the_map(spark, odd_tables, output):
@@ -140,3 +156,20 @@ def test_a_comparison_never_reuses_results_of_other_input_or_settings(spark, odd
     for table, seed in [(cells, 1), (cells, 2), (changed, 1)]:
         comparison.compare_classifiers(table, output, seed, searches=[])
     assert len(list(Path(output).glob("stages-*/simple_tree"))) == 3
+
+
+def test_every_setting_of_a_model_makes_a_comparison_start_afresh(spark, odd_tables, output, monkeypatch):
+    searched = []
+
+    def record_search(plan, seed, holdout, folder):
+        searched.append(plan)
+        comparison._random_guess(holdout, folder)
+
+    monkeypatch.setattr(comparison, "_search", record_search)
+    monkeypatch.setattr(comparison, "_simple_tree", lambda seed, *stage: comparison._random_guess(*stage))
+    other = asdict(Settings("entropy", 2, 3, 0.5, num_trees=4, max_memory_mb=5, trees_per_fit=6, forest=True))
+    assert all(value != getattr(Settings(), name) for name, value in other.items())
+    plans = [SHORT_SEARCHES[0], *(SHORT_SEARCHES[0].with_settings(**{name: value}) for name, value in other.items())]
+    for plan in [*plans, plans[0]]:
+        comparison.compare_classifiers(inputs.cells(spark, odd_tables), output, searches=[plan])
+    assert searched == plans
