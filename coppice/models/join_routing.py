@@ -1,17 +1,18 @@
 """Sending rows down trees that are too large to broadcast, by joining them to one level at a time."""
 
-from functools import lru_cache
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import as_doubles
-from coppice.models.routing import PROBABILITY_TIE
-from coppice.models.structure import with_paths
+from coppice.models.routing import BYTES_PER_NODE, PROBABILITY_TIE
 from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows
-from coppice.sources.workspace import checkpoint, scratch_folder
+from coppice.operators.joins import salted_join
+from coppice.sources.workspace import checkpoint, materialize
 
 LEVELS_PER_CHECKPOINT = 8
+MAX_BROADCAST_LEVEL_BYTES = 16 * 2**20
 
 
 def leaves(models: TreeModels, df: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def votes(models: TreeModels, df: DataFrame, staged: bool) -> DataFrame:
     leaf_counts = models.nodes.where(is_leaf()).select(*NODE, "class_counts", node_rows().alias("rows"))
     shares = [F.col("class_counts")[index] / F.col("rows") for index in range(len(models.classes))]
     trees_so_far = Window.partitionBy("_row", "model_id").orderBy("tree_no")
-    means = _walk(models, rows).join(leaf_counts, NODE, "left").select(
+    means = salted_join(_walk(models, rows), leaf_counts, NODE, ["_row"], "left").select(
         "_row",
         "model_id",
         (F.col("tree_no") + 1).alias("num_trees"),
@@ -34,11 +35,11 @@ def votes(models: TreeModels, df: DataFrame, staged: bool) -> DataFrame:
         F.lead("tree_no").over(trees_so_far).isNull().alias("is_last"),
     )
     highest = F.array_max("mean")
-    levelled = F.transform("mean", lambda share: F.when(share >= highest - PROBABILITY_TIE, highest).otherwise(share))
+    is_tied = F.transform("probability", lambda share: share >= highest - PROBABILITY_TIE)
     entries = (
         means.where(F.lit(staged) | F.col("is_last"))
-        .withColumn("probability", F.when(highest.isNotNull(), levelled))
-        .withColumn("class_index", F.array_position("probability", highest) - 1)
+        .withColumn("probability", F.when(highest.isNotNull(), F.col("mean")))
+        .withColumn("class_index", F.array_position(is_tied, True) - 1)
     )
     return rows.join(entries.drop("mean", "is_last"), "_row")
 
@@ -48,33 +49,41 @@ def _identified(df: DataFrame) -> DataFrame:
     return checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
 
 
-@lru_cache(maxsize=4)
-def _levels(models: TreeModels) -> list[DataFrame]:
-    """The inner nodes of each depth, stored apart so that Spark sizes every level on its own.
-
-    It then broadcasts the small upper levels, where all rows meet a few nodes, and shuffles only for the
-    wide ones, where the rows have spread out.
-    """
-    spark = models.nodes.sparkSession
-    path = f"{scratch_folder(spark, 'levels')}/table"
-    tests = with_paths(models.nodes.drop("gain", "class_counts")).where(~is_leaf()).drop("path")
-    tests.write.partitionBy("depth").parquet(path)
-    depths = range(tests.agg(F.zeroifnull(F.max("depth") + 1)).first()[0])
-    return [spark.read.schema(tests.drop("depth").schema).parquet(f"{path}/depth={depth}") for depth in depths]
+def _levels(models: TreeModels) -> list[tuple[DataFrame, bool]]:
+    """The inner nodes of each depth, and whether their measured size allows a broadcast."""
+    tests = models.paths.where(~is_leaf())
+    size = F.sum(BYTES_PER_NODE + 8 * F.zeroifnull(F.array_size("left_codes")))
+    columns = [*NODE, "left_no", "right_no", "slot", "threshold", "left_codes"]
+    return [
+        (tests.where(F.col("depth") == depth).select(*columns), level_bytes <= MAX_BROADCAST_LEVEL_BYTES)
+        for depth, level_bytes in sorted(tests.groupBy("depth").agg(size).collect())
+    ]
 
 
 def _walk(models: TreeModels, rows: DataFrame) -> DataFrame:
-    """Per ``_row`` and tree, the ``node_no`` of its leaf; null if a feature is missing."""
+    """Per ``_row`` and tree, the ``node_no`` of its leaf; null if a feature is missing.
+
+    A row that finds no test on its level is finished and gives up its ``_values``. Such rows are set aside
+    before every level that takes a shuffle, and the others are salted, since one node may hold many of them.
+    """
     every_tree = models.nodes.where(F.col("node_no") == 0).agg(F.collect_list(F.struct(*TREE))).scalar()
     is_complete = F.forall("_values", lambda value: value.isNotNull() & ~F.isnan(value))
     packed = rows.select("_row", as_doubles(models.features.names).alias("_values"), every_tree.alias("_trees"))
-    walking = packed.select("_row", "_values", F.when(is_complete, 0).alias("node_no"), F.inline("_trees"))
+    started = packed.select("_row", "_values", F.when(is_complete, 0).alias("node_no"), F.inline("_trees"))
+    walking, finished = started.where("node_no IS NOT NULL"), [started.where("node_no IS NULL")]
 
     value = F.get("_values", "slot")
     goes_left = F.coalesce(value <= F.col("threshold"), F.array_contains("left_codes", value))
-    next_node = F.when(goes_left, F.col("left_no")).otherwise(F.coalesce("right_no", "node_no"))
-    for passed, level in enumerate(_levels(models), 1):
-        walking = walking.join(level, NODE, "left").select("_row", "_values", *TREE, next_node.alias("node_no"))
-        if passed % LEVELS_PER_CHECKPOINT == 0:
-            walking = checkpoint(walking)
-    return walking.drop("_values")
+    next_node = F.when(goes_left, F.col("left_no")).otherwise(F.coalesce("right_no", "node_no")).alias("node_no")
+    values_if_moved = F.when(F.col("slot").isNotNull(), F.col("_values")).alias("_values")
+    for depth, (level, is_small) in enumerate(_levels(models)):
+        if depth and (not is_small or depth % LEVELS_PER_CHECKPOINT == 0):
+            stored = materialize(walking, "walk")
+            walking = stored.where("_values IS NOT NULL")
+            finished.append(stored.where("_values IS NULL"))
+        if is_small:
+            tested = walking.join(F.broadcast(level), NODE, "left")
+        else:
+            tested = salted_join(walking, level, NODE, ["_row"], "left")
+        walking = tested.select("_row", values_if_moved, *TREE, next_node)
+    return materialize(reduce(DataFrame.unionByName, finished, walking).drop("_values"), "walk")

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 
 BYTES_PER_NODE = 48
 
-# Probabilities this close to the highest count as equal to it, so summation order can't flip a prediction.
+# Probabilities this close to the highest tie with it for the prediction, so summation order can't flip that.
 PROBABILITY_TIE = 1e-9
 
 # These functions travel with the task, so executors don't need the package installed.
@@ -126,7 +126,7 @@ def votes(
             is_tied = mean >= highest - PROBABILITY_TIE
             class_index[:, entry] = is_tied.argmax(axis=1)
             if with_probability:
-                probability[:, entry] = np.where(is_tied, highest, mean)
+                probability[:, entry] = mean
             entry += 1
 
     incomplete = np.isnan(matrix).any(axis=1).repeat(shape[1])

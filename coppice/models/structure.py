@@ -1,6 +1,6 @@
 """What a model's node table says by itself: its size, its rules and its feature importances."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -8,46 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import constant, quoted
-from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows
+from coppice.models.trees import TREE, TreeModels, is_leaf, node_rows
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import materialize
 
-JUMPS_PER_PASS = 5
-
-
-def with_paths(nodes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Add each node's ``depth`` and ``path``: per ancestor from the root down, ``fields`` and ``went_left``.
-
-    Every node repeatedly prepends the path, as of the previous pass, of the highest ancestor it knows.
-    The passes needed grow with the logarithm of the depth: one reaches depth 5, and two reach depth 30.
-    """
-
-    def step(child: str, went_left: bool) -> Column:
-        path = F.array(F.struct(*fields, F.lit(went_left).alias("went_left")))
-        return F.struct(F.col(child).alias("node_no"), F.col("node_no").alias("top"), path.alias("path"))
-
-    steps = nodes.where(~is_leaf()).select(*TREE, F.inline(F.array(step("left_no", True), step("right_no", False))))
-    known = nodes.withColumns({"top": F.col("node_no"), "path": F.array().cast(steps.schema["path"].dataType)})
-    shortcuts, unfinished_before = steps, None
-    while True:
-        above = shortcuts.selectExpr(*TREE, "node_no AS top", "top AS next_top", "path AS upper_path")
-        jump = {"top": F.coalesce("next_top", "top"), "path": F.coalesce(F.concat("upper_path", "path"), "path")}
-        for _ in range(JUMPS_PER_PASS):
-            known = known.join(above, [*TREE, "top"], "left").withColumns(jump).drop("next_top", "upper_path")
-        known = shortcuts = materialize(known, "paths")
-        unfinished = known.where(F.col("top") != 0).count()
-        if not unfinished:
-            return known.drop("top").withColumn("depth", F.size("path"))
-        if unfinished == unfinished_before:
-            raise ValueError(f"{unfinished} nodes aren't connected to the root of their tree.")
-        unfinished_before = unfinished
-
 
 def model_summary(models: TreeModels) -> DataFrame:
     """Per model: ``num_trees, nodes, leaves, max_depth, mean_leaf_depth, features_used``."""
     return (
-        with_paths(models.nodes.select(*NODE, "left_no", "right_no", "slot"))
-        .groupBy("model_id")
+        models.paths.groupBy("model_id")
         .agg(
             F.count_if(F.col("node_no") == 0).cast("int").alias("num_trees"),
             F.count("*").alias("nodes"),
@@ -101,10 +70,9 @@ def tree_rules(models: TreeModels) -> DataFrame:
     code_ranges = [list(range(-1, len(group))) for group in models.features.groups.values()]
     possible = F.get(constant(code_ranges, "array<array<double>>"), F.col("slot") - len(models.features.columns))
     left, codes, threshold = F.col("went_left"), F.col("left_codes"), F.col("threshold")
-    leaf = [*TREE, F.col("node_no").alias("leaf_no"), "depth", models.node_prediction().alias("prediction")]
+    leaf = [*TREE, F.col("node_no").alias("leaf_no"), "depth", "prediction"]
     merged = (
-        with_paths(models.nodes, ["slot", "threshold", "left_codes"])
-        .where(is_leaf())
+        models.paths.where(is_leaf())
         .select(*leaf, F.inline_outer("path"))
         .groupBy(*TREE, "leaf_no", "slot", "depth", "prediction")
         .agg(
@@ -149,12 +117,11 @@ def tree_outline(models: TreeModels) -> DataFrame:
         F.concat(F.lit(" in "), _listed(step["left_codes"])),
     )
     branch = F.when(step["went_left"], F.concat(F.lit("if "), models.feature_at(step["slot"]), test, F.lit(":")))
-    outcome = F.when(is_leaf(), F.format_string("predict %s (%d rows)", models.node_prediction(), node_rows()))
+    outcome = F.when(is_leaf(), F.format_string("predict %s (%d rows)", "prediction", node_rows()))
     text = F.concat_ws(" ", branch.when(~step["went_left"], "else:"), outcome)
     turns = F.array_join(F.transform("path.went_left", lambda left: F.when(left, "L").otherwise("R")), "")
     return (
-        with_paths(models.nodes, ["slot", "threshold", "left_codes"])
-        .where(text != "")
+        models.paths.where(text != "")
         .select(*TREE, turns.alias("turns"), F.concat(F.repeat(F.lit("  "), F.col("depth") - 1), text).alias("text"))
         .orderBy(*TREE, "turns")
     )
@@ -166,14 +133,14 @@ def heap_numbered_nodes(models: TreeModels) -> DataFrame:
     ``n`` counts the node's training rows, and ``correct_rows`` those of the class that it predicts.
     """
     heap_no = F.aggregate("path.went_left", F.lit(1), lambda above, left: 2 * above + (~left).cast("int"))
-    return with_paths(models.nodes).select(
+    return models.paths.select(
         *TREE,
         heap_no.alias("node_no"),
         models.feature_at(F.col("slot")).alias("feature"),
         "threshold",
         "left_codes",
         node_rows().alias("n"),
-        models.node_prediction().alias("prediction"),
+        "prediction",
         F.array_max("class_counts").alias("correct_rows"),
     )
 
@@ -199,8 +166,7 @@ def cut_back(models: TreeModels, cuts: Mapping[int, Cut]) -> TreeModels:
     splits = (F.col("depth") < F.col("max_depth")) & (F.col("gain") >= min_gain)
     in_leaf = {"left_no": -1, "right_no": -1, "slot": -1, "threshold": None, "left_codes": None, "gain": 0.0}
     nodes = (
-        with_paths(models.nodes, ["gain"])
-        .select("*", F.inline(limits))
+        models.paths.select("*", F.inline(limits))
         .where((F.col("model_id") == F.col("source_id")) & is_reached)
         .withColumns({name: F.when(splits, F.col(name)).otherwise(value) for name, value in in_leaf.items()})
         .withColumn("model_id", F.col("new_id").cast("bigint"))

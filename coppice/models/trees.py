@@ -13,6 +13,7 @@ from coppice.functions.values import constant
 from coppice.models import routing
 from coppice.models.features import FeatureSet
 from coppice.sources import filesystem
+from coppice.sources.workspace import materialize
 
 TREE = ["model_id", "tree_no"]
 NODE = [*TREE, "node_no"]
@@ -24,6 +25,9 @@ NODE_SCHEMA = (
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+JUMPS_PER_PASS = 5
+PATH_FIELDS = ("node_no", "slot", "threshold", "left_codes", "gain", "class_here")
+
 
 def is_leaf() -> Column:
     """Whether a row of a node table has no children."""
@@ -35,6 +39,34 @@ def node_rows() -> Column:
     return F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda rows, count: rows + count)
 
 
+def with_paths(nodes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Add each node's ``depth`` and ``path``: per ancestor from the root down, ``fields`` and ``went_left``.
+
+    Every node repeatedly prepends the path, as of the previous pass, of the highest ancestor it knows.
+    The passes needed grow with the logarithm of the depth: one reaches depth 5, and two reach depth 30.
+    """
+
+    def step(child: str, went_left: bool) -> Column:
+        path = F.array(F.struct(*fields, F.lit(went_left).alias("went_left")))
+        return F.struct(F.col(child).alias("node_no"), F.col("node_no").alias("top"), path.alias("path"))
+
+    steps = nodes.where(~is_leaf()).select(*TREE, F.inline(F.array(step("left_no", True), step("right_no", False))))
+    known = nodes.withColumns({"top": F.col("node_no"), "path": F.array().cast(steps.schema["path"].dataType)})
+    shortcuts, unfinished_before = steps, None
+    while True:
+        above = shortcuts.selectExpr(*TREE, "node_no AS top", "top AS next_top", "path AS upper_path")
+        jump = {"top": F.coalesce("next_top", "top"), "path": F.coalesce(F.concat("upper_path", "path"), "path")}
+        for _ in range(JUMPS_PER_PASS):
+            known = known.join(above, [*TREE, "top"], "left").withColumns(jump).drop("next_top", "upper_path")
+        known = shortcuts = materialize(known, "paths")
+        unfinished = known.where(F.col("top") != 0).count()
+        if not unfinished:
+            return known.drop("top").withColumn("depth", F.size("path"))
+        if unfinished == unfinished_before:
+            raise ValueError(f"{unfinished} nodes aren't connected to the root of their tree.")
+        unfinished_before = unfinished
+
+
 @dataclass(frozen=True, eq=False)
 class TreeModels:
     """One or more trees or forests over the same features and classes.
@@ -111,6 +143,15 @@ class TreeModels:
         """A node's commonest training class, the lowest on ties."""
         return self.class_at(F.array_position("class_counts", F.array_max("class_counts")) - 1)
 
+    @cached_property
+    def paths(self) -> DataFrame:
+        """The nodes with their ``prediction``, ``depth`` and a ``path`` of ``PATH_FIELDS``, stored on first use.
+
+        A step's ``class_here`` is what that ancestor would predict.
+        """
+        nodes = self.nodes.withColumn("class_here", self.node_prediction())
+        return with_paths(nodes, PATH_FIELDS).withColumnRenamed("class_here", "prediction")
+
     @cached_property
     def broadcast(self) -> Broadcast | None:
         """The nodes packed for routing rows in memory, or None if they exceed ``MAX_BROADCAST_BYTES``."""

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.landcover import DECODED_FEATURES, LABEL, decoded, sound_rows
-from coppice.models import join_routing, scoring, structure, trees
+from coppice.models import diagnostics, join_routing, scoring, structure, trees
 from coppice.models.features import FeatureSet
 from coppice.queries import inputs, saved_models
 from coppice.sources.tables import small_table
@@ -66,7 +67,7 @@ def test_scoring_refuses_to_shadow_an_input_column(spark, two_tests):
 
 def test_nodes_cut_off_from_their_root_are_reported(two_tests):
     with pytest.raises(ValueError, match="2 nodes aren't connected"):
-        structure.with_paths(two_tests.nodes.where("node_no != 3"))
+        trees.with_paths(two_tests.nodes.where("node_no != 3"))
 
 
 def test_a_small_model_scores_without_a_shuffle(spark, small_tables):
@@ -87,6 +88,46 @@ def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, odd_tables
     assert_same_table(joined, expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [trees.MAX_BROADCAST_BYTES, 0])
+def test_a_near_tie_goes_to_the_lower_class_and_keeps_its_probabilities(spark, two_tests, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(trees, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    leaf = small_table(spark, [(0, 0, 0, -1, -1, -1, None, None, 0.0, [10**9, 10**9 + 1])], trees.NODE_SCHEMA)
+    found = scoring.predict_proba(replace(two_tests, nodes=leaf), spark.sql("SELECT 1 AS x, 1 AS y")).first()
+    assert (found.prediction, found.probability) == ("elm", [10**9 / (2e9 + 1), (10**9 + 1) / (2e9 + 1)])
+
+
+def test_finished_and_incomplete_rows_leave_the_shuffled_levels(spark, monkeypatch):
+    chain = [(0, 0, level, 10 + level, level + 1, 0, float(level), None, 0.1, [1]) for level in range(4)]
+    ends = [(0, 0, node, -1, -1, -1, None, None, 0.0, [1]) for node in (4, 10, 11, 12, 13)]
+    model = trees.TreeModels(small_table(spark, chain + ends, trees.NODE_SCHEMA), FeatureSet(["x"]), [1])
+    join, shuffled = join_routing.salted_join, []
+
+    def counting_join(walking, *arguments):
+        shuffled.append(walking.count())
+        return join(walking, *arguments)
+
+    monkeypatch.setattr(join_routing, "salted_join", counting_join)
+    monkeypatch.setattr(join_routing, "MAX_BROADCAST_LEVEL_BYTES", 0)
+    table = small_table(spark, [(0,)] * 50 + [(None,)] * 20 + [(9,)], "x int")
+    assert rows(join_routing.leaves(model, table).groupBy("leaf_no").count()) == [(None, 20), (4, 1), (10, 50)]
+    assert shuffled == [51, 51, 1, 1]
+
+
+def test_decision_paths_never_shuffle_readings_by_leaf_alone(spark, odd_tables, no_automatic_broadcast, monkeypatch):
+    broadcast = saved_models.decision_paths(spark, odd_tables)
+    assert not re.search(r"hashpartitioning\([^)]*leaf_no", physical_plan(broadcast))
+
+    monkeypatch.setattr(diagnostics, "MAX_BROADCAST_BYTES", 0)
+    salted = saved_models.decision_paths(spark, odd_tables)
+    assert re.search(r"hashpartitioning\([^)]*leaf_no[^)]*_salt", physical_plan(salted))
+    assert_same_table(salted, broadcast.toArrow())
+
+
+def test_a_model_works_out_its_paths_once(two_tests):
+    reports = (structure.model_summary, structure.tree_rules, structure.tree_outline, structure.heap_numbered_nodes)
+    assert len({frozenset(report(two_tests).inputFiles()) for report in reports}) == 1
+
+
 def test_each_cell_satisfies_exactly_the_predicate_of_its_leaf(spark, odd_tables):
     cells = decoded(inputs.cells(spark, odd_tables)).dropna(subset=DECODED_FEATURES.names)
     matches = [
