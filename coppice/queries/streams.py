@@ -1,4 +1,8 @@
-"""The streaming jobs, run until they have caught up with a table's files."""
+"""The streaming jobs, run until they have caught up with a table's files.
+
+Each keeps its table and checkpoint in the folder ``resume_in``, where a later call reads only the files that are
+new. By default the folder is new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +15,9 @@ from coppice.streaming.feeds import parquet_feed
 from coppice.streaming.tract_progress import read_tract_progress, start_tract_progress
 
 
-def stream_score_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score_readings(spark: SparkSession, sf_dir: str, *, resume_in: str | None = None) -> DataFrame:
     """Every cell's current cover, as the newest model classifies the stream of readings."""
-    output = new_path(spark, "cover-map-stream")
+    output = resume_in or new_path(spark, "cover-map-stream")
     readings = parquet_feed(spark, table_path(sf_dir, "new_readings"))
     start_cover_map(readings, inputs.saved_models(spark, sf_dir).newest(), output).awaitTermination()
     return read_cover_map(spark, output).drop("measured_at")
@@ -25,9 +29,9 @@ FROM inputs LEFT JOIN newest_votes USING (id)
 """
 
 
-def stream_daily_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_accuracy(spark: SparkSession, sf_dir: str, *, resume_in: str | None = None) -> DataFrame:
     """Each run's accuracy and weighted F1 per day, from the stream of scored rows."""
-    output = new_path(spark, "daily-accuracy-stream")
+    output = resume_in or new_path(spark, "daily-accuracy-stream")
     start_daily_accuracy(parquet_feed(spark, table_path(sf_dir, "scored_cells")), output).awaitTermination()
     return read_daily_accuracy(spark, output)
 
@@ -39,9 +43,9 @@ FROM {sql.class_tallies(f"(SELECT *, scored_at::DATE AS day FROM {sql.JUDGED})",
 """
 
 
-def stream_tract_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_tract_class_counts(spark: SparkSession, sf_dir: str, *, resume_in: str | None = None) -> DataFrame:
     """The distinct cells and class mix of every tract, from the stream of labelled cells."""
-    output = new_path(spark, "tract-progress-stream")
+    output = resume_in or new_path(spark, "tract-progress-stream")
     start_tract_progress(parquet_feed(spark, table_path(sf_dir, "cover_cells")), output).awaitTermination()
     return read_tract_progress(spark, output)
 

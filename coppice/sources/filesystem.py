@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,31 @@ def make_folder(spark: SparkSession, folder: str, *, remove_at_exit: bool = Fals
         system.deleteOnExit(location)
 
 
+class OwnFolders:
+    """Makes folders, and can remove those again and no others."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def make(self, spark: SparkSession, folder: str) -> None:
+        """Create a folder that must not exist yet."""
+        make_folder(spark, folder)
+        self._made.add(folder)
+
+    def remove_all_but(self, spark: SparkSession, wanted: Collection[str]) -> None:
+        """Remove the folders made here that aren't wanted any more."""
+        for folder in self._made.difference(wanted):
+            system, location = _locate(spark, folder)
+            system.delete(location, True)
+            self._made.remove(folder)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
     system, location = _locate(spark, path)

@@ -7,7 +7,7 @@ writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,10 +27,10 @@ def _folder(output: str, number: int) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, output: str) -> Iterator[str]:
+def new_version(spark: SparkSession, output: str, make_folder: Callable = filesystem.make_folder) -> Iterator[str]:
     """Give the folder of the output's next version, and publish it if the block succeeds."""
     folder = _folder(output, max(_numbers(spark, output), default=0) + 1)
-    filesystem.make_folder(spark, folder)
+    make_folder(spark, folder)
     yield folder
     filesystem.write_text(spark, f"{folder}/{PUBLISHED}", "")
 

@@ -15,13 +15,15 @@ def is_local(master: str) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder that the session names. Only a local session may fall back to a temporary one."""
+    """The shared folder that the session names. A local one that names none gets a folder for its lifetime."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if not is_local(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coppice-"))
+    folder = f"{tempfile.gettempdir()}/coppice-{uuid.uuid4().hex}"
+    filesystem.make_folder(spark, folder, remove_at_exit=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

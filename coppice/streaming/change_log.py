@@ -1,52 +1,86 @@
 """A Parquet table that a stream updates by key without rewriting it for every micro-batch."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import count
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources import filesystem
 from coppice.sources.versions import find_latest_version, new_version
 
+MANIFEST = "manifest.json"
+
+
+class _Segment(NamedTuple):
+    version: str
+    size: int
+
 
 @dataclass(frozen=True)
 class ChangeLogTable:
-    """The newest snapshot plus the changes of the batches after it, merged when the table is read.
+    """A few segments of changes, oldest first, that are merged when the table is read.
+
+    Every batch publishes a version with its changes and the list of segments, so it becomes visible all at once and
+    counts once even if it is replayed. When there are too many segments the newest are merged, and an older one joins
+    them only if they amount to half its size. Rewriting thus follows the volume of changes, not that of the table.
 
-    A batch's changes become visible all at once, and a replayed batch replaces its earlier attempt, so
-    every batch counts exactly once.
+    Use one instance for a whole run of a stream. It removes the segments that it wrote itself one merge after they
+    were superseded, which leaves readers time to finish. The few that an earlier run left behind are never removed.
 
     Attributes:
         path: The table's folder.
         merge: Reduces rows to one per key, keeping the schema. It must not depend on how its input was
             grouped or ordered, like a sum or a maximum.
-        batches_per_snapshot: How many batches of changes may pile up before they are merged for good.
+        max_segments: How many segments a reader may have to merge.
     """
 
     path: str
     merge: Callable[[DataFrame], DataFrame]
-    batches_per_snapshot: int = 16
+    max_segments: int = 16
+    _own: filesystem.OwnFolders = field(default_factory=filesystem.OwnFolders, init=False, repr=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch. Batch ids count from 0 without gaps, as ``foreachBatch`` gives them."""
         spark = changes.sparkSession
-        with new_version(spark, f"{self.path}/changes/{batch_id}") as folder:
-            changes.write.parquet(f"{folder}/rows")
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
-            with new_version(spark, f"{self.path}/snapshots") as folder:
-                self.read(spark).write.parquet(f"{folder}/rows")
-                filesystem.write_text(spark, f"{folder}/last_batch", str(batch_id))
+        last_batch, segments = self._manifest(spark)
+        if batch_id == last_batch:
+            # A stream's state advances only if the replayed batch is computed.
+            changes.write.format("noop").mode("append").save()
+            return
+        if batch_id != last_batch + 1:
+            raise ValueError(f"Batch {batch_id} can't follow {last_batch}; {self.path} is another stream's table.")
+
+        segments = self._append(changes, segments, batch_id)
+        if len(segments) > self.max_segments:
+            kept = len(segments) - 2
+            while kept and segments[kept - 1].size <= 2 * sum(segment.size for segment in segments[kept:]):
+                kept -= 1
+            merged = self._append(self._merged(spark, segments[kept:]), segments[:kept], batch_id)
+            self._own.remove_all_but(spark, [f"{self.path}/{segment.version}" for segment in segments + merged])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete batch."""
-        folders, next_batch = [], 0
-        if snapshot := find_latest_version(spark, f"{self.path}/snapshots"):
-            folders, next_batch = [snapshot], int(filesystem.read_text(spark, f"{snapshot}/last_batch")) + 1
-        for batch_id in count(next_batch):
-            if not (changes := find_latest_version(spark, f"{self.path}/changes/{batch_id}")):
-                break
-            folders.append(changes)
-        if not folders:
+        _, segments = self._manifest(spark)
+        if not segments:
             raise FileNotFoundError(f"No batch has reached {self.path} yet.")
-        return self.merge(spark.read.parquet(*(f"{folder}/rows" for folder in folders)))
+        return self._merged(spark, segments)
+
+    def _merged(self, spark: SparkSession, segments: Sequence[_Segment]) -> DataFrame:
+        return self.merge(spark.read.parquet(*(f"{self.path}/{segment.version}/rows" for segment in segments)))
+
+    def _manifest(self, spark: SparkSession) -> tuple[int, list[_Segment]]:
+        if not (folder := find_latest_version(spark, self.path)):
+            return -1, []
+        manifest = json.loads(filesystem.read_text(spark, f"{folder}/{MANIFEST}"))
+        return manifest["last_batch"], [_Segment(*segment) for segment in manifest["segments"]]
+
+    def _append(self, rows: DataFrame, older: Sequence[_Segment], batch_id: int) -> list[_Segment]:
+        spark = rows.sparkSession
+        with new_version(spark, self.path, self._own.make) as folder:
+            rows.write.parquet(f"{folder}/rows")
+            segments = [*older, _Segment(folder.rpartition("/")[2], filesystem.folder_bytes(spark, folder))]
+            manifest = {"last_batch": batch_id, "segments": segments}
+            filesystem.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+        return segments

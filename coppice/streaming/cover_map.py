@@ -20,9 +20,10 @@ def start_cover_map(readings: DataFrame, model: TreeModels, output: str, every:
     The table prefers the later measurement, not the later arrival. A late or repeated reading therefore
     can't undo an update, and the stream itself needs no state.
     """
+    table = _table(output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _table(output).upsert(classify_cells(model, batch), batch_id)
+        table.upsert(classify_cells(model, batch), batch_id)
 
     return start(readings.writeStream.foreachBatch(upsert), output, every)
 

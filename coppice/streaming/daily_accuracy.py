@@ -1,33 +1,40 @@
 """Each scoring run's daily accuracy and weighted F1, as scored rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.values import utc_date
 from coppice.landcover import LABEL
-from coppice.operators.metrics import outcome_counts, weighted_f1
-from coppice.sources.versions import latest_version, new_version
+from coppice.operators.metrics import PREDICTION, outcome_counts, weighted_f1
+from coppice.streaming.change_log import ChangeLogTable
 from coppice.streaming.feeds import start
 
 RUN_AND_DAY = ("run_id", "day")
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*RUN_AND_DAY, LABEL, PREDICTION).agg(F.sum("n").alias("n"))
+
+
+def _table(output: str) -> ChangeLogTable:
+    return ChangeLogTable(f"{output}/outcomes", merge=_add_up)
+
+
 def start_daily_accuracy(scored: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Publish the figures of all runs and UTC days anew after every batch.
+    """Add each batch to the confusion matrices of the runs and UTC days that it touches.
 
-    The state is one confusion matrix per run and day, whatever the number of rows, so every day can stay
-    open for late ones.
+    The table holds the counts, so the stream needs no state and every day stays open for late rows.
     """
-    dated = scored.withColumn("day", utc_date(scored.schema["scored_at"]))
+    table = _table(output)
 
-    def publish(counts: DataFrame, _batch_id: int) -> None:
-        with new_version(counts.sparkSession, f"{output}/daily") as folder:
-            weighted_f1(counts, LABEL, by=RUN_AND_DAY, weight="n").write.parquet(f"{folder}/rows")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(outcome_counts(batch, LABEL, by=RUN_AND_DAY), batch_id)
 
-    matrices = outcome_counts(dated, LABEL, by=RUN_AND_DAY)
-    return start(matrices.writeStream.outputMode("complete").foreachBatch(publish), output, every)
+    dated = scored.withColumn("day", utc_date(scored.schema["scored_at"])).select(*RUN_AND_DAY, LABEL, PREDICTION)
+    return start(dated.writeStream.foreachBatch(upsert), output, every)
 
 
 def read_daily_accuracy(spark: SparkSession, output: str) -> DataFrame:
     """``run_id, day, judged_rows, accuracy, weighted_f1`` as of the last complete batch."""
-    return spark.read.parquet(f"{latest_version(spark, f'{output}/daily')}/rows")
+    return weighted_f1(_table(output).read(spark), LABEL, by=RUN_AND_DAY, weight="n")

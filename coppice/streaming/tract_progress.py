@@ -25,6 +25,7 @@ def start_tract_progress(cells: DataFrame, output: str, every: str | None = None
     The state holds the times of the first and the last batch that had the cell, which is new while the two
     are equal. Unlike ``dropDuplicates``, this aggregation merges a cell's copies before the shuffle.
     """
+    table = _table(output)
     batch_time = F.unix_micros(F.current_timestamp())
     sightings = (
         cells.withColumns({"last_day": utc_date(cells.schema["surveyed_at"]), "batch_time": batch_time})
@@ -34,7 +35,7 @@ def start_tract_progress(cells: DataFrame, output: str, every: str | None = None
 
     def count_new_cells(seen: DataFrame, batch_id: int) -> None:
         new_cells = seen.where(F.col("first_seen") == F.col("last_seen")).withColumn("cells", F.lit(1))
-        _table(output).upsert(_add_up(new_cells), batch_id)
+        table.upsert(_add_up(new_cells), batch_id)
 
     writer = sightings.writeStream.outputMode("update").foreachBatch(count_new_cells)
     return start_with_state_on_disk(cells.sparkSession, writer, output, every)

@@ -77,11 +77,52 @@ def test_csv_files_are_ingested_once_even_if_dated_long_ago(spark, tmp_path):
     assert rows(refused.select("file", "line")) == [("a.csv", "cut,short")]
 
 
-def test_snapshots_and_replays_count_every_batch_once(spark, tmp_path):
-    table = ChangeLogTable(str(tmp_path), lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), 2)
+def _totals(tmp_path: Path, max_segments: int) -> ChangeLogTable:
+    return ChangeLogTable(str(tmp_path), lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), max_segments)
+
+
+def _ones(spark, keys: int):
+    return spark.range(keys, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+
+
+def test_merges_and_replays_count_every_batch_once(spark, tmp_path):
+    table = _totals(tmp_path, max_segments=2)
     with pytest.raises(FileNotFoundError):
         table.read(spark)
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
-        table.upsert(spark.range(batch_id + 1).withColumn("n", F.lit(1).cast("bigint")), batch_id)
+        table.upsert(_ones(spark, batch_id + 1), batch_id)
     assert rows(table.read(spark)) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
-    assert not any("changes/3" in path for path in table.read(spark).inputFiles())
+    assert len(table.read(spark).inputFiles()) <= 2
+    with pytest.raises(ValueError, match="can't follow"):
+        table.upsert(_ones(spark, 1), 0)
+
+
+def test_many_small_batches_keep_few_versions_and_leave_the_bulk_alone(spark, tmp_path):
+    table = _totals(tmp_path, max_segments=3)
+    table.upsert(_ones(spark, 50_000), 0)
+    bulk = set(table.read(spark).inputFiles())
+    for batch_id in range(1, 21):
+        table.upsert(_ones(spark, 2), batch_id)
+        assert len(list(tmp_path.glob("v*"))) <= 8
+    assert bulk < set(table.read(spark).inputFiles())
+    assert rows(table.read(spark).groupBy("n").count()) == [(1, 49_998), (21, 2)]
+
+
+def test_a_run_removes_nothing_that_another_wrote(spark, tmp_path):
+    _totals(tmp_path, max_segments=1).upsert(_ones(spark, 1), 0)
+    restarted = _totals(tmp_path, max_segments=1)
+    for batch_id in (1, 2, 3):
+        restarted.upsert(_ones(spark, 1), batch_id)
+    assert rows(restarted.read(spark)) == [(0, 4)]
+    assert (tmp_path / "v000001").exists() and not (tmp_path / "v000002").exists()
+
+
+def test_a_resumed_query_writes_only_the_days_that_changed(spark, tmp_path, output):
+    source = tmp_path / "scored_cells.parquet"
+    source.mkdir()
+    for day in (1, 2):
+        scored = {"run_id": 1, "scored_at": made_up.START.replace(day=day), "cover_type": 1.0, "prediction": 1.0}
+        pq.write_table(made_up.table("scored_cells", [scored]), source / f"{day}.parquet")
+        figures = streams.stream_daily_accuracy(spark, str(tmp_path), resume_in=output)
+    assert rows(figures.select(F.day("day"), "judged_rows")) == [(1, 1), (2, 1)]
+    assert rows(spark.read.parquet(f"{output}/outcomes/v000002/rows").select(F.day("day"))) == [(2,)]
