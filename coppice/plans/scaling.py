@@ -1,16 +1,17 @@
 """How the study's elapsed time falls as it is given more cores."""
 
+import os
+import subprocess
+import sys
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.models.settings import DEFAULT_FOREST
-from coppice.models.training import TASK_LIMIT_SETTING
-from coppice.plans.experiments import FOREST_SEARCH, SearchPlan
+import coppice
 from coppice.plans.report import publishing
-from coppice.plans.study import run_study
+from coppice.session import SHUFFLE_PARTITIONS, core_settings
 from coppice.sources.tables import small_table
 from coppice.sources.workspace import is_local, write_table
 
@@ -18,48 +19,55 @@ from coppice.sources.workspace import is_local, write_table
 LOCAL_CORES = (1, 2, 3, 4)
 CLUSTER_CORES = (4, 8, 12, 16)
 
-# The settings that decide how many tasks a scan, a shuffle and a fit have.
-TASK_COUNT_SETTINGS = (
-    "spark.sql.leafNodeDefaultParallelism",
-    "spark.sql.files.maxPartitionNum",
-    "spark.sql.shuffle.partitions",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-    TASK_LIMIT_SETTING,
+# Beginnings of the settings that identify the calling application or size it to its own cores.
+NOT_INHERITED = (
+    "spark.app.",
+    "spark.driver.host",
+    "spark.driver.port",
+    "spark.executor.id",
+    "spark.submit.",
+    "spark.default.parallelism",
+    SHUFFLE_PARTITIONS,
 )
+# With these variables a new Python process would attach to the caller's JVM, or start one like it.
+LAUNCH_VARIABLES = ("PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET", "PYSPARK_SUBMIT_ARGS")
 
-WARM_UP_SEARCH = replace(FOREST_SEARCH, grid=(replace(DEFAULT_FOREST, max_depth=9, num_trees=2),))
 
-
-def scaling_sweep(
-    spark: SparkSession, source: str, output: str, cores: Sequence[int] = (), forest: SearchPlan = FOREST_SEARCH
-) -> DataFrame:
+def scaling_sweep(spark: SparkSession, source: str, output: str, cores: Sequence[int] = ()) -> DataFrame:
     """Run the whole study once per core count, and publish and return ``scaling_table``.
 
-    An application can't give cores back, so a run is held to its count by cutting each stage into that
-    many tasks; the application needs at least the largest count. Planning isn't held back. An untimed run
-    with a small forest comes first, so that the JVM's warm-up isn't mistaken for speed-up.
+    Every run is a Spark application of its own, limited to its cores and otherwise set up like the calling one. The
+    runs follow one another, do the same work and keep their results in ``cores-<count>``. A time includes the
+    application's start. On a cluster, the calling application must leave the largest count of cores free.
     """
     cores = sorted(set(cores)) or (LOCAL_CORES if is_local(spark.sparkContext.master) else CLUSTER_CORES)
     if cores[0] < 1:
         raise ValueError("Every run needs at least one core.")
     with publishing(spark, output, "Scaling with cores") as report:
-        run_study(limited_session(spark, cores[-1]), source, f"{report.folder}/warm-up", forest=WARM_UP_SEARCH)
-        seconds = {}
-        for count in cores:
-            session, started = limited_session(spark, count), time.perf_counter()
-            run_study(session, source, f"{report.folder}/cores-{count}", forest=forest)
-            seconds[count] = time.perf_counter() - started
+        seconds = {count: _time_study(spark, count, source, f"{report.folder}/cores-{count}") for count in cores}
         table = write_table(scaling_table(spark, seconds), f"{report.folder}/scaling")
         report.table("Elapsed time, speed-up and efficiency", table.orderBy("cores"))
     return table
 
 
-def limited_session(spark: SparkSession, tasks: int) -> SparkSession:
-    """A session of the same application whose stages have the given number of tasks."""
-    session = spark.newSession()
-    for name in TASK_COUNT_SETTINGS:
-        session.conf.set(name, tasks)
-    return session
+def run_settings(spark: SparkSession, cores: int) -> dict[str, str]:
+    """The settings of an application like the calling one that has this many cores and no web page."""
+    context = spark.sparkContext
+    inherited = {name: value for name, value in context.getConf().getAll() if not name.startswith(NOT_INHERITED)}
+    return inherited | core_settings(context.master, cores) | {"spark.ui.enabled": "false"}
+
+
+def _time_study(spark: SparkSession, cores: int, source: str, output: str) -> float:
+    settings = [f"--conf={name}={value}" for name, value in run_settings(spark, cores).items()]
+    command = [sys.executable, "-m", "coppice", "study", source, output, *settings]
+    environment = {name: value for name, value in os.environ.items() if name not in LAUNCH_VARIABLES}
+    environment["PYTHONPATH"] = os.pathsep.join([str(Path(coppice.__file__).parents[1]), *sys.path])
+
+    started = time.perf_counter()
+    run = subprocess.run(command, env=environment, capture_output=True, text=True, check=False)
+    if run.returncode:
+        raise RuntimeError(f"The study failed on {cores} cores:\n{run.stderr[-4_000:]}")
+    return time.perf_counter() - started
 
 
 def scaling_table(spark: SparkSession, seconds: Mapping[int, float]) -> DataFrame:

@@ -13,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

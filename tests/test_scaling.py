@@ -1,30 +1,33 @@
-from coppice.landcover import DECODED_FEATURES, LABEL, sound_rows
-from coppice.models.training import fit_forest
+import pytest
+
+from coppice.landcover import RECORD_COLUMNS
 from coppice.plans import scaling
 from coppice.queries import inputs
+from coppice.sources.csv_files import write_csv
+from coppice.sources.versions import latest_version
 from tests.support import rows
 
 
-def test_the_sweep_runs_the_study_under_each_limit(spark, output, monkeypatch):
-    limits = []
+def test_two_core_counts_run_the_very_same_study(spark, odd_tables, tmp_path, output):
+    write_csv(inputs.cells(spark, odd_tables).select(*RECORD_COLUMNS), str(tmp_path / "csv"))
+    timings = scaling.scaling_sweep(spark, str(tmp_path / "csv"), output, cores=[3, 1])
+    assert rows(timings.select("cores")) == [(1,), (3,)]
+
+    runs = [latest_version(spark, f"{latest_version(spark, output)}/cores-{cores}") for cores in (1, 3)]
+    for table in ("summary", "forest/candidates", "forest/model/nodes"):
+        on_one, on_three = (rows(spark.read.parquet(f"{run}/{table}")) for run in runs)
+        assert on_one and on_one == on_three
 
-    def record_limit(session, *_, forest):
-        limits.append((session.sql("FROM range(100)").rdd.getNumPartitions(), len(forest.grid)))
 
-    monkeypatch.setattr(scaling, "run_study", record_limit)
-    assert rows(scaling.scaling_sweep(spark, "unused", output).select("cores")) == [(1,), (2,), (3,), (4,)]
-    assert limits == [(4, 1), (1, 4), (2, 4), (3, 4), (4, 4)]
+def test_a_run_is_limited_to_its_cores_and_otherwise_like_the_caller(spark):
+    settings = scaling.run_settings(spark, 3)
+    assert {"spark.master": "local[3]", "spark.driver.memory": "6g"}.items() < settings.items()
+    assert settings["spark.ui.enabled"] == "false" and not {"spark.app.id", "spark.driver.port"} & set(settings)
 
 
-def test_a_limited_session_trains_with_no_more_tasks_than_it_has_cores(spark, small_tables):
-    session, status = scaling.limited_session(spark, 3), spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("limited", "a fit on three cores")
-    try:
-        fit_forest(sound_rows(inputs.cells(session, small_tables)), LABEL, DECODED_FEATURES, max_depth=2)
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    stages = [stage for job in status.getJobIdsForGroup("limited") for stage in status.getJobInfo(job).stageIds]
-    assert max(info.numTasks for stage in stages if (info := status.getStageInfo(stage))) == 3
+def test_a_run_needs_a_core(spark, output):
+    with pytest.raises(ValueError, match="at least one core"):
+        scaling.scaling_sweep(spark, "unused", output, cores=[0, 1])
 
 
 def test_speed_up_and_efficiency_start_from_the_fewest_cores(spark):
