@@ -9,11 +9,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from coppice.functions.draws import DEFAULT_SEED
+from coppice.models.settings import DEFAULT_FOREST
 from coppice.models.trees import TreeModels
 from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, upkeep
 from coppice.plans.report import PREVIEW_ROWS, REPORT_FILE, publishing
@@ -28,9 +30,9 @@ from coppice.streaming import cover_map, daily_accuracy, feeds, ingest, tract_pr
 SEARCHES = {plan.name: plan for plan in experiments.SEARCHES}
 
 
-def study(spark: SparkSession, csv: str, output: str, *, seed: int) -> None:
+def study(spark: SparkSession, csv: str, output: str, *, seed: int, max_memory_mb: int) -> None:
     """Load CSV files, split them, fit the default tree, tune a forest and report on both."""
-    run_study(spark, csv, output, seed)
+    run_study(spark, csv, output, seed, experiments.FOREST_SEARCH.with_settings(max_memory_mb=max_memory_mb))
 
 
 def explore(spark: SparkSession, csv: str, output: str, *, sample_size: int | None, seed: int) -> None:
@@ -68,19 +70,24 @@ def tree(spark: SparkSession, cells: str, output: str, *, seed: int) -> None:
     experiments.run_simple_tree(spark.read.parquet(cells), output, seed)
 
 
-def tune(spark: SparkSession, cells: str, output: str, *, search: str, seed: int) -> None:
+def tune(spark: SparkSession, cells: str, output: str, *, search: str, seed: int, max_memory_mb: int) -> None:
     """Search for the best settings of a tree or forest."""
-    experiments.run_search(spark.read.parquet(cells), SEARCHES[search], output, seed)
+    plan = SEARCHES[search].with_settings(max_memory_mb=max_memory_mb)
+    experiments.run_search(spark.read.parquet(cells), plan, output, seed)
 
 
-def compare(spark: SparkSession, cells: str, output: str, *, seed: int) -> None:
+def compare(spark: SparkSession, cells: str, output: str, *, seed: int, max_memory_mb: int) -> None:
     """Compare five classifiers on one test set. Run it again to resume after a stop."""
-    comparison.compare_classifiers(spark.read.parquet(cells), output, seed)
+    plans = [plan.with_settings(max_memory_mb=max_memory_mb) for plan in experiments.SEARCHES]
+    comparison.compare_classifiers(spark.read.parquet(cells), output, seed, plans)
 
 
-def train_and_map(spark: SparkSession, cells: str, readings: str, output: str, *, seed: int) -> None:
+def train_and_map(
+    spark: SparkSession, cells: str, readings: str, output: str, *, seed: int, max_memory_mb: int
+) -> None:
     """Train and save a forest, and classify every measured cell."""
-    mapping.train_and_map(spark.read.parquet(cells), spark.read.parquet(readings), output, seed=seed)
+    forest = replace(DEFAULT_FOREST, max_memory_mb=max_memory_mb)
+    mapping.train_and_map(spark.read.parquet(cells), spark.read.parquet(readings), output, forest, seed=seed)
 
 
 def classify(spark: SparkSession, readings: str, model: str, output: str) -> None:
@@ -89,13 +96,15 @@ def classify(spark: SparkSession, readings: str, model: str, output: str) -> Non
 
 
 def sweep(spark: SparkSession, csv: str, output: str, *, at: Sequence[int]) -> None:
-    """Time the study at several core counts."""
+    """Time the study at several core counts, each in a Spark application of its own."""
     scaling.scaling_sweep(spark, csv, output, at)
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str) -> None:
-    """Run a ready-made query on a folder of tables and keep its result."""
-    result = all_queries()[name](spark, tables)
+    """Run a ready-made query on a folder of tables and keep its result. A resumable one resumes in the output."""
+    run = all_queries()[name]
+    resuming = {"resume_in": f"{output}/progress-{name}"} if "resume_in" in inspect.signature(run).parameters else {}
+    result = run(spark, tables, **resuming)
     with publishing(spark, output, name) as report:
         report.table("Result", write_table(result, f"{report.folder}/result"), PREVIEW_ROWS)
 
@@ -152,6 +161,12 @@ ARGUMENTS = {
     "output": {"help": "the folder for the results; nothing in it is overwritten"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "fixes splits, samples and models (default: %(default)s)"},
     "search": {"choices": SEARCHES, "default": experiments.FOREST_SEARCH.name, "help": "default: %(default)s"},
+    "max_memory_mb": {
+        "type": _positive,
+        "default": DEFAULT_FOREST.max_memory_mb,
+        "metavar": "MB",
+        "help": "a task's memory for tree histograms, at most a quarter of its heap (default: %(default)s)",
+    },
     "sample_size": {"type": _positive, "metavar": "ROWS", "help": "chart a sample instead of all records"},
     "at": {"type": _positive, "nargs": "+", "default": (), "metavar": "CORES", "help": "the core counts to try"},
     "every": {"metavar": "INTERVAL", "help": "keep polling, such as '1 minute'; by default, catch up and end"},

@@ -65,6 +65,13 @@ def test_the_command_line_runs_a_query_by_name(spark, odd_tables, output):
     assert rows(kept) == rows(preparation.cast_label(spark, odd_tables))
 
 
+def test_a_resumable_query_resumes_in_the_output(spark, odd_tables, output):
+    for _ in range(2):
+        assert _run(spark, "query", "stream_daily_accuracy", odd_tables, output) == 0
+    assert latest_version(spark, f"{output}/progress-stream_daily_accuracy/outcomes").endswith("v000001")
+    assert rows(spark.read.parquet(f"{output}/v000002/result")) == rows(spark.read.parquet(f"{output}/v000001/result"))
+
+
 def test_the_command_line_prints_the_report_or_names_the_missing_input(spark, delivery, output, capsys):
     assert _run(spark, "load", delivery, output) == 0
     assert "Loaded 3 records" in capsys.readouterr().out
