@@ -31,25 +31,15 @@ class CountMin:
 
     shards: int
 
-    @classmethod
-    def sized_for(cls, blocks: Blocks) -> "CountMin":
-        """A sketch with room for about one key per word of the corpus."""
-        return cls(blocks.shard_count(BLOCKS_PER_SHARD))
-
-    def count(self, blocks: Blocks, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
-        """Sketch every block's keys, merge the sketches, and store the replies that ``estimates`` reads."""
-
-        def sketch(block: Block) -> Columns:
-            slots, counts = tally(self._slots(keys_of(block)))
-            route = {"block": block.number, "shard": slots >> 32}
-            amounts = parcels(np.minimum(counts, SATURATED).astype(np.uint16), **route)["parcel"]
-            return {**parcels(slots.astype(np.uint32), **route), "amounts": amounts}
-
-        sketches = blocks.visit(sketch, f"{PARCELS}, amounts binary")
-        return store(sketches.groupBy("shard").applyInArrow(_merge, PARCELS), "estimates")
+    def of_block(self, number: int, keys: np.ndarray) -> Columns:
+        """A block's own sketch: for each shard, a parcel of addresses and their ``amounts``."""
+        slots, counts = tally(self._slots(keys))
+        route = {"block": number, "shard": slots >> 32}
+        amounts = parcels(np.minimum(counts, SATURATED).astype(np.uint16), **route)["parcel"]
+        return {**parcels(slots.astype(np.uint32), **route), "amounts": amounts}
 
     def estimates(self, keys: np.ndarray, reply: np.ndarray) -> np.ndarray:
-        """The corpus-wide estimate for each of the keys that a block gave to ``count``."""
+        """The corpus-wide estimate for each of the keys that a block gave to ``count_keys``."""
         return reply.view(np.uint16)[np.unique(self._slots(keys), return_inverse=True)[1]]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
@@ -59,6 +49,17 @@ class CountMin:
         return (shard << half | keys & np.uint64(0xFFFFFFFF)).view(np.int64)
 
 
+def sketch_for(blocks: Blocks) -> CountMin:
+    """A sketch with room for about one key per word of the corpus."""
+    return CountMin(blocks.shard_count(BLOCKS_PER_SHARD))
+
+
+def count_keys(blocks: Blocks, sketch: CountMin, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
+    """Sketch every block's keys, merge the sketches, and store the replies that ``CountMin.estimates`` reads."""
+    sketches = blocks.visit(lambda block: sketch.of_block(block.number, keys_of(block)), f"{PARCELS}, amounts binary")
+    return store(sketches.groupBy("shard").applyInArrow(_merge, PARCELS), "estimates")
+
+
 def _merge(sketches: pa.Table) -> pa.Table:
     addresses, offsets = raw_values(sketches["parcel"], np.uint32)
     # Sums of 32-bit floats are exact far beyond SATURATED and, unlike integers, never wrap around.

@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from coppice.llm.arrays import list_array
 from coppice.llm.components import connected_components, local_components
-from coppice.llm.frames import Columns, column, map_groups, salted_join, store
+from coppice.llm.frames import Columns, column, frees_its_steps, map_groups, store
 from coppice.llm.lattice import LatticeHash
+from coppice.operators.joins import salted_join
 
 CHUNK_POINTS = 1_024
 # Keeps the lattice's scale finite when only equal directions are wanted.
 LEAST_RADIUS = 0.01
 
 
+@frees_its_steps
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,

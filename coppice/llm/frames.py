@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,16 @@ from pyspark.sql.types import StructType
 
 from coppice.functions.values import quoted
 from coppice.llm.arrays import heads, portions
-from coppice.sources.workspace import materialize
+from coppice.sources.filesystem import OwnFolders
+from coppice.sources.workspace import materialize, new_path, write_table
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 PORTION_BYTES = 1 << 19
-SALTS = 1024
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_step_folders: ContextVar[OwnFolders | None] = ContextVar("step_folders", default=None)
+
 
 def column(name: str) -> Column:
     """The column of exactly this name."""
@@ -53,15 +57,34 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and free the shuffle files that led to it.
 
     Spark would otherwise keep those files until a garbage collection, so a job of several steps would need
-    the disk of all its steps at once.
+    the disk of all its steps at once. The table lasts as long as the application, or the ``frees_its_steps`` call.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    spark, folders = df.sparkSession, _step_folders.get()
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df.select("*"), purpose)
+        if folders is None:
+            return materialize(df, purpose)
+        folders.make(spark, folder := new_path(spark, purpose))
+        return write_table(df, f"{folder}/table")
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *arguments, **options) -> DataFrame:
+        folders = OwnFolders()
+        inner = copy_context()
+        inner.run(_step_folders.set, folders)
+        try:
+            return store(inner.run(operator, df, *arguments, **options), operator.__name__)
+        finally:
+            folders.remove_all_but(df.sparkSession, ())
+
+    return run
 
 
 def with_text_columns(
@@ -91,19 +114,6 @@ def with_text_columns(
     return df.select(kept, evaluated_once(utf8(text_column)).alias("added")).select("kept.*", "added.*")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, however many of the rows share a key.
-
-    The rows of a key are dealt over up to ``SALTS`` tasks by their ``spread_by`` columns. The table's row is
-    copied only to the salts that are in use, so rare keys cost nothing extra.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
-
-
 def map_groups(
     df: DataFrame, key: Sequence[str], schema: str, compute: Callable[[pa.RecordBatch, np.ndarray], Columns]
 ) -> DataFrame:

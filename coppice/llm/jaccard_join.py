@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from coppice.llm.arrays import binary_array, heads, list_array, offsets_of, order_within, ranges, raw_values, sums
 from coppice.llm.blocks import BLOCK_BYTES, Block, Blocks
 from coppice.llm.components import connected_components
-from coppice.llm.count_min import CountMin
-from coppice.llm.frames import Columns, column, map_groups, salted_join, store
+from coppice.llm.count_min import CountMin, count_keys, sketch_for
+from coppice.llm.frames import Columns, column, frees_its_steps, map_groups, store
 from coppice.llm.text import hash_windows, hash_words, split_words
+from coppice.operators.joins import salted_join
 from coppice.operators.ordering import top_rows
 
 CHUNK_SETS = 512
@@ -44,6 +45,7 @@ SETS = "size long, digest binary, group binary, prefix array<long>, indexed int,
 LINKS = "one long, other long"
 
 
+@frees_its_steps
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -67,8 +69,8 @@ def near_duplicates(
         raise ValueError("Shingles have at least one word, and the threshold is above 0 and at most 1.")
     rows = docs.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
     blocks = Blocks.cut(rows, "id", "text", block_bytes)
-    steps = _Steps(shingle_words, Fraction(threshold).limit_denominator(10**6), CountMin.sized_for(blocks))
-    estimates = steps.sketch.count(blocks, lambda block: steps.shingles(block)[0])
+    steps = _Steps(shingle_words, Fraction(threshold).limit_denominator(10**6), sketch_for(blocks))
+    estimates = count_keys(blocks, steps.sketch, lambda block: steps.shingles(block)[0])
     sets = store(blocks.extend(steps.describe, SETS, estimates), "shingle-sets")
 
     candidates = sets.where("digest IS NOT NULL AND id IS NOT NULL")

@@ -6,13 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import column, store, utf8
+from coppice.llm.frames import column, frees_its_steps, store, utf8
 from coppice.sources.tables import small_table
 
 MAX_DOCUMENTS = 12_000
 MAX_BYTES = 32 << 20
 
 
+@frees_its_steps
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -50,7 +51,7 @@ def labelled_sample(
                 yield (draw,)
 
     kept = small_table(docs.sparkSession, chain(within_budget(0), within_budget(1)), "draw long")
-    return store(drawn.join(F.broadcast(kept), "draw").distinct(), "sample")
+    return drawn.join(F.broadcast(kept), "draw").distinct()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import owners, sums, tally
-from coppice.llm.frames import Columns, column, store, with_text_columns
+from coppice.llm.frames import Columns, column, frees_its_steps, store, with_text_columns
 from coppice.llm.robust_covariance import chi_square_quantile, robust_distances
 from coppice.llm.text import Texts, hash_words, repeated_words, split_words
 
@@ -40,6 +40,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return with_text_columns(docs, text_column, ", ".join(f"{name} long" for name in COUNTS), lambda: _count)
 
 
+@frees_its_steps
 def judge_quality(
     docs: DataFrame,
     group_by: Sequence[str] = ("lang", "source"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from coppice.llm.arrays import Copies, binary_array, find_copies, raw_values, sums
 from coppice.llm.blocks import BLOCK_BYTES, PARCELS, PARCELS_ARROW, Block, Blocks, loads, parcels
-from coppice.llm.count_min import CountMin
+from coppice.llm.count_min import CountMin, count_keys, sketch_for
 from coppice.llm.frames import Columns, record_batch
 from coppice.llm.spans import SPANS, merge_windows, span_lists, without_spans
 from coppice.llm.text import Words, hash_windows, hash_words, split_words
@@ -52,9 +52,9 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("A window has at least one word.")
     blocks = Blocks.cut(docs, id_column, text_column, block_bytes)
-    steps = _Steps(window, CountMin.sized_for(blocks), blocks.shard_count(BLOCKS_PER_SHARD), 8 * block_bytes)
+    steps = _Steps(window, sketch_for(blocks), blocks.shard_count(BLOCKS_PER_SHARD), 8 * block_bytes)
 
-    estimates = steps.sketch.count(blocks, steps.window_hashes)
+    estimates = count_keys(blocks, steps.sketch, steps.window_hashes)
     claims = blocks.visit(steps.claim, PARCELS, estimates)
     refusals = claims.groupBy("shard").applyInArrow(steps.judge(), PARCELS)
     added = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text binary"

@@ -37,7 +37,7 @@ from coppice.llm.arrays import (
     tally,
 )
 from coppice.llm.blocks import BLOCK_BYTES, PARCELS, PARCELS_ARROW, Block, Blocks, loads, parcels
-from coppice.llm.count_min import SATURATED, CountMin
+from coppice.llm.count_min import SATURATED, CountMin, count_keys, sketch_for
 from coppice.llm.frames import Columns, record_batch
 from coppice.llm.spans import SPANS, merge_windows, span_lists, without_spans
 from coppice.llm.suffix_array import SuffixSorter
@@ -77,10 +77,10 @@ def remove_repeated_bytes(
     if min_bytes < 8:
         raise ValueError("Matches have at least 8 bytes.")
     blocks = Blocks.cut(docs, id_column, text_column, block_bytes)
-    sketch, shards = CountMin.sized_for(blocks), blocks.shard_count(blocks_per_shard=1)
+    sketch, shards = sketch_for(blocks), blocks.shard_count(blocks_per_shard=1)
     steps = _Steps(min_bytes, sketch, shards, min(crowded_runs, SATURATED), load_bytes=4 * block_bytes)
 
-    estimates = sketch.count(blocks, lambda block: steps.runs(block).anchor)
+    estimates = count_keys(blocks, sketch, lambda block: steps.runs(block).anchor)
     excerpts = blocks.visit(steps.excerpts, f"{PARCELS}, texts binary", estimates)
     matches = excerpts.groupBy("shard").applyInArrow(steps.judge(), PARCELS)
     added = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"

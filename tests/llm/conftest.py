@@ -2,6 +2,22 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_need_no_installed_package():
+    """Fail if a task's code refers to a part of the library that doesn't travel with it."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def checked(pickler, value):
+        module = str(getattr(value, "__module__", ""))
+        assert module.startswith("coppice.llm") or not module.startswith("coppice"), value
+        return reduce(pickler, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.Pickler, "reducer_override", checked)
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -86,7 +86,7 @@ def test_gradients_match_finite_differences():
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, request, name):
     docs = frame(spark, odd_corpus()).withColumns({"score": F.lit("stale"), "kept": F.lit("mine")})
     scored = request.getfixturevalue(name).score(docs).collect()
-    assert ordered((row.doc_id, row.text, row.kept) for row in scored) == ordered((*row, "mine") for row in odd_corpus())
+    assert ordered(row[:3] for row in scored) == ordered((*row, "mine") for row in odd_corpus())
     by_text = {row.text or "": row.score for row in scored}
     assert all(0 <= row.score <= 1 and row.score == pytest.approx(by_text[row.text or ""]) for row in scored)
 
@@ -121,7 +121,8 @@ def test_held_out_recall_of_both_labels(spark, large_tables, query, label, folds
     rows = query(spark, large_tables).join(read_table(spark, large_tables, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     assert all(row.predicted == (row.score >= threshold) for row in rows)
-    recalls = [np.mean([row.predicted == mark for row in rows if row.held_out and row[label] == mark]) for mark in (0, 1)]
+    held_out = [row for row in rows if row.held_out]
+    recalls = [np.mean([row.predicted == mark for row in held_out if row[label] == mark]) for mark in (0, 1)]
     assert recalls[0] >= 0.98 and recalls[1] >= least_recall
 
 

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from coppice.llm import queries
 from coppice.llm.components import connected_components
 from coppice.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from coppice.sources.workspace import shared_root
 from tests.llm.support import edited, frame, jaccard_components, least_reachable, odd_corpus, ordered, prose
 
 
@@ -45,8 +47,11 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     assert ordered(row[:3] for row in kept.collect()) == ordered((*row, "id") for row in [rows[0], *rows[3:]])
 
 
-def test_an_empty_table_gives_no_rows(spark):
+def test_an_empty_table_gives_no_rows_and_only_the_result_stays_stored(spark):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.glob("coppice/*"))
     assert near_duplicates(frame(spark, [])).collect() == []
+    assert len(set(shared.glob("coppice/*")) - before) == 1
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 1_000])

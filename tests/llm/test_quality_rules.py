@@ -27,7 +27,8 @@ def test_a_fifth_of_outliers_cannot_mask_themselves_in_any_group(spark):
         shifts = np.concatenate([rng.multivariate_normal([0, 0], shape, 1_600), rng.normal([2.5, -2.5], 0.2, (400, 2))])
         rows += [(group, (centre + shift).tolist()) for shift in shifts]
         truth += [shift @ np.linalg.solve(shape, shift) for shift in shifts]
-    table = frame(spark, [(*row, draw) for draw, row in enumerate(rows)], "group string, vector array<double>, draw long")
+    numbered = [(*row, draw) for draw, row in enumerate(rows)]
+    table = frame(spark, numbered, "group string, vector array<double>, draw long")
 
     def distances(**options):
         return np.array([row.distance for row in robust_distances(table, [0.01] * 2, **options).sort("draw").collect()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm import queries
 from coppice.llm.blocks import Blocks
-from coppice.llm.count_min import CountMin
+from coppice.llm.count_min import count_keys, sketch_for
 from coppice.llm.substring_dedup import remove_repeated_windows
 from coppice.llm.text import hash_words, split_words
 from tests.llm.support import frame, odd_corpus, ordered, prose, removed_flags, spans_of, words_of
@@ -67,7 +67,7 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
     rows = [(key, prose(key, 400)) for key in range(60)]
     blocks = Blocks.cut(frame(spark, rows), "doc_id", "text", block_bytes=10_000)
-    sketch = CountMin.sized_for(blocks)
+    sketch = sketch_for(blocks)
 
     def keys_of(block):
         return hash_words(block.texts, split_words(block.texts))
@@ -75,7 +75,7 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
     def estimated(block, reply):
         return {"key": keys_of(block).view(np.int64), "estimate": sketch.estimates(keys_of(block), reply)}
 
-    occurrences = blocks.visit(estimated, "key long, estimate long", sketch.count(blocks, keys_of)).collect()
+    occurrences = blocks.visit(estimated, "key long, estimate long", count_keys(blocks, sketch, keys_of)).collect()
     counts = Counter(key for key, _ in occurrences)
     assert len(counts) == len({word for _, text in rows for word in text.split()}) == len(set(occurrences))
     assert all(estimate >= counts[key] for key, estimate in occurrences)

@@ -35,7 +35,8 @@ ODD_PAGES = [
 def expected(pages, min_bytes=0):
     for key, _, html in pages:
         payload = (html or "").encode()
-        last = max((other for other, _, same in pages if other is not None and (same or "") == (html or "")), default=key)
+        alike = [other for other, _, same in pages if other is not None and (same or "") == (html or "")]
+        last = max(alike, default=key)
         is_revisit = key != last and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield key, len(payload), digest, *(("revisit", last) if is_revisit else ("response", None)), None
