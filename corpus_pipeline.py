@@ -5,6 +5,8 @@ return its columns, whatever they are called. ``sf_dir`` is the folder whose ``d
 classifiers learn from. A null text counts as empty, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from coppice.llm import packing, queries
 from coppice.llm.frames import column, store
 from coppice.llm.jaccard_join import drop_near_duplicates
 from coppice.llm.substring_dedup import remove_repeated_windows
+from coppice.session import start_session
 from coppice.sources.tables import read_table
 
 
@@ -72,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Filter, deduplicate and pack the documents of a folder of tables."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    with start_session("corpus pipeline", {}) as spark:
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
