@@ -1,7 +1,8 @@
 """The corpus operators applied, with production settings, to whole tables in a folder of Parquet tables.
 
 Texts and token ids are reported as digests, so that two runs can be compared without storing either. Vocabulary
-files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
+files are read from the folder that the environment variable ``TOKENIZER_DIR`` names. The DuckDB statements say
+the same by brute force, for the tests.
 """
 
 import os
@@ -29,29 +30,6 @@ SEQUENCE_TOKENS = 4_096
 QUALITY_HOLDOUT = "crc32(string(doc_id)) % 5 <=> 0"
 TOXICITY_HOLDOUT = "crc32(string(doc_id)) % 3 <=> 1"
 
-QUALITY_COUNTS_SQL = r"""
-WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
-           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
-    FROM documents),
-placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
-phrases AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS phrase
-    FROM placed WINDOW later AS (PARTITION BY row_no ORDER BY place)),
-repeated AS (
-    SELECT row_no, place FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
-covered AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY row_no)
-SELECT doc_id, len(words) AS n_words,
-       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n, 0) AS n_repeat_words,
-       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split LEFT JOIN covered USING (row_no)
-"""
-
 
 def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
     """The quality classifier learnt from the folder's labels, except those held out."""
@@ -88,6 +66,30 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+QUALITY_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+phrases AS (
+    SELECT row_no, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS phrase
+    FROM placed WINDOW later AS (PARTITION BY row_no ORDER BY place)),
+repeated AS (
+    SELECT row_no, place FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
+covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (row_no)
+"""
+
+
 def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's links and component under a cosine of 0.93 or more within its label."""
     return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.93)
@@ -98,6 +100,26 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(_texts(spark, sf_dir), shingle_words=3, threshold=0.9)
 
 
+SHINGLE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT row_no, doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM split),
+shingles AS (
+    SELECT DISTINCT row_no, doc_id, concat_ws(' ', word, lead(word) OVER later, lead(word, 2) OVER later) AS shingle
+    FROM placed WINDOW later AS (PARTITION BY row_no ORDER BY place) QUALIFY place <= greatest(n - 3, 0)),
+sized AS (SELECT *, count(*) OVER (PARTITION BY row_no) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.row_no, b.row_no, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))),
+reached AS (SELECT doc_id, doc_id AS node FROM split UNION SELECT doc_id, other FROM reached JOIN links ON node = one)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE row_no = split.row_no) AS n_shingles,
+       (SELECT min(node) FROM reached WHERE doc_id = split.doc_id) AS component_id
+FROM split
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings that an earlier one has, and a digest of the rest."""
     return remove_repeated_bytes(_texts(spark, sf_dir), min_bytes=50).select(
@@ -109,6 +131,25 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+UNREPEATED_BYTES_SQL = """
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(hex(encode(text)), '..') AS bytes FROM documents),
+placed AS (SELECT row_no, doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place FROM split),
+windows AS (
+    SELECT *, string_agg(byte, '') OVER ahead AS content
+    FROM placed WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (SELECT *, len(content) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS late FROM windows),
+covered AS (
+    SELECT row_no, place, byte, bool_or(late) OVER (own ROWS 49 PRECEDING) IS TRUE AS removed,
+           bool_or(late) OVER (own ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) IS TRUE AS follows_removed
+    FROM judged WINDOW own AS (PARTITION BY row_no ORDER BY place))
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+       count(*) FILTER (removed AND NOT follows_removed) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM split LEFT JOIN covered USING (row_no) GROUP BY row_no, doc_id
+"""
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to 13-word windows that an earlier one has, and a digest of the other words."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
@@ -116,6 +157,24 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+UNREPEATED_WORDS_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT row_no, doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM split),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS content
+    FROM placed WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (SELECT *, place + 13 <= n AND doc_id > min(doc_id) OVER (PARTITION BY content) AS late FROM windows),
+covered AS (
+    SELECT row_no, place, word, bool_or(late) OVER behind IS TRUE AS removed
+    FROM judged WINDOW behind AS (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM split LEFT JOIN covered USING (row_no) GROUP BY row_no, doc_id
+"""
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count in the multilingual vocabulary, with digests of its ids and their decoding."""
     ranks = byte_bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken"))
@@ -140,6 +199,20 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH grouped AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+           max(page_id) OVER (PARTITION BY payload) AS response
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(list_transform(regexp_extract_all(bits, '.{5}'),
+           lambda five: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || five)::INT + 1]), '') AS payload_digest,
+       if(page_id IS DISTINCT FROM response, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', response, NULL) AS refers_to, NULL::VARCHAR AS problem
+FROM grouped
+"""
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
