@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coppice.llm.arrays import binary_array, heads, portions, raw_values
-from coppice.llm.frames import Columns, column, columns_except, record_batch, store, utf8
+from coppice.llm.frames import Columns, column, columns_except, record_batch, release_memory, store, utf8
 from coppice.llm.text import Texts
 from coppice.session import SHUFFLE_PARTITIONS
 
@@ -138,6 +138,7 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
 
 
 def _unpack(number: pa.Scalar, packed: pa.Scalar) -> Block:
+    release_memory()
     rows = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
     has_id = rows["id"].is_valid().to_numpy(zero_copy_only=False)
     return Block(number.as_py(), rows["id"].fill_null(0).to_numpy(), has_id, Texts.of(rows["text"]), rows["carried"])

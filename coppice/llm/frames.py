@@ -53,6 +53,11 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
+def release_memory() -> None:
+    """Hand back what Arrow keeps of earlier batches. Workers are reused, so it would add to every later peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and free the shuffle files that led to it.
 
@@ -105,6 +110,7 @@ def with_text_columns(
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
         for texts in batches:
+            release_memory()
             for portion in portions(pc.binary_length(texts).to_numpy(), portion_bytes):
                 yield record_batch(compute(texts[portion]), arrow_schema).to_struct_array()
 
