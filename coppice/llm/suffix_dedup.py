@@ -207,18 +207,22 @@ class _Steps:
         return np.diff(Texts.of(excerpts["text"]).offsets) - self.width + 1
 
     def _late_windows(self, excerpts: pa.RecordBatch) -> np.ndarray:
-        """For each window of the excerpts, whether one with a smaller id is equal to it."""
-        texts = Texts.of(excerpts["text"])
+        """For each window of the excerpts, whether one with a smaller id is equal to it. No text is sorted twice."""
         id_rank = np.unique(excerpts["id"].to_numpy(), return_inverse=True)[1].astype(np.int32)
-        id_at, late_at = np.repeat(id_rank, np.diff(texts.offsets)), np.zeros(len(texts.data), bool)
-        suffixes = ranges(texts.offsets[:-1], self._windows(excerpts))
-        sorter = SuffixSorter(texts.data)
+        copies, windows = find_copies(excerpts["text"], id_rank), self._windows(excerpts)
+        least = self._least_ids(Texts.of(excerpts["text"].take(copies.example)), copies.owner)
+        first = offsets_of(windows[copies.example])[copies.group]
+        return np.repeat(id_rank, windows) > least[ranges(first, windows)]
+
+    def _least_ids(self, texts: Texts, ids: np.ndarray) -> np.ndarray:
+        """For each window of the texts, the least id among its equal neighbours in their suffix array."""
+        lengths, sorter = np.diff(texts.offsets), SuffixSorter(texts.data)
+        id_at, suffixes = np.repeat(ids, lengths), ranges(texts.offsets[:-1], lengths - self.width + 1)
         # Buckets are split on their first 8 bytes, so equal windows are in the same one.
         for order in filter(len, sorter.buckets(suffixes)):
             first = np.flatnonzero(np.append(True, ~sorter.agree(order[:-1], order[1:], self.width)))
-            ids = id_at[order]
-            late_at[order] = ids > np.repeat(np.minimum.reduceat(ids, first), np.diff(first, append=len(order)))
-        return late_at[suffixes]
+            id_at[order] = np.repeat(np.minimum.reduceat(id_at[order], first), np.diff(first, append=len(order)))
+        return id_at[suffixes]
 
     def _report(self, shard: int, excerpts: pa.RecordBatch, late: np.ndarray) -> pa.RecordBatch:
         """Ranges of late windows for each block, by the numbers that the block gave them."""
