@@ -1,7 +1,9 @@
 """Tokenizing documents and packing them into training sequences without cutting those that fit."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +42,19 @@ def token_pieces(
     the ids as little-endian unsigned 32-bit integers. A null text is empty, which gives one piece with ``end_id``.
     Rows with null or repeated ids are documents like any other. Other columns are ignored.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. If that tokenizer splits at white space and drops
-    it, ``by_word`` gives the same ids several times faster by encoding each distinct word once.
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. If that tokenizer drops white space, and splits
+    there and between letters and punctuation, ``by_word`` gives the same ids several times faster by encoding each
+    distinct word once.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
     if Path(tokenizer_path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError("The tokenizer is too large to send to every task.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    unbuilt = SimpleNamespace(definition=Path(tokenizer_path).read_text("utf-8"), built=None)
+    shared = docs.sparkSession.sparkContext.broadcast(unbuilt)
 
     def start_task() -> Callable[[pa.Array], Columns]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memo = WordMemo(lambda words: _encode_together(tokenizer, words))
+        tokenizer, memo = _encoders(shared.value)
 
         def compute(texts: pa.Array) -> Columns:
             if by_word:
@@ -119,6 +120,16 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", joined.alias("token_bytes"), F.col("parts.offset").alias("offsets"))
 
 
+def _encoders(shared: SimpleNamespace) -> tuple[Tokenizer, WordMemo]:
+    """A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded."""
+    if shared.built is None:
+        tokenizer = Tokenizer.from_str(shared.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        shared.built = tokenizer, WordMemo(partial(_encode_together, tokenizer))
+    return shared.built
+
+
 def _hashable(df: DataFrame) -> list:
     return [column(name) for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
 

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word only once in a task."""
+"""Tokenizing each distinct word only once."""
 
 from collections.abc import Callable
 
@@ -14,6 +14,9 @@ MEMO_BYTES = 6 << 20
 MEMO_WORDS = 1_000_000
 WORDS_PER_CALL = 200
 
+# ASCII punctuation, except for the apostrophe of contractions and what the names of special tokens hold.
+MARKS = b'!"#$%&()*+,.:;=?@'
+
 TOKEN_LISTS = pa.list_(pa.int32())
 
 
@@ -21,8 +24,8 @@ class WordMemo:
     """Joins each text's token ids from those that ``encode_words`` gives for lists of words.
 
     A word includes the white space before it. The result is exact for any tokenizer that starts afresh wherever
-    ASCII white space follows another kind of character. Invalid UTF-8 is read as U+FFFD. The first ``MEMO_WORDS``
-    distinct words, among which are all frequent ones, are remembered.
+    ASCII white space follows another kind of character, or one of ``MARKS`` follows a letter. Invalid UTF-8 is read
+    as U+FFFD. The first ``MEMO_WORDS`` distinct words, among which are all frequent ones, are remembered.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
@@ -32,24 +35,30 @@ class WordMemo:
     def encode(self, texts: Texts) -> pa.Array:
         """A list of ids for each text."""
         cuts = _cuts(texts)
-        # Words are numbered as they first occur, so those that are remembered keep their numbers.
-        numbered = pc.dictionary_encode(pa.concat_arrays([self.words, binary_array(texts.data, cuts)]))
-        known, encoded = len(self.words), [self.ids]
-        for start in range(known, len(numbered.dictionary), WORDS_PER_CALL):
-            new = numbered.dictionary[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            encoded.append(self.encode_words([word.decode(errors="replace") for word in new]))
+        words = pc.dictionary_encode(binary_array(texts.data, cuts))
+        # Looking the memo up among these words, and not the reverse, keeps the hash table small.
+        met_as = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(words.dictionary), -1)
+        place[met_as[met_as >= 0]] = np.flatnonzero(met_as >= 0)
+        new, encoded = words.dictionary.filter(place < 0), [self.ids]
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        for start in range(0, len(new), WORDS_PER_CALL):
+            some = new[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            encoded.append(self.encode_words([word.decode(errors="replace") for word in some]))
         ids = pa.concat_arrays(encoded)
-        self.words, self.ids = numbered.dictionary[:MEMO_WORDS], ids[:MEMO_WORDS]
-        by_word = ids.take(numbered.indices[known:])
+        self.words, self.ids = pa.concat_arrays([self.words, new])[:MEMO_WORDS], ids[:MEMO_WORDS]
+        by_word = ids.take(place).take(words.indices)
         return list_array(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)])
 
 
 def _cuts(texts: Texts) -> np.ndarray:
     data = texts.data
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last, second_last = data[spaces - 1], data[spaces - 2]
-    # Printable ASCII and U+00C0 to U+07FF hold no white space. After other characters, not cutting is safe.
+    may_start = bytes(byte in b" \n" + MARKS for byte in range(256))
+    starts = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(may_start), bool)) + 2
+    last, second_last = data[starts - 1], data[starts - 2]
+    # The letters are a-z and U+00DF to U+00F6. After any other character beyond ASCII, not cutting is safe.
+    after_letter = (ord("a") <= last) & (last <= ord("z")) | (second_last == 0xC3) & (0x9F <= last) & (last <= 0xB6)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (ord(" ") < last) & (last < 0x80) | (0xC3 <= second_last) & (second_last < 0xE0) & (last >= 0x80)
+    is_cut[starts] = after_letter | (data[starts] <= ord(" ")) & (ord(" ") < last) & (last < 0x80)
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

@@ -64,7 +64,7 @@ def odd_corpus():
 
 def mixed_scripts():
     """Random texts of the characters on which tokenizers tend to differ."""
-    parts = [*" \n\t\r\x01\x1c\x85\xa0\u2003\u2028\u3000\u0301'.!7aZéàΣİß日🙂  "]
+    parts = [*" \n\t\r\x01\x1c\x85\xa0\u2003\u2028\u3000\u0301'.,!7aZéà÷ΣİßЖ日🙂  "]
     parts += ["'s", "'LL", "the", "<|endoftext|>"]
     rng = random.Random(0)
     return ["".join(rng.choices(parts, k=rng.randint(1, 80))) for _ in range(400)]
