@@ -1,13 +1,14 @@
 """Sending rows down trees that are too large to broadcast, by joining them to one level at a time."""
 
+import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import as_doubles
 from coppice.models.routing import BYTES_PER_NODE, PROBABILITY_TIE
-from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows
+from coppice.models.trees import NODE, TREE, TreeModels, is_leaf, node_rows, with_paths
 from coppice.operators.joins import salted_join
 from coppice.sources.workspace import checkpoint, materialize
 
@@ -34,16 +35,48 @@ def votes(models: TreeModels, df: DataFrame, staged: bool) -> DataFrame:
         F.array(*(F.avg(share).over(trees_so_far) for share in shares)).alias("mean"),
         F.lead("tree_no").over(trees_so_far).isNull().alias("is_last"),
     )
-    highest = F.array_max("mean")
-    is_tied = F.transform("probability", lambda share: share >= highest - PROBABILITY_TIE)
     entries = (
         means.where(F.lit(staged) | F.col("is_last"))
-        .withColumn("probability", F.when(highest.isNotNull(), F.col("mean")))
-        .withColumn("class_index", F.array_position(is_tied, True) - 1)
+        .withColumn("probability", F.when(F.array_max("mean").isNotNull(), F.col("mean")))
+        .withColumn("class_index", _likeliest("probability"))
     )
     return rows.join(entries.drop("mean", "is_last"), "_row")
 
 
+def contributions(models: TreeModels, df: DataFrame) -> DataFrame:
+    """One row per complete prepared input row and model, with the fields of ``routing.contributions``."""
+    rows = _identified(df)
+    nodes = models.nodes.withColumn("shares", F.transform("class_counts", lambda count: count / node_rows()))
+    trails = with_paths(nodes, ["slot", "shares"]).where(is_leaf()).select(*NODE, "shares", "path")
+    all_trees = Window.partitionBy("_row", "model_id")
+    mean = F.array(*(F.avg(F.col("shares")[index]).over(all_trees) for index in range(len(models.classes))))
+    root_to_leaf, trail = F.array_append("path.shares", F.col("shares")), F.col("trail")
+
+    def credit(slot: int) -> Column:
+        steps = F.transform("path.slot", lambda tested, at: (trail[at + 1] - trail[at]) * (tested == slot).cast("int"))
+        return F.avg(F.aggregate(steps, F.lit(0.0), operator.add))
+
+    entries = (
+        salted_join(_walk(models, rows), trails, NODE, ["_row"])
+        .withColumn("mean", mean)
+        .withColumn("class_index", _likeliest("mean"))
+        .withColumn("trail", F.transform(root_to_leaf, lambda shares: shares[F.col("class_index")]))
+        .groupBy("_row", "model_id", "class_index")
+        .agg(
+            F.avg(F.element_at(trail, -1)).alias("probability"),
+            F.avg(trail[0]).alias("base_probability"),
+            F.array(*map(credit, range(len(models.features.names)))).alias("credits"),
+        )
+    )
+    return rows.join(entries, "_row")
+
+
+def _likeliest(probability: str) -> Column:
+    """The position of the first class that ties with the most probable one."""
+    is_tied = F.transform(probability, lambda share: share >= F.array_max(probability) - PROBABILITY_TIE)
+    return F.array_position(is_tied, True) - 1
+
+
 def _identified(df: DataFrame) -> DataFrame:
     """Give every row an id ``_row`` that a retried task can't change."""
     return checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))

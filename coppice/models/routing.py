@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -27,6 +28,9 @@ def pack(nodes: pa.Table, class_count: int) -> SimpleNamespace:
 
     tree_base = np.cumsum(node_no == 0) << 32
     child_keys = np.stack([tree_base + nodes[side].to_numpy() for side in ("left_no", "right_no")], axis=1)
+    children = np.searchsorted(tree_base + node_no, child_keys)
+    parent = np.full(len(nodes), -1, np.int32)
+    parent[children[slot >= 0]] = np.flatnonzero(slot >= 0)[:, None]
     counts = pc.list_flatten(nodes["class_counts"]).to_numpy().reshape(len(nodes), class_count)
 
     # Each set test gets a row of ``goes_right``, with a column per code that its slot lists anywhere.
@@ -48,7 +52,8 @@ def pack(nodes: pa.Table, class_count: int) -> SimpleNamespace:
         node_no=node_no,
         slot=slot,
         threshold=nodes["threshold"].to_numpy(),
-        children=np.searchsorted(tree_base + node_no, child_keys.ravel()),
+        children=children.ravel(),
+        parent=parent,
         shares=counts / counts.sum(axis=1, keepdims=True),
         set_row=set_row,
         codes=codes,
@@ -82,6 +87,11 @@ def _leaf_positions(trees: SimpleNamespace, matrix: np.ndarray) -> Iterator[np.n
         yield reached
 
 
+def _likeliest(probability: np.ndarray) -> np.ndarray:
+    """Per row, the first class that ties with the most probable one."""
+    return (probability >= probability.max(axis=1, keepdims=True) - PROBABILITY_TIE).argmax(axis=1)
+
+
 def _lists(items: pa.Array, count: int, length: int, null: np.ndarray | None = None) -> pa.Array:
     """Cut an array into ``count`` lists of equal length."""
     offsets = pa.array(np.arange(count + 1) * length, pa.int32())
@@ -122,9 +132,7 @@ def votes(
         summed = trees.shares[positions] + (summed if tree_no else 0.0)
         if is_reported:
             mean = summed / (tree_no + 1)
-            highest = mean.max(axis=1, keepdims=True)
-            is_tied = mean >= highest - PROBABILITY_TIE
-            class_index[:, entry] = is_tied.argmax(axis=1)
+            class_index[:, entry] = _likeliest(mean)
             if with_probability:
                 probability[:, entry] = mean
             entry += 1
@@ -139,3 +147,43 @@ def votes(
         values = pa.array(probability.ravel())
         fields["probability"] = _lists(values, class_index.size, probability.shape[2], null=incomplete)
     return _lists(pa.record_batch(fields).to_struct_array(), *shape)
+
+
+def contributions(trees: SimpleNamespace, columns: tuple[pa.Array, ...]) -> pa.Array:
+    """Per row, a list of ``model_id, class_index, probability, base_probability`` and ``credits``, one for each slot.
+
+    The class is null if a feature is missing.
+    """
+    matrix = _matrix(columns)
+    model_ids, sizes = np.unique(trees.model_ids, return_counts=True)
+    shape = (len(matrix), len(model_ids))
+    class_index, probability, base = np.empty(shape, np.int32), np.empty(shape), np.empty(shape)
+    credits = np.empty((*shape, matrix.shape[1]))
+
+    every_tree = _leaf_positions(trees, matrix)
+    for entry, (model_id, size) in enumerate(zip(model_ids, sizes)):
+        reached = list(islice(every_tree, size))
+        mean = sum(trees.shares[positions] for positions in reached) / size
+        class_index[:, entry] = chosen = _likeliest(mean)
+        probability[:, entry] = mean[np.arange(len(matrix)), chosen]
+        base[:, entry] = trees.shares[trees.roots[trees.model_ids == model_id]].mean(axis=0)[chosen]
+        credits[:, entry] = sum(_credits(trees, positions, chosen, matrix.shape[1]) for positions in reached) / size
+
+    fields = {
+        "model_id": np.tile(model_ids, len(matrix)),
+        "class_index": pa.array(class_index.ravel(), mask=np.isnan(matrix).any(axis=1).repeat(shape[1])),
+        "probability": probability.ravel(),
+        "base_probability": base.ravel(),
+        "credits": _lists(pa.array(credits.ravel()), class_index.size, matrix.shape[1]),
+    }
+    return _lists(pa.record_batch(fields).to_struct_array(), *shape)
+
+
+def _credits(trees: SimpleNamespace, node: np.ndarray, class_index: np.ndarray, slots: int) -> np.ndarray:
+    """Climb from each row's leaf to the root, adding every step's change in its class's share to the tested slot."""
+    credits, rows = np.zeros((len(node), slots)), np.arange(len(node))
+    while (climbing := np.flatnonzero(trees.parent[node] >= 0)).size:
+        rows, child = rows[climbing], node[climbing]
+        node, chosen = trees.parent[child], class_index[rows]
+        credits[rows, trees.slot[node]] += trees.shares[child, chosen] - trees.shares[node, chosen]
+    return credits

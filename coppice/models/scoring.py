@@ -2,7 +2,7 @@
 
 Models that fit the broadcast limit are applied in the task that reads the rows, without a shuffle
 (``routing``). Larger ones stay a distributed table (``join_routing``). Both give the same answers.
-A row with a null or NaN feature keeps its place and gets a null result.
+A row with a null or NaN feature keeps its place and gets a null prediction.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,10 @@ from coppice.models import join_routing, routing
 from coppice.models.trees import TreeModels
 
 RESERVED_COLUMNS = {"model_id", "tree_no", "leaf_no", "num_trees", "class_index", "prediction", "probability"}
+EXPLANATION_COLUMNS = {"base_probability", "credits", "slot", "feature", "contribution"}
+
+# A smaller contribution is what rounding leaves of steps that cancel out.
+NEGLIGIBLE_CONTRIBUTION = 1e-9
 
 
 def predict(models: TreeModels, df: DataFrame) -> DataFrame:
@@ -53,6 +57,33 @@ def reach_leaves(models: TreeModels, df: DataFrame) -> DataFrame:
     return reached.selectExpr(*map(quoted, df.columns), "model_id", "tree_no", "leaf_no")
 
 
+def feature_contributions(models: TreeModels, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """How much each feature raises or lowers the predicted class's probability, for every complete row and model.
+
+    Each test on a row's paths credits its feature with the change in that class's share, and a ``contribution`` is
+    the mean credit over the trees. Added to ``base_probability``, the class's mean share in the roots, a row's
+    contributions give its ``probability``. Also returns the ``keep`` columns, ``model_id, feature, prediction``.
+    """
+    used = dict.fromkeys([*keep, *models.features.names])
+    narrow = models.features.prepare(df).selectExpr(*map(quoted, used))
+    prepared = _prepare(models, narrow, RESERVED_COLUMNS | EXPLANATION_COLUMNS)
+    if models.broadcast is None:
+        explained = join_routing.contributions(models, prepared)
+    else:
+        fields = "model_id bigint, class_index int, probability double, base_probability double, credits array<double>"
+        explained = _route_in_tasks(models, prepared, routing.contributions, fields).where("class_index IS NOT NULL")
+    credit = F.col("contribution")
+    return explained.select("*", F.posexplode("credits").alias("slot", "contribution")).select(
+        *map(quoted, keep),
+        "model_id",
+        models.feature_at(F.col("slot")).alias("feature"),
+        models.class_at(F.col("class_index")).alias("prediction"),
+        "probability",
+        "base_probability",
+        F.when(F.abs(credit) < NEGLIGIBLE_CONTRIBUTION, 0.0).otherwise(credit).alias("contribution"),
+    )
+
+
 def _vote(models: TreeModels, df: DataFrame, staged: bool, with_probability: bool) -> DataFrame:
     prepared = _prepare(models, df)
     if models.broadcast is None:
@@ -67,8 +98,8 @@ def _vote(models: TreeModels, df: DataFrame, staged: bool, with_probability: boo
     return predicted.selectExpr(*map(quoted, df.columns), *added)
 
 
-def _prepare(models: TreeModels, df: DataFrame) -> DataFrame:
-    if clashes := RESERVED_COLUMNS.intersection(df.columns):
+def _prepare(models: TreeModels, df: DataFrame, reserved: set[str] = RESERVED_COLUMNS) -> DataFrame:
+    if clashes := reserved.intersection(df.columns):
         raise ValueError(f"Drop or rename these columns before scoring: {sorted(clashes)}")
     return models.features.prepare(df)
 

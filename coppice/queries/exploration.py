@@ -20,6 +20,7 @@ from coppice.landcover import (
 from coppice.operators import classes, profile, screening
 from coppice.operators.ordering import preview
 from coppice.operators.reshape import collapse_one_hot, stack_one_hot
+from coppice.plans.monitoring import monthly_drift
 from coppice.queries import inputs, sql
 from coppice.sources.tables import read_table
 
@@ -230,3 +231,40 @@ gains AS (
 SELECT feature, impurity, threshold, gain, left_rows, right_rows
 FROM gains QUALIFY row_number() OVER (PARTITION BY feature, impurity ORDER BY threshold) = 1
 """
+
+
+def reading_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each month's readings still resemble the sound cells that models learn from, feature by feature."""
+    return monthly_drift(inputs.cells(spark, sf_dir), inputs.readings(spark, sf_dir))
+
+
+_FEATURE_VALUES = f"unnest({sql.DECODED_NAMES}) AS feature, unnest([{sql.MEASURES}, wilderness, soil]) AS value"
+
+READING_DRIFT_SQL = f"""
+WITH surveyed AS (
+    SELECT feature, value, count(*) AS n FROM (SELECT {_FEATURE_VALUES} FROM {sql.SOUND_CELLS}) GROUP BY ALL),
+measured AS (
+    SELECT date_trunc('month', measured_at)::DATE AS month, {_FEATURE_VALUES}
+    FROM (SELECT DISTINCT *, {sql.CODES} FROM new_readings)),
+counts AS (
+    SELECT month, feature, value, sum(cells) AS cells, sum(readings) AS readings, sum(gaps) AS gaps
+    FROM (SELECT month, feature, value, 0 AS cells, (value IS NOT NULL)::INT AS readings, (value IS NULL)::INT AS gaps
+          FROM measured
+          UNION ALL
+          SELECT month, feature, value, n, 0, 0
+          FROM surveyed JOIN (SELECT DISTINCT month, feature FROM measured) USING (feature))
+    GROUP BY ALL),
+shares AS (
+    SELECT *, feature IN ('wilderness', 'soil') AS is_code,
+           value NOT BETWEEN min(value) FILTER (cells > 0) OVER whole AND max(value) FILTER (cells > 0) OVER whole
+               AS is_outside,
+           sum(cells) OVER whole AS all_cells, nullif(sum(readings) OVER whole, 0) AS all_readings,
+           sum(cells) OVER so_far AS cells_so_far, sum(readings) OVER so_far AS readings_so_far
+    FROM counts
+    WINDOW whole AS (PARTITION BY month, feature), so_far AS (PARTITION BY month, feature ORDER BY value))
+SELECT month, feature, sum(readings)::BIGINT AS present, sum(gaps)::BIGINT AS missing,
+       sum(if(if(is_code, cells = 0, is_outside), readings, 0))::BIGINT AS unseen,
+       if(is_code, sum(abs(cells / all_cells - readings / all_readings)) / 2,
+          max(abs(cells_so_far / all_cells - readings_so_far / all_readings))) AS distance
+FROM shares WHERE all_cells > 0 GROUP BY month, feature, is_code
+"""

@@ -8,6 +8,7 @@ from coppice.models import diagnostics, scoring, structure
 from coppice.operators.classes import class_by_category
 from coppice.plans.holdout import sound_table
 from coppice.plans.mapping import classify_cells
+from coppice.plans.monitoring import explain_readings
 from coppice.queries import inputs, sql
 
 _READINGS_SQL = f"(SELECT DISTINCT reading_id AS id, *, {sql.CODES} FROM new_readings)"
@@ -141,6 +142,25 @@ WINDOW route AS (PARTITION BY model_id, id) QUALIFY left_no >= 0
 """
 
 
+def forest_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every complete reading, how much each feature moved the newest model's probability of its prediction."""
+    return explain_readings(inputs.saved_models(spark, sf_dir).newest(), inputs.readings(spark, sf_dir))
+
+
+FOREST_CONTRIBUTIONS_SQL = f"""{sql.votes(_READINGS_SQL)},
+steps AS (
+    SELECT id, prediction, probability[prediction] AS probability, num_trees, depth, slot,
+           class_counts[prediction] / list_sum(class_counts) AS share,
+           lead(share) OVER (PARTITION BY id, tree_no ORDER BY depth) - share AS credit
+    FROM visits JOIN newest_votes USING (id, model_id)),
+credits AS (
+    SELECT id AS reading_id, feature, prediction, probability, avg(share) FILTER (depth = 0) AS base_probability,
+           sum(if(slot = credited, credit, 0) / num_trees) AS contribution
+    FROM (SELECT *, unnest({sql.DECODED_NAMES}) AS feature, unnest(range(12)) AS credited FROM steps) GROUP BY ALL)
+SELECT * REPLACE (if(abs(contribution) < 1e-9, 0, contribution) AS contribution) FROM credits
+"""
+
+
 def forest_size_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the newest model's accuracy on the sound rows grows as its trees are added."""
     model = inputs.saved_models(spark, sf_dir).newest()

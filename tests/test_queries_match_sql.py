@@ -34,6 +34,7 @@ STATEMENTS = {
     exploration.measure_profile_by_class: exploration.MEASURE_PROFILE_BY_CLASS_SQL,
     exploration.class_by_measure_bins: exploration.CLASS_BY_MEASURE_BINS_SQL,
     exploration.best_split_per_feature: exploration.BEST_SPLIT_PER_FEATURE_SQL,
+    exploration.reading_drift: exploration.READING_DRIFT_SQL,
     evaluation.accuracy: evaluation.ACCURACY_SQL,
     evaluation.weighted_f1: evaluation.WEIGHTED_F1_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
@@ -51,6 +52,7 @@ STATEMENTS = {
     saved_models.model_summary: saved_models.MODEL_SUMMARY_SQL,
     saved_models.rule_coverage: saved_models.RULE_COVERAGE_SQL,
     saved_models.decision_paths: saved_models.DECISION_PATHS_SQL,
+    saved_models.forest_contributions: saved_models.FOREST_CONTRIBUTIONS_SQL,
     saved_models.forest_size_curve: saved_models.FOREST_SIZE_CURVE_SQL,
     saved_models.tree_depth_curve: saved_models.TREE_DEPTH_CURVE_SQL,
     saved_models.predicted_cover_by_tract: saved_models.PREDICTED_COVER_BY_TRACT_SQL,
