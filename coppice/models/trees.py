@@ -98,6 +98,18 @@ class TreeModels:
         }
         return cls(nodes.withColumns(tests), features, classes)
 
+    def to_table(self, classes: Sequence) -> DataFrame:
+        """The nodes as ``from_table`` takes them: without nulls, and with a count for each of ``classes``."""
+        if self.features.max_categories is not None or not set(self.classes) <= set(classes):
+            raise ValueError("Such a table tests only one-hot codes by sets, and lists every class of its models.")
+        counts = {value: F.col("class_counts")[index] for index, value in enumerate(self.classes)}
+        filled = {
+            "threshold": F.coalesce("threshold", F.lit(0.0)),
+            "left_codes": F.coalesce("left_codes", F.array()).cast("array<int>"),
+            "class_counts": F.array(*(counts.get(value, F.lit(0)) for value in classes)).cast("array<bigint>"),
+        }
+        return self.nodes.withColumns(filled)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModels":
         """Read what ``save`` wrote."""

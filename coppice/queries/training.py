@@ -20,7 +20,9 @@ from coppice.plans import experiments
 from coppice.plans.comparison import compare_classifiers
 from coppice.plans.holdout import CELL, Holdout, sound_table
 from coppice.plans.mapping import train_and_map
+from coppice.plans.promotion import MODEL_TABLE, challenge_saved_model
 from coppice.queries import inputs
+from coppice.sources.tables import read_table
 from coppice.sources.workspace import new_path
 
 EMBEDDING_SIZE = 64
@@ -130,6 +132,12 @@ def train_and_map_new_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mapped.select("cell_id", "reading_id", scored, "prediction", "confidence")
 
 
+def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test a new forest against the newest saved model, and publish a model table that has it only if it is better."""
+    saved_nodes = read_table(spark, sf_dir, MODEL_TABLE)
+    return challenge_saved_model(inputs.cells(spark, sf_dir), saved_nodes, new_path(spark, "retraining"))
+
+
 def forest_importance_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which features decide the cover in a forest of all sound rows, and how far its trees disagree."""
     cells = sound_table(inputs.cells(spark, sf_dir))
