@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.models.settings import DEFAULT_FOREST
 from coppice.models.trees import TreeModels
-from coppice.plans import comparison, experiments, exploration, loading, mapping, scaling, upkeep
+from coppice.plans import comparison, experiments, exploration, loading, mapping, monitoring, promotion, scaling, upkeep
 from coppice.plans.report import PREVIEW_ROWS, REPORT_FILE, publishing
 from coppice.plans.study import run_study
 from coppice.queries.catalog import all_queries
@@ -95,6 +95,22 @@ def classify(spark: SparkSession, readings: str, model: str, output: str) -> Non
     mapping.map_cover(TreeModels.load(spark, model).newest(), spark.read.parquet(readings), output)
 
 
+def explain(spark: SparkSession, readings: str, model: str, output: str) -> None:
+    """Say how much each feature adds to a saved model's prediction for every reading."""
+    monitoring.report_contributions(TreeModels.load(spark, model).newest(), spark.read.parquet(readings), output)
+
+
+def drift(spark: SparkSession, cells: str, readings: str, output: str) -> None:
+    """Measure how far each month's readings have moved from the labelled cells."""
+    monitoring.report_drift(spark.read.parquet(cells), spark.read.parquet(readings), output)
+
+
+def retrain(spark: SparkSession, cells: str, nodes: str, output: str, *, seed: int, max_memory_mb: int) -> None:
+    """Train a new forest, and add it to the saved models only if it beats the newest of them."""
+    forest = replace(DEFAULT_FOREST, max_memory_mb=max_memory_mb)
+    promotion.challenge_saved_model(spark.read.parquet(cells), spark.read.parquet(nodes), output, forest, seed)
+
+
 def sweep(spark: SparkSession, csv: str, output: str, *, at: Sequence[int]) -> None:
     """Time the study at several core counts, each in a Spark application of its own."""
     scaling.scaling_sweep(spark, csv, output, at)
@@ -132,7 +148,7 @@ def watch_cells(spark: SparkSession, cells: str, output: str, *, every: str | No
 
 JOBS = (
     *(study, explore, audit, load, sweep),
-    *(validate, merge, sample, tree, tune, compare, train_and_map, classify, query),
+    *(validate, merge, sample, tree, tune, compare, train_and_map, classify, explain, drift, retrain, query),
     *(watch_csv, watch_readings, watch_scores, watch_cells),
 )
 
@@ -156,6 +172,7 @@ ARGUMENTS = {
     "readings": {"help": "a Parquet table of unlabelled readings"},
     "scored": {"help": "a Parquet table of scored rows"},
     "model": {"help": "a model folder that another job has written"},
+    "nodes": {"help": "a Parquet table of saved models, one row per node; it isn't changed"},
     "tables": {"help": "a folder of tables such as cover_cells.parquet"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "output": {"help": "the folder for the results; nothing in it is overwritten"},

@@ -46,6 +46,7 @@ def test_core_limits_follow_the_kind_of_master():
         ("tune {table} {output} --search tuned_tree", "plans.experiments.run_search", TREE_SEARCH),
         ("compare {table} {output} --seed 7", "plans.comparison.compare_classifiers", 7),
         ("train-and-map {table} {table} {output} --seed 7", "plans.mapping.train_and_map", 7),
+        ("retrain {table} {table} {output} --seed 7", "plans.promotion.challenge_saved_model", 7),
         ("watch-csv {csv} {output} --every often", "streaming.ingest.start_csv_ingest", "often"),
         ("watch-scores {table} {output} --every often", "streaming.daily_accuracy.start_daily_accuracy", "often"),
         ("watch-cells {table} {output} --every often", "streaming.tract_progress.start_tract_progress", "often"),
