@@ -7,18 +7,22 @@
    product. A large cell is cut into chunks, and each *tile* of two chunks is a product of its own.
 4. A pair counts only in the first cell in which it meets, which a task can tell from the points' cell numbers. So
    tasks emit link counts and spanning forests, and the pairs never become rows.
+5. Points within half the threshold's angle of a common centre all link, by the triangle inequality. Such a *clique*
+   is sought in every crowded cell. Its inner links are counted from its size, and only other points are compared
+   with it, so a tight family of near copies costs linear work however large it is.
 
-Counting the direct links among n near copies takes n * n cosines. They are spread over tiles of bounded size.
+A looser family of n points still takes n * n cosines. They are spread over tiles of bounded size.
 """
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import list_array
@@ -30,6 +34,11 @@ from coppice.operators.joins import salted_join
 CHUNK_POINTS = 1_024
 # Keeps the lattice's scale finite when only equal directions are wanted.
 LEAST_RADIUS = 0.01
+# Keeps rounding from admitting a point to a clique. Those nearer to its rim are compared pair by pair.
+CLIQUE_MARGIN = 1e-9
+
+CELL = ["space", "cell"]
+FINDINGS = "point long, links long, first long, least long"
 
 
 @frees_its_steps
@@ -78,9 +87,11 @@ def near_duplicate_vectors(
     )
     points = store(points, "points")
 
-    tiles = _tiles(points, 1 + hashing.probes, chunk_points)
-    findings = "point long, links long, first long, least long"
-    found = store(map_groups(tiles, ["space", "cell", "tile"], findings, steps.link_tiles), "findings")
+    entries = store(_entries(points, 1 + hashing.probes), "entries")
+    cliques = store(_cliques(points, entries, threshold, chunk_points), "cliques")
+    tiles = _tiles(points, entries, cliques, chunk_points)
+    compared = store(map_groups(tiles, [*CELL, "tile"], FINDINGS, steps.link_tiles), "findings")
+    found = compared.unionByName(cliques.drop("clique"))
 
     gained = found.groupBy("point").agg(F.sum("links").alias("links"))
     totals = points.join(gained, "point", "left").selectExpr("digest", "first", "weight - 1 + nvl(links, 0) AS links")
@@ -96,23 +107,81 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(points: DataFrame, cells_per_table: int, chunk_points: int) -> DataFrame:
-    """Every point with its vector, once for each tile of each cell in which it can meet another."""
+def _entries(points: DataFrame, cells_per_table: int) -> DataFrame:
+    """Every point once for each cell in which it can meet another, with the number of ``points`` there."""
     entries = points.select("point", "space", F.posexplode("cells").alias("slot", "cell"))
-    sizes = entries.groupBy("space", "cell").agg(
+    sizes = entries.groupBy(*CELL).agg(
         F.count("*").alias("points"), F.count_if(F.col("slot") % cells_per_table == 0).alias("homes")
     )
-    busy = sizes.where("points > 1 AND homes > 0").select(
-        "space", "cell", F.ceil(F.col("points") / chunk_points).alias("chunks")
+    return salted_join(entries, sizes.where("points > 1 AND homes > 0").drop("homes"), CELL, ["point"])
+
+
+def _crowds(entries: DataFrame) -> DataFrame:
+    """One ``crowd`` for each point, such that a family spread over many overlapping cells stays together.
+
+    Every point picks its fullest cell, and then follows the commonest pick among all points of that cell.
+    """
+    named = entries.select("point", "points", F.struct(*CELL).alias("place"))
+    picks = named.groupBy("point").agg(F.max_by("place", F.struct("points", "place")).alias("pick"))
+    votes = named.join(picks, "point").groupBy("place", "pick").count()
+    winners = votes.groupBy("place").agg(F.max_by("pick", F.struct("count", "pick"))).toDF("pick", "crowd")
+    return salted_join(picks, winners, ["pick"], ["point"]).drop("pick")
+
+
+def _cliques(points: DataFrame, entries: DataFrame, threshold: float, chunk_points: int) -> DataFrame:
+    """The ``FINDINGS`` within every clique larger than a chunk, and the ``clique``, named after its least point."""
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, operator.mul), F.lit(0.0), operator.add)
+
+    unit = F.arrow_udf(lambda vectors: list_array(*_unit_vectors(vectors)), "array<double>")("vector").alias("unit")
+    crowded = points.join(_crowds(entries.where(F.col("points") > chunk_points)), "point")
+    crowded = store(crowded.select("point", "crowd", "first", "weight", unit), "crowds")
+    axes = crowded.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos").agg(F.sum("col").alias("total"))
+    centres = axes.groupBy("crowd").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+
+    least_cosine = math.sqrt((1 + threshold) / 2) + CLIQUE_MARGIN
+    is_inside = dot("unit", "centre") > least_cosine * F.sqrt(dot("centre", "centre"))
+    members = salted_join(crowded, centres, ["crowd"], ["point"]).where(is_inside).drop("unit", "centre")
+    members = store(members, "clique-members")
+    totals = members.groupBy("crowd").agg(
+        F.count("*").alias("points"),
+        F.sum("weight").alias("total"),
+        F.min("point").alias("clique"),
+        F.min("first").alias("least"),
+    )
+    large = salted_join(members, totals.where(F.col("points") > chunk_points), ["crowd"], ["point"])
+    return large.selectExpr("point", "total - weight AS links", "first", "least", "clique")
+
+
+def _tiles(points: DataFrame, entries: DataFrame, cliques: DataFrame, chunk_points: int) -> DataFrame:
+    """Every entry with its vector, once for each of its tiles. A point outside all cliques is a clique of its own.
+
+    A cell's largest clique is its *main* part. Its chunks come last, and share tiles only with those of the strays.
+    """
+    marked = entries.join(cliques.select("point", "clique"), "point", "left")
+    parts = marked.where("clique IS NOT NULL").groupBy(*CELL, "clique").count()
+    mains = parts.groupBy(*CELL).agg(F.max(F.struct("count", "clique")).alias("main"))
+
+    is_main, main_points = F.col("clique") == F.col("main.clique"), F.zeroifnull("main.count")
+    main_chunks, strays = F.ceil(main_points / chunk_points), F.ceil((F.col("points") - main_points) / chunk_points)
+    draw = F.xxhash64("point")
+    placed = salted_join(marked, mains, CELL, ["point"], "left").select(
+        *CELL,
+        "point",
+        "slot",
+        F.coalesce("clique", "point").alias("clique"),
+        (strays + main_chunks).alias("chunks"),
+        F.when(is_main, strays + F.pmod(draw, main_chunks)).otherwise(F.pmod(draw, strays)).alias("chunk"),
+        F.when(is_main, strays).otherwise(strays + main_chunks).alias("partners"),
     )
     return (
-        salted_join(entries, busy, ["space", "cell"], ["point"])
+        placed.where("partners > 0")
         .join(points.select("point", "first", "weight", "vector", "cells"), "point")
-        .withColumn("chunk", F.pmod(F.xxhash64("point"), F.col("chunks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumn("tile", F.expr("least(chunk, partner) * chunks + greatest(chunk, partner)"))
         .withColumn("side", F.expr("tinyint(sign(chunk - partner))"))
-        .drop("chunk", "chunks", "partner")
+        .drop("chunk", "chunks", "partner", "partners")
     )
 
 
@@ -145,12 +214,13 @@ class _Steps:
         cells = rows["cells"].flatten().to_numpy().reshape(len(rows), self.hashing.tables, -1)
         table, probe = np.divmod(rows["slot"].to_numpy(), cells.shape[2])
         side, weight, first, cell = (rows[name].to_numpy() for name in ("side", "weight", "first", "cell"))
+        clique = rows["clique"].to_numpy()
 
         links, least = np.zeros(len(rows), np.int64), first.copy()
         for start, end in pairwise(bounds):
             size, tile = end - start, slice(start, end)
             units = values[offsets[start] : offsets[end]].reshape(size, -1)
-            one, other = self._similar_pairs(units, side[tile], probe[tile] == 0)
+            one, other = self._similar_pairs(units, side[tile], probe[tile] == 0, clique[tile])
             if len(one):
                 one, other = _first_meetings(one, other, cells[tile], table[start], cell[start])
             if len(one):
@@ -161,9 +231,12 @@ class _Steps:
         found = {"point": rows["point"].to_numpy(), "links": links, "first": first, "least": least}
         return {name: values[links > 0] for name, values in found.items()}
 
-    def _similar_pairs(self, units: np.ndarray, side: np.ndarray, is_home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _similar_pairs(
+        self, units: np.ndarray, side: np.ndarray, is_home: np.ndarray, clique: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         wanted = (units[left] @ units[right].T >= self.threshold) & (is_home[left, None] | is_home[right])
+        wanted &= clique[left, None] != clique[right]
         if side[0] == 0:
             wanted &= left[:, None] < right
         one, other = np.nonzero(wanted)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.llm import queries
+from coppice.llm import embedding_dedup, queries
 from coppice.llm.embedding_dedup import near_duplicate_vectors
 from coppice.llm.lattice import ROOTS, LatticeHash, nearest_points
 from coppice.sources.tables import read_table
@@ -60,6 +60,24 @@ def test_every_pair_that_meets_counts_exactly_once(spark, chunk_points):
     assert sum(row.n_links for row in found) >= 0.98 * sum(row[1] for row in brute_force(rows))
 
 
+def test_a_tight_family_is_counted_exactly_without_comparing_its_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    cosines = np.repeat([[0.995], [0.975]], [1_500, 3], axis=0)
+    family = turned(rng, np.repeat(unit(rng.normal(size=(1, 32))), len(cosines), axis=0), cosines)
+    vectors = np.concatenate([family, family[::50], rng.normal(size=(100, 32))])
+    rows = [(int(key), vector.tolist(), 0) for key, vector in zip(rng.permutation(9_999), vectors)]
+    compare, tiled = embedding_dedup.map_groups, []
+
+    def counting(tiles, *arguments):
+        tiled.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS), chunk_points=32).collect()
+    assert ordered(found) == ordered(brute_force(rows))
+    assert sum(tiled) <= len(rows) * LatticeHash.tables * (1 + LatticeHash.probes)
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(key, vector, 0) for key, vector in enumerate(lonely * 2, 100)]
