@@ -85,7 +85,11 @@ def model_params(fits: Sequence[Fit], partitions: int) -> dict[str, object]:
 
 
 def node_table(saved: DataFrame, classes: Sequence, features: Sequence[str], index: CategoryIndex) -> DataFrame:
-    """Bring saved nodes with a ``model_id`` into ``NODE_SCHEMA``, turning category numbers back into values."""
+    """Bring saved nodes with a ``model_id`` into ``NODE_SCHEMA``, turning category numbers back into values.
+
+    The bootstrap of a tiny table may draw no row at all. Such a tree abstains, by counting every class once.
+    """
+    counts = F.slice("impurityStats", 1, len(classes)).cast("array<bigint>")
     slot, test = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
     tests_set = F.col("split.numCategories") > 0
     values = constant([index.values.get(name, []) for name in features], "array<array<double>>")
@@ -100,5 +104,5 @@ def node_table(saved: DataFrame, classes: Sequence, features: Sequence[str], ind
         F.when(~tests_set, F.get(test, 0)).alias("threshold"),
         F.when(tests_set, left_codes).alias("left_codes"),
         F.greatest("gain", F.lit(0.0)).alias("gain"),
-        F.slice("impurityStats", 1, len(classes)).cast("array<bigint>").alias("class_counts"),
+        F.when(F.array_max(counts) > 0, counts).otherwise(F.array_repeat(F.lit(1), len(classes))).alias("class_counts"),
     )

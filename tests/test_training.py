@@ -144,3 +144,11 @@ def test_the_reported_settings_are_those_of_the_fits(plants):
     assert (several["numTrees"], several["fitTrees"], several["fitSeeds"]) == (3, [2, 1], [7, 7 + (2 << 32)])
     assert (several["maxMemoryInMB"], several["numPartitions"], several["featureSubsetStrategy"]) == (9_000, 2, "sqrt")
     assert (single["numTrees"], single["bootstrap"], single["featureSubsetStrategy"]) == (1, False, "all")
+
+
+def test_a_tree_whose_bootstrap_drew_no_row_abstains(spark):
+    two_rows = spark.sql("FROM VALUES (1, 1), (2, 2) AS plants(height, kind)")
+    forest = training.fit_forest(two_rows, "kind", FeatureSet(["height"]), num_trees=20, trees_per_fit=20)
+    assert dict(forest.nodes.dtypes)["class_counts"] == "array<bigint>"
+    totals = [sum(row.probability) for row in scoring.predict_proba(forest, two_rows).collect()]
+    assert totals == pytest.approx([1, 1])
