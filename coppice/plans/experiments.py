@@ -16,6 +16,7 @@ from coppice.models.training import fit_tree
 from coppice.models.trees import TreeModels
 from coppice.models.tuning import Search, tune, tuning_report
 from coppice.operators.categories import MAX_CATEGORIES
+from coppice.operators.columns import assemble_features
 from coppice.operators.metrics import confusion_matrix, weighted_f1
 from coppice.operators.sampling import ROW_TAG
 from coppice.plans.holdout import Holdout
@@ -76,6 +77,8 @@ def simple_tree_stage(holdout: Holdout, report: Report, seed: int) -> DataFrame:
     confusion matrix, and the tree's ``accuracy`` and ``weighted_f1``.
     """
     folder = f"{report.folder}/simple_tree"
+    vectors = assemble_features(holdout.train, RAW_FEATURES.names)
+    report.table("Feature vectors", vectors.select("features"), PREVIEW_ROWS)
     tree = fit_tree(holdout.train, LABEL, RAW_FEATURES, seed)
     publish_model(tree, report, f"{folder}/model")
     most_nodes = 2 ** (DEFAULT_TREE.max_depth + 1)
