@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import cut, offsets_of, portions, raw_values
-from coppice.llm.frames import Columns, column, with_text_columns
+from coppice.llm.frames import Columns, column, once_per_worker, with_text_columns
 from coppice.llm.text import Texts
 from coppice.llm.transducer import SINGLE_BYTES, Transducer, Utf8Stream
 from coppice.llm.word_memo import MEMO_BYTES, TOKEN_LISTS, WordMemo
@@ -39,17 +39,10 @@ def encode(
     Lower ids merge first, within each match of ``SPLIT_PATTERN``. There are no special tokens. A null text is
     empty and has no ids. Every row gives one row, and the new columns replace any of the same names.
     """
-    vocabulary = _broadcast(docs, ranks)
+    coders = once_per_worker(docs.sparkSession, lambda known: (_encoder(known), _decoder(known)), _checked(ranks))
 
     def start_task() -> Callable[[pa.Array], Columns]:
-        encode_piece, split = Transducer(vocabulary.value).encode, regex.compile(SPLIT_PATTERN).findall
-        decode_lists = _decoder(vocabulary.value)
-
-        def encode_words(words: list[str]) -> pa.Array:
-            ids = [[token for piece in split(word) for token in encode_piece(piece.encode())] for word in words]
-            return pa.array(ids, TOKEN_LISTS)
-
-        memo = WordMemo(encode_words)
+        memo, decode_lists = coders()
 
         def compute(texts: pa.Array) -> Columns:
             ids = memo.encode(Texts.of(texts))
@@ -66,20 +59,30 @@ def decode(df: DataFrame, ranks: Mapping[bytes, int], *, ids_column: str = "toke
 
     Null and unknown ids, and bytes that aren't valid UTF-8, become U+FFFD.
     """
-    vocabulary = _broadcast(df, ranks)
+    decoder = once_per_worker(df.sparkSession, _decoder, _checked(ranks))
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_decoder(vocabulary.value), batches)
+        yield from map(decoder(), batches)
 
     return df.withColumn("decoded", F.arrow_udf(decoded, "string")(column(ids_column).cast("array<long>")))
 
 
-def _broadcast(df: DataFrame, ranks: Mapping[bytes, int]):
+def _checked(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
     if not all(byte in ranks for byte in SINGLE_BYTES):
         raise ValueError("A byte-level vocabulary has a token for every single byte.")
     if sum(map(len, ranks)) + 8 * max(ranks.values()) > MAX_VOCABULARY_BYTES:
         raise ValueError("The vocabulary is too large to send to every task.")
-    return df.sparkSession.sparkContext.broadcast(dict(ranks))
+    return dict(ranks)
+
+
+def _encoder(ranks: Mapping[bytes, int]) -> WordMemo:
+    encode_piece, split = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN).findall
+
+    def encode_words(words: list[str]) -> pa.Array:
+        ids = [[token for piece in split(word) for token in encode_piece(piece.encode())] for word in words]
+        return pa.array(ids, TOKEN_LISTS)
+
+    return WordMemo(encode_words)
 
 
 def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextvars import ContextVar, copy_context
 from functools import wraps
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from coppice.sources.filesystem import OwnFolders
 from coppice.sources.workspace import materialize, new_path, write_table
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
+Built = TypeVar("Built")
 
 PORTION_BYTES = 1 << 19
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -92,6 +94,21 @@ def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFra
     return run
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[Any], Built], source: Any) -> Callable[[], Built]:
+    """Broadcast ``source``, whose size the caller has checked, and let tasks ask for ``build(source)``.
+
+    A Python worker keeps a broadcast value from task to task, and with it what was built and has been learnt since.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        if "built" not in (held := shared.value):
+            held["built"] = build(held["source"])
+        return held["built"]
+
+    return built
+
+
 def with_text_columns(
     df: DataFrame,
     text_column: str,

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer
 
 from coppice.llm.arrays import binary_array, cut, list_array, offsets_of
 from coppice.llm.byte_bpe import MAX_VOCABULARY_BYTES
-from coppice.llm.frames import PORTION_BYTES, Columns, column, columns_except, store, with_text_columns
+from coppice.llm.frames import PORTION_BYTES, Columns, column, columns_except, once_per_worker, store, with_text_columns
 from coppice.llm.packing_plan import Pattern, plan_sequences
 from coppice.llm.text import Texts
 from coppice.llm.word_memo import MEMO_BYTES, TOKEN_LISTS, WordMemo
@@ -50,11 +49,10 @@ def token_pieces(
         raise ValueError("A sequence holds at least one token.")
     if Path(tokenizer_path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError("The tokenizer is too large to send to every task.")
-    unbuilt = SimpleNamespace(definition=Path(tokenizer_path).read_text("utf-8"), built=None)
-    shared = docs.sparkSession.sparkContext.broadcast(unbuilt)
+    encoders = once_per_worker(docs.sparkSession, _encoders, Path(tokenizer_path).read_text("utf-8"))
 
     def start_task() -> Callable[[pa.Array], Columns]:
-        tokenizer, memo = _encoders(shared.value)
+        tokenizer, memo = encoders()
 
         def compute(texts: pa.Array) -> Columns:
             if by_word:
@@ -120,14 +118,11 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", joined.alias("token_bytes"), F.col("parts.offset").alias("offsets"))
 
 
-def _encoders(shared: SimpleNamespace) -> tuple[Tokenizer, WordMemo]:
-    """A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded."""
-    if shared.built is None:
-        tokenizer = Tokenizer.from_str(shared.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        shared.built = tokenizer, WordMemo(partial(_encode_together, tokenizer))
-    return shared.built
+def _encoders(definition: str) -> tuple[Tokenizer, WordMemo]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, WordMemo(partial(_encode_together, tokenizer))
 
 
 def _hashable(df: DataFrame) -> list:
