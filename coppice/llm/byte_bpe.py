@@ -7,9 +7,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from coppice.llm.arrays import cut, offsets_of, portions, raw_values
 from coppice.llm.frames import Columns, column, once_per_worker, with_text_columns
@@ -76,10 +77,11 @@ def _checked(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
 
 
 def _encoder(ranks: Mapping[bytes, int]) -> WordMemo:
-    encode_piece, split = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN).findall
+    # This engine has tiktoken's Unicode tables. One with newer tables would split recently added letters differently.
+    encode_piece, split = Transducer(ranks).encode, Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def encode_words(words: list[str]) -> pa.Array:
-        ids = [[token for piece in split(word) for token in encode_piece(piece.encode())] for word in words]
+        ids = [[token for piece, _ in split(word) for token in encode_piece(piece.encode())] for word in words]
         return pa.array(ids, TOKEN_LISTS)
 
     return WordMemo(encode_words)

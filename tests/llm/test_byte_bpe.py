@@ -32,6 +32,14 @@ def test_odd_rows_match_the_library_and_decode_to_themselves(spark, ranks):
     assert ordered(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()) == ordered(wanted)
 
 
+def test_letters_and_digits_of_every_script_are_split_as_the_library_does(spark, ranks):
+    # The contraction is one piece after a letter or digit, and two after any other sign.
+    codes = [*range(0, 0xD800, 5), *range(0xE000, 0x20000, 5), *range(0x20000, 0x40000, 101)]
+    texts = [" ".join(f"{chr(code)}'s" for code in codes[first : first + 100]) for first in range(0, len(codes), 100)]
+    encoded = byte_bpe.encode(frame(spark, list(enumerate(texts))), ranks).select("doc_id", "token_ids")
+    assert dict(encoded.collect()) == dict(enumerate(map(library_encoder(ranks).encode_ordinary, texts)))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_transducer_is_exact_for_any_merge_table_and_a_tiny_cache(seed):
     rng, tokens = random.Random(seed), [b"a", b"b", b"c"]
