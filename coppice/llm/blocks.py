@@ -46,6 +46,7 @@ class Blocks:
 
     table: DataFrame
     carried: StructType
+    count: int
     text_bytes: int
     block_bytes: int
 
@@ -59,8 +60,8 @@ class Blocks:
         )
         packed = rows.mapInArrow(lambda batches: _pack(batches, block_bytes), "text_bytes long, rows binary")
         table = store(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        text_bytes = table.agg(F.sum("text_bytes")).first()[0] or 0
-        return cls(table.select("block", "rows"), rows.schema["carried"].dataType, text_bytes, block_bytes)
+        count, text_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
+        return cls(table.select("block", "rows"), rows.schema["carried"].dataType, count, text_bytes, block_bytes)
 
     def shard_count(self, blocks_per_shard: int) -> int:
         """Enough shards that each gets the keys of that many blocks' worth of text, and every task gets work."""

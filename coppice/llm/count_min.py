@@ -4,6 +4,9 @@ A sketch small enough to broadcast fills up after a few gigabytes of text and th
 This one is split by key into shards. Every block sketches its own keys in sparse form: a 32-bit address,
 which fixes one counter in each row of a shard, and the amount to add there. Each shard adds up the blocks'
 sketches and reports back, for every address, the least of its counters.
+
+A key that is in every block would bring its shard a parcel from each. So where blocks are too many for one task,
+*relays* first pool the sketches of some of them, ask in their stead, and hand the answers back.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coppice.llm.arrays import binary_array, raw_values, tally
 from coppice.llm.blocks import PARCELS, PARCELS_ARROW, Block, Blocks, parcels
@@ -20,10 +24,14 @@ from coppice.llm.frames import Columns, store
 SATURATED = 65_535
 
 BLOCKS_PER_SHARD = 4
+# The parcels of this many senders take some 10 MB besides their keys.
+SENDERS_PER_TASK = 250_000
 COUNTERS_PER_ADDRESS = 3
 # Odd multipliers of the multiply-shift hash of each row of counters.
 ROW_HASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 
+SKETCHES = f"{PARCELS}, amounts binary"
+
 
 @dataclass(frozen=True)
 class CountMin:
@@ -56,8 +64,38 @@ def sketch_for(blocks: Blocks) -> CountMin:
 
 def count_keys(blocks: Blocks, sketch: CountMin, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
     """Sketch every block's keys, merge the sketches, and store the replies that ``CountMin.estimates`` reads."""
-    sketches = blocks.visit(lambda block: sketch.of_block(block.number, keys_of(block)), f"{PARCELS}, amounts binary")
-    return store(sketches.groupBy("shard").applyInArrow(_merge, PARCELS), "estimates")
+    sketches = blocks.visit(lambda block: sketch.of_block(block.number, keys_of(block)), SKETCHES)
+    return _replies(sketches, blocks.count)
+
+
+def _replies(sketches: DataFrame, senders: int) -> DataFrame:
+    """A parcel of estimates for every parcel of addresses. To the next level, a relay is a block like any other."""
+    if senders <= SENDERS_PER_TASK:
+        return store(sketches.groupBy("shard").applyInArrow(_merge, PARCELS), "estimates")
+    relays = -(-senders // SENDERS_PER_TASK)
+    relayed = store(sketches.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))), "sketches")
+    asked = relayed.groupBy("relay", "shard")
+    answered = _replies(asked.applyInArrow(_pool, SKETCHES), relays).groupBy("block", "shard")
+    return store(asked.cogroup(answered).applyInArrow(_hand_back, PARCELS), "estimates")
+
+
+def _pool(sketches: pa.Table) -> pa.Table:
+    addresses, place = np.unique(raw_values(sketches["parcel"], np.uint32)[0], return_inverse=True)
+    amounts = np.minimum(np.bincount(place, raw_values(sketches["amounts"], np.uint16)[0]), SATURATED)
+    return pa.table(
+        {
+            "block": sketches["relay"][:1],
+            "shard": sketches["shard"][:1],
+            "parcel": [addresses.tobytes()],
+            "amounts": [amounts.astype(np.uint16).tobytes()],
+        }
+    )
+
+
+def _hand_back(sketches: pa.Table, answer: pa.Table) -> pa.Table:
+    addresses, offsets = raw_values(sketches["parcel"], np.uint32)
+    estimates = raw_values(answer["parcel"], np.uint16)[0]
+    return _reply(sketches, estimates[np.unique(addresses, return_inverse=True)[1]], offsets)
 
 
 def _merge(sketches: pa.Table) -> pa.Table:
@@ -71,5 +109,9 @@ def _merge(sketches: pa.Table) -> pa.Table:
         counters = np.zeros(1 << bits, np.float32)
         np.add.at(counters, cells, amounts)
         np.minimum(least, counters[cells], out=least)
-    reply = [sketches["block"], sketches["shard"], binary_array(least.astype(np.uint16), offsets)]
+    return _reply(sketches, least.astype(np.uint16), offsets)
+
+
+def _reply(sketches: pa.Table, estimates: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    reply = [sketches["block"], sketches["shard"], binary_array(estimates, offsets)]
     return pa.table(reply, PARCELS_ARROW.names).cast(PARCELS_ARROW)

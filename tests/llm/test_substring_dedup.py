@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.llm import queries
+from coppice.llm import count_min, queries
 from coppice.llm.blocks import Blocks
 from coppice.llm.count_min import count_keys, sketch_for
 from coppice.llm.substring_dedup import remove_repeated_windows
@@ -64,8 +64,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_windows(frame(spark, [])).collect() == []
 
 
-def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
-    rows = [(key, prose(key, 400)) for key in range(60)]
+def estimated_words(spark, rows):
     blocks = Blocks.cut(frame(spark, rows), "doc_id", "text", block_bytes=10_000)
     sketch = sketch_for(blocks)
 
@@ -75,13 +74,33 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
     def estimated(block, reply):
         return {"key": keys_of(block).view(np.int64), "estimate": sketch.estimates(keys_of(block), reply)}
 
-    occurrences = blocks.visit(estimated, "key long, estimate long", count_keys(blocks, sketch, keys_of)).collect()
+    return blocks.visit(estimated, "key long, estimate long", count_keys(blocks, sketch, keys_of))
+
+
+@pytest.mark.parametrize("senders_per_task", [count_min.SENDERS_PER_TASK, 3])
+def test_the_sketch_never_underestimates_and_seldom_overestimates(spark, monkeypatch, senders_per_task):
+    monkeypatch.setattr(count_min, "SENDERS_PER_TASK", senders_per_task)
+    rows = [(key, prose(key, 400)) for key in range(60)]
+    occurrences = estimated_words(spark, rows).collect()
     counts = Counter(key for key, _ in occurrences)
     assert len(counts) == len({word for _, text in rows for word in text.split()}) == len(set(occurrences))
     assert all(estimate >= counts[key] for key, estimate in occurrences)
     assert np.mean([estimate > 1 for key, estimate in occurrences if counts[key] == 1]) < 0.05
 
 
+def test_counts_pooled_by_relays_saturate_instead_of_wrapping_around(spark, monkeypatch):
+    monkeypatch.setattr(count_min, "SENDERS_PER_TASK", 4)
+    rows = [(key, "a " * 2**15 + "b") for key in range(8)]
+    estimates = estimated_words(spark, rows).select("estimate").distinct().collect()
+    assert sorted(row.estimate for row in estimates) == [8, count_min.SATURATED]
+
+
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(count_min, "SENDERS_PER_TASK", 8)
+    result = remove_repeated_windows(frame(spark, odd_corpus()), 5, block_bytes=2_000)
+    assert ordered(found(result)) == ordered(expected(odd_corpus(), 5))
+
+
 def test_the_query_digests_the_kept_words(spark, small_tables, given_documents):
     wanted = [
         (key, count, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
