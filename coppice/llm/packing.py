@@ -1,5 +1,6 @@
 """Tokenizing documents and packing them into training sequences without cutting those that fit."""
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from coppice.functions.values import constant
 from coppice.llm.arrays import binary_array, cut, list_array, offsets_of
 from coppice.llm.byte_bpe import MAX_VOCABULARY_BYTES
 from coppice.llm.frames import PORTION_BYTES, Columns, column, columns_except, once_per_worker, store, with_text_columns
@@ -20,7 +22,8 @@ from coppice.sources.tables import small_table
 
 # A control character that is a word of its own between spaces, and that texts seldom hold.
 WORD_MARK = "\x01"
-SHARES_PER_LENGTH = 4_096
+# The n pieces of a length make this many times sqrt(n) shares. Ten billion make 800,000 shares of 12,500.
+SHARES_PER_ROOT = 8
 
 SLOTS = "length long, first_rank long, end_rank long, first_sequence long, copies long, first_offset long"
 
@@ -86,16 +89,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     The whole corpus is planned at once, from at most ``capacity`` counts (``packing_plan``). The n-th piece of a
     length then takes the plan's n-th slot for it. To number the pieces, each length is dealt into shares by the
-    rows' hash, so one length may hold most of the corpus, and the result doesn't depend on the rows' layout.
+    rows' hash, and a commoner one into more. So one length may hold most of the corpus, and the result doesn't
+    depend on the rows' layout.
     """
     row = F.struct(*columns_except(pieces, ["sequence_id", "offset"]))
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
     drawn = pieces.select(row.alias("row"), length.alias("length"), F.xxhash64(*_hashable(pieces)).alias("draw"))
-    rows = store(drawn.withColumn("share", F.pmod("draw", F.lit(SHARES_PER_LENGTH))), "pieces")
+    stored = store(drawn, "pieces")
 
-    counts = dict(rows.where("length > 0").groupBy("length").count().collect())
-    slots = small_table(pieces.sparkSession, _slots(plan_sequences(counts, capacity)), SLOTS)
+    counts = dict(stored.groupBy("length").count().collect())
+    plan = plan_sequences({tokens: count for tokens, count in counts.items() if tokens}, capacity)
+    slots = small_table(pieces.sparkSession, _slots(plan), SLOTS)
 
+    share_counts = [SHARES_PER_ROOT * math.isqrt(counts.get(tokens, 1)) for tokens in range(capacity + 1)]
+    rows = stored.withColumn("share", F.pmod("draw", constant(share_counts, "array<long>")[F.col("length")]))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     shares = rows.groupBy("length", "share").count().select("length", "share", earlier.alias("earlier"))
     place_in_share = F.row_number().over(Window.partitionBy("length", "share").orderBy("draw")) - 1

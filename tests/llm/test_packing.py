@@ -78,6 +78,16 @@ def test_one_common_length_repeated_rows_and_unpackable_rows(spark):
     assert count_sequences(placed, 20) == used(plan_sequences(Counter(length for _, length in rows), 20))
 
 
+def test_a_length_dealt_into_many_shares_is_placed_alike_in_any_layout(spark):
+    def packed(partitions):
+        pieces = spark.range(0, 20_000, 1, partitions).selectExpr("id", "IF(id % 10 = 0, 1 + id % 63, 21) AS length")
+        return packing.pack(pieces, 64).collect()
+
+    rows = packed(1)
+    assert len(rows) == 20_000 and ordered(rows) == ordered(packed(7))
+    assert count_sequences(rows, 64) == used(plan_sequences(Counter(row.length for row in rows), 64))
+
+
 def test_sequences_join_their_pieces_in_order(spark):
     rows = [(3, b"ccc"), (1, b"a"), (4, b"dddd")]
     packed = packing.pack(frame(spark, rows, "length long, token_bytes binary"), 4)
