@@ -94,12 +94,13 @@ def drop_near_duplicates(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    **bounds: int,
 ) -> DataFrame:
     """Keep one unchanged row of each component of ``near_duplicates``: that with the least id, then text.
 
-    Rows with a null id belong to no component and all stay.
+    Rows with a null id belong to no component and all stay. ``bounds`` are ``block_bytes`` and ``chunk_sets``.
     """
-    found = near_duplicates(docs, shingle_words, threshold, id_column=id_column, text_column=text_column)
+    found = near_duplicates(docs, shingle_words, threshold, id_column=id_column, text_column=text_column, **bounds)
     later = found.toDF("id", "size", "component").where("id > component").select("id")
     rows = docs.select(column(id_column).alias("id"), F.struct("*").alias("row"))
     kept = rows.where("id IS NOT NULL").join(later, "id", "left_anti")

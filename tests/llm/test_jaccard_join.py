@@ -42,7 +42,7 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     text = prose(0, 300)
     rows = [(2, text), (2, text), (3, edited(text, 0, 2)), (4, None), (5, None), (None, text), (None, text)]
     docs = frame(spark, rows).withColumns({name: F.lit(name) for name in ("id", "row", "rank", "component_id")})
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_bytes=2_000)
     assert kept.columns == docs.columns
     assert ordered(row[:3] for row in kept.collect()) == ordered((*row, "id") for row in [rows[0], *rows[3:]])
 
