@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.maxFields": "40",
     # Recording the Python call site of every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # NumPy asks for huge pages, which short-lived arrays gain little from and some virtual machines are slow to give.
+    "spark.executorEnv.NUMPY_MADVISE_HUGEPAGE": "0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
