@@ -50,6 +50,11 @@ class Fit(NamedTuple):
     params: dict[str, object]
 
 
+def fit_seed(seed: int, trees: range) -> int:
+    """The seed of some consecutive trees. MLlib adds the partition number to it, so these must lie far apart."""
+    return seed ^ (trees.start << 32)
+
+
 def _estimator(settings: Settings, trees: range, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
     shared = {
         "impurity": settings.impurity,
@@ -58,8 +63,7 @@ def _estimator(settings: Settings, trees: range, seed: int) -> DecisionTreeClass
         "minInfoGain": settings.min_info_gain,
         "maxMemoryInMB": settings.max_memory_mb,
         "cacheNodeIds": settings.max_depth > MAX_DEPTH_WITHOUT_NODE_CACHE,
-        # MLlib adds the partition number to the seed, so the seeds of separate fits must lie far apart.
-        "seed": seed ^ (trees.start << 32),
+        "seed": fit_seed(seed, trees),
     }
     if not settings.is_forest:
         return DecisionTreeClassifier(**shared)
@@ -78,10 +82,15 @@ def grow(examples: DataFrame, settings: Settings, trees: range, seed: int, path:
     return Fit(spark.read.schema(schema).parquet(f"{path}/data").selectExpr(*fields), params)
 
 
-def model_params(fits: Sequence[Fit], partitions: int) -> dict[str, object]:
+def estimator_params(settings: Settings, trees: range, seed: int) -> dict[str, object]:
+    """The parameters with which MLlib grows such trees, so that every model is described in the same terms."""
+    return {param.name: value for param, value in _estimator(settings, trees, seed).extractParamMap().items()}
+
+
+def model_params(fits: Sequence[dict[str, object]], partitions: int) -> dict[str, object]:
     """The parameters of a model made of these fits, with the trees and seed of each and the rows' partitions."""
-    trees, seeds = [fit.params.get("numTrees", 1) for fit in fits], [fit.params["seed"] for fit in fits]
-    return fits[0].params | {"numTrees": sum(trees), "fitTrees": trees, "fitSeeds": seeds, "numPartitions": partitions}
+    trees, seeds = [fit.get("numTrees", 1) for fit in fits], [fit["seed"] for fit in fits]
+    return fits[0] | {"numTrees": sum(trees), "fitTrees": trees, "fitSeeds": seeds, "numPartitions": partitions}
 
 
 def node_table(saved: DataFrame, classes: Sequence, features: Sequence[str], index: CategoryIndex) -> DataFrame:

@@ -11,11 +11,11 @@ class Settings:
 
     A single tree sees all rows and features; with ``forest`` it still counts as a forest, of one tree. Several trees
     always form a random forest, each on a bootstrap sample and choosing among the square root of the features at
-    every node. They are grown in separately seeded MLlib fits of ``trees_per_fit``, which can run side by side.
+    every node. They are grown in separately seeded fits of ``trees_per_fit``, which can run side by side.
 
     ``max_memory_mb`` bounds the histograms of one task, which can't spill. The default, an eighth of MLlib's, is safe
-    with 128 MB of heap for each running task; more means fewer passes over the rows for a deep tree. Like every
-    setting it is used as given, and it affects the features that a forest's nodes draw.
+    with 128 MB of heap for each running task; more means fewer passes or less to shuffle. Like every
+    setting it is used as given, and it affects the features that a shallow forest's nodes draw.
     """
 
     impurity: str = "gini"
@@ -39,7 +39,7 @@ class Settings:
 
     @property
     def is_forest(self) -> bool:
-        """Whether MLlib's forest learner grows the model."""
+        """Whether the model is a forest, if only of one tree."""
         return self.forest or self.num_trees > 1
 
 

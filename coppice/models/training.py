@@ -1,8 +1,9 @@
-"""Fitting trees and forests with MLlib, repeatably and several at a time.
+"""Fitting trees and forests, repeatably and several at a time.
 
-MLlib builds and shuffles a histogram for every open node in every partition, so a deep tree costs
+MLlib builds and shuffles a histogram for every open node in every partition, so a tree costs
 nodes times partitions however few rows those hold. Training rows therefore go into few, large
-partitions, and the cores that this leaves free are used by running fits side by side.
+partitions, and the cores that this leaves free are used by running fits side by side. Models whose
+``max_depth`` allows more nodes than that can bear are grown by ``deep_trees``.
 
 The method is the same at every size. A model is fixed by its rows, its settings and the seed; the cluster only
 decides how many fits run at once.
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from coppice.functions.draws import DEFAULT_SEED, random_bits
 from coppice.functions.values import all_present, is_missing, quoted
-from coppice.models import mllib
+from coppice.models import deep_trees, mllib
 from coppice.models.features import FeatureSet
 from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings
-from coppice.models.trees import NODE_SCHEMA, TreeModels
+from coppice.models.trees import ANCESTRY, NODE_SCHEMA, TREE, TreeModels
 from coppice.operators.categories import CategoryIndex
 from coppice.operators.sampling import ROW_TAG, tag_rows
 from coppice.sources.tables import small_table
@@ -37,17 +38,20 @@ MIN_PARTITIONS = 2
 ROWS_PER_SQUARED_PARTITION = 15_000
 MAX_ROWS_PER_PARTITION = 5_000_000
 
+# Down to this depth, MLlib takes a whole level's nodes in about one pass.
+MAX_SHALLOW_DEPTH = 8
+
 
 class _Census(NamedTuple):
-    """What the first pass over the training rows finds."""
+    """What the first pass over the training rows finds. Empty subsets aren't listed."""
 
     classes: list
     rows: int
-    non_empty_subsets: list[str]
+    subset_rows: dict[str, int]
 
 
 class _Grove(NamedTuple):
-    """Some consecutive trees of one model, grown by one MLlib fit."""
+    """Some consecutive trees of one model, grown by one fit."""
 
     model_id: int
     subset: str
@@ -93,7 +97,7 @@ def fit_models(
     groves = [
         _Grove(model_id, subset, chosen, range(first, min(first + chosen.trees_per_fit, chosen.num_trees)))
         for model_id, (subset, chosen) in enumerate(product(flags, settings))
-        if subset in census.non_empty_subsets
+        if subset in census.subset_rows
         for first in range(0, chosen.num_trees, chosen.trees_per_fit)
     ]
     label_type = rows.schema[label].dataType.simpleString()
@@ -103,11 +107,17 @@ def fit_models(
     partitions = _partition_count(census.rows)
     threads = fits_at_once or math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
     indexes = _side_by_side(
-        spark, lambda name: features.learn_categories(rows.where(name)), census.non_empty_subsets, threads
+        spark, lambda name: features.learn_categories(rows.where(name)), list(census.subset_rows), threads
     )
     _check_bins(groves, indexes)
-    laid_out = _lay_out(rows, partitions, seed)
-    nodes, fits = _grow(laid_out, label, census.classes, features.names, indexes, groves, threads, seed)
+    grown = []
+    if shallow := [grove for grove in groves if grove.settings.max_depth <= MAX_SHALLOW_DEPTH]:
+        laid_out = _lay_out(rows, partitions, seed)
+        grown.append(_grow(laid_out, label, census.classes, features.names, indexes, shallow, threads, seed))
+    if deep := [grove for grove in groves if grove.settings.max_depth > MAX_SHALLOW_DEPTH]:
+        grown.append(_grow_deep(rows, label, census, features.names, indexes, deep, partitions, seed))
+    nodes = materialize(_union(table.drop(*ANCESTRY) for table, _ in grown), "nodes")
+    fits = {grove: fit for _, own in grown for grove, fit in own.items()}
     params = {
         model_id: mllib.model_params([fits[grove] for grove in own], partitions)
         for model_id, own in groupby(groves, lambda grove: grove.model_id)
@@ -120,17 +130,18 @@ def _take_census(
 ) -> _Census:
     is_complete = all_present(features.names) & ~is_missing(rows.schema[label])
     counts = rows.groupBy(F.when(is_complete, F.col(label)).alias("value")).agg(
-        F.count("*").alias("rows"), *(F.bool_or(name).alias(name) for name in subsets)
+        F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in subsets)
     )
     classes = counts.collect() if max_classes is None else counts.take(max_classes + 1)
     if any(found.value is None for found in classes):
         raise ValueError(f"Some training rows lack {label} or a feature.")
     if max_classes is not None and len(classes) > max_classes:
         raise ValueError(f"{label} has more than {max_classes} values; it doesn't look like a class label.")
+    sizes = {name: sum(found[name] for found in classes) for name in subsets}
     return _Census(
         classes=sorted(found.value for found in classes),
         rows=sum(found.rows for found in classes),
-        non_empty_subsets=[name for name in subsets if any(found[name] for found in classes)],
+        subset_rows={name: size for name, size in sizes.items() if size},
     )
 
 
@@ -163,8 +174,8 @@ def _grow(
     groves: Sequence[_Grove],
     fits_at_once: int,
     seed: int,
-) -> tuple[DataFrame, dict[_Grove, mllib.Fit]]:
-    """Run the fits, costliest first, and return the table of all their nodes along with them.
+) -> tuple[DataFrame, dict[_Grove, dict]]:
+    """Run MLlib's fits, costliest first, and return the table of all their nodes along with their parameters.
 
     Each fit reads its input three times, so the vectors are built once and cached. Subsets that number
     their categories alike, as large ones do, share a vector column.
@@ -196,7 +207,36 @@ def _grow(
     for column, index in vectors.items():
         alike = _union(nodes for grove, nodes in saved.items() if vector_of[grove.subset] == column)
         tables.append(mllib.node_table(alike, classes, features, index))
-    return materialize(_union(tables), "nodes"), fits
+    return _union(tables), {grove: grown.params for grove, grown in fits.items()}
+
+
+def _grow_deep(
+    rows: DataFrame,
+    label: str,
+    census: _Census,
+    features: Sequence[str],
+    indexes: Mapping[str, CategoryIndex],
+    groves: Sequence[_Grove],
+    partitions: int,
+    seed: int,
+) -> tuple[DataFrame, dict[_Grove, dict]]:
+    """Like ``_grow``, but all trees share their passes over the rows. The trees reported are those found grown."""
+    saplings = [
+        deep_trees.Sapling(grove.model_id, tree_no, grove.subset, grove.settings, mllib.fit_seed(seed, grove.trees))
+        for grove in groves
+        for tree_no in grove.trees
+    ]
+    tagged = mllib.with_class_index(tag_rows(rows), label, census.classes, "_class")
+    nodes = deep_trees.grow(
+        tagged, "_class", len(census.classes), features, indexes, census.subset_rows, saplings, partitions, seed
+    )
+    roots = set(map(tuple, nodes.where("node_no = 0").select(*TREE).collect()))
+
+    def params(grove: _Grove) -> dict:
+        found = sum((grove.model_id, tree_no) in roots for tree_no in grove.trees)
+        return mllib.estimator_params(grove.settings, grove.trees[:found], seed)
+
+    return nodes, {grove: params(grove) for grove in groves}
 
 
 def _side_by_side(spark: SparkSession, work: Callable, items: Sequence, threads: int) -> dict:

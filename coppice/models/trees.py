@@ -23,6 +23,10 @@ NODE_SCHEMA = (
     "threshold double, left_codes array<double>, gain double, class_counts array<bigint>"
 )
 
+# Where a node stands in its tree: the number of tests above it, and the lowest gain among them.
+ANCESTRY = ["depth", "least_gain"]
+ANCESTRY_SCHEMA = "depth int, least_gain double"
+
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 JUMPS_PER_PASS = 5
