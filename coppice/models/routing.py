@@ -1,7 +1,8 @@
 """Sending a batch of rows down broadcast trees inside a task, one level at a time for all rows."""
 
 import sys
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from types import SimpleNamespace
 
@@ -10,7 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+# What a node takes as a table row, and at least when packed.
 BYTES_PER_NODE = 48
+BYTES_PER_PACKED_NODE = 24
 
 # Probabilities this close to the highest tie with it for the prediction, so summation order can't flip that.
 PROBABILITY_TIE = 1e-9
@@ -19,46 +22,74 @@ PROBABILITY_TIE = 1e-9
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(nodes: pa.Table, class_count: int) -> SimpleNamespace:
-    """Lay a node table out as flat arrays in which children are positions."""
+def pack(parts: Iterable[pa.Table], class_count: int, max_bytes: int) -> SimpleNamespace | None:
+    """Lay node tables of whole trees out as flat arrays, or return None if those would exceed ``max_bytes``.
+
+    A node's row of ``steps`` is its slot, its test and its children's positions. A test is a position in
+    ``thresholds``, or the complement of a row of ``goes_right``. Nodes share equal thresholds and class counts.
+    """
+    pieces, lengths, size = defaultdict(list), Counter(), 0
+    for nodes in parts:
+        for name, values in _pack_part(nodes, class_count, lengths).items():
+            pieces[name].append(values)
+            lengths[name] += len(values)
+            size += values.nbytes
+        if size > max_bytes:
+            return None
+    trees = {name: np.concatenate(pieces.pop(name)) for name in list(pieces)}
+    order = np.lexsort((trees["tree_nos"], trees["model_ids"]))
+    trees |= {name: trees[name][order] for name in ("roots", "model_ids", "tree_nos")}
+
+    # Each set test gets a row of ``goes_right``, with a column per code that its slot lists anywhere.
+    # The last column stands for all other codes.
+    set_slot, owner, listed = (trees.pop(name) for name in ("set_slot", "owner", "listed"))
+    codes = {int(slot): np.unique(listed[set_slot[owner] == slot]) for slot in np.unique(set_slot[owner])}
+    goes_right = np.ones((len(set_slot), max(map(len, codes.values()), default=0) + 1), bool)
+    for slot, known in codes.items():
+        here = set_slot[owner] == slot
+        goes_right[owner[here], np.searchsorted(known, listed[here])] = False
+    return SimpleNamespace(**trees, codes=codes, goes_right=goes_right)
+
+
+def _pack_part(nodes: pa.Table, class_count: int, before: Counter) -> dict[str, np.ndarray]:
+    """The arrays of some trees, to be appended to arrays whose lengths are given in ``before``."""
     nodes = nodes.sort_by([(name, "ascending") for name in ("model_id", "tree_no", "node_no")])
-    node_no = nodes["node_no"].to_numpy()
-    slot = nodes["slot"].to_numpy().astype(np.intp)
+    node_no, slot = nodes["node_no"].to_numpy(), nodes["slot"].to_numpy()
     roots = np.flatnonzero(node_no == 0)
 
     tree_base = np.cumsum(node_no == 0) << 32
     child_keys = np.stack([tree_base + nodes[side].to_numpy() for side in ("left_no", "right_no")], axis=1)
-    children = np.searchsorted(tree_base + node_no, child_keys)
-    parent = np.full(len(nodes), -1, np.int32)
-    parent[children[slot >= 0]] = np.flatnonzero(slot >= 0)[:, None]
-    counts = pc.list_flatten(nodes["class_counts"]).to_numpy().reshape(len(nodes), class_count)
-
-    # Each set test gets a row of ``goes_right``, with a column per code that its slot lists anywhere.
-    # The last column stands for all other codes.
+    children = np.searchsorted(tree_base + node_no, child_keys) + before["steps"]
+    thresholds, threshold_no = np.unique(nodes["threshold"].to_numpy(), return_inverse=True)
     tests_set = nodes["left_codes"].is_valid().to_numpy()
-    set_row = np.where(tests_set, np.cumsum(tests_set) - 1, -1)
-    listed = pc.list_flatten(nodes["left_codes"]).to_numpy()
-    owner = pc.list_parent_indices(nodes["left_codes"]).to_numpy()
-    codes = {int(s): np.unique(listed[slot[owner] == s]) for s in np.unique(slot[owner])}
-    goes_right = np.ones((tests_set.sum(), max(map(len, codes.values()), default=0) + 1), bool)
-    for coded_slot, known in codes.items():
-        here = slot[owner] == coded_slot
-        goes_right[set_row[owner[here]], np.searchsorted(known, listed[here])] = False
-
-    return SimpleNamespace(
-        roots=roots,
-        model_ids=nodes["model_id"].to_numpy()[roots],
-        tree_nos=nodes["tree_no"].to_numpy()[roots],
-        node_no=node_no,
-        slot=slot,
-        threshold=nodes["threshold"].to_numpy(),
-        children=children.ravel(),
-        parent=parent,
-        shares=counts / counts.sum(axis=1, keepdims=True),
-        set_row=set_row,
-        codes=codes,
-        goes_right=goes_right,
-    )
+    set_row = np.cumsum(tests_set) - 1 + before["set_slot"]
+    test = np.where(tests_set, ~set_row, threshold_no + before["thresholds"])
+
+    counts = pc.list_flatten(nodes["class_counts"]).to_numpy().astype(np.int64)
+    count_rows = pa.Array.from_buffers(pa.binary(8 * class_count), len(nodes), [None, pa.py_buffer(counts)])
+    count_no = count_rows.dictionary_encode().indices.to_numpy()
+    counts = counts.reshape(len(nodes), class_count)[np.unique(count_no, return_index=True)[1]]
+    narrow = np.min_scalar_type(counts.sum(axis=1).max(initial=0))
+    return {
+        "roots": roots + before["steps"],
+        "model_ids": nodes["model_id"].to_numpy()[roots],
+        "tree_nos": nodes["tree_no"].to_numpy()[roots],
+        "node_no": node_no,
+        "steps": np.column_stack([slot, test, children]).astype(np.int32),
+        "thresholds": thresholds,
+        "count_no": count_no + before["counts"],
+        "counts": counts.astype(narrow),
+        "totals": counts.sum(axis=1, keepdims=True).astype(narrow),
+        "set_slot": slot[tests_set],
+        "owner": set_row[pc.list_parent_indices(nodes["left_codes"]).to_numpy()].astype(np.int32),
+        "listed": pc.list_flatten(nodes["left_codes"]).to_numpy(),
+    }
+
+
+def _shares(trees: SimpleNamespace, positions: np.ndarray) -> np.ndarray:
+    """The class shares of the nodes at these positions."""
+    count_no = trees.count_no.take(positions)
+    return trees.counts.take(count_no, axis=0) / trees.totals.take(count_no, axis=0)
 
 
 def _matrix(columns: tuple[pa.Array, ...]) -> np.ndarray:
@@ -75,15 +106,16 @@ def _leaf_positions(trees: SimpleNamespace, matrix: np.ndarray) -> Iterator[np.n
 
     for root in trees.roots:
         reached = np.full(len(matrix), root)
-        rows, node = np.arange(len(matrix)), reached
-        while (moving := np.flatnonzero(trees.slot[node] >= 0)).size:
-            rows, node = rows[moving], node[moving]
-            cell = rows * matrix.shape[1] + trees.slot[node]
-            right = matrix.take(cell) > trees.threshold[node]
-            set_row = trees.set_row[node]
-            by_set = np.flatnonzero(set_row >= 0)
-            right[by_set] = trees.goes_right[set_row[by_set], code_column.take(cell[by_set])]
-            reached[rows] = node = trees.children[2 * node + right]
+        rows, step = np.arange(len(matrix)), trees.steps.take(reached, axis=0)
+        while (moving := np.flatnonzero(step[:, 0] >= 0)).size:
+            if len(moving) < len(rows):
+                rows, step = rows.take(moving), step.take(moving, axis=0)
+            cell, test = rows * matrix.shape[1] + step[:, 0], step[:, 1].astype(np.intp)
+            right = matrix.take(cell) > trees.thresholds.take(np.maximum(test, 0))
+            by_set = np.flatnonzero(test < 0)
+            right[by_set] = trees.goes_right[~test[by_set], code_column.take(cell[by_set])]
+            reached[rows] = node = step.take(np.arange(2, step.size, 4) + right)
+            step = trees.steps.take(node, axis=0)
         yield reached
 
 
@@ -125,11 +157,11 @@ def votes(
     reported = staged | (np.roll(trees.tree_nos, -1) == 0)
     shape = (len(matrix), int(reported.sum()))
     class_index = np.empty(shape, np.int32)
-    probability = np.empty((*shape, trees.shares.shape[1] if with_probability else 0))
+    probability = np.empty((*shape, trees.counts.shape[1] if with_probability else 0))
 
     entry, summed = 0, 0.0
     for tree_no, is_reported, positions in zip(trees.tree_nos, reported, _leaf_positions(trees, matrix)):
-        summed = trees.shares[positions] + (summed if tree_no else 0.0)
+        summed = _shares(trees, positions) + (summed if tree_no else 0.0)
         if is_reported:
             mean = summed / (tree_no + 1)
             class_index[:, entry] = _likeliest(mean)
@@ -163,10 +195,10 @@ def contributions(trees: SimpleNamespace, columns: tuple[pa.Array, ...]) -> pa.A
     every_tree = _leaf_positions(trees, matrix)
     for entry, (model_id, size) in enumerate(zip(model_ids, sizes)):
         reached = list(islice(every_tree, size))
-        mean = sum(trees.shares[positions] for positions in reached) / size
+        mean = sum(_shares(trees, positions) for positions in reached) / size
         class_index[:, entry] = chosen = _likeliest(mean)
         probability[:, entry] = mean[np.arange(len(matrix)), chosen]
-        base[:, entry] = trees.shares[trees.roots[trees.model_ids == model_id]].mean(axis=0)[chosen]
+        base[:, entry] = _shares(trees, trees.roots[trees.model_ids == model_id]).mean(axis=0)[chosen]
         credits[:, entry] = sum(_credits(trees, positions, chosen, matrix.shape[1]) for positions in reached) / size
 
     fields = {
@@ -181,9 +213,12 @@ def contributions(trees: SimpleNamespace, columns: tuple[pa.Array, ...]) -> pa.A
 
 def _credits(trees: SimpleNamespace, node: np.ndarray, class_index: np.ndarray, slots: int) -> np.ndarray:
     """Climb from each row's leaf to the root, adding every step's change in its class's share to the tested slot."""
+    if not hasattr(trees, "parent"):
+        inner, trees.parent = np.flatnonzero(trees.steps[:, 0] >= 0), np.full(len(trees.steps), -1, np.int32)
+        trees.parent[trees.steps[inner, 2:]] = inner[:, None]
     credits, rows = np.zeros((len(node), slots)), np.arange(len(node))
     while (climbing := np.flatnonzero(trees.parent[node] >= 0)).size:
         rows, child = rows[climbing], node[climbing]
-        node, chosen = trees.parent[child], class_index[rows]
-        credits[rows, trees.slot[node]] += trees.shares[child, chosen] - trees.shares[node, chosen]
+        node, chosen = trees.parent[child], (np.arange(len(rows)), class_index[rows])
+        credits[rows, trees.steps[node, 0]] += _shares(trees, child)[chosen] - _shares(trees, node)[chosen]
     return credits

@@ -29,6 +29,9 @@ ANCESTRY_SCHEMA = "depth int, least_gain double"
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# Nodes are far larger as rows than packed, so they are fetched and packed a few trees at a time.
+BYTES_PER_FETCH = 48 * 2**20
+
 JUMPS_PER_PASS = 5
 PATH_FIELDS = ("node_no", "slot", "threshold", "left_codes", "gain", "class_here")
 
@@ -171,9 +174,13 @@ class TreeModels:
     @cached_property
     def broadcast(self) -> Broadcast | None:
         """The nodes packed for routing rows in memory, or None if they exceed ``MAX_BROADCAST_BYTES``."""
-        code_bytes = 8 * F.zeroifnull(F.array_size("left_codes"))
-        size = self.nodes.agg(F.sum(routing.BYTES_PER_NODE + 8 * len(self.classes) + code_bytes)).first()[0]
-        if (size or 0) > MAX_BROADCAST_BYTES:
+        row_bytes = routing.BYTES_PER_NODE + 8 * len(self.classes) + 8 * F.zeroifnull(F.array_size("left_codes"))
+        trees = self.nodes.groupBy(*TREE).agg(F.count("*").alias("nodes"), F.sum(row_bytes).alias("bytes"))
+        nodes, size, largest = trees.agg(F.sum("nodes"), F.sum("bytes"), F.max("bytes")).fillna(0).first()
+        if max(nodes * routing.BYTES_PER_PACKED_NODE, largest) > MAX_BROADCAST_BYTES:
             return None
-        packed = routing.pack(self.nodes.drop("gain").toArrow(), len(self.classes))
-        return self.nodes.sparkSession.sparkContext.broadcast(packed)
+        fetches = size // BYTES_PER_FETCH + 1
+        fetch_no = F.pmod(F.pmod("model_id", fetches) + F.col("tree_no"), fetches)
+        parts = (self.nodes.where(fetch_no == number).drop("gain").toArrow() for number in range(fetches))
+        packed = routing.pack(parts, len(self.classes), MAX_BROADCAST_BYTES)
+        return None if packed is None else self.nodes.sparkSession.sparkContext.broadcast(packed)
