@@ -3,7 +3,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.models import deep_trees, training
+from coppice.models import deep_trees, training, trees, tuning
+from coppice.models.diagnostics import model_accuracy
 from coppice.models.features import FeatureSet
 from coppice.models.settings import DEFAULT_FOREST, Settings, settings_grid
 from tests.support import rows
@@ -69,3 +70,15 @@ def test_a_deep_forest_depends_on_its_seed_but_not_on_layout_or_branch_size(plan
     assert len(bootstraps) == 3 and all(2_800 < sum(counts) < 3_200 for counts in bootstraps)
     monkeypatch.setattr(deep_trees, "MAX_BRANCH_COUNTS", 1_500)
     assert forest == nodes(plants.orderBy(F.desc("girth")).repartition(5), seed=1)
+
+
+def test_deep_candidates_are_cut_without_tracing_paths_and_score_as_if_fitted_alone(plants, monkeypatch):
+    grid = settings_grid(Settings("entropy"), max_depth=[1, 10, 20], min_info_gain=[0.0, 0.03])
+    held_out = F.col("id") % 7 == 0
+    monkeypatch.setattr(deep_trees, "MAX_BRANCH_COUNTS", 3_000)
+    monkeypatch.setattr(trees, "with_paths", lambda *_: pytest.fail("The paths were traced."))
+    search = tuning.tune(plants, "kind", FEATURES, grid, held_out)
+
+    alone = training.fit_models(plants.where(~held_out), "kind", FEATURES, grid)
+    scores = model_accuracy(alone, plants.where(held_out), "kind").collect()
+    assert search.scores == {grid[score.model_id]: score.accuracy for score in scores}
