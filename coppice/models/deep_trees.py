@@ -158,35 +158,41 @@ def _tree(sapling: Sapling, binning: SimpleNamespace, weight_line: int) -> Simpl
 
 
 def _to_blocks(rows: DataFrame, class_index: str, features: Sequence[str], trees: Broadcast, seed: int) -> DataFrame:
-    """Bin all rows where they lie, into compressed blocks keyed by the kind of their binning."""
+    """Bin all rows where they lie, into compressed blocks keyed by the kind of their binning.
+
+    The features reach Python as one array, which costs a wide row half as much as separate columns do.
+    """
     slots, subsets = len(features), sorted({tree.binning.subset for tree in trees.value})
     block_rows = VALUES_PER_BLOCK // (slots + len(trees.value))
 
-    def binned(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for kind, binning in {tree.binning.kind: tree.binning for tree in trees.value}.items():
-            own = table.filter(table[binning.subset])
-            *columns, label, bits = (column.to_numpy() for column in own.columns[: slots + 2])
-            for slot, known in binning.categories.items():
-                order = np.argsort(known)
-                columns[slot] = order[np.searchsorted(known[order], columns[slot])]
-            if len(own):
-                alike = [tree for tree in trees.value if tree.binning.kind == kind]
-                block = splits.squeeze(splits.to_block(columns, label, bits, alike))
-                yield pa.record_batch({"key": pa.array([kind], pa.int32()), "matrix": [block]})
+    def binned(batch: pa.RecordBatch, alike: list) -> np.ndarray:
+        values, label, bits = batch.filter(batch[alike[0].binning.subset]).columns[:3]
+        columns = list(values.flatten().to_numpy().reshape(-1, slots).T.copy())
+        for slot, known in alike[0].binning.categories.items():
+            order = np.argsort(known)
+            columns[slot] = order[np.searchsorted(known[order], columns[slot])]
+        return splits.to_block(columns, label.to_numpy(), bits.to_numpy(), alike)
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        kinds, held = defaultdict(list), defaultdict(list)
+        for tree in trees.value:
+            kinds[tree.binning.kind].append(tree)
+
+        def release(kind: int) -> pa.RecordBatch:
+            block = splits.squeeze(np.hstack(held.pop(kind)))
+            return pa.record_batch({"key": pa.array([kind], pa.int32()), "matrix": [block]})
+
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= block_rows:
-                yield from binned(pa.Table.from_batches(held))
-                held = []
-        if held:
-            yield from binned(pa.Table.from_batches(held))
-
-    values = (F.expr(f"double({quoted(name)}) AS _slot_{slot}") for slot, name in enumerate(features))
+            for kind, alike in kinds.items():
+                if (part := binned(batch, alike)).size:
+                    held[kind].append(part)
+                    if sum(part.shape[1] for part in held[kind]) >= block_rows:
+                        yield release(kind)
+        yield from map(release, list(held))
+
     bits = random_bits([ROW_TAG], seed, "bootstrap").alias("_bits")
-    return rows.select(*values, class_index, bits, *subsets).mapInArrow(in_blocks, _PARCEL_SCHEMA)
+    narrow = rows.select(as_doubles(features).alias("_values"), class_index, bits, *subsets)
+    return narrow.mapInArrow(in_blocks, _PARCEL_SCHEMA)
 
 
 def _parcels(blocks: DataFrame, trees: Broadcast, tests: Mapping, nodes: Sequence, pack: Callable) -> DataFrame:
