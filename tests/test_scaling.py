@@ -3,6 +3,7 @@ import pytest
 from coppice.landcover import RECORD_COLUMNS
 from coppice.plans import scaling
 from coppice.queries import inputs
+from coppice.session import core_settings
 from coppice.sources.csv_files import write_csv
 from coppice.sources.versions import latest_version
 from tests.support import rows
@@ -33,3 +34,12 @@ def test_a_run_needs_a_core(spark, output):
 def test_speed_up_and_efficiency_start_from_the_fewest_cores(spark):
     table = scaling.scaling_table(spark, {4: 60.0, 8: 40.0, 16: 30.0})
     assert rows(table) == [(4, 60.0, 1.0, 1.0), (8, 40.0, 1.5, 0.75), (16, 30.0, 2.0, 0.5)]
+
+
+@pytest.mark.parametrize(("cores", "workers"), [(4, 2), (8, 2), (12, 3), (16, 2), (1, 1)])
+def test_a_cluster_on_one_machine_gets_exactly_the_cores_asked_for(cores, workers):
+    assert core_settings("local-cluster[3, 4, 10240]", cores) == {
+        "spark.master": f"local-cluster[{workers},{cores // workers},10240]",
+        "spark.executor.cores": str(cores // workers),
+        "spark.cores.max": str(cores),
+    }
