@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 STATUS = "status"
 
+OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Screened(NamedTuple):
     """The two sides of a checked table. Every input row is in exactly one of them."""
@@ -26,7 +28,16 @@ def sides(table: DataFrame) -> Screened:
 
 
 def write_screened(df: DataFrame, accepted: Column, path: str) -> Screened:
-    """Write the rows that meet ``accepted`` to a clean table and all others to a quarantine."""
-    marked = with_status(df, accepted)
-    marked.write.partitionBy(STATUS).parquet(path)
+    """Write the rows that meet ``accepted`` to a clean table and all others to a quarantine.
+
+    A task keeps a file open for each side. By default Spark would hold all its rows to sort them by side, as it
+    also does once the limit on open files is reached, so that limit is set above the two sides for this write.
+    """
+    marked, conf = with_status(df, accepted), df.sparkSession.conf
+    callers_limit = conf.get(OPEN_FILES_PER_TASK)
+    conf.set(OPEN_FILES_PER_TASK, len(Screened._fields) + 1)
+    try:
+        marked.write.partitionBy(STATUS).parquet(path)
+    finally:
+        conf.set(OPEN_FILES_PER_TASK, callers_limit)
     return sides(df.sparkSession.read.schema(marked.schema).parquet(path))
