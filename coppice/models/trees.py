@@ -29,8 +29,9 @@ ANCESTRY_SCHEMA = "depth int, least_gain double"
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
-# Nodes are far larger as rows than packed, so they are fetched and packed a few trees at a time.
+# Nodes are far larger as rows than packed, so they are fetched and packed a few whole trees at a time.
 BYTES_PER_FETCH = 48 * 2**20
+MAX_FETCHED_TREE_BYTES = 256 * 2**20
 
 JUMPS_PER_PASS = 5
 PATH_FIELDS = ("node_no", "slot", "threshold", "left_codes", "gain", "class_here")
@@ -177,7 +178,7 @@ class TreeModels:
         row_bytes = routing.BYTES_PER_NODE + 8 * len(self.classes) + 8 * F.zeroifnull(F.array_size("left_codes"))
         trees = self.nodes.groupBy(*TREE).agg(F.count("*").alias("nodes"), F.sum(row_bytes).alias("bytes"))
         nodes, size, largest = trees.agg(F.sum("nodes"), F.sum("bytes"), F.max("bytes")).fillna(0).first()
-        if max(nodes * routing.BYTES_PER_PACKED_NODE, largest) > MAX_BROADCAST_BYTES:
+        if nodes * routing.BYTES_PER_PACKED_NODE > MAX_BROADCAST_BYTES or largest > MAX_FETCHED_TREE_BYTES:
             return None
         fetches = size // BYTES_PER_FETCH + 1
         fetch_no = F.pmod(F.pmod("model_id", fetches) + F.col("tree_no"), fetches)
