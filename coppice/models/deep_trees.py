@@ -4,13 +4,14 @@ Summing a histogram per node over all partitions pays only while nodes are few a
 its nodes with many rows, is grown that way, one level of all trees per pass. Then the rows are shuffled once, by the
 node that they have reached, and a task grows the whole *branch* below each such node from a bounded number of rows.
 
-Every test is chosen from all of its node's rows, and draws are hashes of the row or the node. Neither the layout
-of the rows nor the place where the crown ends has any say in a tree.
+Every test is chosen from all of its node's rows, and draws are hashes of the row or the node. Neither how the
+rows are stored nor where the crown ends has any say in a tree.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coppice.functions.draws import random_bits, uniform
+from coppice.functions.draws import random_bits
 from coppice.functions.values import as_doubles, quoted
-from coppice.models import splits
+from coppice.models import mllib, splits
 from coppice.models.settings import Settings
 from coppice.models.trees import ANCESTRY_SCHEMA, NODE_SCHEMA
 from coppice.operators.categories import CategoryIndex
@@ -57,6 +58,7 @@ class Sapling(NamedTuple):
 
 def grow(
     rows: DataFrame,
+    layout: DataFrame,
     class_index: str,
     classes: int,
     features: Sequence[str],
@@ -66,9 +68,12 @@ def grow(
     partitions: int,
     seed: int,
 ) -> DataFrame:
-    """The nodes of all trees, with their ancestry, from tagged rows. A tree's branches take ``partitions`` tasks."""
+    """The nodes of all trees, with their ancestry, from tagged rows. A tree's branches take ``partitions`` tasks.
+
+    ``layout`` has each row's ``_tag`` and subsets, in the order from which the rows for the bin edges are drawn.
+    """
     kinds = sorted({(sapling.subset, sapling.settings.max_bins) for sapling in saplings})
-    edges = _find_edges(rows, features, kinds, subset_rows, seed)
+    edges = _find_edges(rows, layout, features, kinds, subset_rows, seed)
     trees = []
     for kind, (subset, max_bins) in enumerate(kinds):
         categories = {features.index(name): np.array(known) for name, known in indexes[subset].values.items()}
@@ -104,24 +109,31 @@ def grow(
 
 
 def _find_edges(
-    rows: DataFrame, features: Sequence[str], kinds: Sequence[tuple], subset_rows: Mapping[str, int], seed: int
+    rows: DataFrame,
+    layout: DataFrame,
+    features: Sequence[str],
+    kinds: Sequence[tuple],
+    subset_rows: Mapping[str, int],
+    seed: int,
 ) -> list[list[np.ndarray]]:
-    """The bin edges of every slot, for each pair of a subset and its ``max_bins``."""
-    draw = uniform([ROW_TAG], seed, "bins")
-    drawn_for = [
-        F.when(F.col(subset) & (draw < max(MIN_ROWS_FOR_EDGES, max_bins**2) / subset_rows[subset]), kind)
-        for kind, (subset, max_bins) in enumerate(kinds)
-    ]
+    """The bin edges that MLlib would give every slot, for each pair of a subset and its ``max_bins``."""
+    fractions = [min(1.0, max(MIN_ROWS_FOR_EDGES, max_bins**2) / subset_rows[subset]) for subset, max_bins in kinds]
+
+    def drawn_for(kind: int) -> DataFrame:
+        drawn = rows.where(subset := kinds[kind][0])
+        if fractions[kind] < 1:
+            tags = mllib.rows_for_bin_edges(layout.where(subset).select("_tag"), fractions[kind], seed)
+            drawn = drawn.join(F.broadcast(tags.toDF(ROW_TAG)), ROW_TAG, "left_semi")
+        return drawn.select(F.lit(kind).alias("kind"), F.posexplode(as_doubles(features)).alias("slot", "value"))
 
     def edges(table: pa.Table) -> pa.Table:
-        table = table.sort_by("value")
-        found = splits.bin_edges(table["value"].to_numpy(), table["count"].to_numpy(), kinds[table[0][0].as_py()][1])
+        subset, max_bins = kinds[kind := table["kind"][0].as_py()]
+        expected = fractions[kind] * subset_rows[subset]
+        found = splits.bin_edges(table["value"].to_numpy(), table["count"].to_numpy(), expected, max_bins)
         return table.select(["kind", "slot"])[:1].append_column("edges", pa.array([found], pa.list_(pa.float64())))
 
     quantiles = (
-        rows.where(F.coalesce(*drawn_for).isNotNull())
-        .select(as_doubles(features).alias("values"), F.explode(F.array_compact(F.array(*drawn_for))).alias("kind"))
-        .select("kind", F.posexplode("values").alias("slot", "value"))
+        reduce(DataFrame.union, map(drawn_for, range(len(kinds))))
         .groupBy("kind", "slot", "value")
         .count()
         .groupBy("kind", "slot")

@@ -55,6 +55,14 @@ def fit_seed(seed: int, trees: range) -> int:
     return seed ^ (trees.start << 32)
 
 
+def rows_for_bin_edges(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """The rows from which a fit with this seed takes its bin edges. Only the JVM's RDD sampler draws the same ones."""
+    spark = rows.sparkSession
+    sample_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = rows._jdf.javaRDD().sample(False, fraction, sample_seed)
+    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
+
+
 def _estimator(settings: Settings, trees: range, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
     shared = {
         "impurity": settings.impurity,

@@ -21,13 +21,20 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in rang
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
-    """Thresholds between ascending values that give at most ``bins`` bins of about equal counts."""
+def bin_edges(values: np.ndarray, counts: np.ndarray, expected: float, bins: int) -> np.ndarray:
+    """Thresholds between distinct values that give at most ``bins`` bins of about equal counts.
+
+    As in MLlib, the zeros are what the other values leave of the ``expected`` total count.
+    """
+    values, counts = values[values != 0], counts[values != 0]
+    if (zeros := expected - counts.sum()) > 0.5:
+        values, counts = np.append(values, 0.0), np.append(counts, zeros)
+    values, counts = np.sort(values), counts[np.argsort(values)]
     middles = (values[:-1] + values[1:]) / 2
     if len(values) <= bins:
         return middles
     below, edges = np.cumsum(counts).tolist(), []
-    target = stride = below[-1] / bins
+    target = stride = expected / bins
     for middle, before, after in zip(middles.tolist(), below, below[1:]):
         if abs(before - target) < abs(after - target):
             edges.append(middle)

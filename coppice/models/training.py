@@ -231,8 +231,9 @@ def _grow_deep(
         for tree_no in grove.trees
     ]
     tagged = mllib.with_class_index(tag_rows(rows), label, census.classes, "_class")
+    layout = _lay_out(tagged.select(ROW_TAG, F.col(ROW_TAG).alias("_tag"), *indexes), partitions, seed)
     nodes = deep_trees.grow(
-        tagged, "_class", len(census.classes), features, indexes, census.subset_rows, saplings, partitions, seed
+        tagged, layout, "_class", len(census.classes), features, indexes, census.subset_rows, saplings, partitions, seed
     )
     roots = set(map(tuple, nodes.where("node_no = 0").select(*TREE).collect()))
 

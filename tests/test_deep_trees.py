@@ -82,3 +82,14 @@ def test_deep_candidates_are_cut_without_tracing_paths_and_score_as_if_fitted_al
     alone = training.fit_models(plants.where(~held_out), "kind", FEATURES, grid)
     scores = model_accuracy(alone, plants.where(held_out), "kind").collect()
     assert search.scores == {grid[score.model_id]: score.accuracy for score in scores}
+
+
+def test_a_large_table_gets_the_bin_edges_that_mllib_gives_it(spark, monkeypatch):
+    table = spark.range(24_000).selectExpr(
+        "pmod(hash(id, 1), 5000) - 900 AS height", "pmod(hash(id, 2), 70) AS girth", "1 + id % 2 AS age", "id % 3 kind"
+    )
+    features = FeatureSet(["height", "girth", "age"])
+    ours = training.fit_tree(table, "kind", features, max_depth=9, max_bins=40)
+    monkeypatch.setattr(training, "MAX_SHALLOW_DEPTH", 30)
+    stock = training.fit_tree(table, "kind", features, max_depth=9, max_bins=40)
+    assert rows(ours.nodes.drop("gain")) == rows(stock.nodes.drop("gain"))
