@@ -18,6 +18,9 @@ from coppice.sources.workspace import write_table
 TRIAL_ROWS = 3_000
 EXPLORATION_ROWS = 250_000
 
+# The rows that one task of a merge sorts, at about 500 bytes each.
+ROWS_PER_MERGE_TASK = 250_000
+
 
 def validate_cells(cells: DataFrame, output: str) -> Screened:
     """Publish the rows that break no rule, and a quarantine of the others with their broken ``rules``."""
@@ -35,15 +38,25 @@ def apply_readings(cells: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per cell, with the values of its latest reading if it has any and with its known label.
 
     The result keeps ``measured_at`` and ``reading_id``, so it can be passed back in as ``cells``: readings
-    may be applied in any batches, in any order and more than once. Both inputs go through one
-    aggregation, which needs no join and shrinks a much-read cell before the shuffle.
+    may be applied in any batches, in any order and more than once. Rows are dealt by cell into as many
+    tasks as their number needs before any is sorted. Only the few cells that would overfill a task are
+    shrunk before the shuffle instead.
     """
     values = [*READING_ORDER, "tract_id", *RAW_COLUMNS]
     both = cells.unionByName(readings.select("cell_id", *values), allowMissingColumns=True)
     # A row that never was a reading has neither time nor id, so any reading comes after it.
     latest = F.max_by(F.struct(*values), F.struct(*READING_ORDER))
-    merged = both.groupBy("cell_id").agg(latest.alias("latest"), F.max(LABEL).alias(LABEL))
-    return merged.select("cell_id", "latest.*", LABEL)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("cell_id").agg(latest.alias("latest"), F.max(LABEL).alias(LABEL))
+        return merged.select("cell_id", "latest.*", LABEL)
+
+    crowded_cells = F.collect_list(F.when(F.col("count") > ROWS_PER_MERGE_TASK, F.col("cell_id")))
+    total, crowded = both.groupBy("cell_id").count().agg(F.zeroifnull(F.sum("count")), crowded_cells).first()
+    tasks = max(total // ROWS_PER_MERGE_TASK + 1, cells.sparkSession.sparkContext.defaultParallelism)
+    is_crowded = F.col("cell_id").isin(crowded).eqNullSafe(True)
+    ordinary = merge(both.where(~is_crowded).repartition(tasks, "cell_id"))
+    return ordinary.union(merge(both.where(is_crowded))) if crowded else ordinary
 
 
 def merge_readings(cells: DataFrame, readings: DataFrame, output: str) -> DataFrame:
