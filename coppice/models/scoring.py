@@ -105,8 +105,16 @@ def _prepare(models: TreeModels, df: DataFrame, reserved: set[str] = RESERVED_CO
 
 
 def _route_in_tasks(models: TreeModels, df: DataFrame, route: Callable, fields: str) -> DataFrame:
-    """Add a row per entry that ``route`` lists for an input row. Only the features pass through Python."""
-    trees = models.broadcast
-    entries = F.arrow_udf(lambda *columns: route(trees.value, columns), f"array<struct<{fields}>>")
-    features = (F.expr(f"double({quoted(name)})") for name in models.features.names)
-    return df.select("*", F.inline(entries(*features)))
+    """Add a row per entry that ``route`` lists for an input row.
+
+    Only the tested features pass through Python. One column stands in for all others, and is null if any is missing.
+    """
+    trees, values = models.broadcast, [f"double({quoted(name)})" for name in models.features.names]
+    sent = [value for slot, value in enumerate(values) if slot in models.tested_slots]
+    places = [sent.index(value) if value in sent else -1 for value in values]
+    if missing := [f"isnan(coalesce({value}, double('NaN')))" for value in values if value not in sent]:
+        sent.append(f"if({' OR '.join(missing)}, NULL, 0D)")
+    entries = F.arrow_udf(
+        lambda *columns: route(trees.value, tuple(columns[place] for place in places)), f"array<struct<{fields}>>"
+    )
+    return df.select("*", F.inline(entries(*map(F.expr, sent))))

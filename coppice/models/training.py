@@ -3,10 +3,10 @@
 MLlib builds and shuffles a histogram for every open node in every partition, so a tree costs
 nodes times partitions however few rows those hold. Training rows therefore go into few, large
 partitions, and the cores that this leaves free are used by running fits side by side. Models whose
-``max_depth`` allows more nodes than that can bear are grown by ``deep_trees``.
+``max_depth`` allows more nodes than that can bear are grown by ``deep_trees``. So is a single tree on many rows:
+it is the same tree either way, and its rows then needn't be shuffled, sorted and cached as vectors.
 
-The method is the same at every size. A model is fixed by its rows, its settings and the seed; the cluster only
-decides how many fits run at once.
+A model is fixed by its rows, its settings and the seed; the cluster only decides how many fits run at once.
 """
 
 import math
@@ -41,6 +41,9 @@ MAX_ROWS_PER_PARTITION = 5_000_000
 # Down to this depth, MLlib takes a whole level's nodes in about one pass.
 MAX_SHALLOW_DEPTH = 8
 
+# Beyond this many rows, building MLlib's vectors for a single tree costs more than binning the rows where they lie.
+MAX_VECTOR_ROWS = 500_000
+
 
 class _Census(NamedTuple):
     """What the first pass over the training rows finds. Empty subsets aren't listed."""
@@ -114,10 +117,10 @@ def fit_models(
     )
     _check_bins(groves, indexes)
     grown = []
-    if shallow := [grove for grove in groves if grove.settings.max_depth <= MAX_SHALLOW_DEPTH]:
+    if shallow := [grove for grove in groves if _suits_mllib(grove.settings, census.rows)]:
         laid_out = _lay_out(rows, partitions, seed)
         grown.append(_grow(laid_out, label, census.classes, features.names, indexes, shallow, threads, seed))
-    if deep := [grove for grove in groves if grove.settings.max_depth > MAX_SHALLOW_DEPTH]:
+    if deep := [grove for grove in groves if not _suits_mllib(grove.settings, census.rows)]:
         grown.append(_grow_deep(rows, label, census, features.names, indexes, deep, partitions, seed))
     unwanted = [] if keep_ancestry and not shallow else ANCESTRY
     nodes = materialize(_union(table.drop(*unwanted) for table, _ in grown), "nodes")
@@ -149,6 +152,11 @@ def _take_census(
     )
 
 
+def _suits_mllib(settings: Settings, rows: int) -> bool:
+    is_large_tree = settings.num_trees == 1 and settings.max_depth > 0 and rows > MAX_VECTOR_ROWS
+    return settings.max_depth <= MAX_SHALLOW_DEPTH and not is_large_tree
+
+
 def _partition_count(rows: int) -> int:
     return math.ceil(max(MIN_PARTITIONS, math.sqrt(rows / ROWS_PER_SQUARED_PARTITION), rows / MAX_ROWS_PER_PARTITION))
 

@@ -172,6 +172,11 @@ class TreeModels:
         nodes = self.nodes.withColumn("class_here", self.node_prediction())
         return with_paths(nodes, PATH_FIELDS).withColumnRenamed("class_here", "prediction")
 
+    @cached_property
+    def tested_slots(self) -> set[int]:
+        """The slots that some node tests."""
+        return set(self.nodes.where(F.col("slot") >= 0).agg(F.collect_set("slot")).first()[0])
+
     @cached_property
     def broadcast(self) -> Broadcast | None:
         """The nodes packed for routing rows in memory, or None if they exceed ``MAX_BROADCAST_BYTES``."""

@@ -11,7 +11,7 @@ from coppice.plans.report import Report, publishing
 from coppice.sources.csv_files import number_lines, read_lines
 from coppice.sources.quarantine import STATUS, Screened, sides, write_screened
 from coppice.sources.versions import latest_version
-from coppice.sources.workspace import materialize, write_table
+from coppice.sources.workspace import materialize, unfused_wide_rows, write_table
 
 PARSED_LINE_SCHEMA = (
     "source_file string, block_start bigint, line_in_block bigint, line string, kind string, "
@@ -38,7 +38,8 @@ def read_parsed_lines(spark: SparkSession, path: str) -> Screened:
 
 def load_stage(lines: DataFrame, report: Report) -> Screened:
     """Parse located lines once into the job's folder, and report how many lines were taken and left out."""
-    write_screened(parse_records(lines), is_record(), f"{report.folder}/lines")
+    with unfused_wide_rows(lines.sparkSession):
+        write_screened(parse_records(lines), is_record(), f"{report.folder}/lines")
     loaded = read_parsed_lines(lines.sparkSession, f"{report.folder}/lines")
     refused = dict(loaded.quarantine.groupBy("kind").count().collect())
     report.note(f"Loaded {loaded.clean.count()} records and left out {sum(refused.values())} lines.")

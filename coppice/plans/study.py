@@ -11,7 +11,7 @@ from coppice.plans.holdout import Holdout
 from coppice.plans.loading import load_stage
 from coppice.plans.report import PREVIEW_ROWS, publishing
 from coppice.sources.csv_files import read_lines
-from coppice.sources.workspace import write_table
+from coppice.sources.workspace import unfused_wide_rows, write_table
 
 
 def run_study(
@@ -24,7 +24,7 @@ def run_study(
     both overall accuracies repeat on every row.
     """
     lines = read_lines(spark, source)
-    with publishing(spark, output, f"Land-cover study of {source}") as report:
+    with publishing(spark, output, f"Land-cover study of {source}") as report, unfused_wide_rows(spark):
         with report.stage("Load"):
             records = load_stage(lines, report).clean.select(*RECORD_COLUMNS)
             report.listing("Schema", records.schema.treeString())
@@ -32,10 +32,11 @@ def run_study(
         with report.stage("Split"):
             holdout = Holdout.draw(records, key=None, seed=seed)
             report.rows("Rows", ["part", "rows"], holdout.sizes.items())
-        with report.stage("Default tree"):
-            tree_figures = simple_tree_stage(holdout, report, seed)
-        with report.stage("Forest"):
-            search, _, scored_test_rows = search_stage(holdout, forest, report, seed)
+        models = {
+            "Default tree": lambda section: simple_tree_stage(holdout, section, seed),
+            "Forest": lambda section: search_stage(holdout, forest, section, seed),
+        }
+        tree_figures, (search, _, scored_test_rows) = report.side_by_side(spark, models)
         with report.stage("Summary"):
             forest_figures = accuracy(scored_test_rows, LABEL, by=[LABEL])
             summary = _summarize(tree_figures, forest_figures, search.best.min_info_gain, search.best.num_trees)
