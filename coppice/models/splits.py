@@ -66,7 +66,7 @@ def to_block(columns: list[np.ndarray], label: np.ndarray, bits: np.ndarray, tre
 
 def squeeze(matrix: np.ndarray) -> bytes:
     """Compress a matrix of small numbers, with the bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(-1, matrix.itemsize).T.tobytes()
+    planes = b"".join((matrix >> 8 * byte).astype(np.uint8).tobytes() for byte in range(matrix.itemsize))
     return np.array([*matrix.shape, matrix.itemsize], np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -74,7 +74,11 @@ def expand(squeezed: bytes) -> np.ndarray:
     """The matrix that ``squeeze`` was given."""
     height, width, size = np.frombuffer(squeezed, np.int64, 3).tolist()
     planes = np.frombuffer(pa.decompress(squeezed[24:], height * width * size, "zstd"), np.uint8).reshape(size, -1)
-    return np.stack(list(planes), axis=1).view(f"u{size}").reshape(height, width)
+    matrix = planes[-1].astype(f"u{size}")
+    for plane in planes[-2::-1]:
+        matrix <<= 8
+        matrix |= plane
+    return matrix.reshape(height, width)
 
 
 def reach(tree: SimpleNamespace, block: np.ndarray, tests: Mapping, wanted: Mapping) -> Iterator[tuple]:
@@ -115,131 +119,252 @@ def best_test(tree: SimpleNamespace, node: int, counts: np.ndarray) -> SimpleNam
     """``_best_tests`` for one node, from the sum of its histograms."""
     slots = np.flatnonzero(_offered_slots(tree, np.array([node])))
     parts = np.split(counts.astype(float), np.cumsum(tree.binning.widths[slots])[:-1], axis=1)
-    filled = [np.flatnonzero(part.any(axis=0)) for part in parts]
-    tallies = [(slot, bins, part[:, bins]) for slot, bins, part in zip(slots, filled, parts)]
-    return _best_tests(tree, parts[0].sum(axis=1, keepdims=True), tallies)
+    totals, candidates = parts[0].sum(axis=1, keepdims=True), []
+    for slot, part in zip(slots[:, None], parts):
+        bins = np.flatnonzero(part.any(axis=0))
+        candidates += _candidates(tree, totals, slot, np.zeros_like(bins), bins, part.take(bins, axis=1))
+    return _best_tests(tree, totals, candidates)
 
 
 def _impurity(counts: np.ndarray, rows: np.ndarray, kind: str) -> np.ndarray:
-    impurity, rows = np.full(len(rows), float(kind == "gini")), np.maximum(rows, 1)
-    for count in counts:
-        share = count / rows
-        impurity -= share * (share if kind == "gini" else np.log(np.maximum(share, 1e-300)) / math.log(2))
+    impurity, shares = np.full(len(rows), float(kind == "gini")), counts / np.maximum(rows, 1)
+    for term in shares * (shares if kind == "gini" else np.log(np.maximum(shares, 1e-300)) / math.log(2)):
+        impurity -= term
     return impurity
 
 
-def _best_tests(tree: SimpleNamespace, totals: np.ndarray, tallies: Iterable[tuple]) -> SimpleNamespace:
-    """The first test with the highest gain for each node, a column of ``totals``. Its ``slot`` is -1 if none will do.
+def _steps(values: np.ndarray) -> np.ndarray:
+    """The numbers of which ``values`` is the running sum."""
+    steps = values.copy()
+    steps[1:] -= values[:-1]
+    return steps
 
-    A tally is a slot, its filled cells ``node * width + bin`` in ascending order, and their class counts.
+
+def _runs(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    bounds = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]]))
+    return bounds[:-1], bounds[1:] - bounds[:-1]
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def _shortlist(kind: str, totals: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells after which a cut is within rounding of its node's best, and the class counts up to each.
+
+    Moving a cut past a cell changes the impurity only through the classes in that cell. So all cuts are scored by
+    running sums over the counts that aren't 0, which far down a tree is about one count in a cell.
     """
+    cells, (starts, sizes) = len(owner), _runs(owner)
+    totals = totals.take(owner[starts], axis=1)
+    entries = np.flatnonzero(counts != 0)
+    weight, cell = counts.take(entries), entries - entries // cells * cells
+    passed, ends, rows = weight.cumsum(), totals.cumsum(), totals.sum(axis=0)
+    lengths = _steps(passed.searchsorted(ends, "right"))
+    right = ends.repeat(lengths) - passed
+    left = totals.repeat(lengths) - right
+
+    def summed(changes: np.ndarray) -> np.ndarray:
+        return np.bincount(cell, changes, cells).cumsum()
+
+    on_right = rows.cumsum().repeat(sizes) - summed(weight)
+    on_left = rows.repeat(sizes) - on_right
+    if kind == "gini":
+        squares = (totals * totals).sum(axis=0)
+        score = (summed(weight * (2 * left - weight)) - (squares.cumsum() - squares).repeat(sizes)) / on_left
+        score += (squares.cumsum().repeat(sizes) - summed(weight * (2 * right + weight))) / np.maximum(on_right, 1)
+    else:
+        score = summed(_steps(_n_log_n(left) + _n_log_n(right) - _n_log_n(totals).repeat(lengths)))
+        score -= _n_log_n(on_left) + _n_log_n(on_right)
+
+    rounding = rows * (1e-9 + 1e-13 * rows)
+    cuts = np.flatnonzero(score >= (np.maximum.reduceat(score, starts) - rounding).repeat(sizes))
+    cuts = cuts[on_right[cuts] > 0]
+    reached = entries.searchsorted(np.arange(len(counts))[:, None] * cells + cuts, "right")
+    before = (ends.reshape(totals.shape) - totals).take(starts.searchsorted(cuts, "right") - 1, axis=1)
+    return cuts, passed.take(reached - 1) * (reached > 0) - before
+
+
+def _tests(
+    owner: np.ndarray, slot: np.ndarray, left: np.ndarray, last_bin: np.ndarray, sets: np.ndarray | None = None
+) -> SimpleNamespace:
+    """Tests that send the bins up to ``last_bin`` left, or those in their row of ``sets``, and the counts that go."""
+    return SimpleNamespace(owner=owner, slot=slot, left=left, last_bin=last_bin, sets=sets)
+
+
+def _candidates(
+    tree: SimpleNamespace, totals: np.ndarray, slot: np.ndarray, owner: np.ndarray, bins: np.ndarray, counts: np.ndarray
+) -> Iterator[SimpleNamespace]:
+    """The tests that may be best in each node's ``slot``, from the counts in its filled bins, by node and bin."""
+    is_continuous = slot >= 0
+    for category in tree.binning.categories.keys() & set(slot.tolist()):
+        is_continuous &= slot != category
+        own = np.flatnonzero((slot == category).take(owner))
+        yield _set_tests(tree, totals, category, owner.take(own), bins.take(own), counts.take(own, axis=1))
+    if is_continuous.any():
+        cuts, left = _shortlist(tree.impurity, totals, owner, counts)
+        kept = is_continuous[owner[cuts]]
+        cuts = cuts[kept]
+        yield _tests(owner[cuts], slot[owner[cuts]], left.compress(kept, axis=1), bins[cuts])
+
+
+def _set_tests(
+    tree: SimpleNamespace, totals: np.ndarray, slot: int, owner: np.ndarray, bins: np.ndarray, counts: np.ndarray
+) -> SimpleNamespace:
+    """All subsets of a slot with few categories. More categories are put in order and cut like a measure."""
+    starts, sizes = _runs(owner)
+    place, shape = np.arange(len(starts)).repeat(sizes), (len(starts), tree.binning.widths[slot])
+    if (subsets := tree.binning.subsets.get(slot)) is not None:
+        dense, mixed = np.zeros((len(counts), *shape)), np.flatnonzero(sizes > 1)
+        dense[:, place, bins] = counts
+        left = np.einsum("cnb,sb->cns", dense[:, mixed], subsets).reshape(len(counts), -1)
+        owner, sets = owner[starts[mixed]].repeat(len(subsets)), np.tile(subsets > 0, (len(mixed), 1))
+    else:
+        rank = _impurity(counts, counts.sum(axis=0), tree.impurity) if len(counts) > 2 else counts[-1]
+        order = np.lexsort((rank, owner))
+        cuts, left = _shortlist(tree.impurity, totals, owner, counts.take(order, axis=1))
+        turn = np.full(shape, len(order))
+        turn[place, bins[order]] = np.arange(len(order))
+        owner, sets = owner[cuts], turn[place[cuts]] <= cuts[:, None]
+    return _tests(owner, np.full(len(owner), slot), left, np.full(len(owner), -1), sets)
+
+
+def _best_tests(tree: SimpleNamespace, totals: np.ndarray, candidates: Iterable[SimpleNamespace]) -> SimpleNamespace:
+    """The first test with the highest gain for each node, a column of ``totals``. Its slot is -1 if none will do."""
     binning, nodes = tree.binning, totals.shape[1]
-    rows = totals.sum(axis=0)
-    impurity = _impurity(totals, rows, tree.impurity)
-    best = SimpleNamespace(totals=totals, left=np.zeros_like(totals), gain=np.zeros(nodes))
-    best.slot, best.last_bin = np.full((2, nodes), -1)
-    best.threshold, chosen_sets = np.full(nodes, np.nan), []
-
-    for slot, cells, counts in tallies:
-        owner, bins = np.divmod(cells, binning.widths[slot])
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        owners, sizes = owner[starts], np.diff(starts, append=len(owner))
-        if len(owners) == len(cells):
-            continue
-        if (subsets := binning.subsets.get(slot)) is not None:
-            dense = np.zeros((len(counts), len(owners), subsets.shape[1]))
-            dense[:, np.arange(len(owners)).repeat(sizes), bins] = counts
-            left = np.einsum("cnb,sb->cns", dense, subsets).reshape(len(counts), -1)
-            starts, sizes = np.arange(len(owners)) * len(subsets), len(subsets)
-        else:
-            if slot in binning.categories:
-                rank = _impurity(counts, counts.sum(axis=0), tree.impurity) if len(counts) > 2 else counts[-1]
-                order = np.lexsort((rank, owner))
-                bins, counts = bins[order], counts.take(order, axis=1)
-            left = np.cumsum(counts, axis=1)
-            left -= (left[:, starts] - counts[:, starts]).repeat(sizes, axis=1)
-
-        here, on_left = rows[owners].repeat(sizes), left.sum(axis=0)
-        gain = impurity[owners].repeat(sizes)
-        for side, side_rows in ((left, on_left), (totals[:, owners].repeat(sizes, axis=1) - left, here - on_left)):
-            gain -= side_rows / here * _impurity(side, side_rows, tree.impurity)
-        gain[(on_left == 0) | (on_left == here)] = 0
-        highest = np.maximum.reduceat(gain, starts)
-        tied = np.flatnonzero(gain == highest.repeat(sizes))
-        first = tied[np.searchsorted(tied, starts)]
-
-        wins = (highest > best.gain[owners]) & (highest >= tree.min_info_gain)
-        won, cut = owners[wins], first[wins]
-        best.slot[won], best.gain[won], best.left[:, won] = slot, highest[wins], left[:, cut]
-        if slot not in binning.categories:
-            best.last_bin[won], best.threshold[won] = bins[cut], binning.edges[slot][bins[cut]]
-            continue
-        best.last_bin[won], best.threshold[won] = -1, np.nan
-        if subsets is None:
-            listed = np.arange(len(bins)) <= first.repeat(sizes)
-            chosen_sets.append((slot, owner[listed], bins[listed]))
-        else:
-            place, listed = np.nonzero(subsets[first - starts])
-            chosen_sets.append((slot, owners[place], listed))
-
-    best.goes_left = np.arange(binning.widths.max()) <= best.last_bin[:, None]
-    for slot, owner, bins in chosen_sets:
-        best.goes_left[owner, bins] |= best.slot[owner] == slot
+    best = SimpleNamespace(totals=totals, left=np.zeros_like(totals), gain=np.zeros(nodes), slot=np.full(nodes, -1))
+    best.threshold, best.goes_left = np.full(nodes, np.nan), np.zeros((nodes, binning.widths.max()), bool)
+    if not (groups := [tests for tests in candidates if len(tests.owner)]):
+        return best
+    owner, slot, left, last_bin = (
+        np.hstack([getattr(tests, name) for tests in groups]) for name in ("owner", "slot", "left", "last_bin")
+    )
+
+    rows, on_left = totals.sum(axis=0), left.sum(axis=0)
+    gain, here = _impurity(totals, rows, tree.impurity).take(owner), rows.take(owner)
+    for side, side_rows in ((left, on_left), (totals.take(owner, axis=1) - left, here - on_left)):
+        gain -= side_rows / here * _impurity(side, side_rows, tree.impurity)
+    highest = np.full(nodes, float(tree.min_info_gain))
+    np.maximum.at(highest, owner, gain)
+    tied = np.flatnonzero((gain == highest.take(owner)) & (gain > 0))
+    tied = tied[slot[tied].argsort(kind="stable")]
+    won, first = np.unique(owner[tied], return_index=True)
+    chosen = tied[first]
+
+    best.slot[won], best.gain[won], best.left[:, won] = slot[chosen], gain[chosen], left[:, chosen]
+    cuts, edges_before = chosen[last_bin[chosen] >= 0], np.cumsum([0, *map(len, binning.edges)])
+    best.threshold[owner[cuts]] = np.concatenate(binning.edges)[edges_before[slot[cuts]] + last_bin[cuts]]
+    every_bin = np.arange(binning.widths.max(), dtype=binning.dtype)
+    best.goes_left[owner[cuts]] = every_bin <= last_bin[cuts, None].astype(binning.dtype)
+    for tests in groups:
+        if tests.sets is not None:
+            own = chosen[(chosen >= 0) & (chosen < len(tests.owner))]
+            best.goes_left[tests.owner[own], : tests.sets.shape[1]] = tests.sets[own]
+        chosen = chosen - len(tests.owner)
     return best
 
 
-def _tallies(tree: SimpleNamespace, block: np.ndarray, place: np.ndarray, nodes: np.ndarray, totals: np.ndarray):
-    """Count the classes in the filled bins of a level's ``nodes``. ``place`` is each row's position among those."""
-    classes, all_labels, all_weights = len(totals), block[-2].astype(np.intp), block[-1].astype(float)
-    for slot, (width, offered) in enumerate(zip(tree.binning.widths, _offered_slots(tree, nodes))):
-        owner, bins, label, weight = place, block[slot], all_labels, all_weights
-        if tree.is_random or width == 2:
-            rows = np.flatnonzero(bins != 0 if width == 2 else offered.take(place))
-            owner, bins, label, weight = (values.take(rows) for values in (owner, bins, label, weight))
-        cell, size = owner * width + bins, len(nodes) * width
-        if width == 2 or size * classes < len(cell):
-            counts = np.bincount(label * size + cell, weight, classes * size).reshape(classes, size).astype(float)
-            if width == 2:
-                # Indicators are mostly off, so only the rows in the upper bin were counted.
-                counts[:, ::2] = totals - counts[:, 1::2]
-                counts *= (offered & counts[:, 1::2].any(axis=0)).repeat(2)
-            cells = np.flatnonzero(counts.any(axis=0))
-            yield slot, cells, counts.take(cells, axis=1)
+def _tally(cell: np.ndarray, size: int, label: np.ndarray, weight: np.ndarray, classes: int) -> tuple:
+    """The cells below ``size`` that hold rows, in ascending order, and the weight of each class in them."""
+    if size * classes < len(cell):
+        counts = np.bincount(label * size + cell, weight, classes * size).reshape(classes, size)
+        cells = np.flatnonzero(counts.any(axis=0))
+        return cells, counts.take(cells, axis=1)
+    is_filled, number = np.zeros(size, bool), np.empty(size, np.int32)
+    is_filled[cell] = True
+    cells = np.flatnonzero(is_filled)
+    number[cells] = np.arange(len(cells), dtype=np.int32)
+    counts = np.bincount(label * len(cells) + number.take(cell), weight, classes * len(cells))
+    return cells, counts.reshape(classes, len(cells))
+
+
+def _sort_slots(tree: SimpleNamespace, block: np.ndarray) -> SimpleNamespace:
+    """Of the slots that vary in a branch, the ``dense`` ones, and each ``slot`` and ``row`` of a rare indicator."""
+    dense, rare = [], {}
+    for slot, (width, bins) in enumerate(zip(tree.binning.widths, block)):
+        if width == 2 and slot not in tree.binning.categories and 4 * np.count_nonzero(bins) < len(bins):
+            rare[slot] = np.flatnonzero(bins != 0)
+        elif bins.min() < bins.max():
+            dense.append(slot)
+    slot = np.array(list(rare), np.intp).repeat([len(rows) for rows in rare.values()])
+    return SimpleNamespace(dense=np.array(dense, np.intp), slot=slot, row=np.concatenate([slot[:0], *rare.values()]))
+
+
+def _level_candidates(
+    tree: SimpleNamespace, block: np.ndarray, slots: SimpleNamespace | None, front: SimpleNamespace
+) -> Iterator[SimpleNamespace]:
+    """The candidates of a level's open nodes. A row is counted only in the slots that its own node may test."""
+    widths, classes, nodes = tree.binning.widths, tree.binning.classes, len(front.open)
+    if tree.is_random:
+        turns = np.nonzero(_offered_slots(tree, front.nodes[front.open]).T)[1].reshape(nodes, -1).T
+    else:
+        turns = slots.dense[:, None].repeat(nodes, axis=1)
+    for offered in turns:
+        if tree.is_random:
+            bins = block.take((offered * block.shape[1]).take(front.place) + front.rows)
         else:
-            is_filled, number = np.zeros(size, bool), np.empty(size, np.int32)
-            is_filled[cell] = True
-            cells = np.flatnonzero(is_filled)
-            number[cells] = np.arange(len(cells))
-            counts = np.bincount(label * len(cells) + number.take(cell), weight, classes * len(cells))
-            yield slot, cells, counts.reshape(classes, len(cells))
+            bins = block[offered[0]].take(front.rows)
+        width, slot = int(widths[offered].max()), np.full(len(front.nodes), -1)
+        cells, counts = _tally(front.place * width + bins, nodes * width, front.label, front.weight, classes)
+        place, slot[front.open] = cells // width, offered
+        yield from _candidates(tree, front.totals, slot, front.open.take(place), cells - place * width, counts)
+
+    if not tree.is_random and len(slots.row):
+        # All rare indicators are counted at once, from the rows in which they are on.
+        place = np.full(block.shape[1], -1)
+        place[front.rows] = front.place
+        on = np.flatnonzero(place.take(slots.row) >= 0)
+        rows = slots.row.take(on)
+        cell, label = place.take(rows) * len(widths) + slots.slot.take(on), block[-2].take(rows).astype(np.intp)
+        cells, right = _tally(cell, nodes * len(widths), label, block[-1].take(rows), classes)
+        owner = front.open.take(cells // len(widths))
+        left = front.totals.take(owner, axis=1) - right
+        mixed = np.flatnonzero(left.any(axis=0))
+        yield _tests(owner[mixed], cells[mixed] % len(widths), left.take(mixed, axis=1), np.zeros_like(mixed))
 
 
 def grow_branch(tree: SimpleNamespace, top: int, block: np.ndarray) -> dict[str, object]:
-    """Grow everything below the node ``top`` from all its rows, whose last two lines are class and weight."""
-    nodes, place, levels = np.array([top]), np.zeros(block.shape[1], np.intp), []
-    totals = np.bincount(block[-2], block[-1], tree.binning.classes)[:, None]
+    """Grow everything below the node ``top`` from all its rows, whose last two lines are class and weight.
+
+    The *front* is a level's nodes, the positions of the ``open`` ones, and the rows with their ``place`` among those.
+    """
+    front = SimpleNamespace(nodes=np.array([top]), open=np.array([0]), rows=np.arange(block.shape[1]))
+    front.place, front.label, front.weight = np.zeros_like(front.rows), block[-2].astype(int), block[-1].astype(float)
+    front.totals = np.bincount(front.label, front.weight, tree.binning.classes)[:, None]
+    slots, levels = None if tree.is_random else _sort_slots(tree, block), []
     for depth in range(top.bit_length() - 1, tree.max_depth + 1):
-        is_open = depth < tree.max_depth and len(place)
-        level = _best_tests(tree, totals, _tallies(tree, block, place, nodes, totals) if is_open else ())
-        level.depth, level.inner = np.full(len(nodes), depth), np.flatnonzero(level.slot >= 0)
-        level.left_codes = [left_codes(tree, *test) for test in zip(level.slot.tolist(), level.goes_left)]
+        is_open = depth < tree.max_depth and len(front.open)
+        level = _best_tests(tree, front.totals, _level_candidates(tree, block, slots, front) if is_open else ())
+        level.depth, level.inner = np.full(len(front.nodes), depth), np.flatnonzero(level.slot >= 0)
+        level.left_codes = [None] * len(front.nodes)
+        for node in np.flatnonzero((level.slot >= 0) & np.isnan(level.threshold)).tolist():
+            level.left_codes[node] = left_codes(tree, int(level.slot[node]), level.goes_left[node])
         levels.append(level)
         if not len(level.inner):
             break
         left = level.left[:, level.inner]
-        totals = np.stack([left, totals[:, level.inner] - left], axis=2).reshape(len(totals), -1)
-        nodes = (2 * nodes[level.inner, None] + np.arange(2)).ravel()
-
-        child = np.full((len(level.slot), 2), -1)
-        child[level.inner] = np.where(np.count_nonzero(totals, axis=0) > 1, np.arange(len(nodes)), -1).reshape(-1, 2)
-        bins = block.take((level.slot.clip(min=0) * len(place)).take(place) + np.arange(len(place)))
-        place = child.take(2 * place + ~level.goes_left.take(place * level.goes_left.shape[1] + bins))
+        front.totals = np.stack([left, front.totals[:, level.inner] - left], axis=2).reshape(len(left), -1)
+        front.nodes = (2 * front.nodes[level.inner, None] + np.arange(2)).ravel()
+        if depth + 1 < tree.max_depth:
+            _descend(front, level, block)
         del level.goes_left
-        if len(rows := np.flatnonzero(place >= 0)) < len(place):
-            block, place = block.take(rows, axis=1), place.take(rows)
     return _pruned_in_preorder(levels)
 
 
+def _descend(front: SimpleNamespace, level: SimpleNamespace, block: np.ndarray) -> None:
+    """Move the rows through a level's tests, and drop those that reach a leaf or a node of one class."""
+    above, front.open = front.open, np.flatnonzero(np.count_nonzero(front.totals, axis=0) > 1)
+    child = np.full((len(level.slot), 2), -1)
+    child[level.inner[front.open // 2], front.open % 2] = np.arange(len(front.open))
+    bins = block.take((level.slot[above].clip(min=0) * block.shape[1]).take(front.place) + front.rows)
+    goes_left = level.goes_left[above].take(front.place * level.goes_left.shape[1] + bins)
+    front.place = child[above].take(2 * front.place + ~goes_left)
+    if len(kept := np.flatnonzero(front.place >= 0)) < len(front.place):
+        for name in ("rows", "place", "label", "weight"):
+            setattr(front, name, getattr(front, name).take(kept))
+
+
 def left_codes(tree: SimpleNamespace, slot: int, goes_left: np.ndarray) -> list[float] | None:
     """The ascending values that a test sends left, or None if it tests no category."""
     values = tree.binning.categories.get(slot)
