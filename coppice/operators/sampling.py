@@ -72,6 +72,15 @@ def tag_rows(df: DataFrame) -> DataFrame:
     return number_copies(df).withColumn(ROW_TAG, F.expr("xxhash64(*)")).drop("copy_no")
 
 
+def first_copies(tagged: DataFrame) -> DataFrame:
+    """One of each set of rows that were equal when ``tag_rows`` saw them, without the tag and without a shuffle.
+
+    The columns that were tagged must still stand, unchanged, before the tag.
+    """
+    content = map(quoted, tagged.columns[: tagged.columns.index(ROW_TAG)])
+    return tagged.where(F.col(ROW_TAG) == F.xxhash64(*content, F.lit(1).cast("bigint"))).drop(ROW_TAG)
+
+
 def sample_rows(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows, uniformly and without replacement; all rows if there are fewer."""
     return nested_samples(df, [n], key, seed).drop("sample_size")

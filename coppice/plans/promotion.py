@@ -16,7 +16,7 @@ from coppice.models.scoring import predict
 from coppice.models.settings import DEFAULT_FOREST, Settings
 from coppice.models.training import fit_models
 from coppice.models.trees import TreeModels
-from coppice.operators.sampling import ROW_TAG
+from coppice.operators.sampling import first_copies
 from coppice.plans.experiments import publish_model
 from coppice.plans.holdout import Holdout
 from coppice.plans.report import publishing
@@ -81,7 +81,7 @@ def read_model_table(spark: SparkSession, output: str) -> DataFrame:
 
 def _predict_with_both(holdout: Holdout, saved: TreeModels, challenger: TreeModels) -> DataFrame:
     """Both models score each cell in the same task, so their answers need no join."""
-    cells = holdout.stored.drop(ROW_TAG).distinct()
+    cells = first_copies(holdout.stored)
     for name, model in {"saved_prediction": saved, "new_prediction": challenger}.items():
         predicted = cells.withColumn("prediction", F.lit(None)) if model.nodes.isEmpty() else predict(model, cells)
         cells = predicted.select(*cells.columns, F.col("prediction").cast("int").alias(name))

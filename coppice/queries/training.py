@@ -15,7 +15,7 @@ from coppice.models.settings import DEFAULT_FOREST, DEFAULT_TREE, Settings, sett
 from coppice.models.trees import TreeModels
 from coppice.operators import classes
 from coppice.operators.columns import numbered
-from coppice.operators.sampling import ROW_TAG, split_rows
+from coppice.operators.sampling import first_copies, split_rows
 from coppice.plans import experiments
 from coppice.plans.comparison import compare_classifiers
 from coppice.plans.holdout import CELL, Holdout, sound_table
@@ -119,7 +119,7 @@ def fit_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the default forest on 90% of the cells, and give every cell its class probabilities."""
     holdout = _holdout(spark, sf_dir)
     forest = training.fit_forest(holdout.train, LABEL, DECODED_FEATURES)
-    scored = scoring.predict_proba(forest, holdout.stored.drop(ROW_TAG).distinct())
+    scored = scoring.predict_proba(forest, first_copies(holdout.stored))
     split = F.when(holdout.is_test, "test").otherwise("train").alias("split")
     return scored.select("cell_id", LABEL, split, "prediction", *scoring.probability_columns(forest, CLASSES))
 
