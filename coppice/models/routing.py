@@ -22,15 +22,20 @@ PROBABILITY_TIE = 1e-9
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(parts: Iterable[pa.Table], class_count: int, max_bytes: int) -> SimpleNamespace | None:
-    """Lay node tables of whole trees out as flat arrays, or return None if those would exceed ``max_bytes``.
+def pack(parts: Iterable[dict[str, np.ndarray]], max_bytes: int) -> SimpleNamespace | None:
+    """Join the results of ``pack_part`` into flat arrays, or return None if those would exceed ``max_bytes``.
 
     A node's row of ``steps`` is its slot, its test and its children's positions. A test is a position in
     ``thresholds``, or the complement of a row of ``goes_right``. Nodes share equal thresholds and class counts.
     """
     pieces, lengths, size = defaultdict(list), Counter(), 0
-    for nodes in parts:
-        for name, values in _pack_part(nodes, class_count, lengths).items():
+    for part in parts:
+        steps = part["steps"]
+        steps[:, 1] += np.where(steps[:, 1] < 0, -lengths["set_slot"], lengths["thresholds"])
+        steps[:, 2:] += lengths["steps"]
+        for positions, target in (("roots", "steps"), ("count_no", "counts"), ("owner", "set_slot")):
+            part[positions] = part[positions] + lengths[target]
+        for name, values in part.items():
             pieces[name].append(values)
             lengths[name] += len(values)
             size += values.nbytes
@@ -51,19 +56,19 @@ def pack(parts: Iterable[pa.Table], class_count: int, max_bytes: int) -> SimpleN
     return SimpleNamespace(**trees, codes=codes, goes_right=goes_right)
 
 
-def _pack_part(nodes: pa.Table, class_count: int, before: Counter) -> dict[str, np.ndarray]:
-    """The arrays of some trees, to be appended to arrays whose lengths are given in ``before``."""
+def pack_part(nodes: pa.Table, class_count: int) -> dict[str, np.ndarray]:
+    """The arrays of some whole trees, whose positions count from the start of this part."""
     nodes = nodes.sort_by([(name, "ascending") for name in ("model_id", "tree_no", "node_no")])
     node_no, slot = nodes["node_no"].to_numpy(), nodes["slot"].to_numpy()
     roots = np.flatnonzero(node_no == 0)
 
     tree_base = np.cumsum(node_no == 0) << 32
     child_keys = np.stack([tree_base + nodes[side].to_numpy() for side in ("left_no", "right_no")], axis=1)
-    children = np.searchsorted(tree_base + node_no, child_keys) + before["steps"]
+    children = np.searchsorted(tree_base + node_no, child_keys)
     thresholds, threshold_no = np.unique(nodes["threshold"].to_numpy(), return_inverse=True)
     tests_set = nodes["left_codes"].is_valid().to_numpy()
-    set_row = np.cumsum(tests_set) - 1 + before["set_slot"]
-    test = np.where(tests_set, ~set_row, threshold_no + before["thresholds"])
+    set_row = np.cumsum(tests_set) - 1
+    test = np.where(tests_set, ~set_row, threshold_no)
 
     counts = pc.list_flatten(nodes["class_counts"]).to_numpy().astype(np.int64)
     count_rows = pa.Array.from_buffers(pa.binary(8 * class_count), len(nodes), [None, pa.py_buffer(counts)])
@@ -71,13 +76,13 @@ def _pack_part(nodes: pa.Table, class_count: int, before: Counter) -> dict[str,
     counts = counts.reshape(len(nodes), class_count)[np.unique(count_no, return_index=True)[1]]
     narrow = np.min_scalar_type(counts.sum(axis=1).max(initial=0))
     return {
-        "roots": roots + before["steps"],
+        "roots": roots,
         "model_ids": nodes["model_id"].to_numpy()[roots],
         "tree_nos": nodes["tree_no"].to_numpy()[roots],
         "node_no": node_no,
         "steps": np.column_stack([slot, test, children]).astype(np.int32),
         "thresholds": thresholds,
-        "count_no": count_no + before["counts"],
+        "count_no": count_no,
         "counts": counts.astype(narrow),
         "totals": counts.sum(axis=1, keepdims=True).astype(narrow),
         "set_slot": slot[tests_set],

@@ -4,7 +4,11 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from io import BytesIO
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from coppice.functions.values import constant
 from coppice.models import routing
 from coppice.models.features import FeatureSet
+from coppice.models.task_memory import small_pages
 from coppice.sources import filesystem
 from coppice.sources.workspace import materialize
 
@@ -29,7 +34,7 @@ ANCESTRY_SCHEMA = "depth int, least_gain double"
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
-# Nodes are far larger as rows than packed, so they are fetched and packed a few whole trees at a time.
+# Nodes are far larger as rows than packed, so beyond one fetch tasks pack them, a few whole trees each.
 BYTES_PER_FETCH = 48 * 2**20
 MAX_FETCHED_TREE_BYTES = 256 * 2**20
 
@@ -185,8 +190,31 @@ class TreeModels:
         nodes, size, largest = trees.agg(F.sum("nodes"), F.sum("bytes"), F.max("bytes")).fillna(0).first()
         if nodes * routing.BYTES_PER_PACKED_NODE > MAX_BROADCAST_BYTES or largest > MAX_FETCHED_TREE_BYTES:
             return None
-        fetches = size // BYTES_PER_FETCH + 1
-        fetch_no = F.pmod(F.pmod("model_id", fetches) + F.col("tree_no"), fetches)
-        parts = (self.nodes.where(fetch_no == number).drop("gain").toArrow() for number in range(fetches))
-        packed = routing.pack(parts, len(self.classes), MAX_BROADCAST_BYTES)
+        if size < BYTES_PER_FETCH:
+            whole = routing.pack_part(self.nodes.drop("gain").toArrow(), len(self.classes))
+            packed = routing.pack([whole], MAX_BROADCAST_BYTES)
+        else:
+            packed = _pack_in_tasks(self.nodes.drop("gain"), len(self.classes), size // BYTES_PER_FETCH + 1)
         return None if packed is None else self.nodes.sparkSession.sparkContext.broadcast(packed)
+
+
+def _pack_in_tasks(nodes: DataFrame, class_count: int, min_parts: int) -> SimpleNamespace | None:
+    """Pack whole trees side by side. The driver fetches only the packed parts, and only if they fit a broadcast."""
+    parts = max(min_parts, nodes.sparkSession.sparkContext.defaultParallelism)
+    part_no = F.pmod(F.pmod("model_id", parts) + F.col("tree_no"), parts).cast("int")
+
+    def pack(trees: pa.Table) -> pa.Table:
+        with small_pages():
+            np.savez(archive := BytesIO(), **routing.pack_part(trees, class_count))
+        return pa.table({"arrays": [archive.getvalue()]})
+
+    dealt = nodes.withColumn("_part", part_no).repartitionById(parts, "_part")
+    packed = dealt.groupBy("_part").applyInArrow(pack, "arrays binary").persist()
+    try:
+        if packed.agg(F.sum(F.octet_length("arrays"))).first()[0] > MAX_BROADCAST_BYTES:
+            return None
+        archives = packed.collect()
+    finally:
+        packed.unpersist()
+    with small_pages():
+        return routing.pack((dict(np.load(BytesIO(part.arrays))) for part in archives), MAX_BROADCAST_BYTES)

@@ -34,3 +34,10 @@ def test_a_large_tree_is_broadcast_in_thirty_bytes_a_node(spark, monkeypatch):
     )
     monkeypatch.setattr(trees, "MAX_BROADCAST_BYTES", 30 * 4095)
     assert trees.TreeModels(nodes, FeatureSet(["height"]), range(7)).broadcast is not None
+
+
+def test_the_node_rows_of_large_models_never_reach_the_driver(spark, odd_tables, monkeypatch):
+    models = inputs.saved_models(spark, odd_tables)
+    monkeypatch.setattr(trees, "BYTES_PER_FETCH", 25 * models.nodes.count())
+    monkeypatch.setattr(type(models.nodes), "toArrow", lambda _: pytest.fail("Node rows were fetched."))
+    assert len(models.broadcast.value.steps) == models.nodes.count()
